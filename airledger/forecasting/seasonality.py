@@ -38,14 +38,14 @@ def with_seasonal_pattern(histories: DataFrame) -> DataFrame:
     rows = derive(histories, trend=trend)
     rows = derive(
         rows,
-        detrended=centred(f"transform(trend, (level, t) -> history[t + {half}] - level)"),
+        detrended=f"transform(trend, (level, t) -> history[t + {half}] - level)",
         gaps=f"if({CAN_BE_SEASONAL}, {per_month('-')}, {NO_OFFSETS})",
         ratios=f"if({CAN_BE_SEASONAL} AND {IS_POSITIVE}, {per_month('/')}, {NO_FACTORS})",
     )
     rows = derive(rows, offsets=centred("gaps"), factors=f"transform(ratios, ratio -> ratio / {mean('ratios')})")
     remainder = f"transform(detrended, (y, t) -> y - {in_month('offsets', f't + {half}')})"
     noise = f"try_divide({total(remainder, 'v * v')}, size(trend) - {SEASON})"
-    variance = f"{total('detrended', 'v * v')} / (size(trend) - 1)"
+    variance = f"{total(centred('detrended'), 'v * v')} / (size(trend) - 1)"
     rows = derive(rows, strength=f"coalesce(1 - try_divide({noise}, {variance}), 0D)")
     return rows.selectExpr(*histories.columns, "offsets", "factors", "strength")
 

@@ -24,6 +24,9 @@ from airledger.forecasting.series import SEASON, Horizon
 from airledger.functions.arrays import derive
 from airledger.functions.sql import rows_of
 
+# A trend through the first months alone says little, so no variant is scored on them.
+_WARM_UP_MONTHS = 3
+
 _VARIANTS = [
     {"form": "'standard'", "dynamic": "false", "optimized": "false"},
     {"form": "'optimized'", "dynamic": "false", "optimized": "true"},
@@ -55,7 +58,8 @@ def _fit_variants(panel: Panel, dynamic: np.ndarray, optimized: np.ndarray, step
         for t in range(len(gaps)):
             gaps[t] = (gaps[t] - level) * observed[t]
             level = level + alpha * gaps[t]
-        return gaps - share * trend(alpha, time[:, series], *lines[..., series]) * observed, level
+        errors = gaps - share * trend(alpha, time[:, series], *lines[..., series])
+        return errors * (time[:, series] > _WARM_UP_MONTHS), level
 
     ranges = [(0.5, 0.1, 0.99), np.where(optimized, [[0.5], [0], [1]], 0.5), (0, -10, 10)]
     weights = least_squares(lambda weights, series: smooth(weights, series)[0], ranges)
@@ -66,9 +70,9 @@ def _fit_variants(panel: Panel, dynamic: np.ndarray, optimized: np.ndarray, step
         now = so_far[0] + 1
         yhat[h] = level + share * trend(alpha, now, *np.where(dynamic, _line(*so_far), whole_line))
         level, so_far = level + alpha * (yhat[h] - level), np.array([now, so_far[1] + yhat[h], so_far[2] + now * yhat[h]])
-    sse = np.square(errors).sum(axis=0)
-    variance = sse / (panel.months - 3 - optimized) * (1 + np.arange(steps)[:, None] * alpha**2)
-    return {"mse": sse / panel.months, "yhat": panel.first + yhat * panel.peak, "sd": np.sqrt(variance) * panel.peak}
+    sse, scored = np.square(errors).sum(axis=0), panel.months - _WARM_UP_MONTHS
+    variance = sse / (scored - 2 - optimized) * (1 + np.arange(steps)[:, None] * alpha**2)
+    return {"mse": sse / scored, "yhat": panel.first + yhat * panel.peak, "sd": np.sqrt(variance) * panel.peak}
 
 
 def auto_theta(histories: DataFrame, horizon: Horizon = Horizon()) -> DataFrame:

@@ -20,6 +20,11 @@ def fits_broadcast(rows: DataFrame, size_in_bytes: int) -> bool:
     return size_in_bytes <= int(rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_BYTES)))
 
 
+def is_small(rows: DataFrame) -> bool:
+    """Measure whether stored or checkpointed rows may be sent to every executor."""
+    return fits_broadcast(rows, rows.selectExpr(SIZE_IN_BYTES).first()[0])
+
+
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
     """Compute a join side, measure it, and mark it for broadcast if it is small.
 
@@ -28,7 +33,7 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     execution splits any skewed partition.
     """
     rows = checkpointed(rows)
-    return F.broadcast(rows) if fits_broadcast(rows, rows.selectExpr(SIZE_IN_BYTES).first()[0]) else rows
+    return F.broadcast(rows) if is_small(rows) else rows
 
 
 def look_up(rows: DataFrame, column: str, code_list: DataFrame, values: Mapping[str, str]) -> DataFrame:

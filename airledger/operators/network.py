@@ -1,20 +1,25 @@
 """The route network. Flights are reduced to routes once; only those take part in the iterations."""
 
-from itertools import count
+from collections.abc import Mapping
+from itertools import pairwise
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from airledger.errors import ConvergenceError
 from airledger.functions.flights import FLOWN
 from airledger.functions.sql import double, named
 from airledger.operators.combining import broadcast_if_small, union_all
-from airledger.runtime import checkpointed
+from airledger.runtime import checkpointed, core_count
 from airledger.schemas import ROUTE
 
-_STEPS_PER_CHECKPOINT = 8
+_STEPS_PER_CHECKPOINT = 4
+_RANK_STEPS_PER_CYCLE = 3 * _STEPS_PER_CHECKPOINT
+_MAX_RANK_CYCLES = 100
 
 
-def _only_listed(routes: DataFrame, code_lists: dict[str, DataFrame]) -> DataFrame:
+def _only_listed(routes: DataFrame, code_lists: Mapping[str, DataFrame]) -> DataFrame:
     for column, code_list in code_lists.items():
         routes = routes.join(code_list.selectExpr(f"iata_code AS {column}"), column, "semi")
     return routes
@@ -24,68 +29,109 @@ def _flown_between_airports(flights: DataFrame) -> DataFrame:
     return flights.where(f"{FLOWN} AND origin_airport <> destination_airport")
 
 
+def _iterate_scores(scores: DataFrame, links: DataFrame) -> DataFrame:
+    """One cycle of power iteration, giving each airport's successive scores as ``s0``, ``s1`` and so on.
+
+    Every step shifts those columns by one, so all steps have the same plan and share their compiled code.
+    """
+    iterates = [f"s{step}" for step in range(_RANK_STEPS_PER_CYCLE + 1)]
+    shifted = {earlier: f"max(if(weight = 0, {later}, NULL))" for earlier, later in pairwise(iterates)}
+    advance = named(shifted | {iterates[-1]: f"1 + sum({iterates[-1]} * weight)"})
+    leaves, arrives = F.expr("iata_code = origin_airport"), F.expr("destination_airport AS iata_code")
+    trail = scores.selectExpr("iata_code", *(f"score AS {iterate}" for iterate in iterates))
+    for step in range(1, len(iterates)):
+        trail = trail.join(links, leaves).groupBy(arrives).agg(*advance)
+        if step % _STEPS_PER_CHECKPOINT == 0:
+            trail = checkpointed(trail)
+    return trail
+
+
+def _extrapolate(trail: DataFrame) -> tuple[DataFrame, float]:
+    """The mix of the iterates that a further step would move least, and the relative size of that move.
+
+    This is reduced rank extrapolation. Hub-and-spoke networks make plain iteration swing back and forth,
+    and it would need four times the steps.
+    """
+    iterates = trail.columns[1:]
+    moves = ", ".join(f"({later} - {earlier}) / sqrt(greatest({iterates[-1]}, 1))" for earlier, later in pairwise(iterates))
+    products = (
+        trail.selectExpr(f"array({moves}) AS moves")
+        .selectExpr("posexplode(moves) AS (step, move)", "moves")
+        .groupBy("step")
+        .agg(*named({f"with_{k}": f"avg(move * moves[{k}])" for k in range(len(iterates) - 1)}))
+    )
+    gram = np.array([row[1:] for row in sorted(products.collect())])
+    if not gram.size or not gram.diagonal().all():
+        return trail.selectExpr("iata_code", f"{iterates[-1]} AS score"), 0.0
+    mix = np.linalg.solve(gram + 1e-13 * np.diag(gram.diagonal()), np.ones(len(gram)))
+    score = " + ".join(f"{double(share)} * {iterate}" for share, iterate in zip(mix / mix.sum(), iterates[1:], strict=True))
+    return trail.selectExpr("iata_code", f"{score} AS score"), abs(mix.sum()) ** -0.5
+
+
 def hub_rank(flights: DataFrame, airports: DataFrame, damping: float = 0.85, tolerance: float = 1e-9) -> DataFrame:
     """Every listed airport's departures and its PageRank in the network weighted by flights.
 
-    This is power iteration, until the scores move by less than ``tolerance`` in all. The share that every
-    airport gets from random jumps and dead ends needs a sum over all airports. It is refreshed only at
-    checkpoints, which leads to the same solution and leaves one shuffle per step.
+    Random jumps and dead ends feed all airports alike. So the scores are proportional to the solution of
+    "one plus the damped inflow", which is iterated with one shuffle per step and scaled at the end.
     """
-    if not 0 <= damping < 1 or tolerance < 1e-13:
-        raise ValueError("damping must lie in [0, 1), and the tolerance must be 1e-13 or more")
+    if not 0 < damping < 1:
+        raise ValueError("damping must lie strictly between 0 and 1")
     routes = _only_listed(_flown_between_airports(flights).groupBy(*ROUTE).count(), dict.fromkeys(ROUTE, airports))
-    # A link without flights from each airport to itself keeps those that nobody flies to in the iteration.
+    # A link of weight 0 from each airport to itself carries its own values from step to step.
     loops = airports.selectExpr(*(f"iata_code AS {end}" for end in ROUTE), "0L AS count")
-    links = broadcast_if_small(
+    links = checkpointed(
         routes.unionByName(loops)
-        .selectExpr("*", "sum(count) OVER (PARTITION BY origin_airport) AS leaving")
-        .selectExpr(*ROUTE, "leaving", "coalesce(try_divide(count, leaving), 0D) AS share")
+        .selectExpr("*", "sum(count) OVER (PARTITION BY origin_airport) AS departures")
+        .selectExpr(*ROUTE, "departures", f"if(count = 0, 0, {double(damping)} * count / departures) AS weight")
     )
-    is_loop = "origin_airport = destination_airport"
-    scores = links.where(is_loop).selectExpr(
-        "origin_airport AS iata_code", "leaving AS departures", "1D AS score", "0D AS previous"
+    joinable = broadcast_if_small(links.drop("departures"))
+    scores = airports.selectExpr("iata_code", "1D AS score")
+    for _ in range(_MAX_RANK_CYCLES):
+        scores, movement = _extrapolate(_iterate_scores(scores, joinable))
+        if movement < tolerance:
+            departures = links.where("weight = 0").selectExpr("origin_airport AS iata_code", "departures")
+            return departures.join(scores, "iata_code").withColumn("score", F.col("score") / scores.agg(F.sum("score")).scalar())
+    raise ConvergenceError(f"the scores still move by {movement:.1e} after {_MAX_RANK_CYCLES} cycles")
+
+
+def _one_leg_further(searches: DataFrame, onward: DataFrame) -> DataFrame:
+    """Append to each search's ``rings`` the airports that one more leg reaches for the first time."""
+    gathered = {"rings": "flatten(collect_list(rings))", "reached": "flatten(collect_list(next_stops))"}
+    return (
+        searches.selectExpr("*", "posexplode_outer(element_at(rings, -1)) AS (position, stop)")
+        .selectExpr("airline", "origin_airport", "stop", "if(position > 0, NULL, rings) AS rings")
+        .join(onward, ["airline", "stop"], "left")
+        .groupBy("airline", "origin_airport")
+        .agg(*named(gathered))
+        .selectExpr("airline", "origin_airport", "array_append(rings, array_except(reached, flatten(rings))) AS rings")
     )
-    while True:
-        scores = checkpointed(scores)
-        airport_count, total, stranded, moved = scores.selectExpr(
-            "count(*)", "sum(score)", "sum(if(departures = 0, score, 0))", "sum(abs(score - previous))"
-        ).first()
-        if not airport_count or moved < tolerance * total:
-            return scores.selectExpr("iata_code", "departures", f"score / {double(total or 1)} AS score")
-        jump = ((1 - damping) * total + damping * stranded) / airport_count
-        step = named({
-            "departures": f"max(if({is_loop}, leaving, NULL))",
-            "score": f"{double(jump)} + {double(damping)} * sum(score * share)",
-            "previous": f"max(if({is_loop}, previous, NULL))",
-        })
-        leaves, arrives = F.expr("iata_code = origin_airport"), F.expr("destination_airport AS iata_code")
-        scores = scores.selectExpr("iata_code", "score", "score AS previous")
-        for _ in range(_STEPS_PER_CHECKPOINT):
-            scores = scores.join(links, leaves).groupBy(arrives).agg(*step)
 
 
 def fewest_legs(flights: DataFrame, airlines: DataFrame, airports: DataFrame) -> DataFrame:
     """Per airline, the fewest legs from each airport to every other that its own routes reach.
 
-    A breadth-first search from all airports at once: only the pairs found last are extended by one more
-    route, until that finds nothing new.
+    Every airline and origin is one row that carries its own breadth-first search: ``rings`` lists the
+    airports at 0, 1, 2, ... legs, so it holds each listed airport at most once. The rows stay in their
+    partitions from leg to leg, and a search ends when a leg finds nothing new.
     """
-    pair = ["airline", *ROUTE]
-    served = _flown_between_airports(flights).select(*pair).distinct()
-    frontier = checkpointed(_only_listed(served, {"airline": airlines, **dict.fromkeys(ROUTE, airports)}))
-    onward = broadcast_if_small(frontier.withColumnRenamed("origin_airport", "stop"))
-    found = [frontier.selectExpr(*pair, "1 AS legs")]
-    for legs in count(2):
-        frontier = checkpointed(
-            frontier.withColumnRenamed("destination_airport", "stop")
-            .join(onward, ["airline", "stop"])
-            .where("origin_airport <> destination_airport")
-            .selectExpr(*pair, f"{legs} AS legs")
-            .unionByName(union_all(found))
-            .groupBy(*pair)
-            .agg(F.min("legs").alias("legs"))
-            .where(f"legs = {legs}")
-        )
-        if frontier.isEmpty():
-            return union_all(found)
-        found.append(frontier)
+    served = _flown_between_airports(flights).select("airline", *ROUTE).distinct()
+    stops = checkpointed(
+        _only_listed(served, {"airline": airlines, **dict.fromkeys(ROUTE, airports)})
+        .groupBy("airline", F.col("origin_airport").alias("stop"))
+        .agg(F.collect_list("destination_airport").alias("next_stops"))
+    )
+    onward, finished = broadcast_if_small(stops), []
+    searches = stops.selectExpr("airline", "stop AS origin_airport", "array(array(stop)) AS rings")
+    while not finished or not searches.isEmpty():
+        searches = searches.repartition(core_count(flights.sparkSession), "airline", "origin_airport")
+        for _ in range(_STEPS_PER_CHECKPOINT):
+            searches = _one_leg_further(searches, onward)
+        searches = checkpointed(searches)
+        finished.append(searches.where("size(element_at(rings, -1)) = 0"))
+        searches = searches.where("size(element_at(rings, -1)) > 0")
+    return (
+        union_all(finished)
+        .selectExpr("airline", "origin_airport", "posexplode(rings) AS (legs, ring)")
+        .where("legs > 0")
+        .selectExpr("airline", "origin_airport", "explode(ring) AS destination_airport", "legs")
+    )

@@ -3,11 +3,13 @@
 from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from airledger.errors import ValidationError
 from airledger.functions.sql import all_labels, all_present, named, rows_of, text
-from airledger.operators.combining import union_all
+from airledger.operators.combining import is_small, union_all
 from airledger.operators.enrichment import flag_unlisted_codes
+from airledger.runtime import checkpointed
 from airledger.schemas import (
     DATE,
     DELAY_CAUSES,
@@ -169,10 +171,17 @@ def enrichment_coverage(flights: DataFrame, airlines: DataFrame, airports: DataF
 
 
 def duplicate_flights(flights: DataFrame) -> DataFrame:
-    """The flights reported more than once, and whether their reports disagree."""
+    """The flights reported more than once, and whether their reports disagree.
+
+    Comparing reports shuffles whole rows, and few flights need it. So a narrow pass first finds the key
+    hashes that repeat; if those are few enough to broadcast, only their rows are compared.
+    """
+    keyed = flights.where(all_present(FLIGHT_KEY)).selectExpr("*", f"xxhash64({', '.join(FLIGHT_KEY)}) AS _hash")
+    suspects = checkpointed(repeated_keys(keyed, ["_hash"]).select("_hash"))
+    if is_small(suspects):
+        keyed = keyed.join(F.broadcast(suspects), "_hash", "semi")
     return (
-        flights.where(all_present(FLIGHT_KEY))
-        .groupBy(*flights.columns)
+        keyed.groupBy(*flights.columns)
         .count()
         .groupBy(*FLIGHT_KEY)
         .agg(*named({"occurrences": "sum(count)", "versions": "count(*)", "conflicting": "count(*) > 1"}))

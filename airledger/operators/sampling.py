@@ -5,6 +5,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from airledger.functions.sql import ascending
+from airledger.operators.ordering import number_rows, sort_rows
+from airledger.runtime import checkpointed
+
 # Where a row lies in a Parquet table. It tells identical rows apart, however Spark splits the files.
 PARQUET_ROW_ADDRESS = ("_metadata.file_name", "_metadata.file_size", "_metadata.row_index")
 
@@ -25,10 +29,6 @@ def sample_exact(rows: DataFrame, size: int, identity: Sequence[str], seed: int
     contenders = size + log_odds + math.sqrt(log_odds**2 + 2 * log_odds * size)
     share = contenders / max(rows.count(), 1)
     highest_lot = min(int(share * 2**64), 2**64 - 1) - 2**63
-    return (
-        rows.selectExpr("*", f"xxhash64({seed:d}L, {', '.join(identity)}) AS _lot")
-        .where(f"_lot <= {highest_lot}L")
-        .orderBy("_lot")
-        .limit(size)
-        .selectExpr(*rows.columns, "row_number() OVER (ORDER BY _lot) AS draw_no")
-    )
+    lots = rows.selectExpr("*", f"xxhash64({seed:d}L, {', '.join(identity)}) AS _lot")
+    in_order = sort_rows(checkpointed(lots.where(f"_lot <= {highest_lot}L")), ascending("_lot"))
+    return number_rows(in_order, "draw_no").where(f"draw_no <= {size:d}").selectExpr(*rows.columns, "draw_no")

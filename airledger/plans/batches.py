@@ -1,7 +1,7 @@
-"""Growing the Bronze flights table batch by batch, each batch exactly once.
+"""Growing the Bronze flights table batch by batch, each record exactly once.
 
-Every batch is a partition of its own, and a receipt inside it says that it is complete. A load that was
-stopped has no receipt, so offering the batch again overwrites what it left; with a receipt nothing happens.
+Appended rows carry their batch and record numbers, so the table itself says what has been loaded. A batch
+that it has in full is skipped, and of a batch whose load was stopped only the missing records are added.
 """
 
 import logging
@@ -10,17 +10,19 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame
 
 from airledger.errors import ValidationError
+from airledger.functions.sql import all_present, named
 from airledger.operators.cleaning import conform
 from airledger.operators.quality import require_columns, require_rows
 from airledger.plans import bronze
-from airledger.schemas import FLIGHTS, REQUIRED_COLUMNS
-from airledger.sources import files
+from airledger.schemas import FLIGHTS, REPORTS, REQUIRED_COLUMNS
 from airledger.sources.lake import Lake
 
 log = logging.getLogger(__name__)
 
-# The Bronze flights table in its appendable layout. The first load has a null batch_no.
-BATCHED_FLIGHTS = replace(bronze.FLIGHTS, columns={"batch_no": "int", **FLIGHTS}, partition_by=("batch_no",))
+_ORIGIN = {name: REPORTS[name] for name in ("batch_no", "record_id")}
+
+# The Bronze flights table, seen with the origin of each row. Rows of the first load have none.
+BATCHED_FLIGHTS = replace(bronze.FLIGHTS, columns={**_ORIGIN, **FLIGHTS})
 
 
 @dataclass(frozen=True)
@@ -32,34 +34,37 @@ class BatchReport:
     total_rows: int
 
 
-def _receipt(lake: Lake, batch_no: int) -> str:
-    return f"{lake.writable_path(BATCHED_FLIGHTS)}/batch_no={batch_no:d}/_loaded"
-
-
-def load_first(lake: Lake, flights: DataFrame) -> int:
-    """Start the table afresh from ``flights``, forgetting all earlier batches. Returns its rows."""
+def load_first(lake: Lake, flights: DataFrame) -> None:
+    """Start the table afresh from ``flights``, forgetting all earlier batches, as the Bronze job does."""
     require_columns("flights", flights.columns, REQUIRED_COLUMNS["flights"])
     require_rows("flights", flights)
-    lake.replace(BATCHED_FLIGHTS, conform(flights.drop("batch_no"), BATCHED_FLIGHTS.columns))
-    return lake.measure(BATCHED_FLIGHTS).rows
+    lake.replace(bronze.FLIGHTS, conform(flights, FLIGHTS))
 
 
-def append_batches(lake: Lake, reports: DataFrame) -> list[BatchReport]:
-    """Append the batches of ``reports`` that the table does not have yet, in order of ``batch_no``."""
-    require_columns("the batch", reports.columns, ("batch_no", *REQUIRED_COLUMNS["flights"]))
-    reports = conform(reports, BATCHED_FLIGHTS.columns)
-    sizes = dict(reports.groupBy("batch_no").count().collect())
+def _batch_sizes(reports: DataFrame) -> dict[int, int]:
+    sizes = dict(reports.groupBy(*named({"batch_no": f"if({all_present(_ORIGIN)}, batch_no, NULL)"})).count().collect())
     if not sizes:
         raise ValidationError("the batch has no rows")
     if None in sizes:
-        raise ValidationError(f"{sizes[None]} reports have no batch_no")
+        raise ValidationError(f"{sizes[None]} reports lack a batch_no or record_id")
+    return sizes
+
 
-    total_rows, outcome = lake.read(BATCHED_FLIGHTS).count(), []
-    for batch_no, size in sorted(sizes.items()):
-        rows_added = 0 if files.exists(lake.spark, _receipt(lake, batch_no)) else size
+def append_batches(lake: Lake, reports: DataFrame) -> list[BatchReport]:
+    """Append what the table does not have yet of ``reports``, one load per ``batch_no`` in ascending order."""
+    require_columns("the batch", reports.columns, (*_ORIGIN, *REQUIRED_COLUMNS["flights"]))
+    reports = conform(reports, BATCHED_FLIGHTS.columns)
+    offered, table = _batch_sizes(reports), lake.read(BATCHED_FLIGHTS)
+    loaded = dict(table.groupBy("batch_no").count().collect())
+
+    total_rows, outcome = sum(loaded.values()), []
+    for batch_no, rows_added in sorted(offered.items()):
+        missing = reports.where(f"batch_no = {batch_no:d}")
+        if batch_no in loaded:
+            missing = missing.join(table.where(f"batch_no = {batch_no:d}"), "record_id", "anti")
+            rows_added = missing.count()
         if rows_added:
-            lake.replace_partitions(BATCHED_FLIGHTS, reports.where(f"batch_no = {batch_no:d}"))
-            files.write_note(lake.spark, _receipt(lake, batch_no), str(size))
+            lake.append(BATCHED_FLIGHTS, missing)
         total_rows += rows_added
         outcome.append(BatchReport(batch_no, rows_added, total_rows))
         log.info("batch %d: %d rows added, %d in all", batch_no, rows_added, total_rows)

@@ -23,17 +23,18 @@ class GoldReport:
     filled_names: dict[str, int]
 
 
-def run_gold(lake: Lake) -> GoldReport:
-    """Rebuild the Gold table from the three Bronze tables and validate all of what was written."""
+def build_gold(lake: Lake) -> None:
+    """Replace the Gold table from the three Bronze tables."""
     sources = (bronze.FLIGHTS, bronze.AIRLINES, bronze.AIRPORTS)
     lake.require(*sources)
     flights, airlines, airports = map(lake.read, sources)
     require_unique_codes(airlines, airports)
     lake.replace(FLIGHTS, enrich_flights(flights, airlines, airports))
-    return _validate(lake)
 
 
-def _validate(lake: Lake) -> GoldReport:
+def run_gold(lake: Lake) -> GoldReport:
+    """Rebuild the Gold table, then check over all its rows that it has some and that the names were found."""
+    build_gold(lake)
     name, written = lake.identifier(FLIGHTS), lake.read(FLIGHTS)
     rows, *filled = written.selectExpr("count(*)", *(f"count({column})" for column in NAMES)).first()
     report = GoldReport(TableSize(name, rows, len(written.columns)), dict(zip(NAMES, filled, strict=True)))

@@ -43,6 +43,8 @@ def store_batch_states(lake: Lake, reports: DataFrame) -> None:
     lake.replace_partitions(STATE, kpis.kpi_state(reports, by=["batch_no"]))
 
 
-def publish_from_state(lake: Lake) -> list[TableSize]:
-    """Write the three Silver tables from the stored state; they equal a rebuild from all flights."""
+def merge_batches(lake: Lake, reports: DataFrame) -> list[TableSize]:
+    """Add batches to the started state and write the three Silver tables, equal to a rebuild from all flights."""
+    lake.require(STATE)
+    store_batch_states(lake, reports)
     return silver.publish(lake, kpis.merge_states(lake.read(STATE)))

@@ -78,7 +78,7 @@ FROM flights GROUP BY month"""
 def catalog_sql(spark: SparkSession, data_dir: str, query: str = DELAYS_BY_STATE) -> DataFrame:
     """Build Gold and answer SQL in its namespace; by default, delays per origin state and month."""
     lake = scratch_lake(spark, data_dir)
-    gold.run_gold(lake)
+    gold.build_gold(lake)
     return lake.sql(query, lake.namespace(gold.LAYER))
 
 

@@ -47,7 +47,7 @@ def sample_exact(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame
 def run_delay_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build Gold, fit and save the delay model, and return its coefficients and fit."""
     lake = scratch_lake(spark, data_dir)
-    gold.run_gold(lake)
+    gold.build_gold(lake)
     coefficients = delay_regression.run_delay_regression(lake)["delay_coefficients"]
     return coefficients.select("term", "coefficient", "n", "r2", "rmse")
 

@@ -15,10 +15,10 @@ MAX_FILES = 100_000
 def export_sorted(rows: DataFrame, order: Sequence[Column], folder: str, file_count: int | None = None) -> None:
     """Write the rows as sorted Parquet files of about equal size, replacing an earlier export.
 
-    By default there are as many files as the input has partitions, and at least one per core.
+    By default there are as many files as the input has, and at least one per core.
     """
     if file_count is None:
-        file_count = min(max(rows.rdd.getNumPartitions(), core_count(rows.sparkSession), 2), MAX_FILES)
+        file_count = min(max(len(rows.inputFiles()), core_count(rows.sparkSession), 2), MAX_FILES)
     if not 1 <= file_count <= MAX_FILES:
         raise ValueError(f"an export has between 1 and {MAX_FILES} files")
     writer = sort_rows(rows, order, file_count).write.options(compression="snappy", maxRecordsPerFile=0)
