@@ -51,7 +51,7 @@ _OPTIONS = {
     "--source": {"required": True, "help": "folder of the CSV files"},
     "--reports": {"required": True, "help": "Parquet folder of flight reports"},
     "--inbox": {"required": True, "help": "Parquet table of the deliveries' lines"},
-    "--target": {"required": True, "help": "folder to write, replacing an earlier export"},
+    "--target": {"required": True, "help": "folder in which the export gets a folder of its own"},
     "--start": {"action": "store_true", "help": "start afresh from the first load of Bronze; needed the first time"},
     "--by-year": {"action": "store_true", "help": "keep the same month of different years apart"},
     "--jdbc-url": {"required": True, "help": f"the database; its password is read from {PASSWORD_VARIABLE}"},
@@ -140,7 +140,7 @@ def _deliveries(lake: Lake, options: Namespace) -> None:
 
 def _export(lake: Lake, options: Namespace) -> None:
     """Export Bronze flights as sorted files, worst arrival first."""
-    export_worst_arrivals_first(lake.read(bronze.FLIGHTS), options.target)
+    log.info("exported to %s", export_worst_arrivals_first(lake.read(bronze.FLIGHTS), options.target))
 
 
 def _relational(lake: Lake, options: Namespace) -> None:

@@ -5,32 +5,41 @@ Spark pairs every unsettled series with the untried neighbours of its best order
 least squares, and keeps the lowest AICc. A series settles when no neighbour is better.
 """
 
+from collections.abc import Iterable, Sequence
 from functools import partial
 from itertools import product
 
 import numpy as np
 from pyspark.sql import DataFrame
 
-from airledger.forecasting.kernels import Panel, least_squares, run_kernel
-from airledger.forecasting.seasonality import with_seasonal_pattern
-from airledger.forecasting.selection import CANDIDATE_FIT, aicc, best_candidates
+from airledger.forecasting.differencing import undifferenced, with_differencing
+from airledger.forecasting.kernels import Fields, Panel, least_squares, run_kernel
+from airledger.forecasting.selection import aicc, best_candidates
 from airledger.forecasting.series import SEASON, Horizon, keys_of
-from airledger.functions.arrays import centred, derive, differences, lagged_product, total, varies
+from airledger.functions.arrays import derive, total
 from airledger.functions.sql import struct
 from airledger.operators.combining import union_all
 from airledger.runtime import checkpointed, core_count
 
-_MAX_ORDER, _MAX_SEASONAL_ORDER, _MAX_DIFFERENCES = 5, 2, 2
-_STRONG_SEASON = 0.64
-_KPSS_5_PERCENT = 0.463
+_MAX_ORDER, _MAX_SEASONAL_ORDER = 5, 2
 
-_ORDERS = ("ar", "ma", "seasonal_ar", "seasonal_ma", "constant")
-_FIRST_TRIES = [(0, 0, 0, 0, 0), (0, 0, 0, 0, 1), (1, 0, 1, 0, 1), (0, 1, 0, 1, 1), (2, 2, 1, 1, 1)]
+# Orders are arrays of: AR order, MA order, seasonal AR order, seasonal MA order, and 1 for a mean or drift.
+_FIRST_ORDERS = [(0, 0, 0, 0, 0), (0, 0, 0, 0, 1), (1, 0, 1, 0, 1), (0, 1, 0, 1, 1), (2, 2, 1, 1, 1)]
 _PAIR_MOVES = [move for move in product((-1, 0, 1), repeat=2) if any(move)]
-_MOVES = [*((*move, 0, 0, 0) for move in _PAIR_MOVES), *((0, 0, *move, 0) for move in _PAIR_MOVES), (0, 0, 0, 0, -1), (0, 0, 0, 0, 1)]
+_MOVES = [
+    *((*move, 0, 0, 0) for move in _PAIR_MOVES),
+    *((0, 0, *move, 0) for move in _PAIR_MOVES),
+    *((0, 0, 0, 0, move) for move in (-1, 1)),
+]
 
+# ``changes`` forecasts the stationary series; ``response`` is what a typical shock adds to it step by step.
+_FIT = "mse double, changes array<double>, response array<double>"
 
-def _polynomial(partial_correlations: np.ndarray) -> np.ndarray:
+# The coefficients of one, two, ... periods back, and the period in months.
+LagFilter = tuple[np.ndarray, int]
+
+
+def _stable_coefficients(partial_correlations: np.ndarray) -> np.ndarray:
     """Lag coefficients that are stable for any partial correlations between -1 and 1 (Durbin-Levinson)."""
     coefficients = partial_correlations.copy()
     for order in range(1, len(coefficients)):
@@ -38,130 +47,99 @@ def _polynomial(partial_correlations: np.ndarray) -> np.ndarray:
     return coefficients
 
 
-def _filter(series: np.ndarray, coefficients: np.ndarray, period: int) -> np.ndarray:
-    """Take from each value the weighted values one, two, ... periods before it."""
-    result = series.copy()
-    for lag, coefficient in zip(range(period, len(series), period), coefficients):
-        result[lag:] -= coefficient * series[:-lag]
-    return result
+def _filtered(values: np.ndarray, applied: Iterable[LagFilter], undone: Iterable[LagFilter]) -> np.ndarray:
+    """A filter takes from each value its weighted earlier ones. Apply some filters and undo others."""
+    values = values.copy()
+    for coefficients, period in applied:
+        before = values.copy()
+        for lag, coefficient in zip(range(period, len(values), period), coefficients):
+            values[lag:] -= coefficient * before[:-lag]
+    for coefficients, period in undone:
+        for t in range(period, len(values)):
+            for lag, coefficient in zip(range(period, t + 1, period), coefficients):
+                values[t] += coefficient * values[t - lag]
+    return values
 
 
-def _unfilter(series: np.ndarray, coefficients: np.ndarray, period: int) -> np.ndarray:
-    """The inverse of ``_filter``."""
-    result = series.copy()
-    for t in range(period, len(series) if len(coefficients) else 0):
-        for lag, coefficient in zip(range(period, t + 1, period), coefficients):
-            result[t] += coefficient * result[t - lag]
-    return result
+def _fit_orders(panel: Panel, orders: np.ndarray, steps: int) -> Fields:
+    *lag_orders, has_mean = orders
+    values, boundaries = panel.values / panel.peak, np.cumsum([order.max() for order in lag_orders])
 
+    def filters(weights: np.ndarray) -> tuple[list[LagFilter], list[LagFilter]]:
+        ar, ma, seasonal_ar, seasonal_ma = map(_stable_coefficients, np.split(weights, boundaries)[:-1])
+        return [(ar, 1), (seasonal_ar, SEASON)], [(ma, 1), (seasonal_ma, SEASON)]
 
-def _fit_orders(
-    panel: Panel, differenced: np.ndarray, seasonally_differenced: np.ndarray, constant: np.ndarray, steps: int, **orders: np.ndarray
-) -> dict[str, np.ndarray]:
-    differencing = [([differenced >= 1], 1), ([differenced >= 2], 1), ([seasonally_differenced], SEASON)]
-    changes = panel.values / panel.peak
-    for lag_filter in differencing:
-        changes = _filter(changes, *lag_filter)
-    usable = panel.observed.cumsum(axis=0) > differenced + SEASON * seasonally_differenced
-    sizes = [order.max() for order in orders.values()]
+    def errors_of(weights: np.ndarray, values: np.ndarray, observed: np.ndarray) -> np.ndarray:
+        return _filtered((values - weights[-1]) * observed, *filters(weights))
 
-    def model(weights: np.ndarray) -> tuple[list, list]:
-        ar, ma, seasonal_ar, seasonal_ma = map(_polynomial, np.split(weights[:-1], np.cumsum(sizes[:-1])))
-        return [(ar, 1), (seasonal_ar, SEASON)], [(ma, 1), (seasonal_ma, SEASON)]
+    ranges = [np.outer((0, -0.98, 0.98), order > lag) for order in lag_orders for lag in range(order.max())]
+    ranges.append([has_mean * value for value in (values.mean(axis=0, where=panel.observed), -10, 10)])
+    weights = least_squares(errors_of, ranges, values, panel.observed)
+    errors = errors_of(weights, values, panel.observed)
+    sse = np.square(errors).sum(axis=0)
 
-    def transform(series: np.ndarray, filters: list, inverses: list) -> np.ndarray:
-        for apply, lag_filter in [*product([_filter], filters), *product([_unfilter], inverses)]:
-            series = apply(series, *lag_filter)
-        return series
-
-    def errors_of(weights: np.ndarray, series: np.ndarray) -> np.ndarray:
-        return transform((changes[:, series] - weights[-1]) * usable[:, series], *model(weights))
-
-    ranges = [np.outer((0, -0.98, 0.98), order > lag) for order in orders.values() for lag in range(order.max())]
-    ranges.append([constant * bound for bound in ((changes * usable).sum(axis=0) / usable.sum(axis=0), -10, 10)])
-    weights = least_squares(errors_of, ranges)
-    errors = errors_of(weights, np.arange(len(constant)))
-
-    autoregressive, moving_average = model(weights)
-    calm, shock = np.zeros((2, steps, len(constant)))
-    shock[0] = 1
-    coming = transform(np.vstack([errors, calm]), moving_average, autoregressive)[-steps:] + weights[-1]
-    # Undoing the differencing in the series' own units keeps whole-numbered history exact.
-    known = transform(panel.values, differencing, [])
-    yhat = transform(np.vstack([known, coming * panel.peak]), [], differencing)[-steps:]
-    felt = np.square(transform(shock, moving_average, autoregressive + differencing)).cumsum(axis=0)
-    sse, count = np.square(errors).sum(axis=0), usable.sum(axis=0)
-    variance = felt * sse / (count - constant - sum(orders.values()))
-    return {"mse": sse / count, "yhat": yhat, "sd": np.sqrt(variance) * panel.peak}
-
-
-def _wanders(deviations: str) -> str:
-    """Whether the KPSS test rejects that a series with these deviations stays around one level."""
-    n = f"size({deviations})"
-    lags = f"int(3 * sqrt({n}) / 13)"
-    walk = "named_struct('sum', walk.sum + v, 'squares', walk.squares + pow(walk.sum + v, 2))"
-    drift = f"aggregate({deviations}, named_struct('sum', 0D, 'squares', 0D), (walk, v) -> {walk}).squares"
-    weighted = f"transform(sequence(0, {lags}), k -> if(k = 0, 1, 2 - 2 * k / ({lags} + 1)) * {lagged_product(deviations, 'k')})"
-    return f"({varies(deviations)} AND {drift} > {_KPSS_5_PERCENT}D * {n} * {total(weighted)})"
-
-
-def with_differencing(histories: DataFrame) -> DataFrame:
-    """Add how often each series must be ``seasonally_differenced`` and then ``differenced`` to be stationary."""
-    rows = derive(with_seasonal_pattern(histories), seasonally_differenced=f"int(strength > {_STRONG_SEASON})", differenced="0")
-    rows = derive(rows, rest=f"if(seasonally_differenced = 1, {differences('history', SEASON)}, history)")
-    kept = [*histories.columns, "seasonally_differenced"]
-    for _ in range(_MAX_DIFFERENCES):
-        rows = derive(derive(rows, deviations=centred("rest")), wanders=_wanders("deviations"))
-        rows = derive(rows, next_rest=f"if(wanders, {differences('rest')}, rest)")
-        rows = rows.selectExpr(*kept, "differenced + int(wanders) AS differenced", "next_rest AS rest")
-    return rows.drop("rest")
-
-
-def _allowed(base: str, moves: list[tuple[int, ...]]) -> str:
+    autoregressive, moving_average = filters(weights)
+    no_shocks, one_shock = np.zeros((2, steps, len(sse)))
+    one_shock[0] = np.sqrt(sse / (panel.months - orders.sum(axis=0)))
+    changes = _filtered(np.vstack([errors, no_shocks]), moving_average, autoregressive)[-steps:] + weights[-1]
+    response = _filtered(one_shock, moving_average, autoregressive)
+    return {"mse": sse / panel.months, "changes": changes * panel.peak, "response": response * panel.peak}
+
+
+def _reachable(base: str, moves: Sequence[tuple[int, ...]]) -> str:
     """The distinct orders that the moves lead to from ``base``, held within the series' ``limits``."""
     listed = "array(" + ", ".join(f"array{move}" for move in moves) + ")"
     moved = f"transform({listed}, move -> transform(move, (by, i) -> greatest(0, least({base}[i] + by, limits[i]))))"
-    return f"filter(array_distinct({moved}), orders -> {total('orders')} + 3 <= observations)"
+    return f"filter(array_distinct({moved}), orders -> {total('orders')} + 3 <= size(stationary))"
 
 
 def _start_search(histories: DataFrame) -> DataFrame:
-    plain, seasonal = f"least({_MAX_ORDER}, size(history) DIV 3)", f"least({_MAX_SEASONAL_ORDER}, size(history) DIV {3 * SEASON})"
-    rows = derive(
-        with_differencing(histories),
-        observations=f"size(history) - differenced - {SEASON} * seasonally_differenced",
-        limits=f"CAST(array({plain}, {plain}, {seasonal}, {seasonal}, int(differenced + seasonally_differenced < 2)) AS array<int>)",
+    """Lags may span a third of the history. A constant in a twice differenced series would curve away."""
+    plain = f"least({_MAX_ORDER}, int(size(history) / 3))"
+    seasonal = f"least({_MAX_SEASONAL_ORDER}, int(size(history) / {3 * SEASON}))"
+    constant = "int(differenced + seasonally_differenced < 2)"
+    return derive(
+        derive(with_differencing(histories), limits=f"array({plain}, {plain}, {seasonal}, {seasonal}, {constant})"),
+        best=f"CAST(NULL AS struct<aicc double, orders array<int>, fit struct<{_FIT}>>)",
+        tried="CAST(array() AS array<array<int>>)",
+        untried=_reachable(f"array{_FIRST_ORDERS[0]}", _FIRST_ORDERS),
     )
-    no_best = f"CAST(NULL AS struct<aicc double, orders array<int>, fit struct<{CANDIDATE_FIT}>>)"
-    return derive(rows, best=no_best, tried="CAST(array() AS array<array<int>>)", untried=_allowed("array_repeat(0, 5)", _FIRST_TRIES))
 
 
 def _search_pass(unsettled: DataFrame, horizon: Horizon) -> DataFrame:
-    fit = run_kernel(partial(_fit_orders, steps=horizon.steps), CANDIDATE_FIT, ("differenced", "seasonally_differenced", *_ORDERS))
-    challenger = struct({"aicc": aicc("observations", " + ".join(_ORDERS)), "orders": "orders", "fit": "fit"})
+    challenger = struct({"aicc": aicc("size(stationary)", total("orders")), "orders": "orders", "fit": "fit"})
     challengers = (
         unsettled.selectExpr("*", "explode(untried) AS orders")
-        .selectExpr("*", *(f"orders[{index}] AS {name}" for index, name in enumerate(_ORDERS)))
-        .withColumn("fit", fit)
+        .withColumn("fit", run_kernel(partial(_fit_orders, steps=horizon.steps), _FIT, "stationary", "orders"))
         .selectExpr(*unsettled.columns, f"{challenger} AS challenger")
     )
-    fixed = [column for column in unsettled.columns if column not in ("best", "tried", "untried")]
+    unchanged = [column for column in unsettled.columns if column not in ("best", "tried", "untried")]
     leaders = best_candidates(challengers, ["challenger.aicc", "challenger.orders"]).selectExpr(
-        *fixed, "least(best, challenger) AS best", "concat(tried, untried) AS tried"
+        *unchanged, "least(best, challenger) AS best", "concat(tried, untried) AS tried"
     )
-    return derive(leaders, untried=f"array_except({_allowed('best.orders', _MOVES)}, tried)")
+    return derive(leaders, untried=f"array_except({_reachable('best.orders', _MOVES)}, tried)")
 
 
-def auto_arima(histories: DataFrame, horizon: Horizon = Horizon()) -> DataFrame:
-    """Add ``form``, such as ``(0,1,1)(0,1,0)`` with ``+c`` for a mean or drift, and its ``yhat`` and ``sd``."""
+def _search(histories: DataFrame, horizon: Horizon) -> DataFrame:
     unsettled, settled = _start_search(histories), []
     while True:
         progress = checkpointed(_search_pass(unsettled, horizon))
         settled.append(progress.where("size(untried) = 0"))
         unsettled = progress.where("size(untried) > 0")
         if unsettled.isEmpty():
-            break
+            return union_all(settled)
         unsettled = unsettled.repartition(core_count(histories.sparkSession), *keys_of(histories))
-    ar, ma, seasonal_ar, seasonal_ma, constant = (f"best.orders[{index}]" for index in range(len(_ORDERS)))
+
+
+def auto_arima(histories: DataFrame, horizon: Horizon = Horizon()) -> DataFrame:
+    """Add ``form``, such as ``(0,1,1)(0,1,0)`` with ``+c`` for a mean or drift, and its ``yhat`` and ``sd``."""
+    ar, ma, seasonal_ar, seasonal_ma, constant = (f"best.orders[{index}]" for index in range(5))
     orders = ", ".join([ar, "differenced", ma, seasonal_ar, "seasonally_differenced", seasonal_ma])
-    form = f"format_string('(%d,%d,%d)(%d,%d,%d)%s', {orders}, repeat('+c', {constant}))"
-    return union_all(settled).selectExpr(*histories.columns, f"{form} AS form", "best.fit.yhat", "best.fit.sd")
+    forecasts = derive(
+        _search(histories, horizon),
+        form=f"format_string('(%d,%d,%d)(%d,%d,%d)%s', {orders}, repeat('+c', {constant}))",
+        yhat=undifferenced("best.fit.changes", before="history"),
+        response=undifferenced("best.fit.response", before="array(0D)"),
+    )
+    sd = horizon.each_step(f"sqrt({total('slice(response, 1, h)', 'v * v')})")
+    return derive(forecasts, sd=sd).selectExpr(*histories.columns, "form", "yhat", "sd")

@@ -5,7 +5,7 @@ from functools import partial
 import numpy as np
 from pyspark.sql import DataFrame
 
-from airledger.forecasting.kernels import Panel, run_kernel
+from airledger.forecasting.kernels import Fields, Panel, run_kernel
 from airledger.forecasting.series import Horizon
 from airledger.functions.arrays import derive, differences, mean, slope
 
@@ -25,8 +25,8 @@ def _changes(panel: Panel) -> np.ndarray:
     return np.diff(panel.values, axis=0) * panel.observed[:-1]
 
 
-def _smooth_from_first_value(panel: Panel, origins: int) -> dict[str, np.ndarray]:
-    alphas, series = np.arange(10, 100) / 100, np.arange(panel.values.shape[1])
+def _smooth_from_first_value(panel: Panel, origins: int) -> Fields:
+    alphas, series = np.arange(10, 100) / 100, panel.series
     errors, sse = np.zeros((2, len(alphas), len(series)))
     fits = {name: np.zeros((origins, len(series))) for name in ("alpha", "level", "sse")}
     for months_back, change in zip(range(len(panel.values) - 2, -1, -1), _changes(panel), strict=True):
@@ -39,14 +39,14 @@ def _smooth_from_first_value(panel: Panel, origins: int) -> dict[str, np.ndarray
     return fits
 
 
-def _smooth_from_best_level(panel: Panel) -> dict[str, np.ndarray]:
+def _smooth_from_best_level(panel: Panel) -> Fields:
     """Search alpha on a grid, since the error can have several dips, and then twice on a finer one.
 
     The grids are even in arccos(1 - alpha), in which the error bends about equally everywhere. The errors
     are linear in the initial level, so tracking how much of a shift in it is ``left`` in each of them gives
     the best one outright.
     """
-    series, centre, reach = np.arange(panel.values.shape[1]), np.full(panel.values.shape[1], np.pi / 4), np.pi / 4
+    centre, reach = np.full(len(panel.series), np.pi / 4), np.pi / 4
     for points in (49, 11, 11):
         angles = np.clip(centre + reach * np.linspace(-1, 1, points)[:, None], 0, np.pi / 2)
         alphas = np.clip(1 - np.cos(angles), _LEAST_ALPHA, _MOST_ALPHA)
@@ -57,7 +57,7 @@ def _smooth_from_best_level(panel: Panel) -> dict[str, np.ndarray]:
             pull += errors * left
         shift = pull * (1 - kept**2) / (1 - (kept * left) ** 2)
         sse -= shift * pull
-        best = sse.argmin(axis=0), series
+        best = sse.argmin(axis=0), panel.series
         centre, reach = angles[best], 2 * reach / (points - 1)
     return {
         "alpha": alphas[best],
@@ -68,8 +68,7 @@ def _smooth_from_best_level(panel: Panel) -> dict[str, np.ndarray]:
 
 
 def _with_forecast(fits: DataFrame, horizon: Horizon, yhat: str, sd: str) -> DataFrame:
-    steps = f"sequence(1, {horizon.steps})"
-    return derive(fits, yhat=f"transform({steps}, h -> {yhat})", sd=f"transform({steps}, h -> {sd})")
+    return derive(fits, yhat=horizon.each_step(yhat), sd=horizon.each_step(sd))
 
 
 def fit_baselines(histories: DataFrame, origins: int = 1, min_months: int = 3) -> DataFrame:
@@ -80,9 +79,10 @@ def fit_baselines(histories: DataFrame, origins: int = 1, min_months: int = 3) -
     along the series serves every origin.
     """
     kernel = partial(_smooth_from_first_value, origins=origins)
+    fit = run_kernel(kernel, "alpha array<double>, level array<double>, sse array<double>", "history")
     fits = (
-        histories.withColumn("fit", run_kernel(kernel, "alpha array<double>, level array<double>, sse array<double>"))
-        .selectExpr(*histories.columns, "posexplode(arrays_zip(fit.alpha, fit.level, fit.sse)) AS (months_back, origin)")
+        histories.withColumn("fit", fit)
+        .selectExpr("*", "posexplode(arrays_zip(fit.alpha, fit.level, fit.sse)) AS (months_back, origin)")
         .selectExpr(*histories.columns, "size(history) - months_back AS months", "origin.*")
         .where(f"months >= {min_months:d}")
     )
@@ -97,7 +97,7 @@ def random_walk(histories: DataFrame, horizon: Horizon = Horizon()) -> DataFrame
 
 def simple_smoothing(histories: DataFrame, horizon: Horizon = Horizon()) -> DataFrame:
     """ETS(A,N,N) with the ``alpha`` and ``initial_level`` that minimize ``sse``; adds those three."""
-    fit = run_kernel(_smooth_from_best_level, "alpha double, initial_level double, sse double, level double")
+    fit = run_kernel(_smooth_from_best_level, "alpha double, initial_level double, sse double, level double", "history")
     fits = histories.withColumn("fit", fit).selectExpr(*histories.columns, "fit.*")
     return _with_forecast(fits, horizon, "level", "sqrt(sse / (size(history) - 2) * (1 + (h - 1) * alpha * alpha))")
 

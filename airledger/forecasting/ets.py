@@ -4,16 +4,16 @@ Every series is paired with every form that suits it, each pair is fitted by max
 lowest AICc wins. The season starts from the classical decomposition; all other states are estimated.
 """
 
-from functools import partial
 from itertools import product
 
 import numpy as np
 from pyspark.sql import DataFrame
 
-from airledger.forecasting.kernels import Panel, least_squares, run_kernel
-from airledger.forecasting.seasonality import CAN_BE_SEASONAL, IS_POSITIVE, NO_FACTORS, NO_OFFSETS, with_seasonal_pattern
-from airledger.forecasting.selection import CANDIDATE_FIT, aicc, best_candidates
+from airledger.forecasting import seasonality
+from airledger.forecasting.kernels import Fields, Panel, least_squares, run_kernel
+from airledger.forecasting.selection import aicc, best_candidates
 from airledger.forecasting.series import SEASON, Horizon
+from airledger.functions.arrays import derive, total
 from airledger.functions.sql import rows_of, text
 
 # The parameters that each kind of trend and season adds to alpha and the initial level.
@@ -22,85 +22,109 @@ _SEASONS = {"N": 0, "A": SEASON, "M": SEASON}
 
 # Additive errors with a multiplicative season are numerically unstable and are left out, as is customary.
 _FORMS = [
-    {"error": text(error), "trend": text(trend), "season": text(season), "parameters": f"{2 + _TRENDS[trend] + _SEASONS[season]}"}
+    {
+        "error": text(error),
+        "trend": text(trend),
+        "season": text(season),
+        "parameters": str(2 + _TRENDS[trend] + _SEASONS[season]),
+    }
     for error, trend, season in product("AM", _TRENDS, _SEASONS)
     if (error, season) != ("A", "M")
 ]
 
+_FIT = (
+    "mse double, scale double, alpha double, beta double, gamma double, phi double, typical_size double, "
+    "level double, growth double, offsets array<double>, factors array<double>"
+)
 
-def _fit_forms(
-    panel: Panel,
-    error: np.ndarray,
-    trend: np.ndarray,
-    season: np.ndarray,
-    parameters: np.ndarray,
+
+def _smooth(
+    weights: np.ndarray,
+    values: np.ndarray,
+    observed: np.ndarray,
+    kinds: np.ndarray,
     offsets: np.ndarray,
     factors: np.ndarray,
-    steps: int,
-) -> dict[str, np.ndarray]:
-    """One recursion serves all forms: a component that a form lacks is neutral and has its weight fixed at 0."""
-    scale, relative, adds, multiplies = panel.peak, error == "M", season == "A", season == "M"
-    values, offsets, months = panel.values / scale, offsets / scale, panel.months
-
-    def smooth(weights: np.ndarray, series: np.ndarray) -> tuple[np.ndarray, ...]:
-        alpha, beta_share, gamma_share, phi, level, growth = weights
-        beta, gamma = alpha * beta_share, (1 - alpha) * gamma_share
-        offset, offset_weight = offsets[:, series], gamma * adds[series]
-        factor, factor_weight = factors[:, series], gamma * multiplies[series]
-        errors, observed = values[:, series], panel.observed[:, series]
-        for t in range(-months[series].max(), 0):
-            month, damped = t % SEASON, np.where(observed[t], phi * growth, growth)
-            base = level + damped * observed[t]
-            errors[t] = (errors[t] - base * factor[month] - offset[month]) * observed[t]
-            surprise = errors[t] / factor[month]
-            level, growth = base + alpha * surprise, damped + beta * surprise
-            offset[month] += offset_weight * errors[t]
-            factor[month] += factor_weight * errors[t] / np.maximum(base, 1e-9)
-        # Relative errors are put on the scale of absolute ones, so that their likelihoods compare.
-        size = np.where(observed & relative[series], np.maximum(values[:, series] - errors, 1e-9), 1)
-        typical_size = np.exp(np.log(size).sum(axis=0) / months[series])
-        return errors / size * typical_size, typical_size, level, growth, offset, factor
-
-    trended, opening = trend != "N", panel.observed & (panel.observed.cumsum(axis=0) <= SEASON)
-    ranges = [  # start, lowest and highest value
-        (0.3, 1e-4, 0.9999),
-        np.outer((0.1, 1e-4, 1), trended),
-        np.outer((0.05, 1e-4, 1), season != "N"),
-        np.where(trend == "Ad", [[0.95], [0.8], [0.98]], 1),
-        ((values * opening).sum(axis=0) / opening.sum(axis=0), -10, 10),
-        np.outer((0, -10, 10), trended),
-    ]
-    weights = least_squares(lambda weights, series: smooth(weights, series)[0], ranges)
-    errors, typical_size, level, growth, offset, factor = smooth(weights, np.arange(len(scale)))
-
-    alpha, beta_share, gamma_share, phi = weights[:4]
-    ahead = np.arange(steps)
-    reach, factor = np.cumsum(phi ** (ahead[:, None] + 1), axis=0), factor[ahead % SEASON]
-    yhat = (level + reach * growth) * factor + offset[ahead % SEASON]
-    # A shock is felt in full at its own step and by ``carried`` at later ones; exact for additive forms.
-    shock = np.square(np.where(relative, yhat / typical_size, 1) / factor)
-    carried = alpha * (1 + beta_share * reach) + (1 - alpha) * gamma_share * (ahead[:, None] % SEASON == SEASON - 1)
-    felt = np.array([shock[h] + (shock[:h][::-1] * carried[:h] ** 2).sum(axis=0) for h in ahead]) * factor**2
-    sse = np.square(errors).sum(axis=0)
-    return {"mse": sse / months, "yhat": yhat * scale, "sd": np.sqrt(felt * sse / (months - parameters)) * scale}
+) -> tuple[np.ndarray, Fields]:
+    """The one-step errors and the final states. A component that a form lacks is neutral and has no weight."""
+    alpha, beta_share, gamma_share, phi, level, growth = weights
+    beta, gamma = alpha * beta_share, (1 - alpha) * gamma_share
+    relative_errors, additive_season, multiplicative_season = kinds
+    offset_weight, factor_weight = gamma * additive_season, gamma * multiplicative_season
+    errors, offsets, factors = np.zeros(values.shape), offsets.copy(), factors.copy()
+    for t in range(-observed.any(axis=1).sum(), 0):
+        month, damped = t % SEASON, np.where(observed[t], phi * growth, growth)
+        base = level + damped * observed[t]
+        errors[t] = (values[t] - base * factors[month] - offsets[month]) * observed[t]
+        surprise = errors[t] / factors[month]
+        level, growth = base + alpha * surprise, damped + beta * surprise
+        offsets[month] += offset_weight * errors[t]
+        factors[month] += factor_weight * errors[t] / np.maximum(base, 1e-9)
 
+    # Relative errors are put on the scale of absolute ones, so that their likelihoods compare.
+    size = np.where(observed & relative_errors, np.maximum(values - errors, 1e-9), 1)
+    typical_size = np.exp(np.log(size).sum(axis=0) / observed.sum(axis=0))
+    model = {"alpha": alpha, "beta": beta, "gamma": gamma, "phi": phi, "typical_size": typical_size}
+    states = {"level": level, "growth": growth, "offsets": offsets, "factors": factors}
+    return errors / size * typical_size, model | states
 
-def auto_ets(histories: DataFrame, horizon: Horizon = Horizon()) -> DataFrame:
-    """Add ``form``, such as ``M,Ad,M`` for error, trend and season, and that form's ``yhat`` and ``sd``."""
-    suits = f"(season = 'N' OR {CAN_BE_SEASONAL}) AND (error = 'A' OR {IS_POSITIVE}) AND size(history) >= parameters + 3"
-    candidates = (
-        with_seasonal_pattern(histories)
+
+def _fit_forms(
+    panel: Panel, error: np.ndarray, trend: np.ndarray, season: np.ndarray, offsets: np.ndarray, factors: np.ndarray
+) -> Fields:
+    values, first_year = panel.values / panel.peak, panel.observed & (panel.observed.cumsum(axis=0) <= SEASON)
+    ranges = {
+        "alpha": (0.3, 1e-4, 0.9999),
+        "beta_share": np.outer((0.1, 1e-4, 1), trend != "N"),
+        "gamma_share": np.outer((0.05, 1e-4, 1), season != "N"),
+        "phi": np.where(trend == "Ad", [[0.95], [0.8], [0.98]], 1),
+        "level": (values.mean(axis=0, where=first_year), -10, 10),
+        "growth": np.outer((0, -10, 10), trend != "N"),
+    }
+    kinds = np.array([error == "M", season == "A", season == "M"])
+    data = (values, panel.observed, kinds, offsets / panel.peak, factors)
+    errors, fitted = _smooth(least_squares(lambda *trial: _smooth(*trial)[0], list(ranges.values()), *data), *data)
+    return {"mse": np.square(errors).sum(axis=0) / panel.months, "scale": panel.peak, **fitted}
+
+
+def _candidates(histories: DataFrame) -> DataFrame:
+    return (
+        seasonality.with_seasonal_pattern(histories)
         .selectExpr("*", rows_of(_FORMS))
-        .where(suits)
+        .where(f"season = 'N' OR {seasonality.CAN_BE_SEASONAL}")
+        .where(f"error = 'A' OR {seasonality.IS_POSITIVE}")
+        .where("size(history) >= parameters + 3")
         .selectExpr(
             *histories.columns,
             *_FORMS[0],
-            f"if(season = 'A', offsets, {NO_OFFSETS}) AS offsets",
-            f"if(season = 'M', factors, {NO_FACTORS}) AS factors",
+            f"if(season = 'A', offsets, {seasonality.NO_OFFSETS}) AS offsets",
+            f"if(season = 'M', factors, {seasonality.NO_FACTORS}) AS factors",
+            "concat_ws(',', error, trend, season) AS form",
         )
     )
-    fit = run_kernel(partial(_fit_forms, steps=horizon.steps), CANDIDATE_FIT, (*_FORMS[0], "offsets", "factors"))
-    fitted = candidates.withColumn("fit", fit).selectExpr(
-        *histories.columns, "concat_ws(',', error, trend, season) AS form", f"{aicc('size(history)', 'parameters')} AS aicc", "fit.yhat", "fit.sd"
+
+
+def _with_forecast(fits: DataFrame, horizon: Horizon) -> DataFrame:
+    """Carry the final states forward. The spread is exact for additive forms and first-order for the others.
+
+    A shock is felt in full at its own step and by ``carried[j - 1]`` at ``j`` steps later.
+    """
+    factor, offset = (f"fit.{pattern}[(h - 1) % {SEASON}]" for pattern in ("factors", "offsets"))
+    reach = total("sequence(1, h)", "pow(fit.phi, v)")
+    fits = derive(
+        fits,
+        yhat=horizon.each_step(f"fit.scale * ((fit.level + {reach} * fit.growth) * {factor} + {offset})"),
+        carried=horizon.each_step(f"fit.alpha + fit.beta * {reach} + if(h % {SEASON} = 0, fit.gamma, 0)"),
+        noise="sqrt(fit.mse * size(history) / (size(history) - parameters))",
     )
-    return best_candidates(fitted, ["aicc", "form"]).drop("aicc")
+    size = "if(error = 'M', yhat[h - 1] / fit.typical_size, fit.scale)"
+    fits = derive(fits, shocks=horizon.each_step(f"noise * {size} / {factor}"))
+    felt = total("sequence(1, h)", "pow(shocks[v - 1] * if(v = h, 1, carried[h - v - 1]), 2)")
+    return derive(fits, sd=horizon.each_step(f"abs({factor}) * sqrt({felt})"))
+
+
+def auto_ets(histories: DataFrame, horizon: Horizon = Horizon()) -> DataFrame:
+    """Add ``form``, such as ``M,Ad,M`` for error, trend and season, and that form's ``yhat`` and ``sd``."""
+    fit = run_kernel(_fit_forms, _FIT, "history", "error", "trend", "season", "offsets", "factors")
+    best = best_candidates(_candidates(histories).withColumn("fit", fit), [aicc("size(history)", "parameters"), "form"])
+    return _with_forecast(best, horizon).selectExpr(*histories.columns, "form", "yhat", "sd")

@@ -40,7 +40,8 @@ def with_holdout_error(forecasts: DataFrame, tie_margin: float = NEGLIGIBLE) ->
     return (
         derive(forecasts, mae=mean(errors))
         .selectExpr("*", f"mae <= min(mae) {per_series} + {double(tie_margin)} AS contends")
-        .selectExpr(*forecasts.columns, f"{_denoised('mae')} AS mae", f"model = min(if(contends, model, NULL)) {per_series} AS best")
+        .selectExpr("*", f"model = min(if(contends, model, NULL)) {per_series} AS best")
+        .selectExpr(*forecasts.columns, f"{_denoised('mae')} AS mae", "best")
     )
 
 
@@ -54,7 +55,7 @@ def backtest(history_rows: DataFrame, horizon: Horizon = Horizon(), cutoffs: int
     return (
         _baseline_forecasts(fit_baselines(history_rows, origins=cutoffs), horizon.holdout)
         .selectExpr("*", f"explode(sequence(1, {horizon.holdout})) AS step")
-        .selectExpr("*", "coalesce(get(history, months + step - 1), actuals[months + step - 1 - size(history)]) AS actual")
+        .selectExpr("*", "concat(history, actuals)[months + step - 1] AS actual")
         .groupBy(*keys_of(history_rows), "model", "step")
         .agg(*named({"cutoffs": "int(count(*))", "mae": _denoised("avg(abs(actual - yhat[step - 1]))")}))
     )

@@ -5,7 +5,7 @@ more than ten times slower than NumPy. So each model has a small kernel that wal
 whole Arrow batch of series. Which models to try, which one wins and everything around that stays in Spark.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -19,10 +19,13 @@ from airledger import forecasting
 # Kernels travel with their tasks, so executors need NumPy and PyArrow but not this package.
 cloudpickle.register_pickle_by_value(forecasting)
 
-_SERIES_PER_CALL = 1024
+Fields = dict[str, np.ndarray]
+
+_SERIES_PER_PANEL = 2048
+_HEIGHT_STEP = 16
 _NUDGE = 1e-6
 _MAX_ITERATIONS = 60
-_SETTLED = 1e-4
+_SETTLED_GAIN = 1e-4
 
 
 @dataclass(frozen=True)
@@ -35,6 +38,11 @@ class Panel:
     values: np.ndarray
     observed: np.ndarray
 
+    @property
+    def series(self) -> np.ndarray:
+        """The numbers of all columns."""
+        return np.arange(self.values.shape[1])
+
     @property
     def months(self) -> np.ndarray:
         """The length of each series."""
@@ -43,7 +51,7 @@ class Panel:
     @property
     def first(self) -> np.ndarray:
         """The first value of each series."""
-        return self.values[-self.months, np.arange(self.values.shape[1])]
+        return self.values[-self.months, self.series]
 
     @property
     def peak(self) -> np.ndarray:
@@ -63,65 +71,83 @@ def _to_arrow(values: np.ndarray) -> pa.Array:
     return pa.FixedSizeListArray.from_arrays(values.T.ravel(), len(values)).cast(pa.list_(pa.float64()))
 
 
-def run_kernel(
-    kernel: Callable[..., dict[str, np.ndarray]], returns: str, settings: Sequence[str] = (), series: str = "history"
-) -> Column:
+def _panels(series: pa.ListArray) -> Iterator[tuple[np.ndarray, Panel]]:
+    """Series of about the same length with their row numbers, so that a long one does not widen the rest."""
+    lengths = _to_numpy(series.value_lengths())
+    heights = lengths + -lengths % _HEIGHT_STEP
+    for height in np.unique(heights):
+        alike = np.flatnonzero(heights == height)
+        for start in range(0, len(alike), _SERIES_PER_PANEL):
+            rows = alike[start : start + _SERIES_PER_PANEL]
+            observed = np.arange(height, 0, -1)[:, None] <= lengths[rows]
+            values = np.zeros(observed.shape)
+            values.T[observed.T] = _to_numpy(series.take(rows).flatten())
+            yield rows, Panel(values, observed)
+
+
+def run_kernel(kernel: Callable[..., Fields], returns: str, series: str, *settings: str) -> Column:
     """A struct column with the fields ``returns``, computed by ``kernel`` from the array column ``series``.
 
-    The kernel gets a ``Panel`` and the ``settings`` columns by name, and returns its fields by name; in both,
-    the last axis runs over the series. Series are grouped by length, so a long one does not widen the rest.
+    The kernel gets a ``Panel`` and then the ``settings`` columns, and returns its fields by name. In all of
+    them the last axis runs over the series.
     """
 
-    def run(history: pa.Array, *columns: pa.Array) -> pa.Array:
-        lengths = _to_numpy(history.value_lengths())
-        heights = 2 ** np.ceil(np.log2(lengths)).astype(int)
-        order, results = np.argsort(heights, kind="stable"), []
-        for alike in np.split(order, np.flatnonzero(np.diff(heights[order])) + 1):
-            for rows in np.array_split(alike, -(-len(alike) // _SERIES_PER_CALL)):
-                observed = np.arange(heights[rows[0]], 0, -1)[:, None] <= lengths[rows]
-                values = np.zeros(observed.shape)
-                values.T[observed.T] = _to_numpy(history.take(rows).flatten())
-                given = {name: _to_numpy(column.take(rows)) for name, column in zip(settings, columns, strict=True)}
-                with np.errstate(all="ignore"):
-                    fields = kernel(Panel(values, observed), **given)
-                results.append(pa.StructArray.from_arrays([_to_arrow(v) for v in fields.values()], list(fields)))
-        return pa.concat_arrays(results).take(np.argsort(order))
+    def run(series_column: pa.Array, *setting_columns: pa.Array) -> pa.Array:
+        positions, results = [], []
+        for rows, panel in _panels(series_column):
+            # A trial that overflows is simply not an improvement.
+            with np.errstate(all="ignore"):
+                fields = kernel(panel, *(_to_numpy(column.take(rows)) for column in setting_columns))
+            positions.append(rows)
+            results.append(pa.StructArray.from_arrays([_to_arrow(field) for field in fields.values()], list(fields)))
+        return pa.concat_arrays(results).take(np.argsort(np.concatenate(positions)))
 
     return F.arrow_udf(run, f"struct<{returns}>")(series, *settings)
 
 
-def least_squares(errors_of: Callable[[np.ndarray, np.ndarray], np.ndarray], ranges: Sequence[Sequence]) -> np.ndarray:
-    """Minimize each series' squared errors within bounds, by Levenberg-Marquardt steps taken in lockstep.
+def _damped_step(slopes: np.ndarray, errors: np.ndarray, damping: np.ndarray, room: np.ndarray) -> np.ndarray:
+    """A Levenberg-Marquardt step per series, without the parameters that have no ``room`` down or up."""
+    gradient = np.einsum("skt,st->sk", slopes, errors)
+    blocked = ~np.where(gradient > 0, *room) | ~np.isfinite(gradient)
+    slopes[blocked], gradient[blocked] = 0, 0
+    identity = np.eye(gradient.shape[1])
+    curvature = slopes @ slopes.transpose(0, 2, 1) * (1 + damping[:, None, None] * identity) + 1e-30 * identity
+    return -np.linalg.solve(curvature, gradient[..., None])[..., 0]
+
+
+def least_squares(errors_of: Callable[..., np.ndarray], ranges: Sequence[Sequence], *data: np.ndarray) -> np.ndarray:
+    """Minimize each series' squared errors within bounds, all series in lockstep.
 
     ``ranges`` gives each parameter's start, lowest and highest value, for all series alike or for each; equal
-    bounds fix it. ``errors_of(parameters, series)`` takes a column of parameters for each numbered series and
-    gives a column of errors. A series drops out as soon as it has settled.
+    bounds fix it. ``errors_of(parameters, *data)`` is called with the columns of those series that have not
+    settled yet, and gives a column of errors for each.
     """
-    table = np.array(np.broadcast_arrays(*(value for limits in ranges for value in limits)), dtype=float)
-    best, lower, upper = (table[part::3].T.copy() for part in range(3))
-    errors = errors_of(best.T, np.arange(len(best))).T.copy()
-    cost, damping = np.square(errors).sum(axis=1), np.full(len(best), 1e-2)
+
+    def evaluate(parameters: np.ndarray, series: np.ndarray) -> np.ndarray:
+        return errors_of(parameters.T.copy(), *(array.take(series, axis=-1) for array in data)).T.copy()
+
+    count = data[0].shape[-1]
+    best, lower, upper = (np.column_stack([np.full(count, limits[k], float) for limits in ranges]) for k in range(3))
+    errors = evaluate(best, np.arange(count))
+    cost, damping = np.square(errors).sum(axis=1), np.full(count, 1e-2)
     active = np.flatnonzero(np.isfinite(cost) & (cost > 0) & (lower < upper).any(axis=1))
     for _ in range(_MAX_ITERATIONS):
         if not len(active):
             break
-        point, low, high, identity = best[active], lower[active], upper[active], np.eye(best.shape[1])
+        point, low, high = best[active], lower[active], upper[active]
         row, free = np.nonzero(low < high)
+        nudged = evaluate(point[row] + _NUDGE * np.eye(len(ranges))[free], active[row])
         slopes = np.zeros((*point.shape, errors.shape[1]))
-        nudged = errors_of((point[row] + _NUDGE * identity[free]).T, active[row])
-        slopes[row, free] = (nudged.T - errors[active[row]]) / _NUDGE
-
-        gradient = np.einsum("skt,st->sk", slopes, errors[active])
-        blocked = np.where(gradient > 0, point <= low, point >= high) | ~np.isfinite(gradient)
-        slopes[blocked], gradient[blocked] = 0, 0
-        curvature = slopes @ slopes.transpose(0, 2, 1) * (1 + damping[active, None, None] * identity) + 1e-30 * identity
-        trial = np.clip(point - np.linalg.solve(curvature, gradient[..., None])[..., 0], low, high)
-
-        trial_errors = errors_of(trial.T, active).T.copy()
-        gain = 1 - np.square(trial_errors).sum(axis=1) / cost[active]
-        improved = active[gain > 0]
-        best[improved], errors[improved] = trial[gain > 0], trial_errors[gain > 0]
-        cost[improved] = np.square(errors[improved]).sum(axis=1)
-        damping[active] = np.where(gain > 0, np.maximum(damping[active] / 5, 1e-6), damping[active] * 10)
-        active = active[~(np.abs(gain) < _SETTLED) & (damping[active] < 1e5) & (cost[active] > 1e-24)]
+        slopes[row, free] = (nudged - errors[active[row]]) / _NUDGE
+
+        step = _damped_step(slopes, errors[active], damping[active], np.array([point > low, point < high]))
+        trial = np.clip(point + step, low, high)
+        trial_errors = evaluate(trial, active)
+        trial_cost = np.square(trial_errors).sum(axis=1)
+        gain = 1 - trial_cost / cost[active]
+        better, improved = gain > 0, active[gain > 0]
+        best[improved], errors[improved], cost[improved] = trial[better], trial_errors[better], trial_cost[better]
+        damping[active] = np.where(better, np.maximum(damping[active] / 5, 1e-6), damping[active] * 10)
+        settled = (np.abs(gain) < _SETTLED_GAIN) | (damping[active] >= 1e5) | (cost[active] <= 1e-24)
+        active = active[~settled]
     return best.T

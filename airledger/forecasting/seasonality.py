@@ -33,7 +33,8 @@ def with_seasonal_pattern(histories: DataFrame) -> DataFrame:
 
     def per_month(operator: str) -> str:
         same_month = f"sequence(pmod(m + size(history) - {half}, {SEASON}), size(trend) - 1, {SEASON})"
-        return f"transform(sequence(0, {SEASON - 1}), m -> {mean(same_month, f'(history[v + {half}] {operator} trend[v])')})"
+        compared = f"(history[v + {half}] {operator} trend[v])"
+        return f"transform(sequence(0, {SEASON - 1}), m -> {mean(same_month, compared)})"
 
     rows = derive(histories, trend=trend)
     rows = derive(
@@ -55,6 +56,7 @@ def with_season_test(histories: DataFrame) -> DataFrame:
     rows = derive(histories, deviations=centred("history"))
     rows = derive(rows, products=f"transform(sequence(0, {SEASON}), k -> {lagged_product('deviations', 'k')})")
     shorter_lags = total(f"slice(products, 2, {SEASON - 1})", "pow(v / products[0], 2)")
-    stands_out = f"abs(products[{SEASON}] / products[0]) > {_NORMAL_95}D * sqrt((1 + 2 * {shorter_lags}) / size(history))"
+    standard_error = f"sqrt((1 + 2 * {shorter_lags}) / size(history))"
+    stands_out = f"abs(products[{SEASON}] / products[0]) > {_NORMAL_95}D * {standard_error}"
     rows = derive(rows, seasonal=f"if({CAN_BE_SEASONAL} AND {varies('history')}, {stands_out}, false)")
     return rows.selectExpr(*histories.columns, "seasonal")

@@ -1,4 +1,7 @@
-"""Choosing among candidate models, which Spark holds as one row per series and candidate."""
+"""Choosing among candidate models, which Spark holds as one row per series and candidate.
+
+A candidate's ``fit`` has its training error as ``mse``, taken on the series scaled to a peak of 1.
+"""
 
 from collections.abc import Sequence
 
@@ -8,13 +11,10 @@ from pyspark.sql import functions as F
 from airledger.forecasting.series import keys_of
 from airledger.operators.ordering import first_per_group
 
-# What the kernels of the automatic models return. ``mse`` is taken on the series scaled to a peak of 1.
-CANDIDATE_FIT = "mse double, yhat array<double>, sd array<double>"
 MIN_MONTHS = 9
 
 # Errors below this are rounding. Treating them as equal lets the simplest of several exact fits win.
-_EXACT_FIT = "1e-16D"
-TRAINING_ERROR = f"greatest(fit.mse, {_EXACT_FIT})"
+TRAINING_ERROR = "greatest(fit.mse, 1e-16D)"
 
 
 def aicc(observations: str, parameters: str) -> str:

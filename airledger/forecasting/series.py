@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 
 from airledger.functions.arrays import derive
 from airledger.functions.flights import month_start
-from airledger.functions.sql import all_present, double, named, rows_of
+from airledger.functions.sql import all_present, double, named, rows_of, text
 from airledger.runtime import core_count
 from airledger.schemas import ROUTE
 
@@ -45,6 +45,10 @@ class Horizon:
         """The interval's half width in standard deviations."""
         return round(NormalDist().inv_cdf(0.5 + self.level / 200), 10)
 
+    def each_step(self, value: str) -> str:
+        """The array of an expression's values at the steps ``h`` = 1, 2 and so on."""
+        return f"transform(sequence(1, {self.steps}), h -> {value})"
+
     def month(self, step: str) -> str:
         """The expression of the month that lies ``step`` months after the cutoff."""
         return f"add_months(DATE '{self.cutoff}', {step})"
@@ -77,24 +81,21 @@ def series_by_level(flights: DataFrame, horizon: Horizon = Horizon()) -> DataFra
     ``split`` is ``train`` through the cutoff and ``test`` after it.
     """
     identifiers = {
-        "total": f"'{NATIONAL_ID}'",
+        "total": text(NATIONAL_ID),
         "airline": "airline",
         "origin": "origin_airport",
         "route": "concat(origin_airport, '>', destination_airport)",
     }
-    counts = (
-        _monthly_counts(flights, ["airline", *ROUTE], horizon.cutoff.year)
-        .selectExpr("month", "count", rows_of({"level": f"'{level}'", "unique_id": name} for level, name in identifiers.items()))
-        .where("unique_id IS NOT NULL")
-    )
-    series = _whole_year(counts, ["level", "unique_id"], horizon.cutoff.year)
+    memberships = rows_of({"level": text(level), "unique_id": name} for level, name in identifiers.items())
+    counts = _monthly_counts(flights, ["airline", *ROUTE], horizon.cutoff.year).selectExpr("*", memberships)
+    series = _whole_year(counts.where("unique_id IS NOT NULL"), ["level", "unique_id"], horizon.cutoff.year)
     return series.selectExpr("*", f"if(ds <= {horizon.month('0')}, 'train', 'test') AS split")
 
 
 def national_series(monthly_kpis: DataFrame, year: int) -> DataFrame:
     """The monthly KPI table rolled up to one series, dated in ``year``."""
     series = _whole_year(monthly_kpis.selectExpr("month", "total_flights AS count"), [], year)
-    return series.selectExpr(f"'{NATIONAL_ID}' AS unique_id", "ds", "y")
+    return series.selectExpr(f"{text(NATIONAL_ID)} AS unique_id", "ds", "y")
 
 
 def time_split(series: DataFrame, cutoff: datetime.date) -> tuple[DataFrame, DataFrame]:
@@ -143,7 +144,8 @@ def forecast_rows(forecasts: DataFrame, horizon: Horizon = Horizon(), details: S
     low, high = horizon.bounds
     return (
         forecasts.selectExpr("*", f"explode(sequence(1, {horizon.steps})) AS step")
-        .selectExpr("*", f"if(step <= {horizon.holdout}, 'holdout', 'future') AS phase", "get(actuals, step - 1) AS actual")
+        .selectExpr("*", f"if(step <= {horizon.holdout}, 'holdout', 'future') AS phase")
+        .selectExpr("*", "get(actuals, step - 1) AS actual")
         .selectExpr(
             *keys_of(forecasts),
             "step",

@@ -5,24 +5,15 @@ smoothing: a half in the standard variants and a fitted share in the optimized o
 trend of the whole history, dynamic ones that of the months so far. The least training error wins.
 """
 
-from functools import partial
-
 import numpy as np
 from pyspark.sql import DataFrame
 
-from airledger.forecasting.kernels import Panel, least_squares, run_kernel
-from airledger.forecasting.seasonality import (
-    IS_POSITIVE,
-    NO_FACTORS,
-    NO_OFFSETS,
-    in_month,
-    with_season_test,
-    with_seasonal_pattern,
-)
-from airledger.forecasting.selection import CANDIDATE_FIT, TRAINING_ERROR, best_candidates
+from airledger.forecasting import seasonality
+from airledger.forecasting.kernels import Fields, Panel, least_squares, run_kernel
+from airledger.forecasting.selection import TRAINING_ERROR, best_candidates
 from airledger.forecasting.series import SEASON, Horizon
 from airledger.functions.arrays import derive
-from airledger.functions.sql import rows_of
+from airledger.functions.sql import rows_of, struct
 
 # A trend through the first months alone says little, so no variant is scored on them.
 _WARM_UP_MONTHS = 3
@@ -34,64 +25,93 @@ _VARIANTS = [
     {"form": "'dynamic_optimized'", "dynamic": "true", "optimized": "true"},
 ]
 
+# The error often has a dip at a low alpha and another at a high one, so each variant is fitted from both sides.
+_STARTING_ALPHAS = "array(0.1D, 0.7D)"
+
+# The level, mean and slope are those of the series less its first value.
+_FIT = "mse double, noise double, alpha double, share double, level double, mean double, slope double"
+
 
-def _line(count: np.ndarray, total: np.ndarray, moment: np.ndarray) -> np.ndarray:
-    """Intercept and slope of the line through ``count`` values at times 1, 2, ..., from their running sums."""
-    slope = 6 * (2 * moment - (count + 1) * total) / np.maximum(count**3 - count, 1)
-    return np.array([total / np.maximum(count, 1) - slope * (count + 1) / 2, slope])
+def _smooth(
+    weights: np.ndarray, values: np.ndarray, time: np.ndarray, intercepts: np.ndarray, slopes: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The scored one-step errors and the final level. ``time`` counts a series' months from 1."""
+    alpha, share, level = weights
+    gaps = np.zeros(values.shape)
+    for t in range(len(values)):
+        gaps[t] = (values[t] - level) * (time[t] > 0)
+        level = level + alpha * gaps[t]
+    left = (1 - alpha) ** (time - 1)
+    trend = left * intercepts + (1 - left * (1 - alpha)) / alpha * slopes
+    return (gaps - share * trend) * (time > _WARM_UP_MONTHS), level
 
 
-def _fit_variants(panel: Panel, dynamic: np.ndarray, optimized: np.ndarray, steps: int) -> dict[str, np.ndarray]:
+def _fit_variants(panel: Panel, dynamic: np.ndarray, optimized: np.ndarray, start: np.ndarray) -> Fields:
     values, time = (panel.values - panel.first) / panel.peak * panel.observed, panel.observed.cumsum(axis=0)
-    terms = np.array([panel.observed, values, time * values])
-    sums = terms.cumsum(axis=1)
-    whole_line = _line(*sums[:, -1])
-    lines = np.where(dynamic, _line(*(sums - terms)), whole_line[:, None])
-
-    def trend(alpha: np.ndarray, time: np.ndarray, intercept: np.ndarray, slope: np.ndarray) -> np.ndarray:
-        left = (1 - alpha) ** (time - 1)
-        return left * intercept + (1 - left * (1 - alpha)) / alpha * slope
-
-    def smooth(weights: np.ndarray, series: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        alpha, share, level = weights
-        gaps, observed = values[:, series], panel.observed[:, series]
-        for t in range(len(gaps)):
-            gaps[t] = (gaps[t] - level) * observed[t]
-            level = level + alpha * gaps[t]
-        errors = gaps - share * trend(alpha, time[:, series], *lines[..., series])
-        return errors * (time[:, series] > _WARM_UP_MONTHS), level
-
-    ranges = [(0.5, 0.1, 0.99), np.where(optimized, [[0.5], [0], [1]], 0.5), (0, -10, 10)]
-    weights = least_squares(lambda weights, series: smooth(weights, series)[0], ranges)
-    errors, level = smooth(weights, np.arange(len(dynamic)))
-
-    alpha, share, so_far, yhat = weights[0], weights[1], sums[:, -1], np.empty((steps, len(dynamic)))
-    for h in range(steps):
-        now = so_far[0] + 1
-        yhat[h] = level + share * trend(alpha, now, *np.where(dynamic, _line(*so_far), whole_line))
-        level, so_far = level + alpha * (yhat[h] - level), np.array([now, so_far[1] + yhat[h], so_far[2] + now * yhat[h]])
+    means = values.cumsum(axis=0) / np.maximum(time, 1)
+    slopes = 6 * (2 * (time * values).cumsum(axis=0) - (time + 1) * time * means) / np.maximum(time**3 - time, 1)
+    lines_so_far = (means - slopes * (time + 1) / 2, slopes)
+    data = (values, time, *(np.where(dynamic, np.roll(part, 1, axis=0), part[-1]) for part in lines_so_far))
+
+    ranges = {"alpha": (start, 0.1, 0.99), "share": np.where(optimized, [[0.5], [0], [1]], 0.5), "level": (0, -10, 10)}
+    weights = least_squares(lambda *trial: _smooth(*trial)[0], list(ranges.values()), *data)
+    errors, level = _smooth(weights, *data)
     sse, scored = np.square(errors).sum(axis=0), panel.months - _WARM_UP_MONTHS
-    variance = sse / (scored - 2 - optimized) * (1 + np.arange(steps)[:, None] * alpha**2)
-    return {"mse": sse / scored, "yhat": panel.first + yhat * panel.peak, "sd": np.sqrt(variance) * panel.peak}
+    return {
+        "mse": sse / scored,
+        "noise": np.sqrt(sse / (scored - 2 - optimized)) * panel.peak,
+        "alpha": weights[0],
+        "share": weights[1],
+        "level": level * panel.peak,
+        "mean": means[-1] * panel.peak,
+        "slope": slopes[-1] * panel.peak,
+    }
+
+
+def _seasonally_adjusted(histories: DataFrame) -> DataFrame:
+    """Add ``seasonal``, the ``adjusted`` history, and the patterns (``times``, ``added``) that restore it."""
+    rows = derive(
+        seasonality.with_seasonal_pattern(seasonality.with_season_test(histories)),
+        added=f"if(seasonal AND NOT {seasonality.IS_POSITIVE}, offsets, {seasonality.NO_OFFSETS})",
+        times=f"if(seasonal, factors, {seasonality.NO_FACTORS})",
+    )
+    added, times = (seasonality.in_month(pattern, "t") for pattern in ("added", "times"))
+    return derive(rows, adjusted=f"transform(history, (y, t) -> (y - {added}) / {times})")
+
+
+def _path(horizon: Horizon) -> str:
+    """The forecasts of a ``fit``. Each is fed back as if observed, which moves a dynamic variant's trend."""
+    left = "pow(1 - fit.alpha, n)"
+    trend = f"{left} * (now.mean - now.slope * (n + 1) / 2) + (1 - {left} * (1 - fit.alpha)) / fit.alpha * now.slope"
+    value = f"(now.level + fit.share * ({trend}))"
+    start = {"path": "CAST(array() AS array<double>)", "level": "fit.level", "mean": "fit.mean", "slope": "fit.slope"}
+    step = {
+        "path": f"array_append(now.path, {value})",
+        "level": f"now.level + fit.alpha * ({value} - now.level)",
+        "mean": f"if(dynamic, (n * now.mean + {value}) / (n + 1), now.mean + now.slope / 2)",
+        "slope": f"if(dynamic, ((n - 1) * now.slope + 6 * ({value} - now.mean) / (n + 1)) / (n + 2), now.slope)",
+    }
+    months_known = f"sequence(size(history), size(history) + {horizon.steps - 1})"
+    return f"aggregate({months_known}, {struct(start)}, (now, n) -> {struct(step)}).path"
 
 
 def auto_theta(histories: DataFrame, horizon: Horizon = Horizon()) -> DataFrame:
     """Add ``seasonal``, the selected ``form``, and its ``yhat`` and ``sd``.
 
-    The adjustment is multiplicative for a positive series and additive for any other.
+    The seasonal adjustment is multiplicative for a positive series and additive for any other.
     """
-    rows = derive(
-        with_seasonal_pattern(with_season_test(histories)),
-        added=f"if(seasonal AND NOT {IS_POSITIVE}, offsets, {NO_OFFSETS})",
-        times=f"if(seasonal, factors, {NO_FACTORS})",
+    fit = run_kernel(_fit_variants, _FIT, "adjusted", "dynamic", "optimized", "start")
+    candidates = (
+        _seasonally_adjusted(histories)
+        .selectExpr("*", rows_of(_VARIANTS))
+        .selectExpr("*", f"explode({_STARTING_ALPHAS}) AS start")
+        .withColumn("fit", fit)
     )
-    rows = derive(rows, adjusted=f"transform(history, (y, t) -> (y - {in_month('added', 't')}) / {in_month('times', 't')})")
-    fit = run_kernel(partial(_fit_variants, steps=horizon.steps), CANDIDATE_FIT, ("dynamic", "optimized"), "adjusted")
-    fitted = rows.selectExpr("*", rows_of(_VARIANTS)).withColumn("fit", fit)
-    return best_candidates(fitted, [TRAINING_ERROR, "dynamic", "optimized"]).selectExpr(
-        *histories.columns,
-        "seasonal",
-        "form",
-        f"transform(fit.yhat, (y, h) -> y * times[h % {SEASON}] + added[h % {SEASON}]) AS yhat",
-        f"transform(fit.sd, (s, h) -> s * times[h % {SEASON}]) AS sd",
+    best = derive(best_candidates(candidates, [TRAINING_ERROR, "dynamic", "optimized", "start"]), path=_path(horizon))
+    added, times = (f"{pattern}[(h - 1) % {SEASON}]" for pattern in ("added", "times"))
+    forecasts = derive(
+        best,
+        yhat=horizon.each_step(f"(adjusted[0] + path[h - 1]) * {times} + {added}"),
+        sd=horizon.each_step(f"fit.noise * sqrt(1 + (h - 1) * fit.alpha * fit.alpha) * {times}"),
     )
+    return forecasts.selectExpr(*histories.columns, "seasonal", "form", "yhat", "sd")

@@ -31,7 +31,8 @@ def centred(values: str) -> str:
 
 def _lagged_pairs(values: str, lag: int | str, combined: str) -> str:
     overlap = f"greatest(size({values}) - {lag}, 0)"
-    return f"zip_with(slice({values}, {lag} + 1, {overlap}), slice({values}, 1, {overlap}), (later, earlier) -> {combined})"
+    later, earlier = f"slice({values}, {lag} + 1, {overlap})", f"slice({values}, 1, {overlap})"
+    return f"zip_with({later}, {earlier}, (later, earlier) -> {combined})"
 
 
 def differences(values: str, lag: int = 1) -> str:

@@ -4,6 +4,7 @@ import math
 from collections.abc import Sequence
 
 import numpy as np
+from pyspark.sql import DataFrame
 
 from airledger.functions.sql import double
 
@@ -39,15 +40,18 @@ def _rational(coefficients: Sequence[Sequence[float]], x: str) -> str:
     return f"({_polynomial(numerator, x)} / {_polynomial(denominator, x)})"
 
 
-def normal_quantile(probability: str) -> str:
-    """The standard normal quantile of a column of probabilities strictly between 0 and 1."""
-    offset = f"({probability} - 0.5D)"
-    depth = f"sqrt(-ln(least({probability}, 1 - {probability})))"
-    return f"""CASE
-        WHEN abs({offset}) <= 0.425D THEN {offset} * {_rational(_CENTRE, f"(0.180625D - {offset} * {offset})")}
-        WHEN {depth} <= 5 THEN signum({offset}) * {_rational(_TAIL, f"({depth} - 1.6D)")}
-        ELSE signum({offset}) * {_rational(_FAR_TAIL, f"({depth} - 5)")}
+def with_normal_quantile(rows: DataFrame, probability: str, name: str) -> DataFrame:
+    """Add the standard normal quantile of a probability that lies strictly between 0 and 1."""
+    quantile = f"""CASE
+        WHEN abs(_offset) <= 0.425D THEN _offset * {_rational(_CENTRE, "_room")}
+        WHEN _depth <= 5 THEN signum(_offset) * {_rational(_TAIL, "(_depth - 1.6D)")}
+        ELSE signum(_offset) * {_rational(_FAR_TAIL, "(_depth - 5)")}
     END"""
+    return (
+        rows.selectExpr("*", f"{probability} AS _p", f"{probability} - 0.5D AS _offset")
+        .selectExpr("*", "0.180625D - _offset * _offset AS _room", "sqrt(-ln(least(_p, 1 - _p))) AS _depth")
+        .selectExpr(*rows.columns, f"{quantile} AS {name}")
+    )
 
 
 _NODES, _WEIGHTS = np.polynomial.legendre.leggauss(64)

@@ -10,6 +10,7 @@ from airledger.runtime import checkpointed
 
 BROADCAST_LIMIT_SETTING = "spark.airledger.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 32 * 1024 * 1024
+_GROWTH_IN_MEMORY = 10
 
 # Aggregate: an upper estimate of the memory that the rows take in a hash table.
 SIZE_IN_BYTES = "coalesce(sum(64 + octet_length(to_json(struct(*)))), 0)"
@@ -39,10 +40,13 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
 def look_up(rows: DataFrame, column: str, code_list: DataFrame, values: Mapping[str, str]) -> DataFrame:
     """Add ``values`` (new name -> expression over the code list) for the code in ``column``.
 
-    A null or unlisted code keeps its row and gets nulls. There is no broadcast hint: Spark knows the size
-    of a stored code list and broadcasts it exactly when it is under ``autoBroadcastJoinThreshold``.
+    A null or unlisted code keeps its row and gets nulls. The list is broadcast if the size of its files
+    shows it to be small, which takes no job to find out; a larger one is joined by shuffle.
     """
     entries = code_list.selectExpr("iata_code AS _code", *(f"{value} AS {name}" for name, value in values.items()))
+    stored_bytes = int(code_list._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    if fits_broadcast(entries, stored_bytes * _GROWTH_IN_MEMORY):
+        entries = F.broadcast(entries)
     return rows.join(entries, F.expr(f"{column} = _code"), "left").drop("_code")
 
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airledger.functions.sql import all_present
+from airledger.functions.sql import all_present, rows_of
 from airledger.operators.combining import broadcast_if_small, union_all
 from airledger.operators.ordering import first_per_group
 from airledger.schemas import FLIGHT_KEY, FLIGHTS, REPORTS, Columns
@@ -21,6 +21,10 @@ def newest_reports(reports: DataFrame) -> DataFrame:
     return first_per_group(reports.where(HAS_FLIGHT_KEY), FLIGHT_KEY, order, 1).drop("place")
 
 
+def _reported_flights(reports: DataFrame) -> DataFrame:
+    return broadcast_if_small(reports.where(HAS_FLIGHT_KEY).selectExpr(*FLIGHT_KEY).distinct())
+
+
 def as_merge_target(flights: DataFrame) -> DataFrame:
     """Flights that no report has touched yet: their action is ``kept`` and they have no version."""
     no_version = [f"CAST(NULL AS {data_type}) AS {name}" for name, data_type in VERSION.items()]
@@ -34,7 +38,7 @@ def merge_reports(target: DataFrame, reports: DataFrame) -> DataFrame:
     version, so applying reports twice, out of order or in other groups gives the same rows.
     """
     key = list(FLIGHT_KEY)
-    reported = broadcast_if_small(reports.where(HAS_FLIGHT_KEY).selectExpr(*key).distinct())
+    reported = _reported_flights(reports)
     affected = target.join(reported, key, "semi")
     first_loaded = affected.where("action <> 'inserted'").selectExpr(*key, "'updated' AS action").distinct()
     versions = [rows.selectExpr(*FLIGHTS, *VERSION) for rows in (affected.where("action <> 'kept'"), reports)]
@@ -49,9 +53,15 @@ def ledger_entries(accepted: DataFrame, reports: DataFrame) -> DataFrame:
     -1. A report that is older than the standing one, or the same one again, gives no entry.
     """
     key = list(FLIGHT_KEY)
-    reported = broadcast_if_small(reports.where(HAS_FLIGHT_KEY).selectExpr(*key).distinct())
-    standing = newest_reports(accepted.join(reported, key, "semi")).selectExpr("*", "-1 AS sign")
-    challengers = newest_reports(reports).selectExpr("*", "1 AS sign")
-    newest_first = ", ".join(f"{column} DESC" for column in VERSION)
-    winner = f"first(sign) OVER (PARTITION BY {', '.join(key)} ORDER BY {newest_first}, sign)"
-    return union_all([standing, challengers]).selectExpr("*", f"{winner} AS winner").where("winner = 1").drop("winner")
+    reported = _reported_flights(reports)
+    details = f"struct({', '.join(column for column in reports.columns if column not in key)})"
+    standing = newest_reports(accepted.join(reported, key, "semi")).selectExpr(*key, f"{details} AS old")
+    challengers = newest_reports(reports).selectExpr(*key, f"{details} AS new")
+    old_version, new_version = (", ".join(f"{side}.{column}" for column in VERSION) for side in ("old", "new"))
+    return (
+        standing.join(challengers, key, "right")
+        .where(f"old IS NULL OR ({new_version}) > ({old_version})")
+        .selectExpr(*key, rows_of([{"entry": "new", "sign": "1"}, {"entry": "old", "sign": "-1"}]))
+        .where("entry IS NOT NULL")
+        .selectExpr(*key, "entry.*", "sign")
+    )

@@ -53,7 +53,8 @@ def _extrapolate(trail: DataFrame) -> tuple[DataFrame, float]:
     and it would need four times the steps.
     """
     iterates = trail.columns[1:]
-    moves = ", ".join(f"({later} - {earlier}) / sqrt(greatest({iterates[-1]}, 1))" for earlier, later in pairwise(iterates))
+    scale = f"sqrt(greatest({iterates[-1]}, 1))"
+    moves = ", ".join(f"({later} - {earlier}) / {scale}" for earlier, later in pairwise(iterates))
     products = (
         trail.selectExpr(f"array({moves}) AS moves")
         .selectExpr("posexplode(moves) AS (step, move)", "moves")
@@ -64,7 +65,8 @@ def _extrapolate(trail: DataFrame) -> tuple[DataFrame, float]:
     if not gram.size or not gram.diagonal().all():
         return trail.selectExpr("iata_code", f"{iterates[-1]} AS score"), 0.0
     mix = np.linalg.solve(gram + 1e-13 * np.diag(gram.diagonal()), np.ones(len(gram)))
-    score = " + ".join(f"{double(share)} * {iterate}" for share, iterate in zip(mix / mix.sum(), iterates[1:], strict=True))
+    shares = zip(mix / mix.sum(), iterates[1:], strict=True)
+    score = " + ".join(f"{double(share)} * {iterate}" for share, iterate in shares)
     return trail.selectExpr("iata_code", f"{score} AS score"), abs(mix.sum()) ** -0.5
 
 
@@ -90,7 +92,8 @@ def hub_rank(flights: DataFrame, airports: DataFrame, damping: float = 0.85, tol
         scores, movement = _extrapolate(_iterate_scores(scores, joinable))
         if movement < tolerance:
             departures = links.where("weight = 0").selectExpr("origin_airport AS iata_code", "departures")
-            return departures.join(scores, "iata_code").withColumn("score", F.col("score") / scores.agg(F.sum("score")).scalar())
+            total = scores.agg(F.sum("score")).scalar()
+            return departures.join(scores, "iata_code").withColumn("score", F.col("score") / total)
     raise ConvergenceError(f"the scores still move by {movement:.1e} after {_MAX_RANK_CYCLES} cycles")
 
 

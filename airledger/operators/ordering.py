@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from airledger.functions.sql import ascending
 from airledger.operators.combining import broadcast_if_small
-from airledger.runtime import checkpointed
+from airledger.runtime import stored
 from airledger.schemas import DATE
 
 SCHEDULE_ORDER = (*DATE, "scheduled_departure")
@@ -50,10 +50,10 @@ def highest_per_group(rows: DataFrame, key: str, measure: str) -> DataFrame:
 def number_rows(rows: DataFrame, name: str) -> DataFrame:
     """Prepend a column that numbers the rows from 1 without gaps, in the order in which they stand.
 
-    Each partition counts its own rows and is then shifted by the sizes of those before it. The checkpoint
+    Each partition counts its own rows and is then shifted by the sizes of those before it. Storing the rows
     pins the partitioning, which two runs of a range shuffle would not agree on.
     """
-    pinned = checkpointed(rows.selectExpr("*", "spark_partition_id() AS _part", "monotonically_increasing_id() AS _row"))
+    pinned = stored(rows.withColumns({"_part": F.spark_partition_id(), "_row": F.monotonically_increasing_id()}))
     shifts = (
         pinned.groupBy("_part")
         .agg(F.count("*").alias("size"), F.max("_row").alias("last"))

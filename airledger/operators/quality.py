@@ -123,7 +123,9 @@ def length_violations(
 
 def _listed_codes(airlines: DataFrame, airports: DataFrame) -> DataFrame:
     return union_all(
-        rows.selectExpr(f"{text(name)} AS code_list", "iata_code AS code", f"{NAME_COLUMNS[name]} IS NOT NULL AS has_name")
+        rows.selectExpr(
+            f"{text(name)} AS code_list", "iata_code AS code", f"{NAME_COLUMNS[name]} IS NOT NULL AS has_name"
+        )
         for name, rows in {"airlines": airlines, "airports": airports}.items()
     )
 

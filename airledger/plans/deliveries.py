@@ -15,7 +15,7 @@ TABLES = {
     source: Table(bronze.LAYER, f"delivered_{source}", {"delivery_id": "bigint", **columns})
     for source, columns in SOURCES.items()
 }
-_ROW_COUNTS = {"airline_rows": "airlines", "airport_rows": "airports", "flight_rows": "flights"}
+_ROW_COUNTS = {"airline_rows": TABLES["airlines"], "airport_rows": TABLES["airports"], "flight_rows": TABLES["flights"]}
 
 
 def load_deliveries(lake: Lake, inbox: DataFrame) -> DataFrame:
@@ -31,7 +31,7 @@ def load_deliveries(lake: Lake, inbox: DataFrame) -> DataFrame:
         for source, table in TABLES.items()
     })
 
-    stored = [lake.read(TABLES[source]).selectExpr("delivery_id", f"1 AS {name}") for name, source in _ROW_COUNTS.items()]
+    stored = [lake.read(table).selectExpr("delivery_id", f"1 AS {name}") for name, table in _ROW_COUNTS.items()]
     counts = union_all(stored).groupBy("delivery_id").agg(*named({name: f"count({name})" for name in _ROW_COUNTS}))
     return judged.join(counts, "delivery_id", "left").selectExpr(
         "delivery_id", "reason IS NULL AS loaded", "reason", *(f"coalesce({name}, 0) AS {name}" for name in _ROW_COUNTS)

@@ -15,9 +15,8 @@ from airledger.sources.lake import Lake, Table, TableSize
 log = logging.getLogger(__name__)
 
 # The state of the first load has a null batch_no.
-STATE = Table(
-    silver.LAYER, "kpi_state", {"batch_no": "int", **kpis.STATE_KEYS, **kpis.MEASURE_COLUMNS}, partition_by=("batch_no",)
-)
+_STATE_COLUMNS = {"batch_no": "int", **kpis.STATE_KEYS, **kpis.MEASURE_COLUMNS}
+STATE = Table(silver.LAYER, "kpi_state", _STATE_COLUMNS, partition_by=("batch_no",))
 
 
 def refresh_daily(lake: Lake, flights: DataFrame, new_records: DataFrame) -> list[int]:

@@ -64,8 +64,9 @@ def reconcile(lake: Lake) -> DataFrame:
         "daily_flights": (silver.DAILY, "total_flights"),
         "monthly_flights": (silver.MONTHLY, "total_flights"),
     }
+    parts = (lake.read(table).selectExpr("month", f"{amount} AS {name}") for name, (table, amount) in counted.items())
     return (
-        union_all(lake.read(table).selectExpr("month", f"{amount} AS {name}") for name, (table, amount) in counted.items())
+        union_all(parts)
         .groupBy("month")
         .agg(*named({name: f"coalesce(sum({name}), 0)" for name in counted}))
         .selectExpr("*", "bronze_rows - daily_flights AS daily_gap", "bronze_rows - monthly_flights AS monthly_gap")

@@ -112,11 +112,12 @@ def first_departures_everywhere(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 FIRST_DEPARTURES_EVERYWHERE_SQL = f"""
-SELECT year, month, day, origin_airport,
-       (row_number() OVER (PARTITION BY year, month, day, origin_airport
-                           ORDER BY scheduled_departure, flight_number, airline, destination_airport))::INTEGER AS place,
+SELECT year, month, day, origin_airport, (row_number() OVER timetable)::INTEGER AS place,
        flight_number, airline, destination_airport, scheduled_departure
-FROM flights WHERE {filled("year, month, day, origin_airport")} QUALIFY place <= 5"""
+FROM flights WHERE {filled("year, month, day, origin_airport")}
+WINDOW timetable AS (PARTITION BY year, month, day, origin_airport
+                     ORDER BY scheduled_departure, flight_number, airline, destination_airport)
+QUALIFY place <= 5"""
 
 
 def first_departures(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -45,10 +45,12 @@ WITH months AS (
     SELECT unique_id, unnest(generate_series(min(ds), DATE '2015-09-01', INTERVAL 1 MONTH))::DATE AS ds
     FROM traffic_series GROUP BY unique_id
 ), changes AS (
-    SELECT unique_id, ds, coalesce(y, 0) AS flights, flights - lag(flights) OVER (PARTITION BY unique_id ORDER BY ds) AS change
+    SELECT unique_id, ds, coalesce(y, 0) AS flights,
+           flights - lag(flights) OVER (PARTITION BY unique_id ORDER BY ds) AS change
     FROM months LEFT JOIN (SELECT DISTINCT * FROM traffic_series) USING (unique_id, ds)
 ), steps AS (
-    SELECT unique_id, arg_max(flights, ds) AS yhat, sqrt(avg(change * change)) AS s, unnest(range(1, 10))::INTEGER AS step
+    SELECT unique_id, arg_max(flights, ds) AS yhat, sqrt(avg(change * change)) AS s,
+           unnest(range(1, 10))::INTEGER AS step
     FROM changes GROUP BY unique_id HAVING count(*) >= 3
 )
 SELECT unique_id, step, (DATE '2015-09-01' + to_months(step))::DATE AS ds, if(step <= 3, 'holdout', 'future') AS phase,

@@ -29,7 +29,9 @@ GROUP BY origin_state, month"""
 def stacked_silver(lake: Lake) -> DataFrame:
     """The lake's three KPI tables, one under the other and told apart by ``table_name``."""
     tables = (
-        lake.read(table).withColumnRenamed("total_departures", "total_flights").selectExpr(f"{text(table.name)} AS table_name", "*")
+        lake.read(table)
+        .withColumnRenamed("total_departures", "total_flights")
+        .selectExpr(f"{text(table.name)} AS table_name", "*")
         for table in silver.TABLES.values()
     )
     return union_all(tables).selectExpr(*_STACKED_COLUMNS)

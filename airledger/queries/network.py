@@ -25,8 +25,10 @@ WITH RECURSIVE routes AS (
 ), search(airline, origin_airport, legs, newest, seen) AS (
     SELECT DISTINCT airline, origin_airport, 0, [origin_airport], [origin_airport] FROM routes
     UNION ALL
-    SELECT s.airline, s.origin_airport, legs + 1, list(DISTINCT destination_airport), seen || list(DISTINCT destination_airport)
-    FROM (SELECT *, unnest(newest) AS via FROM search) s JOIN routes r ON r.airline = s.airline AND r.origin_airport = via
+    SELECT s.airline, s.origin_airport, legs + 1, list(DISTINCT destination_airport),
+           seen || list(DISTINCT destination_airport)
+    FROM (SELECT *, unnest(newest) AS via FROM search) s
+    JOIN routes r ON r.airline = s.airline AND r.origin_airport = via
     WHERE NOT list_contains(seen, destination_airport) GROUP BY s.airline, s.origin_airport, legs, seen
 )
 SELECT airline, origin_airport, unnest(newest) AS destination_airport, legs FROM search WHERE legs > 0"""
@@ -38,7 +40,8 @@ def approx_top_routes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 HEAVY_ROUTES_SQL = """
-SELECT origin_airport, destination_airport, count(*) AS estimated_flights, (sum(count(*)) OVER ())::BIGINT AS all_flights
+SELECT origin_airport, destination_airport, count(*) AS estimated_flights,
+       (sum(count(*)) OVER ())::BIGINT AS all_flights
 FROM flights WHERE origin_airport IS NOT NULL AND destination_airport IS NOT NULL
 GROUP BY origin_airport, destination_airport QUALIFY 500 * estimated_flights >= all_flights"""
 

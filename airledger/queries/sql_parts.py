@@ -27,7 +27,8 @@ def _half_even(value: str) -> str:
 
 def half_up(numerator: str, count: str) -> str:
     """The quotient of whole numbers to two places, halves away from zero, in integer arithmetic."""
-    return f"(sign({numerator}) * ((200 * abs({numerator})::HUGEINT + {count}) // (2 * nullif({count}, 0))))::DOUBLE / 100"
+    hundredths = f"(200 * abs({numerator})::HUGEINT + {count}) // (2 * nullif({count}, 0))"
+    return f"(sign({numerator}) * ({hundredths}))::DOUBLE / 100"
 
 
 def _flown_sum(column: str) -> str:
@@ -129,6 +130,6 @@ def csv_values(columns: Columns) -> str:
 
 
 def csv_faults(columns: Columns, limits: dict[str, int]) -> str:
-    """True where a row of ``csv_text`` has a value that fits neither its type nor its length limit."""
+    """True where a row of ``csv_text`` has a value that does not fit its type or is over its length limit."""
     unfit = [f"({c} IS NOT NULL AND {csv_value(c, data_type)} IS NULL)" for c, data_type in columns.items()]
     return " OR ".join(unfit + [f"coalesce(length({column}), 0) > {limit}" for column, limit in limits.items()])

@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
-from airledger.functions.distributions import normal_quantile
+from airledger.functions.distributions import with_normal_quantile
 from airledger.functions.sql import ascending, double
 from airledger.operators.ordering import number_rows, sort_rows
 from airledger.regression.ols import Fit, predict, product_matrix, product_sums, sweep
@@ -39,7 +39,8 @@ def _kurtosis_z(kurtosis: float, n: int) -> float:
     """Sample kurtosis as a standard normal score (Anscombe and Glynn 1983)."""
     variance = 24 * n * (n - 2) * (n - 3) / ((n + 1) ** 2 * (n + 3) * (n + 5))
     standardized = (kurtosis - 3 * (n - 1) / (n + 1)) / math.sqrt(variance)
-    its_skew = 6 * (n * n - 5 * n + 2) / ((n + 7) * (n + 9)) * math.sqrt(6 * (n + 3) * (n + 5) / (n * (n - 2) * (n - 3)))
+    its_skew = 6 * (n * n - 5 * n + 2) / ((n + 7) * (n + 9))
+    its_skew *= math.sqrt(6 * (n + 3) * (n + 5) / (n * (n - 2) * (n - 3)))
     shape = 6 + 8 / its_skew * (2 / its_skew + math.sqrt(1 + 4 / its_skew**2))
     root = math.cbrt((1 - 2 / shape) / (1 + standardized * math.sqrt(2 / (shape - 4))))
     return (1 - 2 / (9 * shape) - root) / math.sqrt(2 / (9 * shape))
@@ -115,10 +116,8 @@ def durbin_watson(rows: DataFrame, model: Fit, order: Sequence[str]) -> DataFram
 
 def _against_normal(quantiles: DataFrame, key: str, probability: str, model: Fit) -> DataFrame:
     spread = model.rmse if model.has_residuals else 0.0
-    return (
-        quantiles.selectExpr(key, "residual", f"{probability} AS probability")
-        .selectExpr(key, f"{normal_quantile('probability')} AS theoretical", "residual")
-        .selectExpr("*", f"theoretical * {double(spread)} AS reference_line")
+    return with_normal_quantile(quantiles, probability, "theoretical").selectExpr(
+        key, "theoretical", "residual", f"theoretical * {double(spread)} AS reference_line"
     )
 
 
@@ -131,7 +130,8 @@ def quantile_table(rows: DataFrame, model: Fit) -> DataFrame:
 def compact_quantile_table(rows: DataFrame, model: Fit, rank_error: float = 2e-4) -> DataFrame:
     """The same at every thousandth of the residuals, from a sketch that tasks merge in a tree."""
     permilles = range(1, 1000)
-    estimates = _residuals(rows, model).approxQuantile("residual", [permille / 1000 for permille in permilles], rank_error)
+    probabilities = [permille / 1000 for permille in permilles]
+    estimates = _residuals(rows, model).approxQuantile("residual", probabilities, rank_error)
     quantiles = small_table(rows.sparkSession, zip(permilles, estimates), "permille int, residual double")
     return _against_normal(quantiles, "permille", "permille / 1000", model)
 

@@ -60,9 +60,8 @@ def cross_validate_by_month(flights: DataFrame) -> DataFrame:
             return month, model.n, None, None
         return month, model.n, model.coefficients.tolist(), float(training[0, -1] / model.n)
 
-    models = small_table(
-        flights.sparkSession, map(model_without, products), "month smallint, n_train bigint, b array<double>, mean double"
-    )
+    schema = "month smallint, n_train bigint, b array<double>, mean double"
+    models = small_table(flights.sparkSession, map(model_without, products), schema)
     prediction = " + ".join(f"b[{index}] * {term}" for index, term in enumerate(("1", *KNOWN_AT_DEPARTURE)))
     errors = {
         "n_test": "count(*)",

@@ -54,6 +54,13 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def stored(rows: DataFrame) -> DataFrame:
+    """Like ``checkpointed``, for as many rows as there are flights: Parquet is smaller and is read by column."""
+    folder = scratch_folder(rows.sparkSession, "rows")
+    rows.write.mode("append").parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 def core_count(spark: SparkSession) -> int:
     """How many tasks to use for work that is heavy on the processor but small in bytes.
 

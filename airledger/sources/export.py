@@ -12,22 +12,28 @@ from airledger.runtime import core_count
 MAX_FILES = 100_000
 
 
-def export_sorted(rows: DataFrame, order: Sequence[Column], folder: str, file_count: int | None = None) -> None:
-    """Write the rows as sorted Parquet files of about equal size, replacing an earlier export.
+def export_sorted(
+    rows: DataFrame, order: Sequence[Column], exports_dir: str, name: str, file_count: int | None = None
+) -> str:
+    """Write the rows as sorted Parquet files of about equal size, and return the folder that holds them.
 
-    By default there are as many files as the input has, and at least one per core.
+    An earlier export of the same name is replaced; nothing else in ``exports_dir`` is touched. By default
+    there are as many files as the input has, and at least one per core.
     """
     if file_count is None:
         file_count = min(max(len(rows.inputFiles()), core_count(rows.sparkSession), 2), MAX_FILES)
-    if not 1 <= file_count <= MAX_FILES:
-        raise ValueError(f"an export has between 1 and {MAX_FILES} files")
+    if not 1 <= file_count <= MAX_FILES or not name.isidentifier():
+        raise ValueError(f"an export has a plain name and between 1 and {MAX_FILES} files")
+    folder = f"{exports_dir.rstrip('/')}/{name}"
     writer = sort_rows(rows, order, file_count).write.options(compression="snappy", maxRecordsPerFile=0)
     writer.mode("overwrite").parquet(folder)
+    return folder
 
 
-def export_worst_arrivals_first(flights: DataFrame, folder: str, file_count: int | None = None) -> None:
+def export_worst_arrivals_first(flights: DataFrame, exports_dir: str, file_count: int | None = None) -> str:
     """Export flights by descending arrival delay, then by airline, with unknown values last."""
-    export_sorted(flights, [F.desc_nulls_last("arrival_delay"), F.asc_nulls_last("airline")], folder, file_count)
+    order = [F.desc_nulls_last("arrival_delay"), F.asc_nulls_last("airline")]
+    return export_sorted(flights, order, exports_dir, "worst_arrivals_first", file_count)
 
 
 def read_export(spark: SparkSession, folder: str) -> DataFrame:

@@ -124,13 +124,14 @@ class Database:
         selections on the result are pushed into the database. ``columns`` fixes types that Spark would widen.
         """
         lowest, highest = self.query(f'SELECT MIN("{key}") AS lowest, MAX("{key}") AS highest FROM {table}').first()
-        ranges = {
+        options = self._options(table) | {
+            "customSchema": ddl(columns),
             "partitionColumn": key,
             "lowerBound": lowest or 0,
             "upperBound": (highest or 0) + 1,
             "numPartitions": readers or self.connections,
         }
-        return self.spark.read.format("jdbc").options(**self._options(table), **ranges, customSchema=ddl(columns)).load()
+        return self.spark.read.format("jdbc").options(**options).load()
 
     def write(self, rows: DataFrame, table: str, mode: str) -> None:
         """Insert rows in parallel. Each task commits by itself, so a task that is run again inserts again."""

@@ -226,8 +226,10 @@ class Lake:
         name = self.identifier(table)
         if not self.spark.catalog.tableExists(name):
             return False
-        details = self.spark.sql(f"DESCRIBE TABLE EXTENDED {name}").collect()
-        return ("Location", self.path(table)) in (row[:2] for row in details)
+        details = dict(row[:2] for row in self.spark.sql(f"DESCRIBE TABLE EXTENDED {name}").collect())
+        if details.get("Type") != "EXTERNAL":
+            raise ConfigurationError(f"{name} is not an external table; taking over its name would delete its data")
+        return details.get("Location") == self.path(table)
 
     def _is_declared_as(self, table: Table) -> bool:
         return dict(self.spark.table(self.identifier(table)).dtypes) == dict(table.columns)

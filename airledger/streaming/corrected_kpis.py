@@ -6,6 +6,8 @@ KPIs are their sum. A batch only reads what earlier batches booked and only writ
 repeating it after a stop changes nothing.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -35,7 +37,8 @@ def book_batch(lake: Lake, reports: DataFrame, batch_id: int) -> None:
     touched = in_partitions_of(CORRECTED_KPIS, reports)
 
     accepted = lake.read(LEDGER).where(f"{touched} AND batch_id < {batch_id:d} AND sign = 1").selectExpr(*_REPORT)
-    lake.replace_partitions(LEDGER, ledger_entries(accepted, reports).withColumn("batch_id", F.lit(batch_id)))
+    entries = ledger_entries(accepted, reports).hint("rebalance", "year", "month")
+    lake.replace_partitions(LEDGER, entries.withColumn("batch_id", F.lit(batch_id)))
 
     booked = lake.read(LEDGER).where(f"batch_id = {batch_id:d}")
     signed = named({measure: f"sum(sign * {measure})" for measure in _GRAIN.measures})
@@ -50,5 +53,5 @@ def track_corrected_kpis(lake: Lake, reports: DataFrame, every: str | None = Non
     """Keep ``corrected_monthly``: KPIs per year, month and airline over each flight's newest report."""
     lake.create(LEDGER)
     lake.create(ADJUSTMENTS)
-    writer = reports.selectExpr(*_REPORT).writeStream.foreachBatch(lambda batch, number: book_batch(lake, batch, number))
+    writer = reports.selectExpr(*_REPORT).writeStream.foreachBatch(partial(book_batch, lake))
     return start(writer, lake, CORRECTED_KPIS, every)

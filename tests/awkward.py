@@ -62,7 +62,8 @@ FLIGHT_FILES = {
 }
 CODE_FILES = {
     "airlines.csv": 'Airline,IATA_CODE\nAlpha Aérea,AA\n"Beta ""Blue"", Inc.",BB\nNA,07\n',
-    "airports.csv": "iata_code,airport,city,state,latitude\nLAX,Lakeside,Lake,CA,33.5\nSFO, Bay ,,CA,north\n01234,N,C,NV",
+    "airports.csv": "iata_code,airport,city,state,latitude\n"
+    "LAX,Lakeside,Lake,CA,33.5\nSFO, Bay ,,CA,north\n01234,N,C,NV",
 }
 
 _GOOD_DELIVERY = {

@@ -196,7 +196,7 @@ def test_least_squares_respects_bounds_and_fixed_parameters():
     x = np.linspace(0, 1, 20)[:, None]
     y = 3 * np.exp(np.array([0.5, 2.0, 0.5]) * x)
     ranges = [(1, np.array([-9, -9, 1]), np.array([9, 9, 1])), (0, -1, 1)]
-    scale, rate = least_squares(lambda p, which: y[:, which] - p[0] * np.exp(p[1] * x), ranges)
+    scale, rate = least_squares(lambda p, values: values - p[0] * np.exp(p[1] * x), ranges, y)
     assert (scale[0], rate[0], rate[1], scale[2]) == approx((3, 0.5, 1, 1))
 
 
@@ -211,7 +211,8 @@ def test_forecasts_depend_neither_on_later_values_nor_on_other_series(spark, awk
 
 
 def test_the_national_forecast(spark, data_dir):
-    counts = dict(duck(data_dir).sql("SELECT month, count(flight_number) FILTER (airline IS NOT NULL) FROM flights GROUP BY 1").fetchall())
+    per_month = "SELECT month, count(flight_number) FROM flights WHERE airline IS NOT NULL GROUP BY month"
+    counts = dict(duck(data_dir).sql(per_month).fetchall())
     months = np.array([counts.get(month, 0) for month in range(1, 13)])
     result = queries.run_traffic_forecast(spark, data_dir).toPandas().sort_values(["model", "step"])
     assert list(result.model.unique()) == ["arima", "ets", "theta"]

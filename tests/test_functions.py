@@ -69,7 +69,8 @@ def test_impossible_dates_are_null(spark):
 
 def test_normal_quantile_is_accurate_far_into_the_tails(spark):
     probabilities = [1e-300, 1e-15, 1e-11, 1e-6, *np.linspace(0.001, 0.999, 999), 1 - 1e-13]
-    assert evaluate(spark, distributions.normal_quantile("x"), probabilities, "double") == pytest.approx(
+    quantiles = distributions.with_normal_quantile(table(spark, {"p": "double"}, zip(probabilities)), "p", "z")
+    assert [z for _, z in sorted(quantiles.collect())] == pytest.approx(
         [NormalDist().inv_cdf(p) for p in probabilities], rel=1e-13, abs=1e-15
     )
 

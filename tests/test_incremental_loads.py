@@ -82,7 +82,11 @@ _CORRECTIONS = (
     report(4, flight_number=None, arrival_delay=5),
 )
 _CORRECTED = [
-    (1, 1, 2.0, "updated"), (1, 2, None, "kept"), (1, 3, None, "inserted"), (1, None, None, "kept"), (6, 1, None, "kept")
+    (1, 1, 2.0, "updated"),
+    (1, 2, None, "kept"),
+    (1, 3, None, "inserted"),
+    (1, None, None, "kept"),
+    (6, 1, None, "kept"),
 ]
 
 

@@ -30,7 +30,10 @@ _EDGE_ROWS = {
             kpis.DAILY,
             [(2015, 1, 1, 4, 3, 1, 10.0, 10.33), (2015, 1, 2, 1, 0, 1, 0.0, 0.0), (2015, 1, 3, 1, 1, 0, 2.0, -6.0)],
         ),
-        (kpis.MONTHLY, [(1, "AA", 4, 3, 1, 10.33, 33.33), (1, "BB", 1, 0, 1, 0.0, 0.0), (1, "CC", 1, 0, 0, -8.0, 100.0)]),
+        (
+            kpis.MONTHLY,
+            [(1, "AA", 4, 3, 1, 10.33, 33.33), (1, "BB", 1, 0, 1, 0.0, 0.0), (1, "CC", 1, 0, 0, -8.0, 100.0)],
+        ),
         (kpis.AIRPORT, [("01234", 1, 1, 0, 2.0, 0.0), ("LAX", 4, 3, 1, 10.0, 16.13), ("SFO", 1, 0, 1, 0.0, 0.0)]),
     ],
     ids=["daily", "monthly", "airport"],

@@ -38,7 +38,8 @@ def test_files_are_read_like_line_tables(spark, lake, tmp_path):
 
 def test_a_file_read_in_many_splits_keeps_its_header_and_order(spark, tmp_path, settings):
     body = "".join(f"LAX,{number},airline,SFO\r\n" for number in range(500))
-    write_files(tmp_path, {"flights/a b+c%.csv": f"﻿ORIGIN_AIRPORT,flight_number,airline,destination_airport\r\n{body}"})
+    header = "\N{BYTE ORDER MARK}ORIGIN_AIRPORT,flight_number,airline,destination_airport\r\n"
+    write_files(tmp_path, {"flights/a b+c%.csv": header + body})
     (tmp_path / "flights_z.csv.gz").write_bytes(gzip.compress(f"{HEADER}\n2015,1,1,AA,500,LAX,SFO,0".encode()))
     settings("spark.sql.files.maxPartitionBytes", "1000")
     source = CsvSource.in_folder(spark, "flights", str(tmp_path))
@@ -60,7 +61,8 @@ def test_a_file_read_in_many_splits_keeps_its_header_and_order(spark, tmp_path,
     ],
 )
 def test_bronze_writes_nothing_if_a_source_is_faulty(lake, tmp_path, changes, error, message):
-    source = write_files(tmp_path / "in", {name: text for name, text in (SOURCES | changes).items() if text is not None})
+    present = {name: text for name, text in (SOURCES | changes).items() if text is not None}
+    source = write_files(tmp_path / "in", present)
     with pytest.raises(error, match=message):
         bronze.run_bronze(lake, source)
     assert not data_files(lake.root)
@@ -150,6 +152,14 @@ def test_sql_names_an_unknown_table_and_leaves_the_session_as_it_was(spark, lake
     assert spark.catalog.currentDatabase() == "default"
 
 
+def test_a_managed_table_of_the_same_name_is_not_dropped(spark, lake, airlines, tmp_path):
+    spark.sql(f"CREATE NAMESPACE {lake.namespace('bronze')} LOCATION '{tmp_path / 'elsewhere'}'")
+    spark.range(3).write.saveAsTable(lake.identifier(bronze.AIRLINES))
+    with pytest.raises(ConfigurationError, match="not an external table"):
+        lake.replace(bronze.AIRLINES, airlines)
+    assert spark.table(lake.identifier(bronze.AIRLINES)).count() == 3
+
+
 def test_mounted_input_is_never_written(spark, awkward_data, airlines):
     with pytest.raises(ConfigurationError, match="read-only"):
         scratch_lake(spark, awkward_data).replace(bronze.AIRLINES, airlines)

@@ -37,11 +37,12 @@ def test_export_is_in_one_total_order_across_its_files(spark, data_dir):
     assert_same_rows([row[2:] for row in exported], rows_of(read_table(spark, data_dir, "flights")))
 
 
-def test_export_replaces_an_earlier_one(spark, awkward_data, tmp_path):
+def test_export_replaces_an_earlier_one_and_nothing_else(spark, awkward_data, tmp_path):
     flights = read_table(spark, awkward_data, "flights")
+    (tmp_path / "notes.txt").write_text("keep me")
     export_worst_arrivals_first(flights, str(tmp_path), file_count=6)
-    export_worst_arrivals_first(flights.where("airline = 'NN'"), str(tmp_path), file_count=2)
-    assert read_export(spark, str(tmp_path)).count() == 2
+    folder = export_worst_arrivals_first(flights.where("airline = 'NN'"), str(tmp_path), file_count=2)
+    assert read_export(spark, folder).count() == 2 and (tmp_path / "notes.txt").exists()
 
 
 def test_every_row_is_about_equally_likely_to_be_drawn(spark):

@@ -61,7 +61,9 @@ def test_each_line_is_parsed_once_and_inside_the_jvm(plan_of, query):
     assert plan.count("from_csv") == 1 and "Python" not in plan
 
 
-@pytest.mark.parametrize("query", [forecasts.forecast_auto_ets, forecasts.forecast_auto_theta, forecasts.forecast_backtest])
+@pytest.mark.parametrize(
+    "query", [forecasts.forecast_auto_ets, forecasts.forecast_auto_theta, forecasts.forecast_backtest]
+)
 def test_each_series_goes_to_python_once(plan_of, query):
     plan = plan_of(query)
     assert plan.count("ArrowEvalPython") == 1 and "BatchEvalPython" not in plan

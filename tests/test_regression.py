@@ -143,7 +143,8 @@ def test_cross_validation(spark, data_dir):
         held = months == month
         errors = target[held] - design[held] @ least_squares(design[~held], target[~held])[0]
         baseline = np.sqrt(np.mean((target[held] - target[~held].mean()) ** 2))
-        expected.append(approx((month, sum(~held), sum(held), np.sqrt(np.mean(errors**2)), abs(errors).mean(), baseline)))
+        rmse, mae = np.sqrt(np.mean(errors**2)), abs(errors).mean()
+        expected.append(approx((month, sum(~held), sum(held), rmse, mae, baseline)))
     assert rows_of(queries.ols_cross_validation(spark, data_dir)) == expected
 
 
@@ -158,7 +159,8 @@ def huber_by_reweighting(design, target):
 def test_robust_fit(spark, data_dir):
     values = flown(data_dir, ("arrival_delay", "departure_delay", "distance")).to_numpy(float)
     result = queries.robust_delay_regression(spark, data_dir).toPandas()
-    assert list(result.coefficient) == approx(huber_by_reweighting(with_constant(values[:, 1:]), values[:, 0]), rel=1e-7)
+    expected = huber_by_reweighting(with_constant(values[:, 1:]), values[:, 0])
+    assert list(result.coefficient) == approx(expected, rel=1e-7)
     assert set(result.n) == {len(values)}
 
 
@@ -187,7 +189,9 @@ def test_a_perfect_fit_is_exact_and_has_no_tests(spark, tmp_path):
 
 
 @pytest.mark.parametrize(
-    "rows", [[], caused_flights(8), caused_flights(40, distance=500.0)], ids=["no rows", "eight rows", "constant column"]
+    "rows",
+    [[], caused_flights(8), caused_flights(40, distance=500.0)],
+    ids=["no rows", "eight rows", "constant column"],
 )
 def test_no_rows_come_of_a_fit_without_residuals(spark, tmp_path, rows):
     data = write_data_folder(tmp_path, flights=rows)
@@ -198,7 +202,8 @@ def test_dependent_predictors(spark, tmp_path):
     rows = [row | {"distance": 3 * row["departure_delay"] + 1} for row in caused_flights(40, security_delay=0.0)]
     data = write_data_folder(tmp_path, flights=rows)
     result = {row.predictor: row for row in queries.predictor_collinearity(spark, data).collect()}
-    assert [name for name, row in result.items() if row.vif is None] == ["departure_delay", "distance", "security_delay"]
+    without_vif = [name for name, row in result.items() if row.vif is None]
+    assert without_vif == ["departure_delay", "distance", "security_delay"]
     assert [name for name, row in result.items() if row.target_correlation is None] == ["security_delay"]
     assert queries.robust_delay_regression(spark, data).count() == 0
     assert queries.ols_cross_validation(spark, data).collect() == [(1, 0, 40, None, None, None)]
