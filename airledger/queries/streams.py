@@ -16,7 +16,7 @@ from airledger.queries.sql_parts import (
     kpi_table,
 )
 from airledger.queries.workspace import scratch_lake
-from airledger.sources.dataset import read_table, table_path
+from airledger.sources.dataset import read_table, table_pattern
 from airledger.sources.lake import Table
 from airledger.streaming import corrected_kpis, daily, reports
 from airledger.streaming.runner import read_reports
@@ -25,10 +25,7 @@ from airledger.streaming.runner import read_reports
 def _caught_up(
     spark: SparkSession, data_dir: str, job: Callable[..., StreamingQuery], table: Table, *lookups: str
 ) -> DataFrame:
-    lake = scratch_lake(spark)
-    # A stream takes a folder or a pattern, but the table may also be a single file.
-    folder, name = table_path(data_dir, "flight_batches").rsplit("/", 1)
-    stream = read_reports(spark, f"{folder}/{{{name}}}")
+    lake, stream = scratch_lake(spark), read_reports(spark, table_pattern(spark, data_dir, "flight_batches"))
     job(lake, stream, *(read_table(spark, data_dir, lookup) for lookup in lookups)).awaitTermination()
     return lake.read(table)
 

@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from airledger import schemas
+from airledger.errors import MissingSourceError
+from airledger.sources import files
 
 TABLES = {
     **schemas.SOURCES,
@@ -19,6 +21,15 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{str(data_dir).rstrip('/')}/{name}.parquet"
 
 
+def table_pattern(spark: SparkSession, data_dir: str, name: str) -> str:
+    """A glob that matches just the table. A stream takes a folder or a pattern, but not a single file."""
+    path = table_path(data_dir, name)
+    if not files.exists(spark, path):
+        raise MissingSourceError(f"there is no table at {path}")
+    folder, _, last_part = path.rpartition("/")
+    return folder + "/{" + last_part + "}"
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One table of a data folder, read with its declared schema."""
     return spark.read.schema(schemas.ddl(TABLES[name])).parquet(table_path(data_dir, name))
