@@ -27,6 +27,7 @@ from airledger.plans import (
     traffic_forecast,
 )
 from airledger.schemas import DELIVERY_LINES, SOURCES, ddl
+from airledger.sources.csv import CsvLines
 from airledger.sources.export import export_worst_arrivals_first
 from airledger.sources.jdbc import Database
 from airledger.sources.lake import Lake
@@ -134,7 +135,7 @@ def _quarantine(lake: Lake, _options: Namespace) -> None:
 
 def _deliveries(lake: Lake, options: Namespace) -> None:
     """Load each delivery of an inbox whole or not at all, and print how many were refused for what."""
-    inbox = lake.spark.read.schema(ddl(DELIVERY_LINES)).parquet(options.inbox)
+    inbox = CsvLines.of(lake.spark.read.schema(ddl(DELIVERY_LINES)).parquet(options.inbox))
     deliveries.load_deliveries(lake, inbox).groupBy("loaded", "reason").count().show()
 
 
@@ -161,7 +162,7 @@ def _relational_report(lake: Lake, options: Namespace) -> None:
 
 def _regression(lake: Lake, _options: Namespace) -> None:
     """Fit and save the delay regression, and print its coefficients."""
-    delay_regression.run_delay_regression(lake)["delay_coefficients"].show()
+    delay_regression.run_delay_regression(lake)["delay_coefficients"].orderBy("term").show()
 
 
 def _forecast(lake: Lake, options: Namespace) -> None:

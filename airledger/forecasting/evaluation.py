@@ -85,7 +85,7 @@ def compare_selected_models(series: DataFrame, horizon: Horizon = Horizon()) ->
         selected = SELECTED_MODELS[model](history_rows, horizon)
         return checkpointed(selected.selectExpr(*history_rows.columns, f"{text(model)} AS model", "form", "yhat", "sd"))
 
-    forecasts = union_all(concurrently(series.sparkSession, forecast, SELECTED_MODELS))
+    forecasts = union_all(concurrently(series.sparkSession, forecast, SELECTED_MODELS).values())
     details = ("model", "form", "mae", "best", "phase", "actual")
     return forecast_rows(with_holdout_error(forecasts, tie_margin=0), horizon, details).select(
         *keys_of(forecasts), "model", "form", "step", "ds", "phase", "actual", "yhat", *horizon.bounds, "mae", "best"

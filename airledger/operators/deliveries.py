@@ -10,12 +10,11 @@ from pyspark.sql import DataFrame
 
 from airledger.functions.fields import is_unfit, typed_value
 from airledger.functions.sql import first_label, named, rows_of, text
-from airledger.operators.cleaning import parse_fields
 from airledger.operators.combining import union_all
 from airledger.operators.quality import repeated_keys
 from airledger.runtime import concurrently
 from airledger.schemas import FOREIGN_KEYS, LENGTH_LIMITS, NAME_COLUMNS, REQUIRED_COLUMNS, SOURCES, numeric
-from airledger.sources.csv import data_lines, field_no, line_fields, line_headers, missing_columns
+from airledger.sources.csv import CsvLines, field_no, missing_columns
 
 _FILE = ["delivery_id", "file_name"]
 
@@ -24,25 +23,26 @@ def _file_name(source: str) -> str:
     return text(f"{source}.csv")
 
 
-def _files_of(inbox: DataFrame, *sources: str) -> DataFrame:
-    return inbox.where(f"file_name IN ({', '.join(map(_file_name, sources))})")
+def _files_of(inbox: CsvLines, *sources: str) -> CsvLines:
+    return inbox.files_where(f"file_name IN ({', '.join(map(_file_name, sources))})")
 
 
-def _listed_codes(inbox: DataFrame) -> DataFrame:
-    return parse_fields(line_fields(_files_of(inbox, *NAME_COLUMNS), ["iata_code"]), {"iata_code": "string"})
+def _listed_codes(inbox: CsvLines) -> DataFrame:
+    return _files_of(inbox, *NAME_COLUMNS).rows({"iata_code": "string"})
 
 
-def gate_report(inbox: DataFrame) -> DataFrame:
+def _deliveries(inbox: CsvLines) -> DataFrame:
+    return inbox.headers.select("delivery_id").distinct()
+
+
+def gate_report(inbox: CsvLines) -> DataFrame:
     """Whether each expected file of each delivery would pass into Bronze, and if not, why."""
-    expected = inbox.select("delivery_id").distinct().selectExpr(
-        "delivery_id", rows_of({"file_name": _file_name(source)} for source in SOURCES)
-    )
-    relevant = _files_of(inbox, *SOURCES)
-    sizes = data_lines(relevant).groupBy(*_FILE).agg(*named({"data_rows": "count(*)"}))
+    expected = _deliveries(inbox).selectExpr("*", rows_of({"file_name": _file_name(source)} for source in SOURCES))
+    sizes = inbox.data.groupBy(*_FILE).agg(*named({"data_rows": "count(*)"}))
     uncoded = _listed_codes(inbox).where("iata_code IS NULL").groupBy(*_FILE).agg(*named({"null_codes": "count(*)"}))
     lacking = " ".join(f"WHEN {_file_name(s)} THEN {missing_columns(REQUIRED_COLUMNS[s])}" for s in SOURCES)
     return (
-        expected.join(line_headers(relevant), _FILE, "left")
+        expected.join(inbox.headers, _FILE, "left")
         .join(sizes, _FILE, "left")
         .join(uncoded, _FILE, "left")
         .selectExpr(
@@ -57,12 +57,12 @@ def gate_report(inbox: DataFrame) -> DataFrame:
     )
 
 
-def repeated_codes(inbox: DataFrame) -> DataFrame:
+def repeated_codes(inbox: CsvLines) -> DataFrame:
     """The codes that one delivered list has on several lines, and where each first stands."""
     return repeated_keys(_listed_codes(inbox), [*_FILE, "iata_code"], {"first_line_no": "min(line_no)"})
 
 
-def field_rules(source: str) -> dict[str, str]:
+def _field_rules(source: str) -> dict[str, str]:
     """The type and length rules of a source, each with the condition under which a line's text breaks it."""
     unfit = {f"type:{column}": is_unfit(column, kind) for column, kind in numeric(SOURCES[source]).items()}
     return unfit | {
@@ -71,18 +71,14 @@ def field_rules(source: str) -> dict[str, str]:
     }
 
 
-def delivered_fields(inbox: DataFrame) -> dict[str, DataFrame]:
+def delivered_fields(inbox: CsvLines) -> dict[str, DataFrame]:
     """For each source, the text of its declared columns on every delivered data line."""
-
-    def fields(source: str) -> DataFrame:
-        return line_fields(_files_of(inbox, source), SOURCES[source])
-
-    return dict(zip(SOURCES, concurrently(inbox.sparkSession, fields, SOURCES), strict=True))
+    return concurrently(inbox.data.sparkSession, lambda name: _files_of(inbox, name).fields(SOURCES[name]), SOURCES)
 
 
 def _mentions(source: str, fields: DataFrame) -> DataFrame:
     """One row for each code that a line lists or uses, with what is wrong with that line."""
-    judged = fields.selectExpr("*", f"{' OR '.join(field_rules(source).values())} AS bad_value")
+    judged = fields.selectExpr("*", f"{' OR '.join(_field_rules(source).values())} AS bad_value")
     if source in NAME_COLUMNS:
         codes, listed, unnamed = {"iata_code": source}, 1, f"{typed_value(NAME_COLUMNS[source], 'string')} IS NULL"
     else:
@@ -96,7 +92,7 @@ def _mentions(source: str, fields: DataFrame) -> DataFrame:
     )
 
 
-def verdicts(inbox: DataFrame, fields: Mapping[str, DataFrame]) -> DataFrame:
+def verdicts(inbox: CsvLines, fields: Mapping[str, DataFrame]) -> DataFrame:
     """For every delivery, the first ``reason`` why the relational model refuses it, or null.
 
     ``fields`` is the result of ``delivered_fields``. Listed and used codes meet in one aggregation instead
@@ -123,5 +119,5 @@ def verdicts(inbox: DataFrame, fields: Mapping[str, DataFrame]) -> DataFrame:
         .groupBy("delivery_id")
         .agg(*named({"reason": reason, "has_data": "true"}))
     )
-    deliveries = inbox.select("delivery_id").distinct().join(judged, "delivery_id", "left")
+    deliveries = _deliveries(inbox).join(judged, "delivery_id", "left")
     return deliveries.selectExpr("delivery_id", "if(has_data, reason, 'no_data') AS reason")

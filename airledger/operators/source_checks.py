@@ -1,16 +1,17 @@
 """Looking into raw flight files, given as line tables, before anything is loaded from them."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airledger.functions.fields import is_filled, is_number, is_unfit
 from airledger.functions.sql import ascending, named, rows_of, text
-from airledger.operators.cleaning import parse_fields
 from airledger.operators.ordering import first_per_group
 from airledger.operators.quality import per_column
 from airledger.runtime import checkpointed
 from airledger.schemas import FLIGHTS, Columns, numeric
-from airledger.sources.csv import data_lines, field_no, file_key_of, line_fields, line_headers
+from airledger.sources.csv import CsvLines, field_no
 
 # What a column's fields can look like, from the narrowest to the widest.
 _KINDS = ("empty", "integer", "decimal", "text")
@@ -18,14 +19,14 @@ _KINDS = ("empty", "integer", "decimal", "text")
 
 def preview(lines: DataFrame, count: int = 5, columns: Columns = FLIGHTS) -> DataFrame:
     """The first data lines of every file as typed rows. Only those lines are parsed."""
-    first = first_per_group(data_lines(lines), file_key_of(lines), ascending("line_no"), count).drop("place")
-    return parse_fields(line_fields(lines, columns, only=first), columns)
+    files = CsvLines.of(lines)
+    return replace(files, data=first_per_group(files.data, files.file_key, ascending("line_no"), count)).rows(columns)
 
 
 def type_conformance(lines: DataFrame, columns: Columns = FLIGHTS) -> DataFrame:
     """Per numeric column, how many fields are missing, fit the declared type or do not, with an example."""
     columns = numeric(columns)
-    judged = line_fields(lines, columns).selectExpr(
+    judged = CsvLines.of(lines).fields(columns).selectExpr(
         *(f"{is_filled(column)} AS filled_{column}" for column in columns),
         *(f"if({is_unfit(column, kind)}, {column}, NULL) AS unfit_{column}" for column, kind in columns.items()),
     )
@@ -55,13 +56,13 @@ def schema_drift(lines: DataFrame, columns: Columns = FLIGHTS) -> DataFrame:
 
     These are the files in which a reader that infers types would come to another schema.
     """
-    file_key = file_key_of(lines)
-    widest = line_fields(lines, columns).groupBy(*file_key).agg(*named({c: f"max({_kind_no(c)})" for c in columns}))
+    files = CsvLines.of(lines)
+    file_key = files.file_key
+    widest = files.fields(columns).groupBy(*file_key).agg(*named({c: f"max({_kind_no(c)})" for c in columns}))
     records = [{"column_name": text(column), "field_no": field_no(column), "kind_no": column} for column in columns]
     kind = f"if(field_no IS NULL, 'absent', array({', '.join(map(text, _KINDS))})[coalesce(kind_no, 0)])"
     kinds = checkpointed(
-        line_headers(lines)
-        .join(widest, file_key, "left")
+        files.headers.join(widest, file_key, "left")
         .selectExpr(*file_key, rows_of(records))
         .selectExpr(*file_key, "column_name", "field_no", f"{kind} AS kind")
     )

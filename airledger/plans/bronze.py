@@ -26,14 +26,14 @@ def _validated_rows(spark: SparkSession, name: str, source_dir: str) -> DataFram
 
 def _ingest(lake: Lake, source_dir: str, names: Sequence[str]) -> list[TableSize]:
     spark = lake.spark
-    validated = dict(concurrently(spark, lambda name: (name, _validated_rows(spark, name, source_dir)), names))
+    validated = concurrently(spark, lambda name: _validated_rows(spark, name, source_dir), names)
     lake.create_namespace(LAYER)
 
     def write(name: str) -> TableSize:
         lake.replace(TABLES[name], validated[name])
         return lake.measure(TABLES[name])
 
-    return concurrently(spark, write, names)
+    return list(concurrently(spark, write, names).values())
 
 
 def run_bronze(lake: Lake, source_dir: str) -> list[TableSize]:

@@ -9,6 +9,7 @@ from airledger.operators.deliveries import delivered_fields, verdicts
 from airledger.plans import bronze
 from airledger.runtime import checkpointed
 from airledger.schemas import SOURCES
+from airledger.sources.csv import CsvLines
 from airledger.sources.lake import Lake, Table
 
 TABLES = {
@@ -18,7 +19,7 @@ TABLES = {
 _ROW_COUNTS = {"airline_rows": TABLES["airlines"], "airport_rows": TABLES["airports"], "flight_rows": TABLES["flights"]}
 
 
-def load_deliveries(lake: Lake, inbox: DataFrame) -> DataFrame:
+def load_deliveries(lake: Lake, inbox: CsvLines) -> DataFrame:
     """Replace the three delivery tables by the inbox's acceptable deliveries, and report on every delivery.
 
     All verdicts are settled before the first write, so a refused delivery never has a row in any table.

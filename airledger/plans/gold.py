@@ -38,7 +38,7 @@ def run_gold(lake: Lake) -> GoldReport:
     name, written = lake.identifier(FLIGHTS), lake.read(FLIGHTS)
     rows, *filled = written.selectExpr("count(*)", *(f"count({column})" for column in NAMES)).first()
     report = GoldReport(TableSize(name, rows, len(written.columns)), dict(zip(NAMES, filled, strict=True)))
-    log.info("%s: %d rows, %d columns, filled names %s", name, rows, report.size.columns, report.filled_names)
+    log.info("wrote %s, filled names %s", report.size, report.filled_names)
     if not rows:
         raise ValidationError(f"{name} has no rows")
     if unfilled := [column for column, count in report.filled_names.items() if not count]:

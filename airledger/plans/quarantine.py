@@ -19,7 +19,7 @@ def run_quarantine(lake: Lake) -> list[TableSize]:
     judged = with_broken_rules(flights, lake.read(bronze.AIRLINES), lake.read(bronze.AIRPORTS))
     parts: dict[Table, DataFrame] = {CLEAN: judged.where("reasons = ''"), QUARANTINED: judged.where("reasons <> ''")}
     lake.replace_all(parts)
-    sizes = concurrently(lake.spark, lake.measure, parts)
+    sizes = list(concurrently(lake.spark, lake.measure, parts).values())
     written, expected = sum(size.rows for size in sizes), flights.count()
     if written != expected:
         raise ValidationError(f"{expected} flights became {written} clean and quarantined rows")

@@ -41,19 +41,19 @@ class SilverReport:
 def publish(lake: Lake, state: DataFrame, tables: Mapping[kpis.Grain, Table] = TABLES) -> list[TableSize]:
     """Validate and write the KPI tables from their state, which is computed once for all of them."""
     state = checkpointed(state)
-    filled = state.selectExpr("collect_set(grain)").first()[0]
-    results = {grain: kpis.from_state(state, grain) for grain in tables}
+    row_counts = dict(state.groupBy("grain").count().collect())
+    results, sizes = {}, []
     for grain, table in tables.items():
-        require_columns(table.name, results[grain].columns, table.columns)
-        if grain.name not in filled:
+        results[table] = kpis.from_state(state, grain)
+        require_columns(table.name, results[table].columns, table.columns)
+        if grain.name not in row_counts:
             raise ValidationError(f"{table.name} would have no rows")
+        sizes.append(TableSize(lake.identifier(table), row_counts[grain.name], len(table.columns)))
     lake.create_namespace(LAYER)
-
-    def write(grain: kpis.Grain) -> TableSize:
-        lake.replace_partitions(tables[grain], results[grain])
-        return lake.measure(tables[grain])
-
-    return concurrently(lake.spark, write, tables)
+    concurrently(lake.spark, lambda table: lake.replace_partitions(table, results[table]), results)
+    for size in sizes:
+        log.info("wrote %s", size)
+    return sizes
 
 
 def run_silver(lake: Lake, by_year: bool = False) -> SilverReport:

@@ -81,6 +81,15 @@ SELECT airline, flight_number, origin_airport, destination_airport, arrival_dela
 QUALIFY arrival_delay IS NOT DISTINCT FROM max(arrival_delay) OVER (PARTITION BY airline)"""
 
 
+def monthly_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flights per month, rolled up from the monthly KPIs of all airlines."""
+    return analysis.monthly_totals(kpis.summarize(read_table(spark, data_dir, "flights"), kpis.MONTHLY))
+
+
+MONTHLY_TOTALS_SQL = f"""
+SELECT month, count(flight_number) AS total_flights FROM flights WHERE {filled("month, airline")} GROUP BY month"""
+
+
 def month_over_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flights per month according to Silver, and the change from the month before."""
     return analysis.month_over_month(lake_with_monthly_kpis(spark, data_dir).read(silver.MONTHLY))

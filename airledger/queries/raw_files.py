@@ -7,6 +7,7 @@ from airledger.plans.deliveries import load_deliveries
 from airledger.queries.sql_parts import NUMBER, csv_faults, csv_headers, csv_text, csv_value, csv_values
 from airledger.queries.workspace import scratch_lake
 from airledger.schemas import FLIGHTS, LENGTH_LIMITS, REQUIRED_COLUMNS, SOURCES, numeric
+from airledger.sources.csv import CsvLines
 from airledger.sources.dataset import read_table
 
 _FLIGHT_TEXT = csv_text("flights_csv", FLIGHTS)
@@ -14,6 +15,10 @@ _DELIVERED_FILE = "delivery_id, file_name"
 _DELIVERED_CODES = csv_text("inbox_csv", ["iata_code"], _DELIVERED_FILE)
 
 
+def _inbox(spark: SparkSession, data_dir: str) -> CsvLines:
+    return CsvLines.of(read_table(spark, data_dir, "inbox_csv"))
+
+
 def head_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first five parsed rows of every flight file."""
     return source_checks.preview(read_table(spark, data_dir, "flights_csv"))
@@ -60,7 +65,7 @@ FROM (SELECT *, count(*) OVER (PARTITION BY column_name, kind) AS files FROM ({_
 
 def check_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each delivery's three files would pass into Bronze."""
-    return deliveries.gate_report(read_table(spark, data_dir, "inbox_csv"))
+    return deliveries.gate_report(_inbox(spark, data_dir))
 
 
 _EXPECTED_FILES = ", ".join(f"('{source}.csv', {sorted(columns)})" for source, columns in REQUIRED_COLUMNS.items())
@@ -83,7 +88,7 @@ FROM (
 
 def check_primary_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """Codes that a delivered list repeats."""
-    return deliveries.repeated_codes(read_table(spark, data_dir, "inbox_csv"))
+    return deliveries.repeated_codes(_inbox(spark, data_dir))
 
 
 REPEATED_CODES_SQL = f"""
@@ -94,7 +99,7 @@ GROUP BY ALL HAVING count(*) > 1"""
 
 def load_deliveries_atomic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load each delivery whole or not at all, and report what became of each."""
-    return load_deliveries(scratch_lake(spark), read_table(spark, data_dir, "inbox_csv"))
+    return load_deliveries(scratch_lake(spark), _inbox(spark, data_dir))
 
 
 _DELIVERED_LINES = ", ".join(

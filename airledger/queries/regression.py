@@ -64,6 +64,13 @@ def ols_predict(spark: SparkSession, data_dir: str) -> DataFrame:
     return ols.predict(rows, model).where(str(model.has_residuals))
 
 
+def ols_scatter(spark: SparkSession, data_dir: str, points: int = 5_000, seed: int = 0) -> DataFrame:
+    """Actual delay, prediction and residual of a uniform sample to plot; the fit itself uses all flights."""
+    _, model = _fitted(spark, data_dir)
+    sample = population.fitting_sample(read_table(spark, data_dir, "flights"), size=points, seed=seed)
+    return ols.predict(sample, model).select(TARGET, "prediction", "residual")
+
+
 def ols_diagnostics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The delay model's goodness of fit, normality of residuals and conditioning."""
     return diagnostics.fit_report(*_fitted(spark, data_dir))

@@ -4,15 +4,13 @@ The functions that take a fit also take the rows that it was made on, and give n
 """
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
 import numpy as np
-import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
 from airledger.functions.distributions import with_normal_quantile
-from airledger.functions.sql import ascending, double
+from airledger.functions.sql import ascending, double, named
 from airledger.operators.ordering import number_rows, sort_rows
 from airledger.regression.ols import Fit, predict, product_matrix, product_sums, sweep
 from airledger.runtime import small_table
@@ -89,27 +87,20 @@ def _residuals(rows: DataFrame, model: Fit) -> DataFrame:
 def durbin_watson(rows: DataFrame, model: Fit, order: Sequence[str]) -> DataFrame:
     """The Durbin-Watson statistic of the residuals in ascending ``order``; null for a perfect fit.
 
-    After one range shuffle each task reduces its stretch of the sequence to its two ends and the squared
-    steps within it. The steps from one stretch to the next are added over those few rows.
+    The sort cuts the sequence into stretches of about equal size. Each is reduced to its two ends and the
+    squared steps within it, and the steps from one stretch to the next are added over those few rows.
     """
-
-    def summarize_stretch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        stretch = {"position": TaskContext.get().partitionId(), "inner": 0.0}
-        for batch in batches:
-            residuals = batch.column(0).to_numpy()
-            stretch.setdefault("head", residuals[0])
-            steps = np.diff(residuals, prepend=stretch.get("tail", residuals[0]))
-            stretch.update(inner=stretch["inner"] + steps @ steps, tail=residuals[-1])
-        if "head" in stretch:
-            yield pa.RecordBatch.from_pylist([stretch])
-
     if not model.has_residuals or model.is_perfect:
         undefined = [(model.n, None)] if model.has_residuals else []
         return small_table(rows.sparkSession, undefined, "n bigint, durbin_watson double")
+    per_stretch = {"within": "sum(step * step)", "head": "min_by(residual, row)", "tail": "max_by(residual, row)"}
     return (
         _residuals(sort_rows(rows, ascending(*order)), model)
-        .mapInArrow(summarize_stretch, "position bigint, inner double, head double, tail double")
-        .selectExpr("inner + coalesce(pow(head - lag(tail) OVER (ORDER BY position), 2), 0) AS squared_steps")
+        .selectExpr("residual", "spark_partition_id() AS stretch", "monotonically_increasing_id() AS row")
+        .selectExpr("*", "coalesce(residual - lag(residual) OVER (PARTITION BY stretch ORDER BY row), 0) AS step")
+        .groupBy("stretch")
+        .agg(*named(per_stretch))
+        .selectExpr("within + coalesce(pow(head - lag(tail) OVER (ORDER BY stretch), 2), 0) AS squared_steps")
         .selectExpr(f"{model.n}L AS n", f"sum(squared_steps) / {double(model.sse)} AS durbin_watson")
     )
 

@@ -1,8 +1,8 @@
 """Ordinary least squares from one pass over the data.
 
 Spark sums the products of every pair of columns, which is all that a linear fit depends on. That small
-matrix is solved in exact fractions: minutes and miles are whole numbers, so the sums are exact too, and a
-perfect fit or a redundant predictor comes out as a true zero instead of as rounding noise.
+matrix is solved in exact fractions, so solving adds no error of its own. Sums of whole minutes and miles are
+exact too while they stay below 2 ** 53; a perfect fit or a redundant predictor then comes out as a true zero.
 """
 
 import math

@@ -6,9 +6,8 @@ from pyspark.sql import DataFrame
 
 from airledger.functions.flights import CONFIRMED_FLOWN
 from airledger.functions.sql import all_present
-from airledger.operators.cleaning import parse_fields
 from airledger.operators.sampling import PARQUET_ROW_ADDRESS, sample_exact
-from airledger.sources.csv import line_fields
+from airledger.sources.csv import CsvLines
 
 TARGET = "arrival_delay"
 KNOWN_AT_DEPARTURE = ("departure_delay", "distance")
@@ -33,7 +32,7 @@ def complete_rows(flights: DataFrame, columns: Sequence[str] = MODEL_COLUMNS, ke
 def complete_rows_from_lines(lines: DataFrame) -> DataFrame:
     """The same straight from raw CSV lines. A field that is not a number counts as missing."""
     columns = dict.fromkeys(("cancelled", *MODEL_COLUMNS), "double")
-    return complete_rows(parse_fields(line_fields(lines, columns), columns))
+    return complete_rows(CsvLines.of(lines).rows(columns))
 
 
 def fitting_sample(

@@ -69,14 +69,14 @@ def core_count(spark: SparkSession) -> int:
     return spark.sparkContext.defaultParallelism
 
 
-def concurrently(spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
+def concurrently(spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]) -> dict[Item, Result]:
     """Run independent Spark actions side by side, so that small ones do not leave the cluster idle.
 
-    Results come in the order of ``items``. The first error is raised once no action is running any more.
+    Returns each item's result, in the order of ``items``. An error is raised once no action runs any more.
     """
     with ThreadPoolExecutor(max_workers=8) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
-    return [future.result() for future in futures]
+        futures = {item: pool.submit(inheritable_thread_target(spark)(action), item) for item in items}
+    return {item: future.result() for item, future in futures.items()}
 
 
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:

@@ -1,5 +1,6 @@
 """The few file operations that jobs need, on any file system that Spark itself can reach."""
 
+import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -26,10 +27,15 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
-def any_match(spark: SparkSession, pattern: str) -> bool:
-    """Whether any file or folder matches the glob pattern."""
+def matching(spark: SparkSession, pattern: str) -> list[str]:
+    """The files and folders that match a glob pattern."""
     system, location = locate(spark, pattern)
-    return bool(system.globStatus(location))
+    return [status.getPath().toString() for status in system.globStatus(location) or ()]
+
+
+def escaped(path: str) -> str:
+    """The glob pattern that matches just this path; Spark's readers take every path for a pattern."""
+    return re.sub(r"[\\{}\[\]*?]", r"\\\g<0>", path)
 
 
 def make_folder(spark: SparkSession, path: str) -> None:

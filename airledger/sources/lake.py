@@ -35,6 +35,9 @@ class TableSize:
     rows: int
     columns: int
 
+    def __str__(self) -> str:
+        return f"{self.table}: {self.rows} rows, {self.columns} columns"
+
 
 def in_partitions_of(table: Table, rows: DataFrame) -> str:
     """A condition that prunes the table to the partitions that ``rows`` would be written to."""
@@ -105,7 +108,7 @@ class Lake:
         """Count and log the rows and columns of a written table."""
         rows = self.read(table)
         size = TableSize(self.identifier(table), rows.count(), len(rows.columns))
-        log.info("%s: %d rows, %d columns", size.table, size.rows, size.columns)
+        log.info("wrote %s", size)
         return size
 
     def create(self, table: Table) -> None:

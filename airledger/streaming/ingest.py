@@ -1,7 +1,5 @@
 """Ingest flight CSV files as they land in a folder."""
 
-import re
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -17,7 +15,6 @@ LANDED_FLIGHTS = Table(
 )
 
 _FILE_LISTING = "path string, modificationTime timestamp, length bigint, content binary"
-_GLOB_CHARACTER = re.compile(r"[\\{}\[\]*?]")
 
 
 def ingest_landing_folder(
@@ -32,7 +29,7 @@ def ingest_landing_folder(
     """
 
     def load(new_files: DataFrame, load_no: int) -> None:
-        paths = [_GLOB_CHARACTER.sub(r"\\\g<0>", file.path) for file in new_files.take(files_per_batch)]
+        paths = [file.path for file in new_files.take(files_per_batch)]
         if paths:
             source = CsvSource(lake.spark, "flights", paths)
             source.validate(allow_empty=True)

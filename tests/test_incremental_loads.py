@@ -6,6 +6,7 @@ from airledger import schemas
 from airledger.errors import MissingSourceError, ValidationError
 from airledger.operators import kpis
 from airledger.plans import batches, bronze, corrections, deliveries, kpi_updates, quarantine, silver
+from airledger.sources.csv import CsvLines
 from airledger.sources.dataset import read_table
 from tests.awkward import DELIVERIES
 from tests.support import data_files, flights, report, rows_of, table
@@ -121,7 +122,7 @@ def test_a_merge_that_stops_while_swapping_files_loses_nothing(spark, lake, monk
 
 def test_refused_deliveries_leave_no_rows_even_on_a_rerun(spark, lake, awkward_data):
     for _ in range(2):
-        outcome = deliveries.load_deliveries(lake, read_table(spark, awkward_data, "inbox_csv"))
+        outcome = deliveries.load_deliveries(lake, CsvLines.of(read_table(spark, awkward_data, "inbox_csv")))
     assert [row[2] for row in rows_of(outcome)] == [reason for reason, _ in DELIVERIES]
     assert rows_of(lake.read(deliveries.TABLES["flights"]).select("delivery_id", "airline", "year")) == [
         (0, "AA", 2015), (0, None, None), (1, "AA", 2015), (1, None, None), (2, "AA", None)

@@ -7,12 +7,11 @@ import pytest
 
 from airledger import cli, schemas
 from airledger.errors import ConfigurationError, MissingSourceError, ValidationError
-from airledger.operators.cleaning import parse_fields
 from airledger.plans import bronze, gold, layers, silver
 from airledger.queries import analysis
 from airledger.queries import layers as layer_queries
 from airledger.queries.workspace import scratch_lake
-from airledger.sources.csv import CsvSource, line_fields
+from airledger.sources.csv import CsvLines, CsvSource
 from airledger.sources.lake import Lake
 from tests.awkward import CODE_FILES, FLIGHT_FILES
 from tests.support import assert_same_rows, data_files, duck, file_lines, flights, rows_of, table, write_files
@@ -28,7 +27,7 @@ def load_bronze(lake, flight_rows, airlines, airports):
 def test_files_are_read_like_line_tables(spark, lake, tmp_path):
     sizes = bronze.run_bronze(lake, write_files(tmp_path / "in", FLIGHT_FILES | CODE_FILES))
     lines = table(spark, schemas.FILE_LINES, file_lines(FLIGHT_FILES))
-    expected = parse_fields(line_fields(lines, schemas.FLIGHTS), schemas.FLIGHTS).select(*schemas.FLIGHTS)
+    expected = CsvLines.of(lines).rows(schemas.FLIGHTS).select(*schemas.FLIGHTS)
     assert rows_of(spark.table(lake.identifier(bronze.FLIGHTS))) == rows_of(expected)
     assert rows_of(lake.read(bronze.AIRLINES)) == [("07", None), ("AA", "Alpha Aérea"), ("BB", 'Beta "Blue", Inc.')]
     assert rows_of(lake.read(bronze.AIRPORTS))[2] == ("SFO", " Bay ", None, "CA", None, None, None)

@@ -73,6 +73,14 @@ def test_predictions(spark, data_dir, truth):
     assert sorted(result.residual) == approx(sorted(truth.residuals), abs=1e-8)
 
 
+def test_scatter_points_come_from_the_fit_over_all_rows(spark, data_dir, truth):
+    points = rows_of(queries.ols_scatter(spark, data_dir, points=60))
+    assert len(points) == 60
+    for actual, prediction, residual in points:
+        assert prediction + residual == approx(actual)
+        assert np.any((truth.target == actual) & np.isclose(truth.residuals, residual))
+
+
 def test_diagnostics(spark, data_dir, truth):
     n, r2, standardized = truth.n, truth.r2, truth.residuals / truth.residuals.std()
     skew, kurtosis = np.mean(standardized**3), np.mean(standardized**4)
@@ -103,7 +111,6 @@ def test_the_omnibus_scores_of_normal_samples_are_standard_normal():
 
 def test_durbin_watson_across_many_tasks(spark, data_dir, truth, settings):
     settings("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    settings("spark.sql.execution.arrow.maxRecordsPerBatch", "17")
     expected = np.sum(np.diff(truth.residuals) ** 2) / truth.sse
     assert queries.ols_durbin_watson(spark, data_dir).collect() == [(truth.n, approx(expected, rel=1e-9))]
 
