@@ -17,9 +17,9 @@ CONFIRMED_FLOWN = "cancelled = 0"
 ON_TIME = f"{FLOWN} AND arrival_delay <= {ON_TIME_MINUTES}"
 
 
-def flown_sum(minutes: str) -> str:
-    """Aggregate: the sum over flown flights, 0 if there is nothing to add."""
-    return f"coalesce(sum(if({FLOWN}, {minutes}, NULL)), 0D)"
+def flown_minutes(minutes: str) -> str:
+    """The minutes if the flight was flown and they are known, else 0."""
+    return f"if({FLOWN}, coalesce({minutes}, 0D), 0D)"
 
 
 def reason_label(code: str) -> str:

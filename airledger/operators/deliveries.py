@@ -78,12 +78,12 @@ def delivered_fields(inbox: CsvLines) -> dict[str, DataFrame]:
 
 def _mentions(source: str, fields: DataFrame) -> DataFrame:
     """One row for each code that a line lists or uses, with what is wrong with that line."""
-    judged = fields.selectExpr("*", f"{' OR '.join(_field_rules(source).values())} AS bad_value")
+    checked = fields.selectExpr("*", f"{' OR '.join(_field_rules(source).values())} AS bad_value")
     if source in NAME_COLUMNS:
         codes, listed, unnamed = {"iata_code": source}, 1, f"{typed_value(NAME_COLUMNS[source], 'string')} IS NULL"
     else:
         codes, listed, unnamed = FOREIGN_KEYS, 0, "false"
-    return judged.selectExpr(
+    return checked.selectExpr(
         "delivery_id",
         "bad_value",
         f"{listed} AS listed",
@@ -92,7 +92,7 @@ def _mentions(source: str, fields: DataFrame) -> DataFrame:
     )
 
 
-def verdicts(inbox: CsvLines, fields: Mapping[str, DataFrame]) -> DataFrame:
+def refusal_reasons(inbox: CsvLines, fields: Mapping[str, DataFrame]) -> DataFrame:
     """For every delivery, the first ``reason`` why the relational model refuses it, or null.
 
     ``fields`` is the result of ``delivered_fields``. Listed and used codes meet in one aggregation instead
@@ -112,12 +112,12 @@ def verdicts(inbox: CsvLines, fields: Mapping[str, DataFrame]) -> DataFrame:
         "repeated_code": "bool_or(times_listed > 1)",
         "orphan": "bool_or(times_listed = 0 AND code IS NOT NULL)",
     })
-    judged = (
+    checked = (
         union_all(_mentions(source, rows) for source, rows in fields.items())
         .groupBy("delivery_id", "code_list", "code")
         .agg(*named(per_code))
         .groupBy("delivery_id")
         .agg(*named({"reason": reason, "has_data": "true"}))
     )
-    deliveries = _deliveries(inbox).join(judged, "delivery_id", "left")
+    deliveries = _deliveries(inbox).join(checked, "delivery_id", "left")
     return deliveries.selectExpr("delivery_id", "if(has_data, reason, 'no_data') AS reason")

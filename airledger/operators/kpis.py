@@ -12,7 +12,7 @@ from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 
-from airledger.functions.flights import CANCELLATION_REASONS, CANCELLED, DELAYED, FLOWN, ON_TIME, flown_sum
+from airledger.functions.flights import CANCELLATION_REASONS, CANCELLED, DELAYED, FLOWN, ON_TIME, flown_minutes
 from airledger.functions.rounding import kpi_percent, kpi_ratio
 from airledger.functions.sql import all_present, first_label, named, text
 from airledger.operators.combining import look_up, union_all
@@ -22,21 +22,26 @@ INPUT_COLUMNS = (
     *DATE, "airline", "flight_number", *ROUTE, "departure_delay", "arrival_delay", "cancelled", *DELAY_CAUSES
 )
 
-_COUNTS = {
-    "total_flights": "count(flight_number)",
-    "total_delayed": f"count_if({DELAYED})",
-    "total_cancelled": f"count_if({CANCELLED})",
-    "flown_flights": f"count_if({FLOWN} AND flight_number IS NOT NULL)",
-    "on_time_count": f"count_if({ON_TIME})",
+_COUNTED = {
+    "total_flights": "flight_number IS NOT NULL",
+    "total_delayed": DELAYED,
+    "total_cancelled": CANCELLED,
+    "flown_flights": f"{FLOWN} AND flight_number IS NOT NULL",
+    "on_time_count": ON_TIME,
 }
-_SUMS = {
-    "sum_departure_delay": flown_sum("departure_delay"),
-    "sum_arrival_delay": flown_sum("arrival_delay"),
-    "sum_weather_delay": flown_sum("weather_delay"),
-    "sum_all_causes": flown_sum(" + ".join(f"coalesce({cause}, 0D)" for cause in DELAY_CAUSES)),
+_SUMMED = {
+    "sum_departure_delay": "departure_delay",
+    "sum_arrival_delay": "arrival_delay",
+    "sum_weather_delay": "weather_delay",
+    "sum_all_causes": " + ".join(f"coalesce({cause}, 0D)" for cause in DELAY_CAUSES),
 }
-MEASURES = _COUNTS | _SUMS
-MEASURE_COLUMNS: Columns = dict.fromkeys(_COUNTS, "bigint") | dict.fromkeys(_SUMS, "double")
+
+# What one flight adds to each measure; never null.
+MEASURES = {
+    **{name: f"if({condition}, 1L, 0L)" for name, condition in _COUNTED.items()},
+    **{name: flown_minutes(minutes) for name, minutes in _SUMMED.items()},
+}
+MEASURE_COLUMNS: Columns = dict.fromkeys(_COUNTED, "bigint") | dict.fromkeys(_SUMMED, "double")
 
 
 @dataclass(frozen=True)
@@ -108,18 +113,19 @@ def _keys_of(grains: Iterable[Grain]) -> list[str]:
 STATE_KEYS: Columns = {"grain": "string"} | {key: FLIGHTS[key] for key in _keys_of(GRAINS)}
 
 
-def _aggregates(measures: Iterable[str]) -> list[Column]:
-    return named({measure: MEASURES[measure] for measure in measures})
-
-
 def added_up(measures: Iterable[str]) -> list[Column]:
-    """Aggregates that add up measures that were taken separately."""
+    """Aggregates that add up columns of measures."""
     return named({measure: f"sum({measure})" for measure in measures})
 
 
-def measure(flights: DataFrame, grain: Grain, by: Sequence[str] = ()) -> DataFrame:
-    """The grain's additive measures per key and per ``by``. Flights with a null key are left out."""
-    return flights.where(all_present(grain.keys)).groupBy(*by, *grain.keys).agg(*_aggregates(grain.measures))
+def measure(flights: DataFrame, grain: Grain, weight: str | None = None) -> DataFrame:
+    """The grain's additive measures per key. Flights with a null key are left out.
+
+    ``weight`` names a column that says how often each flight counts; -1 withdraws it.
+    """
+    factor = f"{weight} * " if weight else ""
+    sums = named({name: f"sum({factor}{MEASURES[name]})" for name in grain.measures})
+    return flights.where(all_present(grain.keys)).groupBy(*grain.keys).agg(*sums)
 
 
 def finish(measures: DataFrame, grain: Grain) -> DataFrame:
@@ -144,8 +150,9 @@ def kpi_state(flights: DataFrame, grains: Sequence[Grain] = GRAINS, by: Sequence
 
     label = first_label({grain.name: is_grain(grain) for grain in grains})
     return (
-        flights.groupingSets([[*by, *grain.keys] for grain in grains], *by, *keys)
-        .agg(*named({"grain": label}), *_aggregates(MEASURES))
+        flights.selectExpr(*by, *keys, *(f"{share} AS {name}" for name, share in MEASURES.items()))
+        .groupingSets([[*by, *grain.keys] for grain in grains], *by, *keys)
+        .agg(*named({"grain": label}), *added_up(MEASURES))
         .where(" OR ".join(f"(grain = {text(grain.name)} AND {all_present(grain.keys)})" for grain in grains))
         .selectExpr(*by, "grain", *keys, *MEASURES)
     )
@@ -185,7 +192,7 @@ def delay_cause_totals(flights: DataFrame) -> DataFrame:
     return (
         flights.where("origin_airport IS NOT NULL")
         .groupBy("origin_airport")
-        .agg(*named({cause: flown_sum(cause) for cause in DELAY_CAUSES}))
+        .agg(*named({cause: f"sum({flown_minutes(cause)})" for cause in DELAY_CAUSES}))
         .selectExpr("*", f"{' + '.join(DELAY_CAUSES)} AS total_minutes")
         .selectExpr("*", f"if(total_minutes = 0, NULL, {leader}) AS main_cause")
     )
@@ -193,14 +200,15 @@ def delay_cause_totals(flights: DataFrame) -> DataFrame:
 
 def airline_scorecard(flights: DataFrame, airlines: DataFrame) -> DataFrame:
     """One row per airline: volume, cancellations by reason, worst arrival, punctuality and its rank."""
+    totals = {name: f"sum({share})" for name, share in MEASURES.items()}
     figures = {
-        **{name: MEASURES[name] for name in ("total_flights", "total_cancelled")},
+        **{name: totals[name] for name in ("total_flights", "total_cancelled")},
         **{
             f"by_{label.lower()}": f"count_if(cancellation_reason = {text(code)})"
             for code, label in CANCELLATION_REASONS.items()
         },
         "worst_arrival_delay": "max(arrival_delay)",
-        "on_time_pct": kpi_percent(MEASURES["on_time_count"], MEASURES["flown_flights"]),
+        "on_time_pct": kpi_percent(totals["on_time_count"], totals["flown_flights"]),
     }
     scores = flights.where("airline IS NOT NULL").groupBy("airline").agg(*named(figures))
     return look_up(scores, "airline", airlines, {"airline_name": "airline"}).selectExpr(

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 
 from airledger.functions.sql import ascending
 from airledger.operators.ordering import number_rows, sort_rows
-from airledger.runtime import checkpointed
+from airledger.runtime import checkpointed, compacted
 
 # Where a row lies in a Parquet table. It tells identical rows apart, however Spark splits the files.
 PARQUET_ROW_ADDRESS = ("_metadata.file_name", "_metadata.file_size", "_metadata.row_index")
@@ -30,5 +30,5 @@ def sample_exact(rows: DataFrame, size: int, identity: Sequence[str], seed: int
     share = contenders / max(rows.count(), 1)
     highest_lot = min(int(share * 2**64), 2**64 - 1) - 2**63
     lots = rows.selectExpr("*", f"xxhash64({seed:d}L, {', '.join(identity)}) AS _lot")
-    in_order = sort_rows(checkpointed(lots.where(f"_lot <= {highest_lot}L")), ascending("_lot"))
+    in_order = sort_rows(checkpointed(compacted(lots.where(f"_lot <= {highest_lot}L"))), ascending("_lot"))
     return number_rows(in_order, "draw_no").where(f"draw_no <= {size:d}").selectExpr(*rows.columns, "draw_no")

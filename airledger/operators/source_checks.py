@@ -26,7 +26,7 @@ def preview(lines: DataFrame, count: int = 5, columns: Columns = FLIGHTS) -> Dat
 def type_conformance(lines: DataFrame, columns: Columns = FLIGHTS) -> DataFrame:
     """Per numeric column, how many fields are missing, fit the declared type or do not, with an example."""
     columns = numeric(columns)
-    judged = CsvLines.of(lines).fields(columns).selectExpr(
+    checked = CsvLines.of(lines).fields(columns).selectExpr(
         *(f"{is_filled(column)} AS filled_{column}" for column in columns),
         *(f"if({is_unfit(column, kind)}, {column}, NULL) AS unfit_{column}" for column, kind in columns.items()),
     )
@@ -40,7 +40,7 @@ def type_conformance(lines: DataFrame, columns: Columns = FLIGHTS) -> DataFrame:
         }
         for column, data_type in columns.items()
     }
-    return per_column(judged, figures)
+    return per_column(checked, figures)
 
 
 def _kind_no(field: str) -> str:

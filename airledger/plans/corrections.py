@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 
 from airledger.operators.corrections import HAS_FLIGHT_KEY, MERGED_COLUMNS, as_merge_target, merge_reports
 from airledger.plans import bronze
+from airledger.runtime import compacted
 from airledger.schemas import REPORTS
 from airledger.sources.lake import Lake, Table, in_partitions_of
 
@@ -23,7 +24,7 @@ def apply_reports(lake: Lake, reports: DataFrame) -> None:
     repeated; so can any earlier call.
     """
     lake.create(UNKEYED_REPORTS)
-    unkeyed = reports.where(f"NOT {HAS_FLIGHT_KEY}")
+    unkeyed = compacted(reports.where(f"NOT {HAS_FLIGHT_KEY}"))
     lake.append(UNKEYED_REPORTS, unkeyed.join(lake.read(UNKEYED_REPORTS), "record_id", "anti"))
 
     keyed = reports.where(HAS_FLIGHT_KEY)

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from airledger.functions.sql import named
 from airledger.operators.cleaning import parse_fields
 from airledger.operators.combining import broadcast_if_small, union_all
-from airledger.operators.deliveries import delivered_fields, verdicts
+from airledger.operators.deliveries import delivered_fields, refusal_reasons
 from airledger.plans import bronze
 from airledger.runtime import checkpointed
 from airledger.schemas import SOURCES
@@ -22,11 +22,11 @@ _ROW_COUNTS = {"airline_rows": TABLES["airlines"], "airport_rows": TABLES["airpo
 def load_deliveries(lake: Lake, inbox: CsvLines) -> DataFrame:
     """Replace the three delivery tables by the inbox's acceptable deliveries, and report on every delivery.
 
-    All verdicts are settled before the first write, so a refused delivery never has a row in any table.
+    Every delivery is checked before the first write, so a refused delivery never has a row in any table.
     """
     fields = delivered_fields(inbox)
-    judged = checkpointed(verdicts(inbox, fields))
-    accepted = broadcast_if_small(judged.where("reason IS NULL").select("delivery_id"))
+    checked = checkpointed(refusal_reasons(inbox, fields))
+    accepted = broadcast_if_small(checked.where("reason IS NULL").select("delivery_id"))
     lake.replace_all({
         table: parse_fields(fields[source].join(accepted, "delivery_id", "semi"), SOURCES[source])
         for source, table in TABLES.items()
@@ -34,6 +34,6 @@ def load_deliveries(lake: Lake, inbox: CsvLines) -> DataFrame:
 
     stored = [lake.read(table).selectExpr("delivery_id", f"1 AS {name}") for name, table in _ROW_COUNTS.items()]
     counts = union_all(stored).groupBy("delivery_id").agg(*named({name: f"count({name})" for name in _ROW_COUNTS}))
-    return judged.join(counts, "delivery_id", "left").selectExpr(
+    return checked.join(counts, "delivery_id", "left").selectExpr(
         "delivery_id", "reason IS NULL AS loaded", "reason", *(f"coalesce({name}, 0) AS {name}" for name in _ROW_COUNTS)
     )

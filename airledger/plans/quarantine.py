@@ -1,11 +1,9 @@
 """Split flights into those that the relational model accepts and a quarantine with the reasons why not."""
 
-from pyspark.sql import DataFrame
-
 from airledger.errors import ValidationError
 from airledger.operators.quality import with_broken_rules
 from airledger.plans import bronze
-from airledger.runtime import concurrently
+from airledger.runtime import compacted, concurrently
 from airledger.schemas import FLIGHTS
 from airledger.sources.lake import Lake, Table, TableSize
 
@@ -16,8 +14,8 @@ QUARANTINED = Table(bronze.LAYER, "quarantined_flights", {**FLIGHTS, "reasons":
 def run_quarantine(lake: Lake) -> list[TableSize]:
     """Write every Bronze flight to exactly one of the two tables, and check that none went astray."""
     flights = lake.read(bronze.FLIGHTS)
-    judged = with_broken_rules(flights, lake.read(bronze.AIRLINES), lake.read(bronze.AIRPORTS))
-    parts: dict[Table, DataFrame] = {CLEAN: judged.where("reasons = ''"), QUARANTINED: judged.where("reasons <> ''")}
+    checked = with_broken_rules(flights, lake.read(bronze.AIRLINES), lake.read(bronze.AIRPORTS))
+    parts = {CLEAN: checked.where("reasons = ''"), QUARANTINED: compacted(checked.where("reasons <> ''"))}
     lake.replace_all(parts)
     sizes = list(concurrently(lake.spark, lake.measure, parts).values())
     written, expected = sum(size.rows for size in sizes), flights.count()

@@ -41,19 +41,19 @@ class SilverReport:
 def publish(lake: Lake, state: DataFrame, tables: Mapping[kpis.Grain, Table] = TABLES) -> list[TableSize]:
     """Validate and write the KPI tables from their state, which is computed once for all of them."""
     state = checkpointed(state)
-    row_counts = dict(state.groupBy("grain").count().collect())
-    results, sizes = {}, []
+    filled = state.selectExpr("collect_set(grain)").first()[0]
+    results = {table: kpis.from_state(state, grain) for grain, table in tables.items()}
     for grain, table in tables.items():
-        results[table] = kpis.from_state(state, grain)
         require_columns(table.name, results[table].columns, table.columns)
-        if grain.name not in row_counts:
+        if grain.name not in filled:
             raise ValidationError(f"{table.name} would have no rows")
-        sizes.append(TableSize(lake.identifier(table), row_counts[grain.name], len(table.columns)))
     lake.create_namespace(LAYER)
-    concurrently(lake.spark, lambda table: lake.replace_partitions(table, results[table]), results)
-    for size in sizes:
-        log.info("wrote %s", size)
-    return sizes
+
+    def write(table: Table) -> TableSize:
+        lake.replace_partitions(table, results[table])
+        return lake.measure(table)
+
+    return list(concurrently(lake.spark, write, results).values())
 
 
 def run_silver(lake: Lake, by_year: bool = False) -> SilverReport:

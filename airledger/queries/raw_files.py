@@ -119,7 +119,7 @@ codes AS (
            list(iata_code) FILTER (file_name = 'airlines.csv') AS carriers,
            list(iata_code) FILTER (file_name = 'airports.csv') AS places
     FROM codes GROUP BY delivery_id
-), judged AS (
+), checked AS (
     SELECT delivery_id, len(carriers) AS airlines, len(places) AS airports, count(line_no) AS flights,
            CASE WHEN count(line_no) = 0 OR carriers IS NULL OR places IS NULL THEN 'no_data'
                 WHEN l.faulty OR bool_or(f.faulty) THEN 'bad_value'
@@ -134,4 +134,4 @@ codes AS (
 )
 SELECT delivery_id, reason IS NULL AS loaded, reason, if(loaded, airlines, 0) AS airline_rows,
        if(loaded, airports, 0) AS airport_rows, if(loaded, flights, 0) AS flight_rows
-FROM judged"""
+FROM checked"""

@@ -61,6 +61,11 @@ def stored(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
+def compacted(rows: DataFrame) -> DataFrame:
+    """Regroup what a selective filter left, so that writing it does not make a tiny file per input split."""
+    return rows.hint("rebalance")
+
+
 def core_count(spark: SparkSession) -> int:
     """How many tasks to use for work that is heavy on the processor but small in bytes.
 

@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from airledger.functions.sql import named
 from airledger.operators import kpis
 from airledger.operators.corrections import HAS_FLIGHT_KEY, VERSION, ledger_entries
 from airledger.plans import silver
@@ -41,9 +40,8 @@ def book_batch(lake: Lake, reports: DataFrame, batch_id: int) -> None:
     lake.replace_partitions(LEDGER, entries.withColumn("batch_id", F.lit(batch_id)))
 
     booked = lake.read(LEDGER).where(f"batch_id = {batch_id:d}")
-    signed = named({measure: f"sum(sign * {measure})" for measure in _GRAIN.measures})
-    by_sign = kpis.measure(booked, _GRAIN, by=["batch_id", "sign"])
-    lake.replace_partitions(ADJUSTMENTS, by_sign.groupBy("batch_id", *_GRAIN.keys).agg(*signed))
+    adjustments = kpis.measure(booked, _GRAIN, weight="sign")
+    lake.replace_partitions(ADJUSTMENTS, adjustments.withColumn("batch_id", F.lit(batch_id)))
 
     totals = lake.read(ADJUSTMENTS).where(touched).groupBy(*_GRAIN.keys).agg(*kpis.added_up(_GRAIN.measures))
     lake.replace_partitions(CORRECTED_KPIS, kpis.finish(totals, _GRAIN))

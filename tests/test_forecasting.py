@@ -10,8 +10,11 @@ import pytest
 from airledger import schemas
 from airledger.forecasting import evaluation, series
 from airledger.forecasting.arima import auto_arima
+from airledger.forecasting.baselines import simple_smoothing
+from airledger.forecasting.ets import auto_ets
 from airledger.forecasting.kernels import least_squares
 from airledger.forecasting.seasonality import with_seasonal_pattern
+from airledger.forecasting.theta import auto_theta
 from airledger.queries import forecasts as queries
 from airledger.sources.dataset import read_table
 from tests.awkward import monthly_rows
@@ -192,6 +195,50 @@ def test_arima_recovers_known_processes(spark):
     assert found["wandering"].sd == approx(np.sqrt(STEPS), rel=0.15)
 
 
+def theta_by_loop(y, alpha, share, level, dynamic):
+    """The one-step forecasts along ``y`` and for nine months beyond it; the parameters may be arrays."""
+    seen, forecasts = [np.full(np.shape(alpha), value) for value in y], []
+    for t in range(len(y) + 9):
+        basis = seen[: max(t, 2)] if dynamic else seen[: len(y)]
+        slope, intercept = np.polyfit(np.arange(1, len(basis) + 1), np.array(basis), 1)
+        forecasts.append(level + share * ((1 - alpha) ** t * intercept + (1 - (1 - alpha) ** (t + 1)) / alpha * slope))
+        if t >= len(y):
+            seen.append(forecasts[-1])
+        level = alpha * seen[t] + (1 - alpha) * level
+    return np.array(forecasts)
+
+
+def test_auto_theta_agrees_with_a_search_over_all_its_parameters(spark):
+    months = np.arange(20)
+    noise = np.random.default_rng(4).normal(0, 6, (3, 20))
+    given = {
+        "rising": 100 + 2 * months + noise[0],
+        "level": 100 + noise[1],
+        "falling": 100 - months + noise[2],
+        "flattening": 100 * np.log1p(months) + 2 * noise[1],
+    }
+    alpha, share = (grid.ravel() for grid in np.meshgrid(np.linspace(0.1, 0.7, 121), np.linspace(0, 1, 101)))
+    for row in auto_theta(histories_of(spark, **given)).collect():
+        y, tried = given[row.unique_id], []
+        for dynamic in (False, True):
+            errors = y[3:, None] - theta_by_loop(y, alpha, share, 0, dynamic)[3:20]
+            effect = (1 - alpha) ** months[3:, None]
+            level = (errors * effect).sum(axis=0) / (effect**2).sum(axis=0)
+            forecasts = theta_by_loop(y, alpha, share, level, dynamic)
+            sse = ((y[3:, None] - forecasts[3:20]) ** 2).sum(axis=0)
+            tried.append((sse.min(), dynamic, forecasts[20:, sse.argmin()]))
+        _, dynamic, expected = min(tried)
+        assert (row.form.startswith("dynamic"), row.yhat) == (dynamic, approx(expected, rel=0.005))
+
+
+def test_auto_ets_without_trend_or_season_is_simple_smoothing(spark):
+    chance = np.random.default_rng(6)
+    rows = histories_of(spark, drifting=chance.normal(size=80).cumsum() + chance.normal(size=80) - 20)
+    selected, simple = auto_ets(rows).first(), simple_smoothing(rows).first()
+    assert selected.form == "A,N,N"
+    assert (selected.yhat, selected.sd) == (approx(simple.yhat, rel=1e-3), approx(simple.sd, rel=1e-2))
+
+
 def test_least_squares_respects_bounds_and_fixed_parameters():
     x = np.linspace(0, 1, 20)[:, None]
     y = 3 * np.exp(np.array([0.5, 2.0, 0.5]) * x)

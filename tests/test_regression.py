@@ -100,6 +100,14 @@ def test_diagnostics(spark, data_dir, truth):
     })
 
 
+def test_the_omnibus_scores_of_a_published_sample():
+    # The weights of eleven men in Shapiro and Wilk (1965).
+    weights = np.array([148, 154, 158, 160, 161, 162, 166, 170, 182, 195, 236])
+    standardized = (weights - weights.mean()) / weights.std()
+    assert diagnostics._skew_z(np.mean(standardized**3), 11) == approx(2.778857977)
+    assert diagnostics._kurtosis_z(np.mean(standardized**4), 11) == approx(2.304823521)
+
+
 def test_the_omnibus_scores_of_normal_samples_are_standard_normal():
     samples = np.random.default_rng(0).normal(size=(20_000, 60))
     samples = (samples - samples.mean(axis=1, keepdims=True)) / samples.std(axis=1, keepdims=True)
