@@ -92,7 +92,8 @@ def _candidates(histories: DataFrame) -> DataFrame:
         seasonality.with_seasonal_pattern(histories)
         .selectExpr("*", rows_of(_FORMS))
         .where(f"season = 'N' OR {seasonality.CAN_BE_SEASONAL}")
-        .where(f"error = 'A' OR {seasonality.IS_POSITIVE}")
+        .where("season <> 'M' OR factors IS NOT NULL")
+        .where("error = 'A' OR array_min(history) > 0")
         .where("size(history) >= parameters + 3")
         .selectExpr(
             *histories.columns,

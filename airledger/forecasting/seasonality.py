@@ -3,15 +3,15 @@
 from pyspark.sql import DataFrame
 
 from airledger.forecasting.series import SEASON
-from airledger.functions.arrays import centred, derive, lagged_product, mean, total, varies
+from airledger.functions.arrays import centred, derive, lagged_product, mean, median, total, varies
 
 # A season is only looked for in two full years or more.
 CAN_BE_SEASONAL = f"size(history) >= {2 * SEASON}"
-IS_POSITIVE = "array_min(history) > 0"
 
 NO_OFFSETS = f"array_repeat(0D, {SEASON})"
 NO_FACTORS = f"array_repeat(1D, {SEASON})"
 
+_LEAST_FACTOR = 0.05
 _NORMAL_95 = 1.644853627
 
 
@@ -23,9 +23,10 @@ def in_month(pattern: str, index: str) -> str:
 def with_seasonal_pattern(histories: DataFrame) -> DataFrame:
     """Add the classical decomposition's additive ``offsets``, multiplicative ``factors`` and their ``strength``.
 
-    Each month is compared with a centred yearly moving average, and the comparisons are averaged per
-    calendar month. The strength is the share of the detrended variance that the offsets explain, allowing
-    for their degrees of freedom. Short series get neutral patterns; only positive ones get factors.
+    Each month is compared with a centred yearly moving average. The pattern is the median comparison per
+    calendar month, which one missing report does not bend. The strength is the share of the detrended variance
+    that the offsets explain, allowing for their degrees of freedom. A short series has neutral offsets.
+    Factors are null for it, and for any series that is negative or has a month that is usually empty.
     """
     half = SEASON // 2
     yearly_mean = f"({total(f'slice(history, t + 1, {SEASON})')} + (history[t + {SEASON}] - history[t]) / 2) / {SEASON}"
@@ -33,17 +34,18 @@ def with_seasonal_pattern(histories: DataFrame) -> DataFrame:
 
     def per_month(operator: str) -> str:
         same_month = f"sequence(pmod(m + size(history) - {half}, {SEASON}), size(trend) - 1, {SEASON})"
-        compared = f"(history[v + {half}] {operator} trend[v])"
-        return f"transform(sequence(0, {SEASON - 1}), m -> {mean(same_month, compared)})"
+        compared = f"transform({same_month}, t -> history[t + {half}] {operator} trend[t])"
+        return f"transform(sequence(0, {SEASON - 1}), m -> {median(compared)})"
 
     rows = derive(histories, trend=trend)
     rows = derive(
         rows,
         detrended=f"transform(trend, (level, t) -> history[t + {half}] - level)",
         gaps=f"if({CAN_BE_SEASONAL}, {per_month('-')}, {NO_OFFSETS})",
-        ratios=f"if({CAN_BE_SEASONAL} AND {IS_POSITIVE}, {per_month('/')}, {NO_FACTORS})",
+        ratios=f"if(array_min(history) >= 0 AND array_min(trend) > 0, {per_month('/')}, NULL)",
     )
-    rows = derive(rows, offsets=centred("gaps"), factors=f"transform(ratios, ratio -> ratio / {mean('ratios')})")
+    factors = f"if(array_min(ratios) > {_LEAST_FACTOR}D, transform(ratios, ratio -> ratio / {mean('ratios')}), NULL)"
+    rows = derive(rows, offsets=centred("gaps"), factors=factors)
     remainder = f"transform(detrended, (y, t) -> y - {in_month('offsets', f't + {half}')})"
     noise = f"try_divide({total(remainder, 'v * v')}, size(trend) - {SEASON})"
     variance = f"{total(centred('detrended'), 'v * v')} / (size(trend) - 1)"

@@ -72,8 +72,8 @@ def _seasonally_adjusted(histories: DataFrame) -> DataFrame:
     """Add ``seasonal``, the ``adjusted`` history, and the patterns (``times``, ``added``) that restore it."""
     rows = derive(
         seasonality.with_seasonal_pattern(seasonality.with_season_test(histories)),
-        added=f"if(seasonal AND NOT {seasonality.IS_POSITIVE}, offsets, {seasonality.NO_OFFSETS})",
-        times=f"if(seasonal, factors, {seasonality.NO_FACTORS})",
+        added=f"if(seasonal AND factors IS NULL, offsets, {seasonality.NO_OFFSETS})",
+        times=f"if(seasonal AND factors IS NOT NULL, factors, {seasonality.NO_FACTORS})",
     )
     added, times = (seasonality.in_month(pattern, "t") for pattern in ("added", "times"))
     return derive(rows, adjusted=f"transform(history, (y, t) -> (y - {added}) / {times})")
@@ -98,7 +98,7 @@ def _path(horizon: Horizon) -> str:
 def auto_theta(histories: DataFrame, horizon: Horizon = Horizon()) -> DataFrame:
     """Add ``seasonal``, the selected ``form``, and its ``yhat`` and ``sd``.
 
-    The seasonal adjustment is multiplicative for a positive series and additive for any other.
+    The seasonal adjustment is multiplicative where the series allows it, and otherwise additive.
     """
     fit = run_kernel(_fit_variants, _FIT, "adjusted", "dynamic", "optimized", "start")
     candidates = (

@@ -24,6 +24,12 @@ def mean(values: str, term: str = "v") -> str:
     return f"try_divide({total(values, term)}, size({values}))"
 
 
+def median(values: str) -> str:
+    """The median of one or more elements."""
+    middle = "(ranked[(size(ranked) - 1) DIV 2] + ranked[size(ranked) DIV 2]) / 2"
+    return f"transform(array(sort_array({values})), ranked -> {middle})[0]"
+
+
 def centred(values: str) -> str:
     """The elements less their mean."""
     return f"transform(array({mean(values)}), centre -> transform({values}, v -> v - centre))[0]"

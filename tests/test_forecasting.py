@@ -179,7 +179,7 @@ def test_decomposition_recovers_a_season_under_a_trend(spark):
     rows = histories_of(spark, trending=100 + 2 * np.arange(41) + season[np.arange(-41, 0) % 12], short=range(23))
     found = {row.unique_id: row for row in with_seasonal_pattern(rows).collect()}
     assert (found["trending"].offsets, found["trending"].strength) == (approx(season), approx(1))
-    assert (found["short"].offsets, found["short"].factors, found["short"].strength) == ([0] * 12, [1] * 12, 0)
+    assert (found["short"].offsets, found["short"].factors, found["short"].strength) == ([0] * 12, None, 0)
 
 
 def test_arima_recovers_known_processes(spark):
