@@ -14,7 +14,7 @@ from airledger.forecasting.kernels import Fields, Panel, least_squares, run_kern
 from airledger.forecasting.selection import aicc, best_candidates
 from airledger.forecasting.series import SEASON, Horizon
 from airledger.functions.arrays import derive, total
-from airledger.functions.sql import rows_of, text
+from airledger.functions.sql import as_rows, text
 
 # The parameters that each kind of trend and season adds to alpha and the initial level.
 _TRENDS = {"N": 0, "A": 2, "Ad": 3}
@@ -90,7 +90,7 @@ def _fit_forms(
 def _candidates(histories: DataFrame) -> DataFrame:
     return (
         seasonality.with_seasonal_pattern(histories)
-        .selectExpr("*", rows_of(_FORMS))
+        .selectExpr("*", as_rows(_FORMS))
         .where(f"season = 'N' OR {seasonality.CAN_BE_SEASONAL}")
         .where("season <> 'M' OR factors IS NOT NULL")
         .where("error = 'A' OR array_min(history) > 0")

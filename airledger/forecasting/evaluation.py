@@ -9,7 +9,7 @@ from airledger.forecasting.selection import MIN_MONTHS
 from airledger.forecasting.series import Horizon, flight_series, forecast_rows, histories, keys_of
 from airledger.forecasting.theta import auto_theta
 from airledger.functions.arrays import derive, mean
-from airledger.functions.sql import double, named, rows_of, text
+from airledger.functions.sql import as_rows, double, named, text
 from airledger.operators.combining import union_all
 from airledger.runtime import checkpointed, concurrently
 from airledger.schemas import ROUTE
@@ -27,7 +27,7 @@ def _baseline_forecasts(fits: DataFrame, steps: int) -> DataFrame:
         {"model": text(model), "yhat": f"transform(sequence(1, {steps}), h -> {formula})"}
         for model, formula in POINT_FORECASTS.items()
     )
-    return fits.selectExpr("*", rows_of(models))
+    return fits.selectExpr("*", as_rows(models))
 
 
 def with_holdout_error(forecasts: DataFrame, tie_margin: float = NEGLIGIBLE) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 
 from airledger.functions.arrays import derive
 from airledger.functions.flights import month_start
-from airledger.functions.sql import all_present, double, named, rows_of, text
+from airledger.functions.sql import all_present, as_rows, double, named, text
 from airledger.runtime import core_count
 from airledger.schemas import ROUTE
 
@@ -86,7 +86,7 @@ def series_by_level(flights: DataFrame, horizon: Horizon = Horizon()) -> DataFra
         "origin": "origin_airport",
         "route": "concat(origin_airport, '>', destination_airport)",
     }
-    memberships = rows_of({"level": text(level), "unique_id": name} for level, name in identifiers.items())
+    memberships = as_rows({"level": text(level), "unique_id": name} for level, name in identifiers.items())
     counts = _monthly_counts(flights, ["airline", *ROUTE], horizon.cutoff.year).selectExpr("*", memberships)
     series = _whole_year(counts.where("unique_id IS NOT NULL"), ["level", "unique_id"], horizon.cutoff.year)
     return series.selectExpr("*", f"if(ds <= {horizon.month('0')}, 'train', 'test') AS split")

@@ -13,7 +13,7 @@ from airledger.forecasting.kernels import Fields, Panel, least_squares, run_kern
 from airledger.forecasting.selection import TRAINING_ERROR, best_candidates
 from airledger.forecasting.series import SEASON, Horizon
 from airledger.functions.arrays import derive
-from airledger.functions.sql import rows_of, struct
+from airledger.functions.sql import as_rows, struct
 
 # A trend through the first months alone says little, so no variant is scored on them.
 _WARM_UP_MONTHS = 3
@@ -103,7 +103,7 @@ def auto_theta(histories: DataFrame, horizon: Horizon = Horizon()) -> DataFrame:
     fit = run_kernel(_fit_variants, _FIT, "adjusted", "dynamic", "optimized", "start")
     candidates = (
         _seasonally_adjusted(histories)
-        .selectExpr("*", rows_of(_VARIANTS))
+        .selectExpr("*", as_rows(_VARIANTS))
         .selectExpr("*", f"explode({_STARTING_ALPHAS}) AS start")
         .withColumn("fit", fit)
     )

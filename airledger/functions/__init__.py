@@ -1,5 +1,5 @@
-"""Scalar building blocks.
+"""Building blocks that compute one value per row.
 
-Expressions are taken and returned as Spark SQL text, so that one definition serves ``selectExpr``,
-``where``, ``expr`` and hand-written SQL alike. All of them are evaluated inside the JVM.
+Expressions are taken and returned as Spark SQL text. One definition then serves ``selectExpr``, ``where`` and
+hand-written SQL alike, and a projection of thirty columns takes one call into the JVM instead of hundreds.
 """

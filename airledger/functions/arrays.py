@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from airledger.functions.sql import rows_of
+from airledger.functions.sql import as_rows
 
 
 def derive(rows: DataFrame, **expressions: str) -> DataFrame:
@@ -11,7 +11,7 @@ def derive(rows: DataFrame, **expressions: str) -> DataFrame:
     The optimizer copies an ordinary column's expression into the filters and lambdas that use it, where it
     would be computed again for every array element. It does not look through a generator.
     """
-    return rows.selectExpr("*", rows_of([expressions]))
+    return rows.selectExpr("*", as_rows([expressions]))
 
 
 def total(values: str, term: str = "v") -> str:

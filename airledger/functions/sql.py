@@ -39,7 +39,7 @@ def struct(fields: Mapping[str, str]) -> str:
     return "named_struct(" + ", ".join(f"{text(name)}, {value}" for name, value in fields.items()) + ")"
 
 
-def rows_of(records: Iterable[Mapping[str, str]]) -> str:
+def as_rows(records: Iterable[Mapping[str, str]]) -> str:
     """A generator that turns each input row into one row per record."""
     return "inline(array(" + ", ".join(map(struct, records)) + "))"
 

@@ -21,8 +21,7 @@ def fits_broadcast(rows: DataFrame, size_in_bytes: int) -> bool:
     return size_in_bytes <= int(rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_BYTES)))
 
 
-def is_small(rows: DataFrame) -> bool:
-    """Measure whether stored or checkpointed rows may be sent to every executor."""
+def _is_small(rows: DataFrame) -> bool:
     return fits_broadcast(rows, rows.selectExpr(SIZE_IN_BYTES).first()[0])
 
 
@@ -34,7 +33,16 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     execution splits any skewed partition.
     """
     rows = checkpointed(rows)
-    return F.broadcast(rows) if is_small(rows) else rows
+    return F.broadcast(rows) if _is_small(rows) else rows
+
+
+def narrow_to(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Spare a later shuffle the rows that match no row of ``wanted``, if that side is small.
+
+    If it is not, all rows stay: the join would shuffle as much as it saves, and gather a hot key besides.
+    """
+    wanted = checkpointed(wanted)
+    return rows.join(F.broadcast(wanted), wanted.columns, "semi") if _is_small(wanted) else rows
 
 
 def look_up(rows: DataFrame, column: str, code_list: DataFrame, values: Mapping[str, str]) -> DataFrame:

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airledger.functions.sql import all_present, rows_of
-from airledger.operators.combining import broadcast_if_small, union_all
+from airledger.functions.sql import all_present, as_rows
+from airledger.operators.combining import broadcast_if_small, narrow_to, union_all
 from airledger.operators.ordering import first_per_group
 from airledger.schemas import FLIGHT_KEY, FLIGHTS, REPORTS, Columns
 
@@ -22,7 +22,7 @@ def newest_reports(reports: DataFrame) -> DataFrame:
 
 
 def _reported_flights(reports: DataFrame) -> DataFrame:
-    return broadcast_if_small(reports.where(HAS_FLIGHT_KEY).selectExpr(*FLIGHT_KEY).distinct())
+    return reports.where(HAS_FLIGHT_KEY).selectExpr(*FLIGHT_KEY).distinct()
 
 
 def as_merge_target(flights: DataFrame) -> DataFrame:
@@ -38,11 +38,12 @@ def merge_reports(target: DataFrame, reports: DataFrame) -> DataFrame:
     version, so applying reports twice, out of order or in other groups gives the same rows.
     """
     key = list(FLIGHT_KEY)
-    reported = _reported_flights(reports)
-    affected = target.join(reported, key, "semi")
-    first_loaded = affected.where("action <> 'inserted'").selectExpr(*key, "'updated' AS action").distinct()
-    versions = [rows.selectExpr(*FLIGHTS, *VERSION) for rows in (affected.where("action <> 'kept'"), reports)]
-    standing = newest_reports(union_all(versions)).join(first_loaded, key, "left").fillna("inserted", "action")
+    reported = broadcast_if_small(_reported_flights(reports))
+    from_first_load = narrow_to(target.where("action <> 'inserted'"), _reported_flights(reports))
+    actions = from_first_load.selectExpr(*key, "'updated' AS action").distinct()
+    reported_before = target.where("action <> 'kept'").join(reported, key, "semi")
+    versions = union_all(rows.selectExpr(*FLIGHTS, *VERSION) for rows in (reported_before, reports))
+    standing = newest_reports(versions).join(actions, key, "left").fillna("inserted", "action")
     return union_all([target.join(reported, key, "anti"), standing]).selectExpr(*MERGED_COLUMNS)
 
 
@@ -53,7 +54,7 @@ def ledger_entries(accepted: DataFrame, reports: DataFrame) -> DataFrame:
     -1. A report that is older than the standing one, or the same one again, gives no entry.
     """
     key = list(FLIGHT_KEY)
-    reported = _reported_flights(reports)
+    reported = broadcast_if_small(_reported_flights(reports))
     details = f"struct({', '.join(column for column in reports.columns if column not in key)})"
     standing = newest_reports(accepted.join(reported, key, "semi")).selectExpr(*key, f"{details} AS old")
     challengers = newest_reports(reports).selectExpr(*key, f"{details} AS new")
@@ -61,7 +62,7 @@ def ledger_entries(accepted: DataFrame, reports: DataFrame) -> DataFrame:
     return (
         standing.join(challengers, key, "right")
         .where(f"old IS NULL OR ({new_version}) > ({old_version})")
-        .selectExpr(*key, rows_of([{"entry": "new", "sign": "1"}, {"entry": "old", "sign": "-1"}]))
+        .selectExpr(*key, as_rows([{"entry": "new", "sign": "1"}, {"entry": "old", "sign": "-1"}]))
         .where("entry IS NOT NULL")
         .selectExpr(*key, "entry.*", "sign")
     )

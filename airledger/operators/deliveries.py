@@ -9,7 +9,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 
 from airledger.functions.fields import is_unfit, typed_value
-from airledger.functions.sql import first_label, named, rows_of, text
+from airledger.functions.sql import as_rows, first_label, named, text
 from airledger.operators.combining import union_all
 from airledger.operators.quality import repeated_keys
 from airledger.runtime import concurrently
@@ -37,7 +37,7 @@ def _deliveries(inbox: CsvLines) -> DataFrame:
 
 def gate_report(inbox: CsvLines) -> DataFrame:
     """Whether each expected file of each delivery would pass into Bronze, and if not, why."""
-    expected = _deliveries(inbox).selectExpr("*", rows_of({"file_name": _file_name(source)} for source in SOURCES))
+    expected = _deliveries(inbox).selectExpr("*", as_rows({"file_name": _file_name(source)} for source in SOURCES))
     sizes = inbox.data.groupBy(*_FILE).agg(*named({"data_rows": "count(*)"}))
     uncoded = _listed_codes(inbox).where("iata_code IS NULL").groupBy(*_FILE).agg(*named({"null_codes": "count(*)"}))
     lacking = " ".join(f"WHEN {_file_name(s)} THEN {missing_columns(REQUIRED_COLUMNS[s])}" for s in SOURCES)
@@ -88,7 +88,7 @@ def _mentions(source: str, fields: DataFrame) -> DataFrame:
         "bad_value",
         f"{listed} AS listed",
         f"{unnamed} AS unnamed",
-        rows_of({"code_list": text(name), "code": typed_value(column, "string")} for column, name in codes.items()),
+        as_rows({"code_list": text(name), "code": typed_value(column, "string")} for column, name in codes.items()),
     )
 
 

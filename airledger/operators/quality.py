@@ -3,13 +3,11 @@
 from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from airledger.errors import ValidationError
-from airledger.functions.sql import all_labels, all_present, named, rows_of, text
-from airledger.operators.combining import is_small, union_all
+from airledger.functions.sql import all_labels, all_present, as_rows, named, text
+from airledger.operators.combining import narrow_to, union_all
 from airledger.operators.enrichment import flag_unlisted_codes
-from airledger.runtime import checkpointed
 from airledger.schemas import (
     DATE,
     DELAY_CAUSES,
@@ -76,7 +74,7 @@ def per_column(rows: DataFrame, figures: Mapping[str, Mapping[str, str]], by: Se
     records = [
         {"column_name": text(column)} | {name: f"{column}__{name}" for name in own} for column, own in figures.items()
     ]
-    return rows.groupBy(*by).agg(*named(wide)).selectExpr(*by, rows_of(records))
+    return rows.groupBy(*by).agg(*named(wide)).selectExpr(*by, as_rows(records))
 
 
 def _stacked(reports: Mapping[str, DataFrame]) -> DataFrame:
@@ -139,7 +137,7 @@ def _used_codes(flights: DataFrame) -> DataFrame:
     return (
         flights.groupBy(*FOREIGN_KEYS)
         .count()
-        .selectExpr("count", rows_of(mentions))
+        .selectExpr("count", as_rows(mentions))
         .groupBy("column_name", "code_list", "code")
         .agg(*named({"flights": "sum(count)"}))
     )
@@ -179,11 +177,9 @@ def duplicate_flights(flights: DataFrame) -> DataFrame:
     hashes that repeat; if those are few enough to broadcast, only their rows are compared.
     """
     keyed = flights.where(all_present(FLIGHT_KEY)).selectExpr("*", f"xxhash64({', '.join(FLIGHT_KEY)}) AS _hash")
-    suspects = checkpointed(repeated_keys(keyed, ["_hash"]).select("_hash"))
-    if is_small(suspects):
-        keyed = keyed.join(F.broadcast(suspects), "_hash", "semi")
     return (
-        keyed.groupBy(*flights.columns)
+        narrow_to(keyed, repeated_keys(keyed, ["_hash"]).select("_hash"))
+        .groupBy(*flights.columns)
         .count()
         .groupBy(*FLIGHT_KEY)
         .agg(*named({"occurrences": "sum(count)", "versions": "count(*)", "conflicting": "count(*) > 1"}))
@@ -234,7 +230,7 @@ def constraint_report(flights: DataFrame, airlines: DataFrame, airports: DataFra
             rules = ORPHAN_RULES
         checks |= {rule: f"count_if({broken})" for rule, broken in (rules | length_rules(name)).items()}
         records = [{"rule": text(rule), "violations": f"`{rule}`"} for rule in checks]
-        return rows.agg(*named(checks)).selectExpr(rows_of(records))
+        return rows.agg(*named(checks)).selectExpr(as_rows(records))
 
     return _stacked({name: report(name, rows) for name, rows in tables.items()}).selectExpr(
         "table_name",

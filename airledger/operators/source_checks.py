@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airledger.functions.fields import is_filled, is_number, is_unfit
-from airledger.functions.sql import ascending, named, rows_of, text
+from airledger.functions.sql import as_rows, ascending, named, text
 from airledger.operators.ordering import first_per_group
 from airledger.operators.quality import per_column
 from airledger.runtime import checkpointed
@@ -63,7 +63,7 @@ def schema_drift(lines: DataFrame, columns: Columns = FLIGHTS) -> DataFrame:
     kind = f"if(field_no IS NULL, 'absent', array({', '.join(map(text, _KINDS))})[coalesce(kind_no, 0)])"
     kinds = checkpointed(
         files.headers.join(widest, file_key, "left")
-        .selectExpr(*file_key, rows_of(records))
+        .selectExpr(*file_key, as_rows(records))
         .selectExpr(*file_key, "column_name", "field_no", f"{kind} AS kind")
     )
     # One row per declared column, however many files there are.
