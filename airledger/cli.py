@@ -9,8 +9,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from airledger.errors import AirledgerError
+from airledger.errors import AirledgerError, ValidationError
 from airledger.forecasting.series import Horizon
+from airledger.operators.quality import constraint_report
 from airledger.plans import (
     analysis_report,
     batches,
@@ -26,6 +27,7 @@ from airledger.plans import (
     silver,
     traffic_forecast,
 )
+from airledger.runtime import checkpointed
 from airledger.schemas import DELIVERY_LINES, SOURCES, ddl
 from airledger.sources.csv import CsvLines
 from airledger.sources.export import export_worst_arrivals_first
@@ -52,6 +54,7 @@ _OPTIONS = {
     "--source": {"required": True, "help": "folder of the CSV files"},
     "--reports": {"required": True, "help": "Parquet folder of flight reports"},
     "--inbox": {"required": True, "help": "Parquet table of the deliveries' lines"},
+    "--series": {"required": True, "help": "Parquet table of ds, y and the columns that name a series"},
     "--target": {"required": True, "help": "folder in which the export gets a folder of its own"},
     "--start": {"action": "store_true", "help": "start afresh from the first load of Bronze; needed the first time"},
     "--by-year": {"action": "store_true", "help": "keep the same month of different years apart"},
@@ -128,6 +131,14 @@ def _corrections(lake: Lake, options: Namespace) -> None:
     corrections.apply_reports(lake, _reports(lake, options))
 
 
+def _check(lake: Lake, _options: Namespace) -> None:
+    """Print how Bronze meets each rule of the relational model, and fail if it breaks any."""
+    report = checkpointed(constraint_report(**{name: lake.read(table) for name, table in bronze.TABLES.items()}))
+    report.show(100, truncate=False)
+    if broken := report.where("violations > 0").count():
+        raise ValidationError(f"{broken} rules are broken")
+
+
 def _quarantine(lake: Lake, _options: Namespace) -> None:
     """Split Bronze flights into clean and quarantined ones."""
     quarantine.run_quarantine(lake)
@@ -170,6 +181,13 @@ def _forecast(lake: Lake, options: Namespace) -> None:
     traffic_forecast.run_traffic_forecast(lake, Horizon(options.cutoff))["traffic_models"].show(truncate=False)
 
 
+def _forecast_series(lake: Lake, options: Namespace) -> None:
+    """Forecast and save many monthly series, and print how often each model did best."""
+    series = lake.spark.read.parquet(options.series)
+    forecast = traffic_forecast.run_series_forecast(lake, series, Horizon(options.cutoff))
+    forecast.where("best AND step = 1").groupBy("model").count().show()
+
+
 def _sql(lake: Lake, options: Namespace) -> None:
     """Print the answer to SQL over the lake's tables."""
     lake.require(*filter(lake.exists, layers.TABLES))
@@ -198,6 +216,7 @@ _COMMANDS = {
     "append": (_append, "--reports"),
     "merge-kpis": (_merge_kpis, "--reports", "--start"),
     "corrections": (_corrections, "--reports", "--start"),
+    "check": (_check,),
     "quarantine": (_quarantine,),
     "deliveries": (_deliveries, "--inbox"),
     "export": (_export, "--target"),
@@ -206,6 +225,7 @@ _COMMANDS = {
     "relational-report": (_relational_report, "--jdbc-url", "--user"),
     "regression": (_regression,),
     "forecast": (_forecast, "--cutoff"),
+    "forecast-series": (_forecast_series, "--series", "--cutoff"),
     "sql": (_sql, "query", "--layer", "--rows"),
     "watch": (_watch, "--source", "--every"),
     "stream": (_stream, "stream", "--reports", "--every"),

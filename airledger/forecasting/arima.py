@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from airledger.forecasting.differencing import undifferenced, with_differencing
 from airledger.forecasting.kernels import Fields, Panel, least_squares, run_kernel
 from airledger.forecasting.selection import aicc, best_candidates
-from airledger.forecasting.series import SEASON, Horizon, keys_of
+from airledger.forecasting.series import SEASON, Horizon
 from airledger.functions.arrays import derive, total
 from airledger.functions.sql import struct
 from airledger.operators.combining import union_all
@@ -128,7 +128,7 @@ def _search(histories: DataFrame, horizon: Horizon) -> DataFrame:
         unsettled = progress.where("size(untried) > 0")
         if unsettled.isEmpty():
             return union_all(settled)
-        unsettled = unsettled.repartition(core_count(histories.sparkSession), *keys_of(histories))
+        unsettled = unsettled.repartition(core_count(histories.sparkSession), "series_key")
 
 
 def auto_arima(histories: DataFrame, horizon: Horizon = Horizon()) -> DataFrame:

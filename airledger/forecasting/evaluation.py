@@ -6,7 +6,7 @@ from airledger.forecasting.arima import auto_arima
 from airledger.forecasting.baselines import NEGLIGIBLE, POINT_FORECASTS, fit_baselines
 from airledger.forecasting.ets import auto_ets
 from airledger.forecasting.selection import MIN_MONTHS
-from airledger.forecasting.series import Horizon, flight_series, forecast_rows, histories, keys_of
+from airledger.forecasting.series import Horizon, flight_series, forecast_rows, histories
 from airledger.forecasting.theta import auto_theta
 from airledger.functions.arrays import derive, mean
 from airledger.functions.sql import as_rows, double, named, text
@@ -35,7 +35,7 @@ def with_holdout_error(forecasts: DataFrame, tie_margin: float = NEGLIGIBLE) ->
 
     Of the models within ``tie_margin`` of the lowest error, the first by name is the best.
     """
-    per_series = f"OVER (PARTITION BY {', '.join(keys_of(forecasts))})"
+    per_series = "OVER (PARTITION BY series_key)"
     errors = "transform(actuals, (actual, index) -> abs(actual - yhat[index]))"
     return (
         derive(forecasts, mae=mean(errors))
@@ -56,21 +56,22 @@ def backtest(history_rows: DataFrame, horizon: Horizon = Horizon(), cutoffs: int
         _baseline_forecasts(fit_baselines(history_rows, origins=cutoffs), horizon.holdout)
         .selectExpr("*", f"explode(sequence(1, {horizon.holdout})) AS step")
         .selectExpr("*", "concat(history, actuals)[months + step - 1] AS actual")
-        .groupBy(*keys_of(history_rows), "model", "step")
+        .groupBy("series_key", "model", "step")
         .agg(*named({"cutoffs": "int(count(*))", "mae": _denoised("avg(abs(actual - yhat[step - 1]))")}))
+        .select("series_key.*", "model", "step", "cutoffs", "mae")
     )
 
 
 def route_outlook(flights: DataFrame, horizon: Horizon = Horizon()) -> DataFrame:
     """The months after the holdout for each airline's routes, from the baseline that did best on each."""
-    keys = ["airline", *ROUTE]
-    history_rows = histories(flight_series(flights, keys, horizon.cutoff.year), horizon)
+    history_rows = histories(flight_series(flights, ["airline", *ROUTE], horizon.cutoff.year), horizon)
     return (
         compare_baselines(history_rows, horizon)
         .where("best")
         .selectExpr("*", "posexplode(yhat) AS (index, value)")
         .where(f"index >= {horizon.holdout}")
-        .selectExpr(*keys, f"{horizon.month('index + 1')} AS ds", "model", "mae", f"{_denoised('value')} AS yhat")
+        .selectExpr("*", f"{horizon.month('index + 1')} AS ds")
+        .selectExpr("series_key.*", "ds", "model", "mae", f"{_denoised('value')} AS yhat")
     )
 
 
@@ -87,8 +88,9 @@ def compare_selected_models(series: DataFrame, horizon: Horizon = Horizon()) ->
 
     forecasts = union_all(concurrently(series.sparkSession, forecast, SELECTED_MODELS).values())
     details = ("model", "form", "mae", "best", "phase", "actual")
+    keys = history_rows.select("series_key.*").columns
     return forecast_rows(with_holdout_error(forecasts, tie_margin=0), horizon, details).select(
-        *keys_of(forecasts), "model", "form", "step", "ds", "phase", "actual", "yhat", *horizon.bounds, "mae", "best"
+        *keys, "model", "form", "step", "ds", "phase", "actual", "yhat", *horizon.bounds, "mae", "best"
     )
 
 

@@ -8,7 +8,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airledger.forecasting.series import keys_of
 from airledger.operators.ordering import first_per_group
 
 MIN_MONTHS = 9
@@ -28,4 +27,4 @@ def aicc(observations: str, parameters: str) -> str:
 
 def best_candidates(candidates: DataFrame, criteria: Sequence[str]) -> DataFrame:
     """Each series' candidate that is lowest in the criteria; one whose fit broke down (NaN) comes last."""
-    return first_per_group(candidates, keys_of(candidates), [F.expr(c) for c in criteria], 1).drop("place")
+    return first_per_group(candidates, ["series_key"], [F.expr(c) for c in criteria], 1).drop("place")

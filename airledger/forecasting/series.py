@@ -104,36 +104,31 @@ def time_split(series: DataFrame, cutoff: datetime.date) -> tuple[DataFrame, Dat
 
 
 def histories(series: DataFrame, horizon: Horizon = Horizon(), min_months: int = 3) -> DataFrame:
-    """One row per series with the arrays ``history``, from its first month through the cutoff, and ``actuals``.
+    """One row per series: its ``series_key``, its ``history`` through the cutoff, and the holdout's ``actuals``.
 
-    ``series`` has ``ds``, ``y`` and any columns that name the series. Absent months and null values are 0, a
-    repeated row counts once, and a history shorter than ``min_months`` is left out. Repeats are folded
-    before the series are gathered, so a row holds at most one value per calendar month.
+    ``series`` has ``ds``, ``y``, perhaps ``split``, and the columns that name a series, which become the struct
+    ``series_key``. Absent months and null values are 0, a repeated row counts once, and a history shorter than
+    ``min_months`` is left out. Repeats are folded before the series are gathered, so a row holds at most one
+    value per calendar month.
     """
-    keys = [column for column in series.columns if column not in ("ds", "y")]
+    keys = [column for column in series.columns if column not in ("ds", "y", "split")]
     step = f"(year(ds) - {horizon.cutoff.year}) * 12 + month(ds) - {horizon.cutoff.month}"
 
     def filled(first: str, last: str) -> str:
         return f"transform(sequence({first}, {last}), step -> coalesce(try_element_at(points, step), 0D))"
 
     gathered = (
-        series.selectExpr(*keys, f"{step} AS step", "double(y) AS y")
+        series.selectExpr(f"struct({', '.join(keys)}) AS series_key", f"{step} AS step", "double(y) AS y")
         .where(f"step <= {horizon.holdout}")
-        .groupBy(*keys, "step")
+        .groupBy("series_key", "step")
         .agg(*named({"y": "max(y)"}))
-        .repartition(core_count(series.sparkSession), *keys)
-        .groupBy(*keys)
+        .repartition(core_count(series.sparkSession), "series_key")
+        .groupBy("series_key")
         .agg(*named({"first_step": "min(step)", "points": "map_from_entries(collect_list(struct(step, y)))"}))
         .where(f"1 - first_step >= {min_months:d}")
     )
     cut = derive(gathered, history=filled("first_step", "0"), actuals=filled("1", str(horizon.holdout)))
-    return cut.selectExpr(*keys, "history", "actuals")
-
-
-def keys_of(history_rows: DataFrame) -> list[str]:
-    """The columns that name the series in the result of ``histories``, or of a forecaster."""
-    columns = history_rows.columns
-    return columns[: columns.index("history")]
+    return cut.selectExpr("series_key", "history", "actuals")
 
 
 def forecast_rows(forecasts: DataFrame, horizon: Horizon = Horizon(), details: Sequence[str] = ()) -> DataFrame:
@@ -147,7 +142,7 @@ def forecast_rows(forecasts: DataFrame, horizon: Horizon = Horizon(), details: S
         .selectExpr("*", f"if(step <= {horizon.holdout}, 'holdout', 'future') AS phase")
         .selectExpr("*", "get(actuals, step - 1) AS actual")
         .selectExpr(
-            *keys_of(forecasts),
+            "series_key.*",
             "step",
             f"{horizon.month('step')} AS ds",
             *details,

@@ -1,4 +1,4 @@
-"""Forecast national monthly flights from Silver with three automatically selected models."""
+"""Forecast monthly flights with three automatically selected models: for the nation, or for many series."""
 
 import logging
 
@@ -33,3 +33,9 @@ def run_traffic_forecast(lake: Lake, horizon: Horizon = Horizon()) -> dict[str,
     for model in saved["traffic_models"].take(len(evaluation.SELECTED_MODELS)):
         log.info("%s selected %s; holdout MAE %.1f", model.model, model.form, model.mae)
     return saved
+
+
+def run_series_forecast(lake: Lake, series: DataFrame, horizon: Horizon = Horizon()) -> DataFrame:
+    """Forecast every series of a long-form table in the same way, save it as ``series_forecast`` and return it."""
+    forecast = evaluation.compare_selected_models(series, horizon)
+    return lake.save_results(LAYER, {"series_forecast": forecast})["series_forecast"]

@@ -91,7 +91,7 @@ def forecast_selected_models(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forecast_mae(spark: SparkSession, data_dir: str) -> DataFrame:
     """The holdout error of the three fixed forms on every series, and the winner."""
-    return evaluation.compare_baselines(_histories(spark, data_dir)).select("unique_id", "model", "mae", "best")
+    return evaluation.compare_baselines(_histories(spark, data_dir)).select("series_key.*", "model", "mae", "best")
 
 
 def forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:

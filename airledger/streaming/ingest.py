@@ -23,13 +23,13 @@ def ingest_landing_folder(
     """Append each new file under ``landing_dir`` to ``landed_flights``, exactly once.
 
     Files must appear whole, for example by being renamed from a name that starts with a dot. The stream
-    carries only their names; the files themselves are read in splits by the batch reader, which needs
-    their headers first. A header without a required column stops the query before its batch is written.
-    Each batch has its own partition, so repeating a batch replaces it.
+    carries only their names, at most ``files_per_batch`` at a time. The files themselves are read in splits by
+    the batch reader, which needs their headers first. A header without a required column stops the query
+    before its batch is written. Each batch has its own partition, so repeating a batch replaces it.
     """
 
     def load(new_files: DataFrame, load_no: int) -> None:
-        paths = [file.path for file in new_files.take(files_per_batch)]
+        paths = [file.path for file in new_files.collect()]
         if paths:
             source = CsvSource(lake.spark, "flights", paths)
             source.validate(allow_empty=True)

@@ -177,7 +177,7 @@ def histories_of(spark, **values):
 def test_decomposition_recovers_a_season_under_a_trend(spark):
     season = np.arange(12.0) - 5.5
     rows = histories_of(spark, trending=100 + 2 * np.arange(41) + season[np.arange(-41, 0) % 12], short=range(23))
-    found = {row.unique_id: row for row in with_seasonal_pattern(rows).collect()}
+    found = {row.series_key.unique_id: row for row in with_seasonal_pattern(rows).collect()}
     assert (found["trending"].offsets, found["trending"].strength) == (approx(season), approx(1))
     assert (found["short"].offsets, found["short"].factors, found["short"].strength) == ([0] * 12, None, 0)
 
@@ -188,7 +188,7 @@ def test_arima_recovers_known_processes(spark):
     for t in range(1, 600):
         reverting[t] = -0.7 * reverting[t - 1] + noise[t]
     rows = histories_of(spark, reverting=50 + reverting, wandering=noise.cumsum())
-    found = {row.unique_id: row for row in auto_arima(rows).collect()}
+    found = {row.series_key.unique_id: row for row in auto_arima(rows).collect()}
     assert found["reverting"].yhat == approx(50 + reverting[-1] * (-0.7) ** STEPS, abs=0.3)
     assert found["reverting"].sd == approx(np.sqrt(np.cumsum(0.49 ** (STEPS - 1))), rel=0.1)
     assert found["wandering"].form[3] == "1"
@@ -219,7 +219,7 @@ def test_auto_theta_agrees_with_a_search_over_all_its_parameters(spark):
     }
     alpha, share = (grid.ravel() for grid in np.meshgrid(np.linspace(0.1, 0.7, 121), np.linspace(0, 1, 101)))
     for row in auto_theta(histories_of(spark, **given)).collect():
-        y, tried = given[row.unique_id], []
+        y, tried = given[row.series_key.unique_id], []
         for dynamic in (False, True):
             errors = y[3:, None] - theta_by_loop(y, alpha, share, 0, dynamic)[3:20]
             effect = (1 - alpha) ** months[3:, None]
@@ -275,6 +275,12 @@ def test_the_national_forecast(spark, data_dir):
     assert spark.table("flights_models.traffic_models").where("form IS NOT NULL").count() == 3
 
 
+def test_series_of_all_levels_go_straight_into_the_forecasters(spark, awkward_data):
+    levels = queries.monthly_series(spark, awkward_data)
+    forecasts = series.forecast_rows(simple_smoothing(series.histories(levels))).where("step = 1")
+    assert rows_of(forecasts.select("level", "unique_id")) == rows_of(levels.select("level", "unique_id").distinct())
+
+
 def test_another_horizon(spark):
     horizon = series.Horizon(datetime.date(2014, 12, 1), steps=14, holdout=12, level=80)
     rows = table(spark, schemas.SERIES, monthly_rows("repeating", list(range(1, 13)) * 5))
