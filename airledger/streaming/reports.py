@@ -1,7 +1,7 @@
 """Tables of individual flight reports, kept from the stream."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from airledger.operators.analysis import ARRIVAL_COLUMNS
 from airledger.operators.enrichment import ENRICHED_COLUMNS, enrich_flights
@@ -10,17 +10,16 @@ from airledger.operators.quality import require_unique_codes
 from airledger.plans import bronze, gold
 from airledger.schemas import FLIGHTS, REPORTS
 from airledger.sources.lake import Lake, Table
-from airledger.streaming.runner import LARGE_STATE, start
+from airledger.streaming.runner import large_state, start
 
 ENRICHED_REPORTS = Table(gold.LAYER, "enriched_reports", {"record_id": "bigint", **ENRICHED_COLUMNS})
 DISTINCT_REPORTS = Table(bronze.LAYER, "distinct_reports", FLIGHTS)
 WORST_ARRIVALS = Table(gold.LAYER, "worst_arrivals", {name: REPORTS[name] for name in ("record_id", *ARRIVAL_COLUMNS)})
 
 
-def _append(rows: DataFrame, lake: Lake, table: Table, every: str | None, **settings: str) -> StreamingQuery:
-    """Append through Spark's file sink, whose own log shows readers each batch once and only when whole."""
-    writer = rows.writeStream.format("parquet").options(path=lake.writable_path(table), compression="snappy")
-    return start(writer, lake, table, every, settings)
+def _appending(rows: DataFrame, lake: Lake, table: Table) -> DataStreamWriter:
+    """Spark's file sink, whose own log shows readers each batch once and only when it is whole."""
+    return rows.writeStream.format("parquet").options(path=lake.writable_path(table), compression="snappy")
 
 
 def enrich_reports(
@@ -28,7 +27,8 @@ def enrich_reports(
 ) -> StreamingQuery:
     """Append every report, with its airline and airport names, to ``enriched_reports``."""
     require_unique_codes(airlines, airports)
-    return _append(enrich_flights(reports, airlines, airports, keep=("record_id",)), lake, ENRICHED_REPORTS, every)
+    enriched = enrich_flights(reports, airlines, airports, keep=("record_id",))
+    return start(_appending(enriched, lake, ENRICHED_REPORTS), lake, ENRICHED_REPORTS, every)
 
 
 def drop_resends(lake: Lake, reports: DataFrame, every: str | None = None) -> StreamingQuery:
@@ -38,7 +38,8 @@ def drop_resends(lake: Lake, reports: DataFrame, every: str | None = None) -> St
     """
     # The state compares bytes; adding zero makes -0.0 the same as 0.0.
     values = [f"{name} + 0D AS {name}" if data_type == "double" else name for name, data_type in FLIGHTS.items()]
-    return _append(reports.selectExpr(*values).dropDuplicates(), lake, DISTINCT_REPORTS, every, **LARGE_STATE)
+    writer = _appending(reports.selectExpr(*values).dropDuplicates(), lake, DISTINCT_REPORTS)
+    return start(writer, lake, DISTINCT_REPORTS, every, large_state(lake.spark))
 
 
 def track_worst_arrivals(lake: Lake, reports: DataFrame, every: str | None = None) -> StreamingQuery:

@@ -5,19 +5,29 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from airledger.runtime import core_count, is_local
 from airledger.schemas import REPORTS, ddl
 from airledger.sources.lake import Lake, Table
 
 # For state of one row per day. Every state partition costs files in each batch, however empty it is.
 SMALL_STATE = {"spark.sql.shuffle.partitions": "4"}
 
-# For state that grows with the stream: it is kept on disk, and only changes go to the checkpoint.
-LARGE_STATE = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
+_STATE_STORE = "spark.sql.streaming.stateStore"
+
+
+def large_state(spark: SparkSession) -> dict[str, str]:
+    """Settings for state that grows with the stream: it is kept on disk, and only changes are checkpointed.
+
+    On a cluster it has the session's shuffle partitions, a number that the first start fixes for good. One
+    machine gains nothing from more stores than it has cores.
+    """
+    settings = {
+        f"{_STATE_STORE}.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+        f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
+    }
+    if is_local(spark):
+        settings["spark.sql.shuffle.partitions"] = str(core_count(spark))
+    return settings
 
 
 def read_reports(spark: SparkSession, path: str, files_per_batch: int = 10_000) -> DataFrame:

@@ -8,10 +8,11 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from airledger.queries import streams
+from airledger.schemas import REPORTS
 from airledger.sources.dataset import read_table, table_path
 from airledger.streaming import corrected_kpis, daily, ingest, reports
 from airledger.streaming.runner import read_reports
-from tests.support import assert_matches_sql, rows_of, write_files
+from tests.support import arrow_table, assert_matches_sql, report, rows_of, write_files
 
 CODE_LISTS = ("airlines", "airports")
 JOBS = {
@@ -54,6 +55,25 @@ def test_shuffled_batches_with_a_repeated_one_give_the_batch_answer(spark, lake,
     assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
 
 
+def test_a_running_query_drops_a_record_once_it_is_overtaken(spark, lake, tmp_path):
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    query = reports.track_worst_arrivals(lake, read_reports(spark, str(landing)), every="100 milliseconds")
+
+    def leaders_after(record_id, delay):
+        pq.write_table(arrow_table(REPORTS, [report(record_id, arrival_delay=delay)]), tmp_path / "next")
+        (tmp_path / "next").rename(landing / f"{record_id}.parquet")
+        # The first wait can end with a look at the folder that began before the file was there.
+        query.processAllAvailable()
+        query.processAllAvailable()
+        return [row[0] for row in rows_of(lake.read(reports.WORST_ARRIVALS))]
+
+    try:
+        assert [leaders_after(1, 30), leaders_after(2, 30), leaders_after(3, 31)] == [[1], [1, 2], [3]]
+    finally:
+        query.stop()
+
+
 def test_each_landed_file_is_ingested_once_and_a_bad_header_stops_the_job(lake, tmp_path):
     landing = tmp_path / "landing"
 
