@@ -1,9 +1,8 @@
 """Monthly airline KPIs in which a correction takes the place of the flight's earlier report.
 
 It is kept like a ledger. A report that becomes its flight's newest is booked with sign 1, and the one it
-replaces is booked again with sign -1. The signed measures of each batch are stored as adjustments, and the
-KPIs are their sum. A batch only reads what earlier batches booked and only writes partitions of its own, so
-repeating it after a stop changes nothing.
+replaces is booked again with sign -1. The signed measures are added to a running balance, from which the KPIs
+follow. A batch never overwrites what it reads, so repeating it after a stop changes nothing.
 """
 
 from functools import partial
@@ -26,7 +25,8 @@ _MEASURED = {name: {**REPORTS, **kpis.MEASURE_COLUMNS}[name] for name in (*_GRAI
 LEDGER = Table(
     silver.LAYER, "report_ledger", _REPORT | {"sign": "int", "batch_id": "bigint"}, ("year", "month", "batch_id")
 )
-ADJUSTMENTS = Table(silver.LAYER, "kpi_adjustments", _MEASURED | {"batch_id": "bigint"}, ("batch_id",))
+# Batches take turns in two slots: each reads the balance from one and writes the new balance to the other.
+BALANCE = Table(silver.LAYER, "kpi_balance", _MEASURED | {"slot": "int"}, ("slot",))
 CORRECTED_KPIS = Table(silver.LAYER, "corrected_monthly", _GRAIN.columns, ("year", "month"))
 
 
@@ -39,17 +39,19 @@ def book_batch(lake: Lake, reports: DataFrame, batch_id: int) -> None:
     entries = ledger_entries(accepted, reports).hint("rebalance", "year", "month")
     lake.replace_partitions(LEDGER, entries.withColumn("batch_id", F.lit(batch_id)))
 
-    booked = lake.read(LEDGER).where(f"batch_id = {batch_id:d}")
-    adjustments = kpis.measure(booked, _GRAIN, weight="sign")
-    lake.replace_partitions(ADJUSTMENTS, adjustments.withColumn("batch_id", F.lit(batch_id)))
+    slot = batch_id % 2
+    booked = kpis.measure(lake.read(LEDGER).where(f"batch_id = {batch_id:d}"), _GRAIN, weight="sign")
+    brought_forward = lake.read(BALANCE).where(f"slot <> {slot}").drop("slot")
+    balance = brought_forward.unionByName(booked).groupBy(*_GRAIN.keys).agg(*kpis.added_up(_GRAIN.measures))
+    lake.replace_partitions(BALANCE, balance.withColumn("slot", F.lit(slot)))
 
-    totals = lake.read(ADJUSTMENTS).where(touched).groupBy(*_GRAIN.keys).agg(*kpis.added_up(_GRAIN.measures))
-    lake.replace_partitions(CORRECTED_KPIS, kpis.finish(totals, _GRAIN))
+    changed = lake.read(BALANCE).where(f"slot = {slot} AND {touched}")
+    lake.replace_partitions(CORRECTED_KPIS, kpis.finish(changed, _GRAIN))
 
 
 def track_corrected_kpis(lake: Lake, reports: DataFrame, every: str | None = None) -> StreamingQuery:
     """Keep ``corrected_monthly``: KPIs per year, month and airline over each flight's newest report."""
     lake.create(LEDGER)
-    lake.create(ADJUSTMENTS)
+    lake.create(BALANCE)
     writer = reports.selectExpr(*_REPORT).writeStream.foreachBatch(partial(book_batch, lake))
     return start(writer, lake, CORRECTED_KPIS, every)

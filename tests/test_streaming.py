@@ -55,6 +55,23 @@ def test_shuffled_batches_with_a_repeated_one_give_the_batch_answer(spark, lake,
     assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
 
 
+def test_a_correction_withdraws_the_earlier_report_and_a_stale_one_changes_nothing(spark, lake):
+    for stored in (corrected_kpis.LEDGER, corrected_kpis.BALANCE):
+        lake.create(stored)
+
+    def kpis_after(batch_id, *rows):
+        corrected_kpis.book_batch(lake, spark.createDataFrame(arrow_table(REPORTS, rows)), batch_id)
+        return [row[3:] for row in rows_of(lake.read(corrected_kpis.CORRECTED_KPIS))]
+
+    assert kpis_after(0, report(5, minute=1, cancelled=1)) == [(1, 0, 1, 0.0, 0.0)]
+    assert kpis_after(1, report(6, airline=None)) == [(1, 0, 1, 0.0, 0.0)]
+    assert kpis_after(2, report(1, minute=2, arrival_delay=9)) == [(1, 0, 0, 9.0, 100.0)]
+    assert kpis_after(3, report(9, minute=1, arrival_delay=99)) == [(1, 0, 0, 9.0, 100.0)]
+    assert rows_of(lake.read(corrected_kpis.LEDGER).select("batch_id", "record_id", "sign")) == [
+        (0, 5, 1), (2, 1, 1), (2, 5, -1)
+    ]
+
+
 def test_a_running_query_drops_a_record_once_it_is_overtaken(spark, lake, tmp_path):
     landing = tmp_path / "landing"
     landing.mkdir()
