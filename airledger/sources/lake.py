@@ -2,6 +2,7 @@
 
 import logging
 import re
+import secrets
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
@@ -143,7 +144,10 @@ class Lake:
 
     def append(self, table: Table, rows: DataFrame) -> None:
         """Add rows without rewriting earlier ones. Repeating the call adds them again."""
-        self._writer(table, rows).mode("append").parquet(self.writable_path(table))
+        # Hadoop commits all finished tasks that it finds under the attempt's number, and Spark's is always 0.
+        # Without a number of its own, this write would also publish what a killed one left behind.
+        attempt = {"mapreduce.job.application.attempt.id": 1 + secrets.randbelow(2**31 - 1)}
+        self._writer(table, rows).options(**attempt).mode("append").parquet(self.writable_path(table))
         self.register(table)
 
     def rewrite(self, table: Table, rows: DataFrame) -> None:

@@ -39,6 +39,14 @@ def test_a_half_loaded_batch_is_completed(spark, lake):
     assert rows_of(lake.read(batches.BATCHED_FLIGHTS).select("record_id")) == [(1,), (2,), (3,), (None,)]
 
 
+def test_task_output_that_a_killed_append_left_behind_is_not_published(spark, lake):
+    batches.load_first(lake, flights(spark, {}))
+    finished_task = f"{lake.path(bronze.FLIGHTS)}/_temporary/0/task_20150102_0001_m_000000"
+    reports(spark, report(1)).write.parquet(finished_task)
+    batches.append_batches(lake, reports(spark, report(1)))
+    assert rows_of(lake.read(batches.BATCHED_FLIGHTS).select("record_id")) == [(1,), (None,)]
+
+
 def test_a_faulty_batch_is_refused(spark, lake):
     batches.load_first(lake, flights(spark, {}))
     faulty = {
