@@ -11,6 +11,7 @@ from airledger.runtime import checkpointed
 BROADCAST_LIMIT_SETTING = "spark.airledger.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 32 * 1024 * 1024
 _GROWTH_IN_MEMORY = 10
+_HOT_SHARE = 0.01
 
 # Aggregate: an upper estimate of the memory that the rows take in a hash table.
 SIZE_IN_BYTES = "coalesce(sum(64 + octet_length(to_json(struct(*)))), 0)"
@@ -36,13 +37,38 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     return F.broadcast(rows) if _is_small(rows) else rows
 
 
-def narrow_to(rows: DataFrame, wanted: DataFrame) -> DataFrame:
-    """Spare a later shuffle the rows that match no row of ``wanted``, if that side is small.
+class KeySet:
+    """Distinct keys by which large tables are filtered. They are computed and measured once for all uses."""
 
-    If it is not, all rows stay: the join would shuffle as much as it saves, and gather a hot key besides.
-    """
-    wanted = checkpointed(wanted)
-    return rows.join(F.broadcast(wanted), wanted.columns, "semi") if _is_small(wanted) else rows
+    def __init__(self, keys: DataFrame):
+        self._keys, self._on = checkpointed(keys), keys.columns
+        self._is_small = _is_small(self._keys)
+
+    def keep(self, rows: DataFrame) -> DataFrame:
+        """The rows that have one of the keys."""
+        return self._join(rows, "semi")
+
+    def remove(self, rows: DataFrame) -> DataFrame:
+        """The rows that have none of the keys."""
+        return self._join(rows, "anti")
+
+    def narrow(self, rows: DataFrame) -> DataFrame:
+        """Like ``keep`` if that takes no shuffle, else all rows: a way to make a later shuffle smaller."""
+        return self.keep(rows) if self._is_small else rows
+
+    def _join(self, rows: DataFrame, how: str) -> DataFrame:
+        """Broadcast the keys, or else shuffle so that no key of ``rows`` has to fit in one task.
+
+        For that, one narrow pass finds the keys that may hold over 1% of the rows, at most a hundred. Their
+        rows are dealt out to all tasks, and only those keys are repeated to meet them.
+        """
+        if self._is_small:
+            return rows.join(F.broadcast(self._keys), self._on, how)
+        key_hash, salts = F.xxhash64(*self._on), int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        is_hot = key_hash.isin(rows.select(key_hash.alias("key")).freqItems(["key"], _HOT_SHARE).first()[0])
+        salted = rows.withColumn("_salt", F.when(is_hot, F.spark_partition_id() % salts).otherwise(0))
+        every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0)))
+        return salted.join(self._keys.withColumn("_salt", every_salt), [*self._on, "_salt"], how).drop("_salt")
 
 
 def look_up(rows: DataFrame, column: str, code_list: DataFrame, values: Mapping[str, str]) -> DataFrame:

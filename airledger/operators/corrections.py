@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airledger.functions.sql import all_present, as_rows
-from airledger.operators.combining import broadcast_if_small, narrow_to, union_all
+from airledger.operators.combining import KeySet, union_all
 from airledger.operators.ordering import first_per_group
 from airledger.schemas import FLIGHT_KEY, FLIGHTS, REPORTS, Columns
 
@@ -21,8 +21,8 @@ def newest_reports(reports: DataFrame) -> DataFrame:
     return first_per_group(reports.where(HAS_FLIGHT_KEY), FLIGHT_KEY, order, 1).drop("place")
 
 
-def _reported_flights(reports: DataFrame) -> DataFrame:
-    return reports.where(HAS_FLIGHT_KEY).selectExpr(*FLIGHT_KEY).distinct()
+def _reported_flights(reports: DataFrame) -> KeySet:
+    return KeySet(reports.where(HAS_FLIGHT_KEY).selectExpr(*FLIGHT_KEY).distinct())
 
 
 def as_merge_target(flights: DataFrame) -> DataFrame:
@@ -37,14 +37,13 @@ def merge_reports(target: DataFrame, reports: DataFrame) -> DataFrame:
     That row is ``updated`` if the first load had the flight and ``inserted`` if not. It keeps its report's
     version, so applying reports twice, out of order or in other groups gives the same rows.
     """
-    key = list(FLIGHT_KEY)
-    reported = broadcast_if_small(_reported_flights(reports))
-    from_first_load = narrow_to(target.where("action <> 'inserted'"), _reported_flights(reports))
+    key, reported = list(FLIGHT_KEY), _reported_flights(reports)
+    from_first_load = reported.narrow(target.where("action <> 'inserted'"))
     actions = from_first_load.selectExpr(*key, "'updated' AS action").distinct()
-    reported_before = target.where("action <> 'kept'").join(reported, key, "semi")
+    reported_before = reported.keep(target.where("action <> 'kept'"))
     versions = union_all(rows.selectExpr(*FLIGHTS, *VERSION) for rows in (reported_before, reports))
     standing = newest_reports(versions).join(actions, key, "left").fillna("inserted", "action")
-    return union_all([target.join(reported, key, "anti"), standing]).selectExpr(*MERGED_COLUMNS)
+    return union_all([reported.remove(target), standing]).selectExpr(*MERGED_COLUMNS)
 
 
 def ledger_entries(accepted: DataFrame, reports: DataFrame) -> DataFrame:
@@ -54,9 +53,8 @@ def ledger_entries(accepted: DataFrame, reports: DataFrame) -> DataFrame:
     -1. A report that is older than the standing one, or the same one again, gives no entry.
     """
     key = list(FLIGHT_KEY)
-    reported = broadcast_if_small(_reported_flights(reports))
     details = f"struct({', '.join(column for column in reports.columns if column not in key)})"
-    standing = newest_reports(accepted.join(reported, key, "semi")).selectExpr(*key, f"{details} AS old")
+    standing = newest_reports(_reported_flights(reports).narrow(accepted)).selectExpr(*key, f"{details} AS old")
     challengers = newest_reports(reports).selectExpr(*key, f"{details} AS new")
     old_version, new_version = (", ".join(f"{side}.{column}" for column in VERSION) for side in ("old", "new"))
     return (

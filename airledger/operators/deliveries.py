@@ -4,8 +4,6 @@ The inbox is a line table keyed by ``delivery_id`` and ``file_name``. Each deliv
 together with its own airline and airport lists; other files in it are ignored.
 """
 
-from collections.abc import Mapping
-
 from pyspark.sql import DataFrame
 
 from airledger.functions.fields import is_unfit, typed_value
@@ -92,11 +90,11 @@ def _mentions(source: str, fields: DataFrame) -> DataFrame:
     )
 
 
-def refusal_reasons(inbox: CsvLines, fields: Mapping[str, DataFrame]) -> DataFrame:
+def refusal_reasons(inbox: CsvLines) -> DataFrame:
     """For every delivery, the first ``reason`` why the relational model refuses it, or null.
 
-    ``fields`` is the result of ``delivered_fields``. Listed and used codes meet in one aggregation instead
-    of a join, so even a huge delivery shrinks to its distinct codes before the shuffle.
+    Listed and used codes meet in one aggregation instead of a join, so even a huge delivery shrinks to its
+    distinct codes before the shuffle.
     """
     per_code = {
         "times_listed": "sum(listed)",
@@ -113,7 +111,7 @@ def refusal_reasons(inbox: CsvLines, fields: Mapping[str, DataFrame]) -> DataFra
         "orphan": "bool_or(times_listed = 0 AND code IS NOT NULL)",
     })
     checked = (
-        union_all(_mentions(source, rows) for source, rows in fields.items())
+        union_all(_mentions(source, rows) for source, rows in delivered_fields(inbox).items())
         .groupBy("delivery_id", "code_list", "code")
         .agg(*named(per_code))
         .groupBy("delivery_id")

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from airledger.functions.sql import ascending
-from airledger.operators.combining import broadcast_if_small
+from airledger.operators.combining import KeySet
 from airledger.runtime import stored
 from airledger.schemas import DATE
 
@@ -43,8 +43,10 @@ def highest_per_group(rows: DataFrame, key: str, measure: str) -> DataFrame:
 
     A ranking window would gather a group's ties in one task. Joining the maxima back leaves them in place.
     """
-    maxima = rows.groupBy(F.col(key).alias("_group")).agg(F.max(measure).alias("_highest"))
-    return rows.join(broadcast_if_small(maxima), F.expr(f"{key} <=> _group AND {measure} <=> _highest"), "semi")
+    # Inside a struct, null equals null.
+    pair = F.struct(key, measure).alias("_pair")
+    maxima = KeySet(rows.groupBy(key).agg(F.max(measure).alias(measure)).select(pair))
+    return maxima.keep(rows.select("*", pair)).drop("_pair")
 
 
 def number_rows(rows: DataFrame, name: str) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from airledger.errors import ValidationError
 from airledger.functions.sql import all_labels, all_present, as_rows, named, text
-from airledger.operators.combining import narrow_to, union_all
+from airledger.operators.combining import KeySet, union_all
 from airledger.operators.enrichment import flag_unlisted_codes
 from airledger.schemas import (
     DATE,
@@ -177,8 +177,9 @@ def duplicate_flights(flights: DataFrame) -> DataFrame:
     hashes that repeat; if those are few enough to broadcast, only their rows are compared.
     """
     keyed = flights.where(all_present(FLIGHT_KEY)).selectExpr("*", f"xxhash64({', '.join(FLIGHT_KEY)}) AS _hash")
+    suspects = KeySet(repeated_keys(keyed, ["_hash"]).select("_hash"))
     return (
-        narrow_to(keyed, repeated_keys(keyed, ["_hash"]).select("_hash"))
+        suspects.narrow(keyed)
         .groupBy(*flights.columns)
         .count()
         .groupBy(*FLIGHT_KEY)

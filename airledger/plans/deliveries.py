@@ -1,10 +1,12 @@
 """Load an inbox of deliveries, each of them whole or not at all."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 
 from airledger.functions.sql import named
 from airledger.operators.cleaning import parse_fields
-from airledger.operators.combining import broadcast_if_small, union_all
+from airledger.operators.combining import KeySet, union_all
 from airledger.operators.deliveries import delivered_fields, refusal_reasons
 from airledger.plans import bronze
 from airledger.runtime import checkpointed
@@ -24,13 +26,10 @@ def load_deliveries(lake: Lake, inbox: CsvLines) -> DataFrame:
 
     Every delivery is checked before the first write, so a refused delivery never has a row in any table.
     """
-    fields = delivered_fields(inbox)
-    checked = checkpointed(refusal_reasons(inbox, fields))
-    accepted = broadcast_if_small(checked.where("reason IS NULL").select("delivery_id"))
-    lake.replace_all({
-        table: parse_fields(fields[source].join(accepted, "delivery_id", "semi"), SOURCES[source])
-        for source, table in TABLES.items()
-    })
+    checked = checkpointed(refusal_reasons(inbox))
+    accepted = KeySet(checked.where("reason IS NULL").select("delivery_id"))
+    fields = delivered_fields(replace(inbox, data=accepted.keep(inbox.data)))
+    lake.replace_all({table: parse_fields(fields[source], SOURCES[source]) for source, table in TABLES.items()})
 
     stored = [lake.read(table).selectExpr("delivery_id", f"1 AS {name}") for name, table in _ROW_COUNTS.items()]
     counts = union_all(stored).groupBy("delivery_id").agg(*named({name: f"count({name})" for name in _ROW_COUNTS}))

@@ -3,11 +3,12 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from airledger import runtime
 from airledger.errors import ConfigurationError
 from airledger.operators import kpis
-from airledger.operators.combining import BROADCAST_LIMIT_SETTING, broadcast_if_small
+from airledger.operators.combining import BROADCAST_LIMIT_SETTING, KeySet, broadcast_if_small
 from airledger.plans import silver
 from airledger.queries import analysis, forecasts, layers, raw_files, regression
 from airledger.queries import kpis as kpi_queries
@@ -81,6 +82,15 @@ def test_a_side_is_broadcast_only_if_it_measures_small(spark, settings):
     assert not is_broadcast(spark.range(10).selectExpr("id", "repeat('x', 2000) AS note"))
 
 
+def test_a_hot_key_is_dealt_out_when_the_keys_cannot_be_broadcast(spark, settings, nothing_is_small):
+    settings("spark.sql.adaptive.enabled", "false")
+    rows = spark.range(0, 40_000, numPartitions=16).selectExpr("if(id % 2 = 0, 0, id) AS id")
+    keys = KeySet(spark.range(20_000))
+    per_task = [row["count"] for row in keys.keep(rows).groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == 30_000 and max(per_task) < 12_000
+    assert keys.remove(rows).count() == 10_000
+
+
 def test_updates_prune_the_partitions_that_they_do_not_touch(spark, lake):
     lake.replace(silver.DAILY, kpis.summarize(flights(spark, {"month": 1}, {"month": 2}), kpis.DAILY))
     touched = lake.read(silver.DAILY).where(in_partitions_of(silver.DAILY, flights(spark, {"month": 2})))
