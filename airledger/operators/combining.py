@@ -1,6 +1,6 @@
 """Joins and unions that several operators share."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -37,6 +37,25 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     return F.broadcast(rows) if _is_small(rows) else rows
 
 
+def salted_join(rows: DataFrame, side: DataFrame, on: Sequence[str], how: str) -> DataFrame:
+    """An inner, left, semi or anti join by shuffle in which no key of ``rows`` has to fit in one task.
+
+    One narrow pass finds the keys that may hold over 1% of the rows, at most a hundred. Their rows are dealt
+    out to all tasks, and only those keys of ``side`` are repeated to meet them.
+    """
+    key_hash, salts = F.xxhash64(*on), int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    is_hot = key_hash.isin(rows.select(key_hash.alias("key")).freqItems(["key"], _HOT_SHARE).first()[0])
+    salted = rows.withColumn("_salt", F.when(is_hot, F.spark_partition_id() % salts).otherwise(0))
+    every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0)))
+    return salted.join(side.withColumn("_salt", every_salt), [*on, "_salt"], how).drop("_salt")
+
+
+def join_by_size(rows: DataFrame, side: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
+    """Compute and measure ``side``, then broadcast it if it is small and use ``salted_join`` if not."""
+    side = checkpointed(side)
+    return rows.join(F.broadcast(side), list(on), how) if _is_small(side) else salted_join(rows, side, on, how)
+
+
 class KeySet:
     """Distinct keys by which large tables are filtered. They are computed and measured once for all uses."""
 
@@ -57,18 +76,9 @@ class KeySet:
         return self.keep(rows) if self._is_small else rows
 
     def _join(self, rows: DataFrame, how: str) -> DataFrame:
-        """Broadcast the keys, or else shuffle so that no key of ``rows`` has to fit in one task.
-
-        For that, one narrow pass finds the keys that may hold over 1% of the rows, at most a hundred. Their
-        rows are dealt out to all tasks, and only those keys are repeated to meet them.
-        """
         if self._is_small:
             return rows.join(F.broadcast(self._keys), self._on, how)
-        key_hash, salts = F.xxhash64(*self._on), int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        is_hot = key_hash.isin(rows.select(key_hash.alias("key")).freqItems(["key"], _HOT_SHARE).first()[0])
-        salted = rows.withColumn("_salt", F.when(is_hot, F.spark_partition_id() % salts).otherwise(0))
-        every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0)))
-        return salted.join(self._keys.withColumn("_salt", every_salt), [*self._on, "_salt"], how).drop("_salt")
+        return salted_join(rows, self._keys, self._on, how)
 
 
 def look_up(rows: DataFrame, column: str, code_list: DataFrame, values: Mapping[str, str]) -> DataFrame:
