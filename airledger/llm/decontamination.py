@@ -90,7 +90,7 @@ class PassageIndex:
         self._lengths = np.minimum(sizes, leak.passage_chars)[self._items]
         self._budgets = leak.edit_budget(self._lengths)
         self._needed = self._lengths + 1 - leak.q * (self._budgets + 1)
-        # A band is two neighbouring bins of diagonals, so any alignment within budget lies wholly in one band.
+        # A band is two neighbouring bins of diagonals, so all q-grams of a match lie in one band.
         self._bin = int(leak.edit_budget(leak.passage_chars)) + 1
 
         grams = self._lengths - leak.q + 1
@@ -124,8 +124,11 @@ class PassageIndex:
                 yield some >> 32, (some & 0xFFFFFFFF) * self._bin
 
     def _align(self, text: np.ndarray, passages: np.ndarray, diagonals: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The fewest edits that turn each passage into text within its band, and the middle of that text."""
-        lengths, width = self._lengths[passages], 2 * self._bin
+        """The fewest edits that turn each passage into text along its band, and the middle of that text.
+
+        The bin below the band is included, since a match may stray there without sharing a q-gram.
+        """
+        lengths, diagonals, width = self._lengths[passages], diagonals - self._bin, 3 * self._bin
         wanted = self._points.take(self._starts[passages] + np.arange(lengths.max())[:, None], mode="clip")
         seen = text.take(diagonals + np.arange(len(wanted) + width)[:, None], mode="clip")
         lane = np.arange(width, dtype=np.int32)[:, None]
@@ -141,9 +144,9 @@ class PassageIndex:
         """For each text, the items that leak into it, each with the edits of its best passage."""
         points, offsets = _folded(texts)
         # Gaps that no alignment can afford to cross; the first also keeps all diagonals positive.
-        gaps = np.append(self._leak.passage_chars, np.full(len(texts), 2 * self._bin))
+        gaps = np.append(self._leak.passage_chars, np.full(len(texts), 4 * self._bin))
         text = np.insert(points, np.repeat(offsets, gaps), _GAP)
-        borders = offsets[1:] + np.cumsum(gaps)[1:] - self._bin
+        borders = offsets[1:] + np.cumsum(gaps)[1:] - 2 * self._bin
         found = [np.empty((0, 3), np.int64)]
         for passages, diagonals in self._bands(text):
             edits, middles = self._align(text, passages, diagonals)
