@@ -20,7 +20,9 @@ from airledger.llm.shards import id_and_text, text_slices
 from airledger.runtime import stored
 
 # A word also counts as its first so many bytes, which catches inflected forms that no label shows.
-_STEM_BYTES = (4, 5, 6)
+_STEM_BYTES = range(4, 13)
+# A repeated term counts as a further one if it makes up one in so many words: dwelling on it differs from a mention.
+_ONE_IN = (400, 100)
 _STYLE_FEATURES = 3
 _BYTES_AT_ONCE = 2**19
 # The G statistic that a term needs to be considered: one in a thousand unrelated terms reaches it.
@@ -46,7 +48,11 @@ def _describe(texts: pa.Array) -> pa.StructArray:
         rows.append(row[long])
         terms.append(hashes.of(starts[long], starts[long] + size, seed=size))
     pairs = np.sort(np.concatenate(rows) << 48 | (np.concatenate(terms) >> 16).view(np.int64))
-    pairs = pairs[run_offsets(pairs)[:-1]]
+    bounds = run_offsets(pairs)
+    pairs, counts = pairs[bounds[:-1]], np.diff(bounds)
+    repeated = pairs[counts > 1]
+    spacing = np.diff(word_offsets)[repeated >> 48] / counts[counts > 1]
+    pairs = np.sort(np.concatenate([pairs, *(repeated[spacing <= limit] ^ limit for limit in _ONE_IN)]), kind="stable")
     distinct = to_lists(pairs & (1 << 48) - 1, np.searchsorted(pairs, np.arange(len(offsets)) << 48))
 
     raw, raw_offsets = from_texts(texts)
