@@ -94,9 +94,8 @@ def _reachable(base: str, moves: Sequence[tuple[int, ...]]) -> str:
 
 
 def _start_search(histories: DataFrame) -> DataFrame:
-    """Lags may span a third of the history. A constant in a twice differenced series would curve away."""
-    plain = f"least({_MAX_ORDER}, int(size(history) / 3))"
-    seasonal = f"least({_MAX_SEASONAL_ORDER}, int(size(history) / {3 * SEASON}))"
+    """Seasonal terms need two years of history. A constant in a twice differenced series would curve away."""
+    plain, seasonal = _MAX_ORDER, f"if(size(history) >= {2 * SEASON}, {_MAX_SEASONAL_ORDER}, 0)"
     constant = "int(differenced + seasonally_differenced < 2)"
     return derive(
         derive(with_differencing(histories), limits=f"array({plain}, {plain}, {seasonal}, {seasonal}, {constant})"),

@@ -24,7 +24,6 @@ Fields = dict[str, np.ndarray]
 _SERIES_PER_PANEL = 2048
 _HEIGHT_STEP = 16
 _NUDGE = 1e-6
-_MAX_ITERATIONS = 60
 _SETTLED_GAIN = 1e-4
 
 
@@ -131,9 +130,8 @@ def least_squares(errors_of: Callable[..., np.ndarray], ranges: Sequence[Sequenc
     errors = evaluate(best, np.arange(count))
     cost, damping = np.square(errors).sum(axis=1), np.full(count, 1e-2)
     active = np.flatnonzero(np.isfinite(cost) & (cost > 0) & (lower < upper).any(axis=1))
-    for _ in range(_MAX_ITERATIONS):
-        if not len(active):
-            break
+    # Each pass either lowers a series' cost by a fixed share or raises its damping, so every series settles.
+    while len(active):
         point, low, high = best[active], lower[active], upper[active]
         row, free = np.nonzero(low < high)
         nudged = evaluate(point[row] + _NUDGE * np.eye(len(ranges))[free], active[row])

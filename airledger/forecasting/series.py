@@ -98,11 +98,6 @@ def national_series(monthly_kpis: DataFrame, year: int) -> DataFrame:
     return series.selectExpr(f"{text(NATIONAL_ID)} AS unique_id", "ds", "y")
 
 
-def time_split(series: DataFrame, cutoff: datetime.date) -> tuple[DataFrame, DataFrame]:
-    """The rows through the cutoff, to train on, and those after it, to test on."""
-    return series.where(f"ds <= DATE '{cutoff}'"), series.where(f"ds > DATE '{cutoff}'")
-
-
 def histories(series: DataFrame, horizon: Horizon = Horizon(), min_months: int = 3) -> DataFrame:
     """One row per series: its ``series_key``, its ``history`` through the cutoff, and the holdout's ``actuals``.
 

@@ -5,6 +5,8 @@ smoothing: a half in the standard variants and a fitted share in the optimized o
 trend of the whole history, dynamic ones that of the months so far. The least training error wins.
 """
 
+from functools import partial
+
 import numpy as np
 from pyspark.sql import DataFrame
 
@@ -15,9 +17,6 @@ from airledger.forecasting.series import SEASON, Horizon
 from airledger.functions.arrays import derive
 from airledger.functions.sql import as_rows, struct
 
-# A trend through the first months alone says little, so no variant is scored on them.
-_WARM_UP_MONTHS = 3
-
 _VARIANTS = [
     {"form": "'standard'", "dynamic": "false", "optimized": "false"},
     {"form": "'optimized'", "dynamic": "false", "optimized": "true"},
@@ -35,7 +34,7 @@ _FIT = "mse double, noise double, alpha double, share double, level double, mean
 def _smooth(
     weights: np.ndarray, values: np.ndarray, time: np.ndarray, intercepts: np.ndarray, slopes: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The scored one-step errors and the final level. ``time`` counts a series' months from 1."""
+    """The one-step errors of all months and the final level. ``time`` counts a series' months from 1."""
     alpha, share, level = weights
     gaps = np.zeros(values.shape)
     for t in range(len(values)):
@@ -43,23 +42,24 @@ def _smooth(
         level = level + alpha * gaps[t]
     left = (1 - alpha) ** (time - 1)
     trend = left * intercepts + (1 - left * (1 - alpha)) / alpha * slopes
-    return (gaps - share * trend) * (time > _WARM_UP_MONTHS), level
+    return (gaps - share * trend) * (time > 0), level
 
 
-def _fit_variants(panel: Panel, dynamic: np.ndarray, optimized: np.ndarray, start: np.ndarray) -> Fields:
+def _fit_variants(panel: Panel, dynamic: np.ndarray, optimized: np.ndarray, start: np.ndarray, warm_up: int) -> Fields:
     values, time = (panel.values - panel.first) / panel.peak * panel.observed, panel.observed.cumsum(axis=0)
     means = values.cumsum(axis=0) / np.maximum(time, 1)
     slopes = 6 * (2 * (time * values).cumsum(axis=0) - (time + 1) * time * means) / np.maximum(time**3 - time, 1)
     lines_so_far = (means - slopes * (time + 1) / 2, slopes)
-    data = (values, time, *(np.where(dynamic, np.roll(part, 1, axis=0), part[-1]) for part in lines_so_far))
+    data = (values, time, *(np.where(dynamic, np.pad(part, ((1, 0), (0, 0)))[:-1], part[-1]) for part in lines_so_far))
 
     ranges = {"alpha": (start, 0.1, 0.99), "share": np.where(optimized, [[0.5], [0], [1]], 0.5), "level": (0, -10, 10)}
-    weights = least_squares(lambda *trial: _smooth(*trial)[0], list(ranges.values()), *data)
+    scored = time > warm_up
+    weights = least_squares(lambda *trial: _smooth(*trial[:-1])[0] * trial[-1], list(ranges.values()), *data, scored)
     errors, level = _smooth(weights, *data)
-    sse, scored = np.square(errors).sum(axis=0), panel.months - _WARM_UP_MONTHS
+    sse, months = np.square(errors * scored).sum(axis=0), scored.sum(axis=0)
     return {
-        "mse": sse / scored,
-        "noise": np.sqrt(sse / (scored - 2 - optimized)) * panel.peak,
+        "mse": sse / months,
+        "noise": np.sqrt(sse / (months - 2 - optimized)) * panel.peak,
         "alpha": weights[0],
         "share": weights[1],
         "level": level * panel.peak,
@@ -95,12 +95,14 @@ def _path(horizon: Horizon) -> str:
     return f"aggregate({months_known}, {struct(start)}, (now, n) -> {struct(step)}).path"
 
 
-def auto_theta(histories: DataFrame, horizon: Horizon = Horizon()) -> DataFrame:
+def auto_theta(histories: DataFrame, horizon: Horizon = Horizon(), warm_up_months: int = 0) -> DataFrame:
     """Add ``seasonal``, the selected ``form``, and its ``yhat`` and ``sd``.
 
-    The seasonal adjustment is multiplicative where the series allows it, and otherwise additive.
+    The seasonal adjustment is multiplicative where the series allows it, and otherwise additive. Every month
+    counts in the training error. Some implementations of the method leave out three ``warm_up_months``; pass that
+    number to reproduce their choice of variant.
     """
-    fit = run_kernel(_fit_variants, _FIT, "adjusted", "dynamic", "optimized", "start")
+    fit = run_kernel(partial(_fit_variants, warm_up=warm_up_months), _FIT, "adjusted", "dynamic", "optimized", "start")
     candidates = (
         _seasonally_adjusted(histories)
         .selectExpr("*", as_rows(_VARIANTS))

@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 
 from airledger import schemas
-from airledger.forecasting import evaluation, series
+from airledger.forecasting import arima, evaluation, series
 from airledger.forecasting.arima import auto_arima
 from airledger.forecasting.baselines import simple_smoothing
 from airledger.forecasting.ets import auto_ets
@@ -195,11 +195,18 @@ def test_arima_recovers_known_processes(spark):
     assert found["wandering"].sd == approx(np.sqrt(STEPS), rel=0.15)
 
 
+def test_seasonal_orders_are_tried_from_two_years_on(spark):
+    values = np.tile(np.random.default_rng(2).normal(100, 20, 12), 3) + np.random.default_rng(3).normal(0, 9, 36)
+    started = arima._start_search(histories_of(spark, short=values[:23], enough=values[:30])).collect()
+    seasonal = {row.series_key.unique_id: any(orders[2] or orders[3] for orders in row.untried) for row in started}
+    assert seasonal == {"short": False, "enough": True} and all(row.limits[:2] == [5, 5] for row in started)
+
+
 def theta_by_loop(y, alpha, share, level, dynamic):
     """The one-step forecasts along ``y`` and for nine months beyond it; the parameters may be arrays."""
     seen, forecasts = [np.full(np.shape(alpha), value) for value in y], []
     for t in range(len(y) + 9):
-        basis = seen[: max(t, 2)] if dynamic else seen[: len(y)]
+        basis = (seen[:t] if t > 1 else seen[:1] * 2) if dynamic else seen[: len(y)]
         slope, intercept = np.polyfit(np.arange(1, len(basis) + 1), np.array(basis), 1)
         forecasts.append(level + share * ((1 - alpha) ** t * intercept + (1 - (1 - alpha) ** (t + 1)) / alpha * slope))
         if t >= len(y):
@@ -221,11 +228,11 @@ def test_auto_theta_agrees_with_a_search_over_all_its_parameters(spark):
     for row in auto_theta(histories_of(spark, **given)).collect():
         y, tried = given[row.series_key.unique_id], []
         for dynamic in (False, True):
-            errors = y[3:, None] - theta_by_loop(y, alpha, share, 0, dynamic)[3:20]
-            effect = (1 - alpha) ** months[3:, None]
+            errors = y[:, None] - theta_by_loop(y, alpha, share, 0, dynamic)[:20]
+            effect = (1 - alpha) ** months[:, None]
             level = (errors * effect).sum(axis=0) / (effect**2).sum(axis=0)
             forecasts = theta_by_loop(y, alpha, share, level, dynamic)
-            sse = ((y[3:, None] - forecasts[3:20]) ** 2).sum(axis=0)
+            sse = ((y[:, None] - forecasts[:20]) ** 2).sum(axis=0)
             tried.append((sse.min(), dynamic, forecasts[20:, sse.argmin()]))
         _, dynamic, expected = min(tried)
         assert (row.form.startswith("dynamic"), row.yhat) == (dynamic, approx(expected, rel=0.005))
@@ -247,13 +254,19 @@ def test_least_squares_respects_bounds_and_fixed_parameters():
     assert (scale[0], rate[0], rate[1], scale[2]) == approx((3, 0.5, 1, 1))
 
 
+def test_a_slow_fit_runs_until_it_has_settled():
+    # Each step moves the parameter by about one.
+    ((found,),) = least_squares(lambda p, values: values - np.exp(p[0]), [(150, -200, 200)], np.ones((1, 1)))
+    assert found == approx(0, abs=1e-6)
+
+
 def test_forecasts_depend_neither_on_later_values_nor_on_other_series(spark, awkward_data):
     def forecasts(rows):
         compared = evaluation.compare_selected_models(rows).where("unique_id LIKE 's%'")
         return rows_of(compared.drop("actual", "mae", "best"))
 
     everything = read_table(spark, awkward_data, "traffic_series")
-    train, _ = series.time_split(everything, CUTOFF)
+    train = everything.where(f"ds <= DATE '{CUTOFF}'")
     assert_same_rows(forecasts(train.where("unique_id LIKE 's%'")), forecasts(everything))
 
 
