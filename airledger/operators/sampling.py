@@ -1,34 +1,48 @@
 """Uniform samples of an exact size."""
 
 import math
+import os
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from airledger.errors import ValidationError
 from airledger.functions.sql import ascending
 from airledger.operators.ordering import number_rows, sort_rows
 from airledger.runtime import checkpointed, compacted
 
-# Where a row lies in a Parquet table. It tells identical rows apart, however Spark splits the files.
-PARQUET_ROW_ADDRESS = ("_metadata.file_name", "_metadata.file_size", "_metadata.row_index")
+
+def parquet_row_address(rows: DataFrame) -> tuple[str, str]:
+    """Where each row lies in its Parquet table: the file's path below the table's root, and the place in the file.
+
+    That tells identical rows apart, however Spark splits the files and wherever the table is kept.
+    """
+    paths = [path.split("/") for path in rows.inputFiles()]
+    depth = max(map(len, paths), default=0) - len(os.path.commonprefix(paths))
+    return f"substring_index(_metadata.file_path, '/', {-max(depth, 1)})", "_metadata.row_index"
 
 
 def sample_exact(rows: DataFrame, size: int, identity: Sequence[str], seed: int = 0) -> DataFrame:
     """Draw ``size`` rows uniformly without replacement, or all rows if there are fewer.
 
     ``identity`` names expressions that differ between any two rows, such as a key or
-    ``PARQUET_ROW_ADDRESS``. Hashing them with the seed gives each row a repeatable lot, and the lowest lots
+    ``parquet_row_address``. Hashing them with the seed gives each row a repeatable lot, and the lowest lots
     win. ``draw_no`` numbers the winners from 1, so any leading part is again a uniform sample.
 
     Lots that are all but certain to lose are discarded during the scan (Meng 2013), so that little more
-    than ``size`` rows are ever shuffled. The chance that too few are left is below 1e-20.
+    than ``size`` rows are ever shuffled. Too few being left is an error; with distinct identities its chance is
+    below 1e-20.
     """
     if size < 1:
         raise ValueError("a sample needs at least one row")
     log_odds = 20 * math.log(10)
     contenders = size + log_odds + math.sqrt(log_odds**2 + 2 * log_odds * size)
-    share = contenders / max(rows.count(), 1)
+    available = rows.count()
+    share = contenders / max(available, 1)
     highest_lot = min(int(share * 2**64), 2**64 - 1) - 2**63
     lots = rows.selectExpr("*", f"xxhash64({seed:d}L, {', '.join(identity)}) AS _lot")
-    in_order = sort_rows(checkpointed(compacted(lots.where(f"_lot <= {highest_lot}L"))), ascending("_lot"))
+    left = checkpointed(compacted(lots.where(f"_lot <= {highest_lot}L")))
+    if left.count() < min(size, available):
+        raise ValidationError(f"too few rows were drawn; do {', '.join(identity)} really differ between all rows?")
+    in_order = sort_rows(left, ascending("_lot"))
     return number_rows(in_order, "draw_no").where(f"draw_no <= {size:d}").selectExpr(*rows.columns, "draw_no")

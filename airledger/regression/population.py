@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 
 from airledger.functions.flights import CONFIRMED_FLOWN
 from airledger.functions.sql import all_present
-from airledger.operators.sampling import PARQUET_ROW_ADDRESS, sample_exact
+from airledger.operators.cleaning import coerce_numeric, drop_incomplete
+from airledger.operators.sampling import parquet_row_address, sample_exact
 from airledger.sources.csv import CsvLines
 
 TARGET = "arrival_delay"
@@ -31,8 +32,9 @@ def complete_rows(flights: DataFrame, columns: Sequence[str] = MODEL_COLUMNS, ke
 
 def complete_rows_from_lines(lines: DataFrame) -> DataFrame:
     """The same straight from raw CSV lines. A field that is not a number counts as missing."""
-    columns = dict.fromkeys(("cancelled", *MODEL_COLUMNS), "double")
-    return complete_rows(CsvLines.of(lines).rows(columns))
+    columns = ("cancelled", *MODEL_COLUMNS)
+    numbers = coerce_numeric(CsvLines.of(lines).fields(columns), columns)
+    return drop_incomplete(numbers.where(CONFIRMED_FLOWN).selectExpr(*MODEL_COLUMNS))
 
 
 def fitting_sample(
@@ -40,12 +42,13 @@ def fitting_sample(
     size: int = 100_000,
     inspected: int = 5_000,
     seed: int = 0,
-    identity: Sequence[str] = PARQUET_ROW_ADDRESS,
+    identity: Sequence[str] = (),
 ) -> DataFrame:
     """A uniform sample of the complete rows for work on one machine, a part of it marked to ``inspect``.
 
     The fits in this package do not need it. The default ``identity`` suits flights read from Parquet.
     """
+    identity = identity or parquet_row_address(flights)
     candidates = complete_rows(flights, keep=[f"struct({', '.join(identity)}) AS identity"])
     return sample_exact(candidates, size, ["identity"], seed).selectExpr(
         *MODEL_COLUMNS, f"draw_no <= {inspected:d} AS inspect"

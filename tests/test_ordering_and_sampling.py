@@ -1,11 +1,15 @@
+import shutil
 from collections import Counter
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from airledger.errors import ValidationError
 from airledger.functions.sql import ascending
 from airledger.operators.ordering import sort_rows, with_flight_ids
-from airledger.operators.sampling import sample_exact
+from airledger.operators.sampling import parquet_row_address, sample_exact
 from airledger.queries import loads, regression
 from airledger.regression.population import complete_rows, fitting_sample
 from airledger.sources.dataset import read_table
@@ -75,3 +79,18 @@ def test_the_seed_alone_decides_the_sample(spark, settings):
 def test_a_small_population_is_taken_whole(spark, data_dir):
     everything = rows_of(complete_rows(read_table(spark, data_dir, "flights")))
     assert rows_of(regression.sample_exact(spark, data_dir)) == [(*row, True) for row in everything]
+
+
+def test_equal_files_in_two_partitions_are_drawn_independently_wherever_the_table_lies(spark, tmp_path):
+    for month in (1, 2):
+        (tmp_path / f"here/month={month}").mkdir(parents=True)
+        pq.write_table(pa.table({"id": range(2000)}), tmp_path / f"here/month={month}/part-0.parquet")
+    shutil.copytree(tmp_path / "here", tmp_path / "there")
+    tables = (spark.read.parquet(str(tmp_path / name)) for name in ("here", "there"))
+    here, there = (rows_of(sample_exact(rows, 400, parquet_row_address(rows))) for rows in tables)
+    assert here == there and len(here) == 400 and len({row[0] for row in here}) > 350
+
+
+def test_a_sample_that_comes_out_too_small_is_an_error(spark):
+    with pytest.raises(ValidationError, match="too few"):
+        sample_exact(spark.range(1_000_000), 10, ["id DIV 1000000"])
