@@ -71,6 +71,11 @@ def ols_scatter(spark: SparkSession, data_dir: str, points: int = 5_000, seed: i
     return ols.predict(sample, model).select(TARGET, "prediction", "residual")
 
 
+def ols_fit_bands(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Actual delay and residuals of all fitted flights per quarter hour of predicted delay, and the range of delays."""
+    return diagnostics.fit_bands(*_fitted(spark, data_dir))
+
+
 def ols_diagnostics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The delay model's goodness of fit, normality of residuals and conditioning."""
     return diagnostics.fit_report(*_fitted(spark, data_dir))

@@ -22,32 +22,52 @@ from airledger.schemas import DATE, ROUTE
 
 _LATE = f"arrival_delay > {ON_TIME_MINUTES}"
 _HAS_PLAN = "distance IS NOT NULL AND scheduled_time IS NOT NULL"
-_CELL = {
-    "delay_band": "rint(greatest(-30D, least(departure_delay, 120D)))",
-    "distance_band": f"if({_HAS_PLAN}, rint(greatest(0D, least(distance, 6000D)) / 50), NULL)",
-    "duration_band": f"if({_HAS_PLAN}, rint(greatest(0D, least(scheduled_time, 720D)) / 5), NULL)",
-}
 _DELAY_BENDS = (0, ON_TIME_MINUTES, 2 * ON_TIME_MINUTES)
 
 # Misreported flights make no outcome certain, so the log odds stop at about 1 in 20,000.
 _MAX_LOG_ODDS = 10
 
 
+@dataclass(frozen=True)
+class Grid:
+    """The ranges of the model's cells, in minutes and miles. A value beyond a range counts as its end."""
+
+    min_delay: float = -30
+    max_delay: float = 120
+    max_distance: float = 6000
+    max_duration: float = 720
+
+    @property
+    def cell(self) -> dict[str, str]:
+        """A flight's bands of one minute of delay, 50 miles and five minutes of scheduled time."""
+
+        def band(column: str, low: float, high: float, step: int) -> str:
+            return f"rint(greatest({double(low)}, least({column}, {double(high)})) / {step})"
+
+        return {
+            "delay_band": band("departure_delay", self.min_delay, self.max_delay, 1),
+            "distance_band": f"if({_HAS_PLAN}, {band('distance', 0, self.max_distance, 50)}, NULL)",
+            "duration_band": f"if({_HAS_PLAN}, {band('scheduled_time', 0, self.max_duration, 5)}, NULL)",
+        }
+
+
 @dataclass(frozen=True)
 class LateArrivalModel:
-    """A fitted model, as the SQL expression of its log odds."""
+    """A fitted model, as the SQL expression of its log odds in the cells of a grid."""
 
     log_odds: str
+    grid: Grid
 
     def score(self, flights: DataFrame) -> DataFrame:
         """Add ``p_late``. Needs a departure delay; distance and scheduled time may be null."""
         bounded = f"greatest(-{_MAX_LOG_ODDS}, least({self.log_odds}, {_MAX_LOG_ODDS}))"
-        return flights.select("*", *named(_CELL)).selectExpr(*flights.columns, f"1 / (1 + exp(-{bounded})) AS p_late")
+        banded = flights.select("*", *named(self.grid.cell))
+        return banded.selectExpr(*flights.columns, f"1 / (1 + exp(-{bounded})) AS p_late")
 
 
-def train(flights: DataFrame) -> LateArrivalModel:
+def train(flights: DataFrame, grid: Grid = Grid()) -> LateArrivalModel:
     """Fit the model on flights that have a departure and an arrival delay."""
-    cells = checkpointed(flights.groupBy(*named({**_CELL, "label": f"double({_LATE})"})).count())
+    cells = checkpointed(flights.groupBy(*named({**grid.cell, "label": f"double({_LATE})"})).count())
     plan = ("distance_band", "duration_band")
     total, late, *typical = cells.selectExpr(
         "coalesce(sum(count), 0)",
@@ -55,7 +75,7 @@ def train(flights: DataFrame) -> LateArrivalModel:
         *(f"coalesce(sum(count * {band}) / sum(nvl2({band}, count, NULL)), 0)" for band in plan),
     ).first()
     if late in (0, total):
-        return LateArrivalModel(double(math.log((late + 1) / (total - late + 1))))
+        return LateArrivalModel(double(math.log((late + 1) / (total - late + 1))), grid)
 
     features = [
         "delay_band",
@@ -64,15 +84,15 @@ def train(flights: DataFrame) -> LateArrivalModel:
     ]
     examples = cells.withColumn("features", array_to_vector(F.expr(f"array({', '.join(features)})")))
     model = LogisticRegression(weightCol="count", regParam=0.1 / total, tol=1e-5).fit(examples)
-    return LateArrivalModel(linear_form([model.intercept, *model.coefficients], features))
+    return LateArrivalModel(linear_form([model.intercept, *model.coefficients], features), grid)
 
 
-def score_later_months(flights: DataFrame, last_training_month: int = 9) -> DataFrame:
+def score_later_months(flights: DataFrame, last_training_month: int = 9, grid: Grid = Grid()) -> DataFrame:
     """Train on the months up to the given one, and return later flights with ``late`` and ``p_late``."""
     shown = (*DATE, "airline", "flight_number", *ROUTE, "departure_delay")
     needed = ("month", "departure_delay", "arrival_delay")
     carried = [column for column in (*shown, "distance", "scheduled_time") if column not in needed]
     departed = complete_rows(flights, needed, keep=carried)
-    model = train(departed.where(f"month <= {last_training_month:d}"))
+    model = train(departed.where(f"month <= {last_training_month:d}"), grid)
     scored = model.score(departed.where(f"month > {last_training_month:d}"))
     return scored.selectExpr(*shown, f"{_LATE} AS late", "p_late")

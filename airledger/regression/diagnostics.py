@@ -4,9 +4,11 @@ The functions that take a fit also take the rows that it was made on, and give n
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
+import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
 from airledger.functions.distributions import with_normal_quantile
@@ -93,18 +95,46 @@ def durbin_watson(rows: DataFrame, model: Fit, order: Sequence[str]) -> DataFram
     if not model.has_residuals or model.is_perfect:
         undefined = [(model.n, None)] if model.has_residuals else []
         return small_table(rows.sparkSession, undefined, "n bigint, durbin_watson double")
-    per_stretch = {"within": "sum(step * step)", "head": "min_by(residual, row)", "tail": "max_by(residual, row)"}
+
+    def reduce_stretch(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        head, tail, within = np.empty(0), np.empty(0), 0.0
+        for batch in batches:
+            residuals = np.concatenate([tail, batch["residual"].to_numpy()])
+            head, tail = head if len(head) else residuals[:1], residuals[-1:]
+            within += np.square(np.diff(residuals)).sum()
+        if len(head):
+            yield pa.record_batch({"stretch": [TaskContext.get().partitionId()], "head": head, "tail": tail, "within": [within]})
+
     return (
         _residuals(sort_rows(rows, ascending(*order)), model)
-        .selectExpr("residual", "spark_partition_id() AS stretch", "monotonically_increasing_id() AS row")
-        .selectExpr("*", "coalesce(residual - lag(residual) OVER (PARTITION BY stretch ORDER BY row), 0) AS step")
-        .groupBy("stretch")
-        .agg(*named(per_stretch))
+        .mapInArrow(reduce_stretch, "stretch long, head double, tail double, within double")
         .selectExpr("within + coalesce(pow(head - lag(tail) OVER (ORDER BY stretch), 2), 0) AS squared_steps")
         .selectExpr(f"{model.n}L AS n", f"sum(squared_steps) / {double(model.sse)} AS durbin_watson")
     )
 
 
+def fit_bands(rows: DataFrame, model: Fit, width: int = 15) -> DataFrame:
+    """Actual values and residuals of all rows by band of ``width`` predicted minutes, to plot instead of the points.
+
+    ``y_min`` and ``y_max``, the ends of the line of perfect prediction, are taken over the few bands.
+    """
+    figures = {
+        "band_rows": "count(*)",
+        "mean_prediction": "avg(prediction)",
+        "mean_actual": f"avg({model.target})",
+        "min_residual": "min(residual)",
+        "max_residual": "max(residual)",
+        "rmse": "sqrt(avg(residual * residual))",
+    }
+    return (
+        predict(rows, model)
+        .where(str(model.has_residuals))
+        .groupBy(*named({"band_start": f"{width:d} * floor((prediction + 0.5) / {width:d})"}))
+        .agg(*named(figures | {"lowest": f"min({model.target})", "highest": f"max({model.target})"}))
+        .selectExpr("band_start", *figures, "min(lowest) OVER () AS y_min", "max(highest) OVER () AS y_max")
+    )
+
+
 def _against_normal(quantiles: DataFrame, key: str, probability: str, model: Fit) -> DataFrame:
     spread = model.rmse if model.has_residuals else 0.0
     return with_normal_quantile(quantiles, probability, "theoretical").selectExpr(

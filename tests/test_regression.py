@@ -18,7 +18,7 @@ from tests.support import FLIGHT, flights, frame, rows_of, sample_data, table, w
 approx = pytest.approx
 NEED_RESIDUALS = (
     queries.ols_inference, queries.ols_predict, queries.ols_diagnostics,
-    queries.ols_durbin_watson, queries.residual_qq, queries.approx_residual_qq,
+    queries.ols_durbin_watson, queries.residual_qq, queries.approx_residual_qq, queries.ols_fit_bands,
 )
 
 
@@ -119,10 +119,21 @@ def test_the_omnibus_scores_of_normal_samples_are_standard_normal():
 
 def test_durbin_watson_across_many_tasks(spark, data_dir, truth, settings):
     settings("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    settings("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
     expected = np.sum(np.diff(truth.residuals) ** 2) / truth.sse
     assert queries.ols_durbin_watson(spark, data_dir).collect() == [(truth.n, approx(expected, rel=1e-9))]
 
 
+def test_fit_bands(spark, data_dir, truth):
+    predictions, expected = truth.target - truth.residuals, []
+    bands = 15 * np.floor((predictions + 0.5) / 15)
+    for band in np.unique(bands):
+        predicted, actual, residuals = (values[bands == band] for values in (predictions, truth.target, truth.residuals))
+        spread = residuals.min(), residuals.max(), np.sqrt(np.mean(residuals**2))
+        expected.append(approx((band, len(actual), predicted.mean(), actual.mean(), *spread, min(truth.target), max(truth.target))))
+    assert rows_of(queries.ols_fit_bands(spark, data_dir)) == expected
+
+
 def test_quantile_table(spark, data_dir, truth, settings):
     settings("spark.sql.adaptive.coalescePartitions.enabled", "false")
     result = queries.residual_qq(spark, data_dir).toPandas().sort_values("place")
@@ -247,3 +258,13 @@ def test_the_classifier_scores_odd_rows_whatever_it_was_trained_on(spark, outcom
     later = [{"month": 13, "departure_delay": delay, "arrival_delay": 0, "distance": 1e9} for delay in (-500, 5000)]
     chances = [row.p_late for row in classifier.score_later_months(flights(spark, *training, *later)).collect()]
     assert len(chances) == 2 and all(0 < chance < 1 for chance in chances)
+
+
+def test_the_classifier_tells_apart_what_its_grid_covers(spark):
+    training = [{"departure_delay": delay, "arrival_delay": 99 * (delay % 7 < delay / 100)} for delay in range(700)]
+    rows = flights(spark, *training, *({"month": 10, "departure_delay": d, "arrival_delay": 0} for d in (200, 600)))
+
+    def chances(grid):
+        return [row[1] for row in rows_of(classifier.score_later_months(rows, grid=grid).select("departure_delay", "p_late"))]
+
+    assert np.diff(chances(classifier.Grid())) == 0 and np.diff(chances(classifier.Grid(max_delay=700))) > 0.3
