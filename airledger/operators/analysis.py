@@ -13,7 +13,8 @@ from airledger.functions.flights import CONFIRMED_FLOWN, DELAYED, reason_label
 from airledger.functions.rounding import exact_percent, exact_ratio
 from airledger.functions.sql import all_present, ascending, named
 from airledger.operators.kpis import Grain, summarize
-from airledger.operators.ordering import first_per_group, highest_per_group, top_k
+from airledger.operators.ordering import first_per_group, highest_per_group, sort_rows, top_k
+from airledger.runtime import compacted
 from airledger.schemas import DATE, ROUTE
 
 ARRIVAL_COLUMNS = ("airline", "flight_number", *ROUTE, "arrival_delay")
@@ -67,8 +68,10 @@ def top_weather_airports(flights: DataFrame, count: int = 10) -> DataFrame:
 
 
 def worst_arrival_per_airline(flights: DataFrame) -> DataFrame:
-    """Each airline's longest arrival delay, with every flight that had it."""
-    return highest_per_group(flights.selectExpr(*ARRIVAL_COLUMNS), "airline", "arrival_delay")
+    """Each airline's longest arrival delay, with every flight that had it; unknown delays first, then the longest."""
+    worst = highest_per_group(flights.selectExpr(*ARRIVAL_COLUMNS), "airline", "arrival_delay")
+    # The sort samples its input first; behind a shuffle of these few rows, that does not read the flights again.
+    return sort_rows(compacted(worst), [F.desc_nulls_first("arrival_delay")])
 
 
 def monthly_totals(monthly_kpis: DataFrame) -> DataFrame:

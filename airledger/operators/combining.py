@@ -85,13 +85,17 @@ def look_up(rows: DataFrame, column: str, code_list: DataFrame, values: Mapping[
     """Add ``values`` (new name -> expression over the code list) for the code in ``column``.
 
     A null or unlisted code keeps its row and gets nulls. The list is broadcast if the size of its files
-    shows it to be small, which takes no job to find out; a larger one is joined by shuffle.
+    shows it to be small, which takes no job to find out. Any other is measured, and if it is large a batch's hot
+    codes are salted.
     """
     entries = code_list.selectExpr("iata_code AS _code", *(f"{value} AS {name}" for name, value in values.items()))
     stored_bytes = int(code_list._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-    if fits_broadcast(entries, stored_bytes * _GROWTH_IN_MEMORY):
+    coded = rows.selectExpr("*", f"{column} AS _code")
+    if fits_broadcast(entries, stored_bytes * _GROWTH_IN_MEMORY) or _is_small(entries):
         entries = F.broadcast(entries)
-    return rows.join(entries, F.expr(f"{column} = _code"), "left").drop("_code")
+    elif not rows.isStreaming:
+        return salted_join(coded, entries, ["_code"], "left").drop("_code")
+    return coded.join(entries, "_code", "left").drop("_code")
 
 
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:

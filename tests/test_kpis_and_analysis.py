@@ -87,3 +87,9 @@ def test_a_chain_ends_at_a_punctual_arrival(spark):
     columns = ("scheduled_departure", "arrival_delay", "late_aircraft_delay")
     rows = flights(spark, *({"tail_number": "N1", **dict(zip(columns, leg))} for leg in legs))
     assert [row[4:] for row in rows_of(analysis.late_aircraft_chains(rows))] == [(600, 30, 2, 35), (1200, 40, 1, 35)]
+
+
+def test_worst_arrivals_come_unknown_first_and_then_longest_first(spark):
+    delays = {"AA": 5, "BB": None, "CC": 700, "DD": -3}
+    rows = flights(spark, *({"airline": airline, "arrival_delay": delay} for airline, delay in delays.items()))
+    assert [row.airline for row in analysis.worst_arrival_per_airline(rows).collect()] == ["BB", "CC", "AA", "DD"]
