@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airledger.functions.sql import all_present, as_rows
+from airledger.functions.sql import all_present, named
 from airledger.operators.combining import KeySet, union_all
 from airledger.operators.ordering import first_per_group
+from airledger.runtime import checkpointed
 from airledger.schemas import FLIGHT_KEY, FLIGHTS, REPORTS, Columns
 
 HAS_FLIGHT_KEY = all_present(FLIGHT_KEY)
@@ -21,46 +22,26 @@ def newest_reports(reports: DataFrame) -> DataFrame:
     return first_per_group(reports.where(HAS_FLIGHT_KEY), FLIGHT_KEY, order, 1).drop("place")
 
 
-def _reported_flights(reports: DataFrame) -> KeySet:
-    return KeySet(reports.where(HAS_FLIGHT_KEY).selectExpr(*FLIGHT_KEY).distinct())
-
-
 def as_merge_target(flights: DataFrame) -> DataFrame:
     """Flights that no report has touched yet: their action is ``kept`` and they have no version."""
     no_version = [f"CAST(NULL AS {data_type}) AS {name}" for name, data_type in VERSION.items()]
     return flights.selectExpr(*FLIGHTS, "'kept' AS action", *no_version)
 
 
-def merge_reports(target: DataFrame, reports: DataFrame) -> DataFrame:
-    """Apply reports to a merge target, leaving one row for each flight that was ever reported.
+def winning_reports(target: DataFrame, reports: DataFrame) -> DataFrame:
+    """The newest report of each flight, if it is newer than what a merge target has, as a row for that target.
 
-    That row is ``updated`` if the first load had the flight and ``inserted`` if not. It keeps its report's
-    version, so applying reports twice, out of order or in other groups gives the same rows.
+    The row is ``updated`` if the first load had the flight and ``inserted`` if not. It keeps its report's
+    version, so applying reports twice, out of order or in other groups gives the same rows. Of the target only
+    keys and versions are read, and they are reduced to one row per flight before they are shuffled.
     """
-    key, reported = list(FLIGHT_KEY), _reported_flights(reports)
-    from_first_load = reported.narrow(target.where("action <> 'inserted'"))
-    actions = from_first_load.selectExpr(*key, "'updated' AS action").distinct()
-    reported_before = reported.keep(target.where("action <> 'kept'"))
-    versions = union_all(rows.selectExpr(*FLIGHTS, *VERSION) for rows in (reported_before, reports))
-    standing = newest_reports(versions).join(actions, key, "left").fillna("inserted", "action")
-    return union_all([reported.remove(target), standing]).selectExpr(*MERGED_COLUMNS)
+    key, newest, version = list(FLIGHT_KEY), checkpointed(newest_reports(reports)), f"struct({', '.join(VERSION)})"
+    figures = {"first_load": "any(action <> 'inserted')", "standing": f"max(if(action = 'kept', NULL, {version}))"}
+    known = KeySet(newest.select(*key)).narrow(target).groupBy(*key).agg(*named(figures))
+    winners = newest.join(known, key, "left").where(f"standing IS NULL OR {version} > standing")
+    return checkpointed(winners.selectExpr(*FLIGHTS, "if(first_load, 'updated', 'inserted') AS action", *VERSION))
 
 
-def ledger_entries(accepted: DataFrame, reports: DataFrame) -> DataFrame:
-    """What new reports change, given the reports accepted before; both have the same columns.
-
-    A report that is now its flight's newest comes with ``sign`` 1, and the one it replaces with ``sign``
-    -1. A report that is older than the standing one, or the same one again, gives no entry.
-    """
-    key = list(FLIGHT_KEY)
-    details = f"struct({', '.join(column for column in reports.columns if column not in key)})"
-    standing = newest_reports(_reported_flights(reports).narrow(accepted)).selectExpr(*key, f"{details} AS old")
-    challengers = newest_reports(reports).selectExpr(*key, f"{details} AS new")
-    old_version, new_version = (", ".join(f"{side}.{column}" for column in VERSION) for side in ("old", "new"))
-    return (
-        standing.join(challengers, key, "right")
-        .where(f"old IS NULL OR ({new_version}) > ({old_version})")
-        .selectExpr(*key, as_rows([{"entry": "new", "sign": "1"}, {"entry": "old", "sign": "-1"}]))
-        .where("entry IS NOT NULL")
-        .selectExpr(*key, "entry.*", "sign")
-    )
+def with_winners(target: DataFrame, winners: DataFrame) -> DataFrame:
+    """The target with each of the ``winning_reports`` in place of all rows of its flight, from one scan and one join."""
+    return union_all([KeySet(winners.select(*FLIGHT_KEY)).remove(target), winners])

@@ -118,13 +118,9 @@ def added_up(measures: Iterable[str]) -> list[Column]:
     return named({measure: f"sum({measure})" for measure in measures})
 
 
-def measure(flights: DataFrame, grain: Grain, weight: str | None = None) -> DataFrame:
-    """The grain's additive measures per key. Flights with a null key are left out.
-
-    ``weight`` names a column that says how often each flight counts; -1 withdraws it.
-    """
-    factor = f"{weight} * " if weight else ""
-    sums = named({name: f"sum({factor}{MEASURES[name]})" for name in grain.measures})
+def measure(flights: DataFrame, grain: Grain) -> DataFrame:
+    """The grain's additive measures per key. Flights with a null key are left out."""
+    sums = named({name: f"sum({MEASURES[name]})" for name in grain.measures})
     return flights.where(all_present(grain.keys)).groupBy(*grain.keys).agg(*sums)
 
 

@@ -1,9 +1,11 @@
 """Growing the Bronze flights table batch by batch, each record exactly once.
 
-Appended rows carry their batch and record numbers, so the table itself says what has been loaded. A batch
-that it has in full is skipped, and of a batch whose load was stopped only the missing records are added.
+Appended rows carry their batch and record numbers, so the table itself says what has been loaded. A small tally
+inside its folder spares reading it: a new batch is simply appended, and one that tallies is skipped. Only after a
+stop, or if a batch comes again with other records, is the table asked which records it lacks.
 """
 
+import json
 import logging
 from dataclasses import dataclass, replace
 
@@ -15,6 +17,7 @@ from airledger.operators.cleaning import conform
 from airledger.operators.quality import require_columns, require_rows
 from airledger.plans import bronze
 from airledger.schemas import FLIGHTS, REPORTS, REQUIRED_COLUMNS
+from airledger.sources import files
 from airledger.sources.lake import Lake
 
 log = logging.getLogger(__name__)
@@ -24,6 +27,10 @@ _ORIGIN = {name: REPORTS[name] for name in ("batch_no", "record_id")}
 # The Bronze flights table, seen with the origin of each row. Rows of the first load have none.
 BATCHED_FLIGHTS = replace(bronze.FLIGHTS, columns={**_ORIGIN, **FLIGHTS})
 
+# The number of rows and a checksum of their record ids, by batch. Rows without both numbers count under None.
+Tally = dict[int | None, tuple[int, int]]
+_NOTHING = (0, 0)
+
 
 @dataclass(frozen=True)
 class BatchReport:
@@ -34,38 +41,71 @@ class BatchReport:
     total_rows: int
 
 
+def _tally(rows: DataFrame) -> Tally:
+    batch = named({"batch_no": f"if({all_present(_ORIGIN)}, batch_no, NULL)"})
+    figures = named({"rows": "count(*)", "checksum": "bit_xor(xxhash64(record_id))"})
+    return {batch_no: (count, checksum) for batch_no, count, checksum in rows.groupBy(*batch).agg(*figures).collect()}
+
+
+def _tally_path(lake: Lake) -> str:
+    """Inside the table's folder, so that the tally goes when the table is replaced."""
+    return f"{lake.writable_path(bronze.FLIGHTS)}/_batches"
+
+
+def _save_tally(lake: Lake, tally: Tally) -> None:
+    files.write_note(lake.spark, _tally_path(lake), json.dumps(list(tally.items())))
+
+
+def _loaded(lake: Lake) -> Tally:
+    saved = json.loads(files.read_note(lake.spark, _tally_path(lake)) or "[]")
+    return {batch_no: tuple(figures) for batch_no, figures in saved} or _tally(lake.read(BATCHED_FLIGHTS))
+
+
 def load_first(lake: Lake, flights: DataFrame) -> None:
     """Start the table afresh from ``flights``, forgetting all earlier batches, as the Bronze job does."""
     require_columns("flights", flights.columns, REQUIRED_COLUMNS["flights"])
     require_rows("flights", flights)
     lake.replace(bronze.FLIGHTS, conform(flights, FLIGHTS))
+    _save_tally(lake, {None: (lake.measure(bronze.FLIGHTS).rows, 0)})
 
 
-def _batch_sizes(reports: DataFrame) -> dict[int, int]:
-    sizes = dict(reports.groupBy(*named({"batch_no": f"if({all_present(_ORIGIN)}, batch_no, NULL)"})).count().collect())
-    if not sizes:
-        raise ValidationError("the batch has no rows")
-    if None in sizes:
-        raise ValidationError(f"{sizes[None]} reports lack a batch_no or record_id")
-    return sizes
+def _append_missing(lake: Lake, batch_no: int, records: DataFrame) -> tuple[int, int]:
+    """Append the records that the table lacks of a batch that it has in part, and return their tally."""
+    missing = records.join(lake.read(BATCHED_FLIGHTS).where(f"batch_no = {batch_no:d}"), "record_id", "anti")
+    added = _tally(missing).get(batch_no, _NOTHING)
+    if added != _NOTHING:
+        lake.append(BATCHED_FLIGHTS, missing)
+    return added
 
 
 def append_batches(lake: Lake, reports: DataFrame) -> list[BatchReport]:
-    """Append what the table does not have yet of ``reports``, one load per ``batch_no`` in ascending order."""
+    """Append what the table does not have yet of ``reports``, one load per ``batch_no`` in ascending order.
+
+    The reports are read once and split by batch as they are staged.
+    """
     require_columns("the batch", reports.columns, (*_ORIGIN, *REQUIRED_COLUMNS["flights"]))
-    reports = conform(reports, BATCHED_FLIGHTS.columns)
-    offered, table = _batch_sizes(reports), lake.read(BATCHED_FLIGHTS)
-    loaded = dict(table.groupBy("batch_no").count().collect())
-
-    total_rows, outcome = sum(loaded.values()), []
-    for batch_no, rows_added in sorted(offered.items()):
-        missing = reports.where(f"batch_no = {batch_no:d}")
-        if batch_no in loaded:
-            missing = missing.join(table.where(f"batch_no = {batch_no:d}"), "record_id", "anti")
-            rows_added = missing.count()
-        if rows_added:
-            lake.append(BATCHED_FLIGHTS, missing)
-        total_rows += rows_added
-        outcome.append(BatchReport(batch_no, rows_added, total_rows))
-        log.info("batch %d: %d rows added, %d in all", batch_no, rows_added, total_rows)
+    if lake.is_partitioned(bronze.FLIGHTS):
+        raise ValidationError("these flights are kept current by merging reports, so none can be appended")
+    reports, loaded, outcome = conform(reports, BATCHED_FLIGHTS.columns), _loaded(lake), []
+    with files.staging_folder(lake.spark, lake.work_path(bronze.FLIGHTS)) as staged:
+        reports.write.partitionBy("batch_no").mode("append").parquet(staged)
+        reports = lake.spark.read.schema(reports.schema).parquet(staged)
+        offered = _tally(reports)
+        if not offered:
+            raise ValidationError("the batch has no rows")
+        if None in offered:
+            raise ValidationError(f"{offered[None][0]} reports lack a batch_no or record_id")
+
+        # While loads are under way there is no tally, so a run after a stop takes it from the table.
+        _save_tally(lake, {})
+        for batch_no, added in sorted(offered.items()):
+            records, before = reports.where(f"batch_no = {batch_no:d}"), loaded.get(batch_no, _NOTHING)
+            if before == _NOTHING:
+                lake.append(BATCHED_FLIGHTS, records)
+            else:
+                added = _NOTHING if added == before else _append_missing(lake, batch_no, records)
+            loaded[batch_no] = before[0] + added[0], before[1] ^ added[1]
+            outcome.append(BatchReport(batch_no, added[0], sum(rows for rows, _ in loaded.values())))
+            log.info("%s", outcome[-1])
+        _save_tally(lake, loaded)
     return outcome

@@ -2,31 +2,40 @@
 
 from pyspark.sql import DataFrame
 
-from airledger.operators.corrections import HAS_FLIGHT_KEY, MERGED_COLUMNS, as_merge_target, merge_reports
+from airledger.operators.corrections import (
+    HAS_FLIGHT_KEY,
+    MERGED_COLUMNS,
+    as_merge_target,
+    winning_reports,
+    with_winners,
+)
 from airledger.plans import bronze
 from airledger.runtime import compacted
 from airledger.schemas import REPORTS
-from airledger.sources.lake import Lake, Table, in_partitions_of
+from airledger.sources.lake import Lake, Table
 
 CURRENT_FLIGHTS = Table(bronze.LAYER, "current_flights", MERGED_COLUMNS, partition_by=("year", "month"))
 UNKEYED_REPORTS = Table(bronze.LAYER, "unkeyed_reports", REPORTS)
 
 
-def load_target(lake: Lake, flights: DataFrame) -> None:
+def load_target(lake: Lake, flights: DataFrame, table: Table = CURRENT_FLIGHTS) -> None:
     """Start the table afresh from ``flights``."""
-    lake.replace(CURRENT_FLIGHTS, as_merge_target(flights))
+    lake.replace(table, table.clustered(as_merge_target(flights)))
 
 
-def apply_reports(lake: Lake, reports: DataFrame) -> None:
-    """Merge reports into the table, reading and rewriting only the months that they are about.
+def apply_reports(lake: Lake, reports: DataFrame, table: Table = CURRENT_FLIGHTS) -> None:
+    """Merge reports into the table, writing once, and only the months in which a report changes something.
 
     Reports with an incomplete flight key match no flight and are kept aside. After a stop the call can be
     repeated; so can any earlier call.
     """
+    lake.require(table)
+    lake.recover(table)
     lake.create(UNKEYED_REPORTS)
     unkeyed = compacted(reports.where(f"NOT {HAS_FLIGHT_KEY}"))
     lake.append(UNKEYED_REPORTS, unkeyed.join(lake.read(UNKEYED_REPORTS), "record_id", "anti"))
 
     keyed = reports.where(HAS_FLIGHT_KEY)
-    touched = lake.read_for_update(CURRENT_FLIGHTS).where(in_partitions_of(CURRENT_FLIGHTS, keyed))
-    lake.rewrite(CURRENT_FLIGHTS, merge_reports(touched, keyed))
+    winners = winning_reports(lake.read_partitions(table, table.partitions_of(keyed)), keyed)
+    if changed := table.partitions_of(winners):
+        lake.swap_partitions(table, with_winners(lake.read_partitions(table, changed), winners), changed)

@@ -27,10 +27,22 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
-def matching(spark: SparkSession, pattern: str) -> list[str]:
+def matching(spark: SparkSession, pattern: str, folders_only: bool = False) -> list[str]:
     """The files and folders that match a glob pattern."""
     system, location = locate(spark, pattern)
-    return [status.getPath().toString() for status in system.globStatus(location) or ()]
+    found = system.globStatus(location) or ()
+    return [status.getPath().toString() for status in found if not folders_only or status.isDirectory()]
+
+
+def hidden_under(spark: SparkSession, folder: str, ending: str) -> Iterator[str]:
+    """The files with an ending, at any depth, that Spark skips because of their name or their folder's."""
+    level = escaped(folder)
+    while True:
+        system, entries = locate(spark, f"{level}/*")
+        if not system.globStatus(entries):
+            return
+        yield from matching(spark, f"{level}/[._]*{ending}") + matching(spark, f"{level}/[._]*/*{ending}")
+        level += "/*"
 
 
 def escaped(path: str) -> str:
@@ -44,6 +56,14 @@ def make_folder(spark: SparkSession, path: str) -> None:
     system.mkdirs(location)
 
 
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a file or folder to a path that is free."""
+    system, location = locate(spark, target)
+    system.mkdirs(location.getParent())
+    if system.exists(location) or not system.rename(locate(spark, source)[1], location):
+        raise OSError(f"cannot move {source} to {target}")
+
+
 def write_note(spark: SparkSession, path: str, note: str) -> None:
     """Store one short line of text, replacing an earlier one."""
     system, location = locate(spark, path)

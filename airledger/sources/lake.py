@@ -1,9 +1,11 @@
 """The lake: Snappy Parquet tables under one root folder, registered in one catalog namespace per layer."""
 
+import json
 import logging
 import re
 import secrets
-from collections.abc import Mapping, Sequence
+import uuid
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.errors import AnalysisException
@@ -17,6 +19,12 @@ from airledger.sources import files
 
 log = logging.getLogger(__name__)
 
+# The values of a table's partition columns, which are all integers.
+Partition = tuple[int | None, ...]
+
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+_SCRATCH_COMMENT = "airledger scratch table"
+
 
 @dataclass(frozen=True)
 class Table:
@@ -27,6 +35,28 @@ class Table:
     columns: Columns = field(compare=False, repr=False)
     partition_by: tuple[str, ...] = ()
 
+    def folder_of(self, partition: Partition) -> str:
+        """Where a partition lies below the table's own folder."""
+        values = (_NULL_PARTITION if value is None else f"{value:d}" for value in partition)
+        return "/".join(f"{column}={value}" for column, value in zip(self.partition_by, values, strict=True))
+
+    def partitions_of(self, rows: DataFrame) -> list[Partition]:
+        """The partitions that the rows would be written to."""
+        return [tuple(row) for row in rows.select(*self.partition_by).distinct().collect()]
+
+    def clustered(self, rows: DataFrame) -> DataFrame:
+        """The rows regrouped so that each partition gets a few large files; a large one is still split."""
+        return rows.hint("rebalance", *self.partition_by)
+
+
+@dataclass(frozen=True)
+class CatalogEntry:
+    """What the catalog says about a table."""
+
+    kind: str
+    location: str
+    is_scratch: bool
+
 
 @dataclass(frozen=True)
 class TableSize:
@@ -54,11 +84,16 @@ class Lake:
 
     The catalog knows them as ``<prefix>_<layer>.<table>``. They are external tables, so the files are the
     truth and a new session can register them again. ``mounts`` names tables whose files lie elsewhere;
-    those are read in place and never written.
+    those are read in place and never written. A ``scratch`` lake only ever takes over other scratch lakes' entries.
     """
 
     def __init__(
-        self, spark: SparkSession, root: str, prefix: str = "flights", mounts: Mapping[Table, str] | None = None
+        self,
+        spark: SparkSession,
+        root: str,
+        prefix: str = "flights",
+        mounts: Mapping[Table, str] | None = None,
+        scratch: bool = False,
     ):
         if not root:
             raise ConfigurationError("the lake needs a location")
@@ -66,7 +101,7 @@ class Lake:
             raise ConfigurationError(f"{prefix!r} cannot start a namespace's name")
         self.spark = spark
         self.root = files.qualified(spark, str(root)).rstrip("/")
-        self.prefix = prefix
+        self.prefix, self.scratch = prefix, scratch
         self._mounts = {table: files.qualified(spark, path) for table, path in (mounts or {}).items()}
 
     def namespace(self, layer: str) -> str:
@@ -75,7 +110,8 @@ class Lake:
 
     def identifier(self, table: Table) -> str:
         """The table's name in the catalog."""
-        return f"{self.namespace(table.layer)}.{table.name}"
+        name = table.name if table.name.isidentifier() else f"`{table.name}`"
+        return f"{self.namespace(table.layer)}.{name}"
 
     def path(self, table: Table) -> str:
         """Where the table's files lie."""
@@ -88,7 +124,7 @@ class Lake:
         return f"{self.root}/{table.layer}/{table.name}"
 
     def work_path(self, table: Table) -> str:
-        """Where the table's stream checkpoint and unfinished rewrites are kept."""
+        """Where the table's declaration, stream checkpoint, unfinished rewrites and replaced files are kept."""
         return f"{self.root}/_work/{table.layer}/{table.name}"
 
     def exists(self, table: Table) -> bool:
@@ -101,6 +137,18 @@ class Lake:
             raise MissingSourceError(f"{self.identifier(table)} has no files at {self.path(table)}")
         return self.spark.read.schema(ddl(table.columns)).parquet(self.path(table)).selectExpr(*table.columns)
 
+    def read_partitions(self, table: Table, partitions: Iterable[Partition]) -> DataFrame:
+        """The rows of some partitions, without listing any other. One that was never written is empty."""
+        root = self.path(table)
+        folders = [f"{root}/{table.folder_of(partition)}" for partition in partitions]
+        written = [folder for folder in folders if files.exists(self.spark, folder)]
+        reader = self.spark.read.schema(ddl(table.columns)).options(**{"basePath": root} if written else {})
+        return reader.parquet(*written).selectExpr(*table.columns)
+
+    def is_partitioned(self, table: Table) -> bool:
+        """Whether the table's files really lie in partitions."""
+        return bool(files.matching(self.spark, f"{files.escaped(self.path(table))}/*=*"))
+
     def stored_columns(self, table: Table) -> list[str]:
         """The columns that the files really have; ``read`` would show an absent one as null."""
         return self.spark.read.parquet(self.path(table)).columns
@@ -119,9 +167,10 @@ class Lake:
 
     def replace(self, table: Table, rows: DataFrame) -> None:
         """Replace all of the table, including whatever a stopped run left behind."""
-        if self._unfinished_rewrite(table):
-            self._note_rewrite(table, "")
+        if self._unfinished(table):
+            self._note_unfinished(table, {})
         self._overwrite(table, rows, "static")
+        self.register(table)
 
     def replace_all(self, tables: Mapping[Table, DataFrame]) -> None:
         """Replace several tables side by side."""
@@ -135,12 +184,14 @@ class Lake:
         self.replace_all({table: results[name] for name, table in tables.items()})
         return {name: self.read(table) for name, table in tables.items()}
 
-    def replace_partitions(self, table: Table, rows: DataFrame) -> None:
+    def replace_partitions(self, table: Table, rows: DataFrame, partitions: Sequence[Partition] | None = None) -> None:
         """Replace the partitions that ``rows`` has rows for; the files of all others stay untouched.
 
-        A table without partition columns is one partition.
+        A table without partition columns is one partition. A caller that names the ``partitions`` spares the
+        catalog a listing of all the others.
         """
         self._overwrite(table, rows, "dynamic")
+        self.register(table, partitions)
 
     def append(self, table: Table, rows: DataFrame) -> None:
         """Add rows without rewriting earlier ones. Repeating the call adds them again."""
@@ -150,22 +201,47 @@ class Lake:
         self._writer(table, rows).options(**attempt).mode("append").parquet(self.writable_path(table))
         self.register(table)
 
-    def rewrite(self, table: Table, rows: DataFrame) -> None:
-        """Like ``replace_partitions``, for rows that were computed from the table itself.
+    def rewrite(
+        self, table: Table, rows: DataFrame, partitions: Sequence[Partition] | None = None, whole: bool = False
+    ) -> None:
+        """Like ``replace_partitions``, or like ``replace`` if ``whole``, for rows computed from the table itself.
 
         Such rows cannot be computed again once the old files are gone. They are therefore staged and noted
-        first, so that ``read_for_update`` can finish the swap after a stop.
+        first, so that ``recover`` can finish after a stop.
         """
         with files.staging_folder(self.spark, self.work_path(table)) as staged:
             self._conformed(table, rows).write.mode("append").parquet(staged)
-            self._note_rewrite(table, staged)
-            self._finish_rewrite(table, staged)
+            mode = "static" if whole else "dynamic"
+            self._note_unfinished(table, {"staged": staged, "mode": mode, "partitions": partitions})
+            self.recover(table)
+
+    def swap_partitions(self, table: Table, rows: DataFrame, partitions: Sequence[Partition]) -> None:
+        """Like ``rewrite`` for large ``partitions``: the rows are written once, and folders are then exchanged.
+
+        Nothing is deleted. The replaced files stay under the table's work folder until they are expired.
+        """
+        swap = f"{self.work_path(table)}/swap-{uuid.uuid4().hex}"
+        self._writer(table, table.clustered(rows)).parquet(f"{swap}/new")
+        self._note_unfinished(table, {"swap": swap, "partitions": partitions})
+        self.recover(table)
+
+    def recover(self, table: Table) -> None:
+        """Finish the table's noted rewrite or swap, if there is one. This can itself be stopped and repeated."""
+        unfinished = self._unfinished(table)
+        if not unfinished:
+            return
+        if "swap" in unfinished:
+            for partition in unfinished["partitions"]:
+                self._exchange(table, unfinished["swap"], table.folder_of(partition))
+        else:
+            staged = self.spark.read.schema(ddl(table.columns)).parquet(unfinished["staged"])
+            self._overwrite(table, staged, unfinished["mode"])
+        self.register(table, unfinished.get("partitions"))
+        self._note_unfinished(table, {})
 
     def read_for_update(self, table: Table) -> DataFrame:
-        """The table's rows, after finishing a ``rewrite`` that was stopped halfway."""
-        if staged := self._unfinished_rewrite(table):
-            log.warning("finishing a stopped rewrite of %s from %s", self.identifier(table), staged)
-            self._finish_rewrite(table, staged)
+        """The table's rows, after finishing a change that was stopped halfway."""
+        self.recover(table)
         return self.read(table)
 
     def upsert(self, table: Table, changes: DataFrame, key: Sequence[str]) -> None:
@@ -182,22 +258,38 @@ class Lake:
         location = text(f"{self.root}/{layer}")
         self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {self.namespace(layer)} LOCATION {location}")
 
-    def register(self, table: Table) -> None:
-        """Point the catalog at the table's files and partitions. An entry that is right is kept."""
+    def register(self, table: Table, partitions: Sequence[Partition] | None = None) -> None:
+        """Point the catalog at the table's files. An entry that is right is kept, and then gains just ``partitions``.
+
+        Without them, all of the table's partitions are looked for.
+        """
         name = self.identifier(table)
         if self._is_registered(table) and self._is_declared_as(table):
             self.spark.catalog.refreshTable(name)
         else:
-            partitioning = f"PARTITIONED BY ({', '.join(table.partition_by)})" if table.partition_by else ""
-            self.create_namespace(table.layer)
-            self.spark.sql(f"DROP TABLE IF EXISTS {name}")
-            self.spark.sql(
-                f"CREATE TABLE {name} ({ddl(table.columns)}) USING parquet OPTIONS (compression 'snappy') "
-                f"{partitioning} LOCATION {text(self.path(table))}"
-            )
-        if table.partition_by:
+            self._declare(table)
+            partitions = None
+        if partitions is not None:
+            self._add_partitions(table, partitions)
+        elif table.partition_by:
             self.spark.sql(f"REPAIR TABLE {name} SYNC PARTITIONS")
 
+    def declaration(self, layer: str, name: str) -> Table | None:
+        """The table as it was last registered, by any session. Files alone lack the types of partition columns."""
+        note = files.read_note(self.spark, f"{self.work_path(Table(layer, name, {}))}/declaration")
+        if not note:
+            return None
+        columns, partition_by = json.loads(note)
+        return Table(layer, name, columns, tuple(partition_by))
+
+    def entries(self, layer: str, pattern: str = "*") -> list[CatalogEntry]:
+        """What the catalog has in a layer's namespace, whichever lake it belongs to."""
+        if not self.spark.catalog.databaseExists(self.namespace(layer)):
+            return []
+        listed = self.spark.sql(f"SHOW TABLE EXTENDED IN {self.namespace(layer)} LIKE {text(pattern)}").collect()
+        details = (dict(re.findall(r"^(\w+): (.*)", row.information, re.M)) for row in listed if not row.isTemporary)
+        return [CatalogEntry(d["Type"], d.get("Location", ""), d.get("Comment") == _SCRATCH_COMMENT) for d in details]
+
     def require(self, *tables: Table) -> None:
         """Make sure that the catalog has the tables; fail, naming them all, if some were never written."""
         absent = [self.identifier(table) for table in tables if not self.exists(table)]
@@ -230,16 +322,36 @@ class Lake:
             catalog.setCurrentDatabase(previous)
 
     def _is_registered(self, table: Table) -> bool:
-        name = self.identifier(table)
-        if not self.spark.catalog.tableExists(name):
-            return False
-        details = dict(row[:2] for row in self.spark.sql(f"DESCRIBE TABLE EXTENDED {name}").collect())
-        if details.get("Type") != "EXTERNAL":
-            raise ConfigurationError(f"{name} is not an external table; taking over its name would delete its data")
-        return details.get("Location") == self.path(table)
+        name, entries = self.identifier(table), self.entries(table.layer, table.name)
+        for entry in entries:
+            if entry.kind != "EXTERNAL":
+                raise ConfigurationError(f"{name} is not an external table; taking over its name would delete its data")
+            if self.scratch and not entry.is_scratch:
+                raise ConfigurationError(f"{name} belongs to the lake that holds {entry.location}")
+        return any(entry.location == self.path(table) for entry in entries)
 
     def _is_declared_as(self, table: Table) -> bool:
-        return dict(self.spark.table(self.identifier(table)).dtypes) == dict(table.columns)
+        same_columns = dict(self.spark.table(self.identifier(table)).dtypes) == dict(table.columns)
+        return same_columns and self.declaration(table.layer, table.name) == table
+
+    def _declare(self, table: Table) -> None:
+        name = self.identifier(table)
+        partitioning = f"PARTITIONED BY ({', '.join(table.partition_by)})" if table.partition_by else ""
+        comment = f"COMMENT {text(_SCRATCH_COMMENT)}" if self.scratch else ""
+        self.create_namespace(table.layer)
+        self.spark.sql(f"DROP TABLE IF EXISTS {name}")
+        files.write_note(self.spark, f"{self.work_path(table)}/declaration", json.dumps([table.columns, table.partition_by]))
+        self.spark.sql(
+            f"CREATE TABLE {name} ({ddl(table.columns)}) USING parquet OPTIONS (compression 'snappy') "
+            f"{partitioning} LOCATION {text(self.path(table))} {comment}"
+        )
+
+    def _add_partitions(self, table: Table, partitions: Sequence[Partition]) -> None:
+        written = [p for p in partitions if files.exists(self.spark, f"{self.path(table)}/{table.folder_of(p)}")]
+        specs = [table.folder_of(partition).replace("/", ", ").replace(_NULL_PARTITION, "NULL") for partition in written]
+        if specs:
+            clauses = " ".join(f"PARTITION ({spec})" for spec in specs)
+            self.spark.sql(f"ALTER TABLE {self.identifier(table)} ADD IF NOT EXISTS {clauses}")
 
     @staticmethod
     def _conformed(table: Table, rows: DataFrame) -> DataFrame:
@@ -251,14 +363,16 @@ class Lake:
     def _overwrite(self, table: Table, rows: DataFrame, mode: str) -> None:
         writer = self._writer(table, rows).mode("overwrite").option("partitionOverwriteMode", mode)
         writer.parquet(self.writable_path(table))
-        self.register(table)
 
-    def _unfinished_rewrite(self, table: Table) -> str:
-        return files.read_note(self.spark, f"{self.work_path(table)}/rewrite")
+    def _exchange(self, table: Table, swap: str, folder: str) -> None:
+        current, new = f"{self.writable_path(table)}/{folder}", f"{swap}/new/{folder}"
+        if files.exists(self.spark, new):
+            if files.exists(self.spark, current):
+                files.move(self.spark, current, f"{swap}/replaced/{folder}")
+            files.move(self.spark, new, current)
 
-    def _note_rewrite(self, table: Table, staged: str) -> None:
-        files.write_note(self.spark, f"{self.work_path(table)}/rewrite", staged)
+    def _unfinished(self, table: Table) -> dict:
+        return json.loads(files.read_note(self.spark, f"{self.work_path(table)}/unfinished") or "{}")
 
-    def _finish_rewrite(self, table: Table, staged: str) -> None:
-        self.replace_partitions(table, self.spark.read.schema(ddl(table.columns)).parquet(staged))
-        self._note_rewrite(table, "")
+    def _note_unfinished(self, table: Table, change: Mapping) -> None:
+        files.write_note(self.spark, f"{self.work_path(table)}/unfinished", json.dumps(change))

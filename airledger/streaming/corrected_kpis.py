@@ -1,57 +1,39 @@
 """Monthly airline KPIs in which a correction takes the place of the flight's earlier report.
 
-It is kept like a ledger. A report that becomes its flight's newest is booked with sign 1, and the one it
-replaces is booked again with sign -1. The signed measures are added to a running balance, from which the KPIs
-follow. A batch never overwrites what it reads, so repeating it after a stop changes nothing.
+A narrow table holds the one report that stands for each flight. A batch competes with the months that it is about,
+and those months' KPIs are then taken afresh from the winners, which withdraws the share of every replaced
+report. So a batch's cost depends on those months alone, and repeating it after a stop changes nothing.
 """
 
-from functools import partial
-
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from airledger.operators import kpis
-from airledger.operators.corrections import HAS_FLIGHT_KEY, VERSION, ledger_entries
+from airledger.operators.corrections import HAS_FLIGHT_KEY, VERSION, newest_reports
 from airledger.plans import silver
 from airledger.schemas import FLIGHT_KEY, REPORTS
-from airledger.sources.lake import Lake, Table, in_partitions_of
+from airledger.sources.lake import Lake, Table
 from airledger.streaming.runner import start
 
 _GRAIN = kpis.MONTHLY_BY_YEAR
 _REPORT = {name: REPORTS[name] for name in (*FLIGHT_KEY, *VERSION, "departure_delay", "arrival_delay", "cancelled")}
-_MEASURED = {name: {**REPORTS, **kpis.MEASURE_COLUMNS}[name] for name in (*_GRAIN.keys, *_GRAIN.measures)}
 
-LEDGER = Table(
-    silver.LAYER, "report_ledger", _REPORT | {"sign": "int", "batch_id": "bigint"}, ("year", "month", "batch_id")
-)
-# Batches take turns in two slots: each reads the balance from one and writes the new balance to the other.
-BALANCE = Table(silver.LAYER, "kpi_balance", _MEASURED | {"slot": "int"}, ("slot",))
+STANDING = Table(silver.LAYER, "standing_reports", _REPORT, ("year", "month"))
 CORRECTED_KPIS = Table(silver.LAYER, "corrected_monthly", _GRAIN.columns, ("year", "month"))
 
 
-def book_batch(lake: Lake, reports: DataFrame, batch_id: int) -> None:
-    """Book one batch of reports and bring the KPIs of the months that it touches up to date."""
+def apply_batch(lake: Lake, reports: DataFrame) -> None:
+    """Let a batch of reports replace older ones, and bring the KPIs of the months that it touches up to date."""
     reports = reports.where(HAS_FLIGHT_KEY).selectExpr(*_REPORT)
-    touched = in_partitions_of(CORRECTED_KPIS, reports)
-
-    accepted = lake.read(LEDGER).where(f"{touched} AND batch_id < {batch_id:d} AND sign = 1").selectExpr(*_REPORT)
-    entries = ledger_entries(accepted, reports).hint("rebalance", "year", "month")
-    lake.replace_partitions(LEDGER, entries.withColumn("batch_id", F.lit(batch_id)))
-
-    slot = batch_id % 2
-    booked = kpis.measure(lake.read(LEDGER).where(f"batch_id = {batch_id:d}"), _GRAIN, weight="sign")
-    brought_forward = lake.read(BALANCE).where(f"slot <> {slot}").drop("slot")
-    balance = brought_forward.unionByName(booked).groupBy(*_GRAIN.keys).agg(*kpis.added_up(_GRAIN.measures))
-    lake.replace_partitions(BALANCE, balance.withColumn("slot", F.lit(slot)))
-
-    changed = lake.read(BALANCE).where(f"slot = {slot} AND {touched}")
-    lake.replace_partitions(CORRECTED_KPIS, kpis.finish(changed, _GRAIN))
+    lake.recover(STANDING)
+    if months := STANDING.partitions_of(reports):
+        contenders = lake.read_partitions(STANDING, months).unionByName(reports)
+        lake.rewrite(STANDING, STANDING.clustered(newest_reports(contenders)), months)
+        lake.replace_partitions(CORRECTED_KPIS, kpis.summarize(lake.read_partitions(STANDING, months), _GRAIN), months)
 
 
 def track_corrected_kpis(lake: Lake, reports: DataFrame, every: str | None = None) -> StreamingQuery:
     """Keep ``corrected_monthly``: KPIs per year, month and airline over each flight's newest report."""
-    lake.create(LEDGER)
-    lake.create(BALANCE)
-    writer = reports.selectExpr(*_REPORT).writeStream.foreachBatch(partial(book_batch, lake))
+    lake.create(STANDING)
+    writer = reports.selectExpr(*_REPORT).writeStream.foreachBatch(lambda batch, _: apply_batch(lake, batch))
     return start(writer, lake, CORRECTED_KPIS, every)

@@ -1,5 +1,9 @@
 """Tables of individual flight reports, kept from the stream."""
 
+from collections.abc import Iterable, Iterator
+
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
@@ -31,14 +35,33 @@ def enrich_reports(
     return start(_appending(enriched, lake, ENRICHED_REPORTS), lake, ENRICHED_REPORTS, every)
 
 
+def _first_in_task(reports: DataFrame) -> DataFrame:
+    """Drop repeats of a ``digest`` among nearby rows, so that a flood of one report is gone before the shuffle.
+
+    A stream's own ``dropDuplicates`` has no such step. Only the last batch's digests are remembered.
+    """
+
+    def thin_out(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        previous = None
+        for batch in batches:
+            digests = batch["digest"].unique()
+            fresh = digests if previous is None else digests.filter(pc.invert(pc.is_in(digests, previous)))
+            yield batch.take(pc.index_in(fresh, batch["digest"]))
+            previous = digests
+
+    return reports.mapInArrow(thin_out, reports.schema)
+
+
 def drop_resends(lake: Lake, reports: DataFrame, every: str | None = None) -> StreamingQuery:
     """Append the first sighting of each version of a flight to ``distinct_reports``.
 
-    A resend can come months after the original, so there is no watermark and nothing is ever forgotten.
+    A resend can come months after the original, so there is no watermark. The state is one SHA-256 per version,
+    on disk, and a batch looks up only its own.
     """
-    # The state compares bytes; adding zero makes -0.0 the same as 0.0.
+    # Adding zero makes -0.0 the same as 0.0.
     values = [f"{name} + 0D AS {name}" if data_type == "double" else name for name, data_type in FLIGHTS.items()]
-    writer = _appending(reports.selectExpr(*values).dropDuplicates(), lake, DISTINCT_REPORTS)
+    digested = reports.selectExpr(*values).selectExpr("*", "unhex(sha2(to_json(struct(*)), 256)) AS digest")
+    writer = _appending(_first_in_task(digested).dropDuplicates(["digest"]).drop("digest"), lake, DISTINCT_REPORTS)
     return start(writer, lake, DISTINCT_REPORTS, every, large_state(lake.spark))
 
 

@@ -56,20 +56,35 @@ def test_shuffled_batches_with_a_repeated_one_give_the_batch_answer(spark, lake,
 
 
 def test_a_correction_withdraws_the_earlier_report_and_a_stale_one_changes_nothing(spark, lake):
-    for stored in (corrected_kpis.LEDGER, corrected_kpis.BALANCE):
-        lake.create(stored)
-
-    def kpis_after(batch_id, *rows):
-        corrected_kpis.book_batch(lake, spark.createDataFrame(arrow_table(REPORTS, rows)), batch_id)
+    def kpis_after(*rows):
+        corrected_kpis.apply_batch(lake, spark.createDataFrame(arrow_table(REPORTS, rows)))
         return [row[3:] for row in rows_of(lake.read(corrected_kpis.CORRECTED_KPIS))]
 
-    assert kpis_after(0, report(5, minute=1, cancelled=1)) == [(1, 0, 1, 0.0, 0.0)]
-    assert kpis_after(1, report(6, airline=None)) == [(1, 0, 1, 0.0, 0.0)]
-    assert kpis_after(2, report(1, minute=2, arrival_delay=9)) == [(1, 0, 0, 9.0, 100.0)]
-    assert kpis_after(3, report(9, minute=1, arrival_delay=99)) == [(1, 0, 0, 9.0, 100.0)]
-    assert rows_of(lake.read(corrected_kpis.LEDGER).select("batch_id", "record_id", "sign")) == [
-        (0, 5, 1), (2, 1, 1), (2, 5, -1)
-    ]
+    assert kpis_after(report(5, minute=1, cancelled=1)) == [(1, 0, 1, 0.0, 0.0)]
+    assert kpis_after(report(6, airline=None)) == [(1, 0, 1, 0.0, 0.0)]
+    assert kpis_after(report(1, minute=2, arrival_delay=9)) == [(1, 0, 0, 9.0, 100.0)]
+    assert kpis_after(report(9, minute=1, arrival_delay=99)) == [(1, 0, 0, 9.0, 100.0)]
+    assert rows_of(lake.read(corrected_kpis.STANDING).select("record_id")) == [(1,)]
+
+
+def test_a_batch_lists_and_registers_no_more_than_the_one_before_it(spark, lake, monkeypatch):
+    metrics = spark._jvm.org.apache.spark.metrics.source.HiveCatalogMetrics.METRIC_FILES_DISCOVERED()
+    statements, costs, run_sql = [], [], spark.sql
+    monkeypatch.setattr(spark, "sql", lambda statement: statements.append(statement) or run_sql(statement))
+    for month in range(2, 7):
+        statements.clear()
+        files_before = metrics.getCount()
+        batch = [report(month, minute=month), report(-month, month=month)]
+        corrected_kpis.apply_batch(lake, spark.createDataFrame(arrow_table(REPORTS, batch)))
+        costs.append((metrics.getCount() - files_before, *map("".join(statements).count, ("PARTITION (", "REPAIR"))))
+    assert costs[1:] == [(costs[1][0], 4, 0)] * 4
+    assert spark.table(lake.identifier(corrected_kpis.CORRECTED_KPIS)).count() == 6
+
+
+def test_a_flood_of_resends_leaves_each_task_once(spark, settings):
+    settings("spark.sql.execution.arrow.maxRecordsPerBatch", "50")
+    flood = spark.range(0, 3000, numPartitions=2).selectExpr("binary(string(if(id % 3 = 0, 0, id))) AS digest")
+    assert reports._first_in_task(flood).count() == 2000 + 2
 
 
 def test_a_running_query_drops_a_record_once_it_is_overtaken(spark, lake, tmp_path):
