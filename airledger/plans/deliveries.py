@@ -1,37 +1,78 @@
-"""Load an inbox of deliveries, each of them whole or not at all."""
+"""Load inboxes of deliveries, each delivery whole or not at all.
+
+A run writes its rows to three tables under a load number of its own, and then publishes all of them at once by
+adding that number to ``delivery_loads``. Readers use the views ``delivered_flights``, ``delivered_airlines`` and
+``delivered_airports``, which show published loads only.
+"""
 
 from dataclasses import replace
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from airledger.functions.sql import named
 from airledger.operators.cleaning import parse_fields
 from airledger.operators.combining import KeySet, union_all
 from airledger.operators.deliveries import delivered_fields, refusal_reasons
 from airledger.plans import bronze
-from airledger.runtime import checkpointed
+from airledger.runtime import checkpointed, concurrently, small_table
 from airledger.schemas import SOURCES
 from airledger.sources.csv import CsvLines
 from airledger.sources.lake import Lake, Table
 
+LOADS = Table(bronze.LAYER, "delivery_loads", {"load_no": "int"})
 TABLES = {
-    source: Table(bronze.LAYER, f"delivered_{source}", {"delivery_id": "bigint", **columns})
+    source: Table(bronze.LAYER, f"delivery_{source}", {"delivery_id": "bigint", **columns, **LOADS.columns}, ("load_no",))
     for source, columns in SOURCES.items()
 }
-_ROW_COUNTS = {"airline_rows": TABLES["airlines"], "airport_rows": TABLES["airports"], "flight_rows": TABLES["flights"]}
+_ROW_COUNTS = {"airline_rows": "airlines", "airport_rows": "airports", "flight_rows": "flights"}
+
+
+def _published(lake: Lake, source: str) -> str:
+    return f"""
+        SELECT delivery_id, {", ".join(SOURCES[source])} FROM {lake.identifier(TABLES[source])}
+        WHERE load_no IN (SELECT load_no FROM {lake.identifier(LOADS)})"""
+
+
+def create_views(lake: Lake) -> None:
+    """Give the catalog the three views of published rows."""
+    for source in SOURCES:
+        view = f"{lake.namespace(bronze.LAYER)}.delivered_{source}"
+        lake.spark.sql(f"CREATE OR REPLACE VIEW {view} AS {_published(lake, source)}")
+
+
+def read_delivered(lake: Lake, source: str) -> DataFrame:
+    """The published ``flights``, ``airlines`` or ``airports``, with their ``delivery_id``."""
+    return lake.spark.sql(_published(lake, source))
+
+
+def _load(lake: Lake, inbox: CsvLines) -> None:
+    """Write and publish one load. After a stop its number is still free, so the next load replaces what it left."""
+    load_no, fields = lake.read(LOADS).count() + 1, delivered_fields(inbox)
+
+    def write(source: str) -> None:
+        rows = parse_fields(fields[source], SOURCES[source]).withColumn("load_no", F.lit(load_no))
+        lake.replace_partitions(TABLES[source], rows, [(load_no,)])
+
+    concurrently(lake.spark, write, SOURCES)
+    lake.append(LOADS, small_table(lake.spark, [(load_no,)], "load_no int"))
 
 
 def load_deliveries(lake: Lake, inbox: CsvLines) -> DataFrame:
-    """Replace the three delivery tables by the inbox's acceptable deliveries, and report on every delivery.
+    """Add the inbox's acceptable deliveries that are not loaded yet, and report on each delivery of the inbox.
 
     Every delivery is checked before the first write, so a refused delivery never has a row in any table.
     """
     checked = checkpointed(refusal_reasons(inbox))
-    accepted = KeySet(checked.where("reason IS NULL").select("delivery_id"))
-    fields = delivered_fields(replace(inbox, data=accepted.keep(inbox.data)))
-    lake.replace_all({table: parse_fields(fields[source], SOURCES[source]) for source, table in TABLES.items()})
+    lake.create_namespace(bronze.LAYER)
+    concurrently(lake.spark, lake.create, [LOADS, *TABLES.values()])
+    create_views(lake)
+    accepted = checked.where("reason IS NULL").select("delivery_id")
+    new = checkpointed(accepted.join(read_delivered(lake, "airlines"), "delivery_id", "anti"))
+    if not new.isEmpty():
+        _load(lake, replace(inbox, data=KeySet(new).keep(inbox.data)))
 
-    stored = [lake.read(table).selectExpr("delivery_id", f"1 AS {name}") for name, table in _ROW_COUNTS.items()]
+    stored = [read_delivered(lake, source).selectExpr("delivery_id", f"1 AS {name}") for name, source in _ROW_COUNTS.items()]
     counts = union_all(stored).groupBy("delivery_id").agg(*named({name: f"count({name})" for name in _ROW_COUNTS}))
     return checked.join(counts, "delivery_id", "left").selectExpr(
         "delivery_id", "reason IS NULL AS loaded", "reason", *(f"coalesce({name}, 0) AS {name}" for name in _ROW_COUNTS)

@@ -1,8 +1,10 @@
 """Lakes for single runs."""
 
+import uuid
+
 from pyspark.sql import SparkSession
 
-from airledger.plans import bronze
+from airledger.plans import bronze, layers
 from airledger.runtime import scratch_folder
 from airledger.sources.dataset import table_path
 from airledger.sources.lake import Lake
@@ -10,10 +12,14 @@ from airledger.sources.lake import Lake
 PREFIX_SETTING = "spark.airledger.namespacePrefix"
 
 
-def scratch_lake(spark: SparkSession, data_dir: str | None = None) -> Lake:
+def scratch_lake(spark: SparkSession, data_dir: str | None = None, usual_names: bool = False) -> Lake:
     """A new lake in the shared folder. Given a data folder, its tables serve as Bronze without being copied.
 
-    On a catalog that others use, set ``spark.airledger.namespacePrefix`` to keep these tables apart.
+    It gets namespaces of its own. With ``usual_names`` it takes ``flights_bronze`` and its two siblings instead,
+    but only while they hold nothing except other scratch tables.
     """
     mounts = {table: table_path(data_dir, name) for name, table in bronze.TABLES.items()} if data_dir else None
-    return Lake(spark, scratch_folder(spark, "lake"), spark.conf.get(PREFIX_SETTING, "flights"), mounts)
+    lake = Lake(spark, scratch_folder(spark, "lake"), spark.conf.get(PREFIX_SETTING, "flights"), mounts, scratch=True)
+    if usual_names and all(entry.is_scratch for layer in layers.LAYERS for entry in lake.entries(layer)):
+        return lake
+    return Lake(spark, lake.root, f"{lake.prefix}_scratch_{uuid.uuid4().hex[:12]}", mounts, scratch=True)

@@ -6,8 +6,10 @@ from airledger import schemas
 from airledger.errors import MissingSourceError, ValidationError
 from airledger.operators import kpis
 from airledger.plans import batches, bronze, corrections, deliveries, kpi_updates, quarantine, silver
+from airledger.sources import files
 from airledger.sources.csv import CsvLines
 from airledger.sources.dataset import read_table
+from airledger.sources.lake import Lake
 from tests.awkward import DELIVERIES
 from tests.support import data_files, flights, report, rows_of, table
 
@@ -32,11 +34,27 @@ def test_batches_are_appended_once_without_touching_earlier_files(spark, lake):
     assert spark.table(lake.identifier(bronze.FLIGHTS)).count() == 1
 
 
-def test_a_half_loaded_batch_is_completed(spark, lake):
+def test_a_half_loaded_batch_is_completed(spark, lake, monkeypatch):
+    def append_one_record_and_stop(target, rows):
+        Lake.append(lake, target, rows.where("record_id = 2"))
+        raise InterruptedError
+
     batches.load_first(lake, flights(spark, {}))
-    lake.append(batches.BATCHED_FLIGHTS, reports(spark, report(2)))
-    batches.append_batches(lake, reports(spark, report(1), report(2), report(3)))
-    assert rows_of(lake.read(batches.BATCHED_FLIGHTS).select("record_id")) == [(1,), (2,), (3,), (None,)]
+    offered = reports(spark, report(1), report(2), report(3))
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(lake, "append", append_one_record_and_stop)
+        batches.append_batches(lake, offered)
+    assert batches.append_batches(lake, offered) == [batches.BatchReport(1, 2, 4)]
+    assert batches.append_batches(lake, reports(spark, report(1), report(2), report(4))) == [batches.BatchReport(1, 1, 5)]
+    assert rows_of(lake.read(batches.BATCHED_FLIGHTS).select("record_id")) == [(1,), (2,), (3,), (4,), (None,)]
+
+
+def test_new_and_repeated_batches_never_read_the_table(spark, lake, monkeypatch):
+    batches.load_first(lake, flights(spark, {}))
+    monkeypatch.setattr(lake, "read", lambda _table: pytest.fail("the table was read"))
+    batches.append_batches(lake, reports(spark, report(1)))
+    outcome = batches.append_batches(lake, reports(spark, report(1), report(2, batch_no=2)))
+    assert outcome == [batches.BatchReport(1, 0, 2), batches.BatchReport(2, 1, 3)]
 
 
 def test_task_output_that_a_killed_append_left_behind_is_not_published(spark, lake):
@@ -114,13 +132,14 @@ def test_corrections_in_any_order_and_grouping_give_the_same_rows(spark, lake):
 
 
 def test_a_merge_that_stops_while_swapping_files_loses_nothing(spark, lake, monkeypatch):
-    def lose_january_and_stop(table, _rows):
-        flights(spark).drop("year", "month").write.mode("overwrite").parquet(f"{lake.path(table)}/year=2015/month=1")
+    def lose_january_and_stop(*arguments):
+        move(*arguments)
         raise InterruptedError
 
+    move = files.move
     corrections.load_target(lake, flights(spark, *_FIRST_LOAD))
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(lake, "replace_partitions", lose_january_and_stop)
+        patch.setattr(files, "move", lose_january_and_stop)
         corrections.apply_reports(lake, reports(spark, *_CORRECTIONS))
     assert len(current(lake)) == 1
 
@@ -138,6 +157,40 @@ def test_refused_deliveries_leave_no_rows_even_on_a_rerun(spark, lake, awkward_d
     assert rows_of(lake.read(deliveries.TABLES["airlines"]).groupBy("delivery_id").count()) == [(0, 2), (1, 2), (2, 2)]
 
 
+def test_a_stopped_load_shows_no_half_delivery_and_later_inboxes_add_to_earlier_ones(spark, lake, awkward_data, monkeypatch):
+    def load(condition):
+        deliveries.load_deliveries(lake, CsvLines.of(read_table(spark, awkward_data, "inbox_csv").where(condition)))
+
+    def write_all_but_airports(target, *arguments):
+        if target == deliveries.TABLES["airports"]:
+            raise InterruptedError
+        Lake.replace_partitions(lake, target, *arguments)
+
+    def visible():
+        views = (spark.table(f"{lake.namespace('bronze')}.delivered_{source}") for source in schemas.SOURCES)
+        return [{row.delivery_id for row in view.collect()} for view in views]
+
+    load("delivery_id = 0")
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(lake, "replace_partitions", write_all_but_airports)
+        load("delivery_id = 1")
+    assert visible() == [{0}] * 3
+    load("delivery_id = 2")
+    assert visible() == [{0, 2}] * 3
+
+
+def test_a_rewrite_that_stops_after_losing_the_old_files_is_finished(spark, lake, airlines, monkeypatch):
+    def lose_everything_and_stop(target, rows, mode):
+        Lake._overwrite(lake, target, rows.limit(0), mode)
+        raise InterruptedError
+
+    lake.replace(bronze.AIRLINES, airlines)
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(lake, "_overwrite", lose_everything_and_stop)
+        lake.rewrite(bronze.AIRLINES, lake.read(bronze.AIRLINES).where("iata_code <> 'AA'"))
+    assert (lake.read(bronze.AIRLINES).count(), lake.read_for_update(bronze.AIRLINES).count()) == (0, 3)
+
+
 def test_quarantine_notices_when_a_repeated_code_multiplies_flights(spark, lake, airlines, airports):
     tables = {bronze.FLIGHTS: flights(spark, {}), bronze.AIRLINES: airlines, bronze.AIRPORTS: airports.union(airports)}
     lake.replace_all(tables)
