@@ -1,9 +1,11 @@
 """Bronze: the source files as typed tables, one row per data line."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from airledger.operators.cleaning import parse_fields
 from airledger.operators.quality import require_filled
 from airledger.runtime import concurrently
 from airledger.schemas import NAME_COLUMNS, SOURCES
@@ -15,25 +17,29 @@ TABLES = {name: Table(LAYER, name, columns) for name, columns in SOURCES.items()
 FLIGHTS, AIRLINES, AIRPORTS = TABLES["flights"], TABLES["airlines"], TABLES["airports"]
 
 
-def _validated_rows(spark: SparkSession, name: str, source_dir: str) -> DataFrame:
+def validated_source(spark: SparkSession, name: str, source_dir: str) -> CsvSource:
+    """One of the three sources, once it is known to have data, its required columns and no missing code."""
     source = CsvSource.in_folder(spark, name, source_dir)
     source.validate()
-    rows = source.rows()
     if name in NAME_COLUMNS:
-        require_filled(name, rows, "iata_code")
-    return rows
+        require_filled(name, source.rows(), "iata_code")
+    return source
 
 
 def _ingest(lake: Lake, source_dir: str, names: Sequence[str]) -> list[TableSize]:
     spark = lake.spark
-    validated = concurrently(spark, lambda name: _validated_rows(spark, name, source_dir), names)
+    sources = concurrently(spark, lambda name: validated_source(spark, name, source_dir), names)
     lake.create_namespace(LAYER)
 
-    def write(name: str) -> TableSize:
-        lake.replace(TABLES[name], validated[name])
+    def write(table: Table, fields: DataFrame) -> DataFrame:
+        lake.replace(table, parse_fields(fields, table.columns))
+        return lake.read(table)
+
+    def load(name: str) -> TableSize:
+        sources[name].load(partial(write, TABLES[name]))
         return lake.measure(TABLES[name])
 
-    return list(concurrently(spark, write, names).values())
+    return list(concurrently(spark, load, names).values())
 
 
 def run_bronze(lake: Lake, source_dir: str) -> list[TableSize]:

@@ -66,6 +66,17 @@ def compacted(rows: DataFrame) -> DataFrame:
     return rows.hint("rebalance")
 
 
+def one_split_per_task(spark: SparkSession) -> SparkSession:
+    """A session like this one whose file scans never put two files, or two parts of one, in the same task."""
+    session = spark.newSession()
+    inherited = session.conf.getAll
+    for key, value in spark.conf.getAll.items() - inherited.items():
+        session.conf.set(key, value)
+    session.conf.set("spark.sql.files.openCostInBytes", session.conf.get("spark.sql.files.maxPartitionBytes"))
+    session.conf.unset("spark.sql.files.maxPartitionNum")
+    return session
+
+
 def core_count(spark: SparkSession) -> int:
     """How many tasks to use for work that is heavy on the processor but small in bytes.
 

@@ -33,6 +33,11 @@ class Database:
         self.spark, self.url, self.connections = spark, url, connections
         self._properties = dict(properties or {})
 
+    @property
+    def is_derby(self) -> bool:
+        """Whether it is a Derby database, which measures and compares text in its own way."""
+        return self.url.startswith("jdbc:derby:")
+
     @classmethod
     def from_session(cls, spark: SparkSession) -> "Database":
         """The database named by the session's ``spark.airledger.jdbc.url``, ``.user`` and ``.password``.

@@ -1,18 +1,17 @@
 """Ingest flight CSV files as they land in a folder."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from airledger.operators.cleaning import parse_fields
 from airledger.plans import bronze
 from airledger.schemas import FLIGHTS
 from airledger.sources.csv import CsvSource
 from airledger.sources.lake import Lake, Table
 from airledger.streaming.runner import start
 
-LANDED_FLIGHTS = Table(
-    bronze.LAYER, "landed_flights", {"file_name": "string", **FLIGHTS, "load_no": "bigint"}, partition_by=("load_no",)
-)
+_ORIGIN = {"file_name": "string", "file_path": "string"}
+LANDED_FLIGHTS = Table(bronze.LAYER, "landed_flights", {**_ORIGIN, **FLIGHTS, "load_no": "bigint"}, ("load_no",))
 
 _FILE_LISTING = "path string, modificationTime timestamp, length bigint, content binary"
 
@@ -29,11 +28,15 @@ def ingest_landing_folder(
     """
 
     def load(new_files: DataFrame, load_no: int) -> None:
-        paths = [file.path for file in new_files.collect()]
-        if paths:
+        def write(fields: DataFrame) -> DataFrame:
+            rows = parse_fields(fields, FLIGHTS).selectExpr("*", "line_order.file_path", f"{load_no:d} AS load_no")
+            lake.replace_partitions(LANDED_FLIGHTS, rows, [(load_no,)])
+            return lake.read_partitions(LANDED_FLIGHTS, [(load_no,)])
+
+        if paths := [file.path for file in new_files.collect()]:
             source = CsvSource(lake.spark, "flights", paths)
             source.validate(allow_empty=True)
-            lake.replace_partitions(LANDED_FLIGHTS, source.rows().withColumn("load_no", F.lit(load_no)))
+            source.load(write)
 
     arrivals = (
         lake.spark.readStream.format("binaryFile")

@@ -10,7 +10,7 @@ from airledger.errors import ConfigurationError, MissingSourceError, ValidationE
 from airledger.plans import bronze, gold, layers, silver
 from airledger.queries import analysis
 from airledger.queries import layers as layer_queries
-from airledger.queries.workspace import scratch_lake
+from airledger.queries.workspace import PREFIX_SETTING, scratch_lake
 from airledger.sources.csv import CsvLines, CsvSource
 from airledger.sources.lake import Lake
 from tests.awkward import CODE_FILES, FLIGHT_FILES
@@ -35,6 +35,18 @@ def test_files_are_read_like_line_tables(spark, lake, tmp_path):
     assert all(name.endswith(".snappy.parquet") for name in data_files(lake.path(bronze.FLIGHTS)))
 
 
+def test_lines_of_tabs_and_repeated_headers_are_data(spark, lake, tmp_path):
+    content = f"{HEADER}\n\t\n\x01\n{HEADER}\n \n2015,1,1,AA,1,LAX,SFO,0"
+    bronze.run_bronze(lake, write_files(tmp_path / "in", {"flights/a.csv": content, "flights/b.csv": content, **CODE_FILES}))
+    assert rows_of(lake.read(bronze.FLIGHTS).groupBy("airline").count()) == [("AA", 2), ("airline", 2), (None, 4)]
+
+
+def test_bronze_fails_if_it_writes_fewer_rows_than_it_read(lake, tmp_path, monkeypatch):
+    monkeypatch.setattr(lake, "replace", lambda target, rows: Lake.replace(lake, target, rows.where("line_order.row > 1")))
+    with pytest.raises(ValidationError, match="2 rows were written"):
+        bronze.run_bronze(lake, write_files(tmp_path / "in", SOURCES))
+
+
 def test_a_file_read_in_many_splits_keeps_its_header_and_order(spark, tmp_path, settings):
     body = "".join(f"LAX,{number},airline,SFO\r\n" for number in range(500))
     header = "\N{BYTE ORDER MARK}ORIGIN_AIRPORT,flight_number,airline,destination_airport\r\n"
@@ -53,6 +65,7 @@ def test_a_file_read_in_many_splits_keeps_its_header_and_order(spark, tmp_path,
     [
         ({"airports.csv": None}, MissingSourceError, "no airports file"),
         ({"flights.csv": f"{HEADER}\n  \n"}, ValidationError, "flights has no data line"),
+        ({"flights/may/_late.csv": HEADER}, ValidationError, "_late.csv is hidden"),
         ({"airlines.csv": ""}, ValidationError, "airlines has no data line"),
         ({"flights_2.csv": "airline,origin_airport\nAA,LAX"}, ValidationError, "destination_airport,flight_number"),
         ({"flights_2.csv": f"no header here\n{HEADER}"}, ValidationError, "flights_2.csv lacks"),
@@ -159,6 +172,16 @@ def test_a_managed_table_of_the_same_name_is_not_dropped(spark, lake, airlines,
     assert spark.table(lake.identifier(bronze.AIRLINES)).count() == 3
 
 
+def test_queries_leave_the_entries_of_a_real_lake_alone(spark, lake, awkward_data, settings):
+    lake.replace(bronze.FLIGHTS, flights(spark, {}))
+    silver.run_silver(lake)
+    settings(PREFIX_SETTING, lake.prefix)
+    assert analysis.month_over_month(spark, awkward_data).count() > 1 < layer_queries.run_silver(spark, awkward_data).count()
+    with pytest.raises(ConfigurationError, match="belongs to"):
+        Lake(spark, f"{lake.root}-other", lake.prefix, scratch=True).create(silver.MONTHLY)
+    assert spark.table(lake.identifier(silver.MONTHLY)).count() == 1
+
+
 def test_mounted_input_is_never_written(spark, awkward_data, airlines):
     with pytest.raises(ConfigurationError, match="read-only"):
         scratch_lake(spark, awkward_data).replace(bronze.AIRLINES, airlines)

@@ -8,14 +8,17 @@ from pyspark.sql import functions as F
 from airledger import runtime
 from airledger.errors import ConfigurationError
 from airledger.operators import kpis
-from airledger.operators.combining import BROADCAST_LIMIT_SETTING, KeySet, broadcast_if_small
+from airledger.operators.combining import BROADCAST_LIMIT_SETTING, KeySet, broadcast_if_small, look_up
+from airledger.operators.corrections import as_merge_target, winning_reports, with_winners
 from airledger.plans import silver
 from airledger.queries import analysis, forecasts, layers, raw_files, regression
 from airledger.queries import kpis as kpi_queries
+from airledger.sources.csv import CsvSource
 from airledger.sources.dataset import read_table
 from airledger.sources.jdbc import Database
 from airledger.sources.lake import in_partitions_of
-from tests.support import flights, physical_plan
+from tests.awkward import FLIGHT_FILES
+from tests.support import flights, physical_plan, write_files
 
 
 @pytest.fixture
@@ -70,6 +73,33 @@ def test_each_series_goes_to_python_once(plan_of, query):
     assert plan.count("ArrowEvalPython") == 1 and "BatchEvalPython" not in plan
 
 
+def test_csv_files_of_any_layouts_are_read_without_a_join_or_shuffle(spark, tmp_path, nothing_is_small):
+    plan = physical_plan(CsvSource.in_folder(spark, "flights", write_files(tmp_path, FLIGHT_FILES)).rows())
+    assert "FileScan text" in plan and not re.search("Exchange|Join|Python", plan)
+
+
+def test_durbin_watson_shuffles_flights_once(plan_of):
+    plan = plan_of(regression.ols_durbin_watson)
+    assert re.findall(r"Exchange (\w+)|MapInArrow", plan) == ["SinglePartition", "", "rangepartitioning"]
+
+
+def test_a_merge_scans_the_wide_rows_once_and_joins_them_once(plan_of, nothing_is_small):
+    def merged(spark, data_dir):
+        target = as_merge_target(read_table(spark, data_dir, "flights"))
+        return with_winners(target, winning_reports(target, read_table(spark, data_dir, "flight_batches")))
+
+    plan = plan_of(merged)
+    assert (plan.count("FileScan"), plan.count("Join")) == (1, 1)
+
+
+def test_a_hot_code_is_dealt_out_when_its_list_cannot_be_broadcast(spark, settings, nothing_is_small, airports):
+    settings("spark.sql.adaptive.enabled", "false")
+    rows = spark.range(0, 8000, numPartitions=16).selectExpr("if(id % 2 = 0, 'LAX', NULL) AS code")
+    per_task = look_up(rows, "code", airports, {"name": "airport"}).groupBy(F.spark_partition_id()).agg(F.count("name"))
+    named_rows = [row[1] for row in per_task.collect()]
+    assert sum(named_rows) == 4000 and max(named_rows) <= 2000
+
+
 def test_a_side_is_broadcast_only_if_it_measures_small(spark, settings):
     settings("spark.sql.autoBroadcastJoinThreshold", "-1")
     settings(BROADCAST_LIMIT_SETTING, "10000")

@@ -57,6 +57,20 @@ def test_load_enforces_the_model_and_is_all_or_nothing(database, lake, tmp_path,
     assert database.tables() == {"airlines", "airports", "flights"}
 
 
+def test_codes_that_differ_in_a_trailing_space_are_different_keys(database, lake, tmp_path):
+    files = {
+        "airlines.csv": "iata_code,airline\nAA,Alpha",
+        "airports.csv": "iata_code,airport\nLAX,Plain\nLAX ,Padded",
+        "flights.csv": "origin_airport\nLAX \n\t\nLAX\nLAX  ",
+    }
+    assert relational.load_relational(database, write_files(tmp_path, files), lake)["airports"] == 2
+    joined = 'SELECT "id", "airport" FROM flights JOIN airports ON "origin_airport_key" = "iata_code_key"'
+    assert rows_of(database.query(joined)) == [(1, "Padded"), (2, "Plain")]
+    assert rows_of(lake.read(relational.REJECTED_LINES).select("reasons")) == [("orphan:origin_airport",)] * 2
+    with pytest.raises(DatabaseError, match="constraint"), database.transaction() as execute:
+        execute("""INSERT INTO flights ("id", "origin_airport") VALUES (9, 'LAX  ')""")
+
+
 def test_load_fails_at_once_without_a_connection(spark, database, lake):
     with pytest.raises(DatabaseError, match="cannot connect"):
         relational.load_relational(Database(spark, "jdbc:derby:memory:absent"), "unused", lake)
