@@ -16,10 +16,13 @@ from airledger.plans import (
     analysis_report,
     batches,
     bronze,
+    catalog,
+    code_lists,
     corrections,
     delay_regression,
     deliveries,
     gold,
+    incremental_layers,
     kpi_updates,
     layers,
     quarantine,
@@ -27,7 +30,7 @@ from airledger.plans import (
     silver,
     traffic_forecast,
 )
-from airledger.runtime import checkpointed
+from airledger.runtime import checkpointed, stored
 from airledger.schemas import DELIVERY_LINES, SOURCES, ddl
 from airledger.sources.csv import CsvLines
 from airledger.sources.export import export_worst_arrivals_first
@@ -92,6 +95,18 @@ def _code_lists(lake: Lake, options: Namespace) -> None:
     bronze.ingest_code_lists(lake, options.source)
 
 
+def _new_edition(lake: Lake, options: Namespace) -> None:
+    """Replace the code lists, rebuild Gold, and print how many codes and flights changed."""
+    code_lists.replace_code_lists(lake, options.source).groupBy("table_name", "change").agg(
+        {"iata_code": "count", "affected_flights": "sum"}
+    ).show()
+
+
+def _repair_codes(lake: Lake, _options: Namespace) -> None:
+    """Save flights with five-digit airport codes replaced by the airports they stand for."""
+    code_lists.repair_airport_codes(lake)
+
+
 def _silver(lake: Lake, options: Namespace) -> None:
     """Rebuild the KPI tables from Bronze."""
     silver.run_silver(lake, options.by_year)
@@ -107,6 +122,11 @@ def _all_layers(lake: Lake, options: Namespace) -> None:
     layers.run_all_layers(lake, options.source).show(truncate=False)
 
 
+def _update_layers(lake: Lake, options: Namespace) -> None:
+    """Carry late reports and corrections through Bronze, Silver and Gold."""
+    incremental_layers.update_layers(lake, _reports(lake, options))
+
+
 def _reconcile(lake: Lake, _options: Namespace) -> None:
     """Print the flights per month in each layer."""
     layers.reconcile(lake).orderBy("month").show(100)
@@ -166,9 +186,9 @@ def _report(lake: Lake, _options: Namespace) -> None:
 
 
 def _relational_report(lake: Lake, options: Namespace) -> None:
-    """Save the standing analyses of the relational copy."""
+    """Save the standing analyses of the relational copy, which is read once."""
     database = _database(lake, options)
-    analysis_report.run_analysis_report(lake, {name: relational.read_copy(database, name) for name in SOURCES})
+    analysis_report.run_analysis_report(lake, {name: stored(relational.read_copy(database, name)) for name in SOURCES})
 
 
 def _regression(lake: Lake, _options: Namespace) -> None:
@@ -188,9 +208,15 @@ def _forecast_series(lake: Lake, options: Namespace) -> None:
     forecast.where("best AND step = 1").groupBy("model").count().show()
 
 
+def _catalog(lake: Lake, _options: Namespace) -> None:
+    """Register and list every namespace and table of the lake."""
+    listed = checkpointed(catalog.list_catalog(catalog.reopen(lake.spark, lake.root, lake.prefix)))
+    listed.orderBy("namespace", "table_name").show(listed.count(), truncate=False)
+
+
 def _sql(lake: Lake, options: Namespace) -> None:
     """Print the answer to SQL over the lake's tables."""
-    lake.require(*filter(lake.exists, layers.TABLES))
+    lake = catalog.reopen(lake.spark, lake.root, lake.prefix)
     lake.sql(options.query, lake.namespace(options.layer)).show(options.rows, truncate=False)
 
 
@@ -209,9 +235,12 @@ def _stream(lake: Lake, options: Namespace) -> None:
 _COMMANDS = {
     "bronze": (_bronze, "--source"),
     "code-lists": (_code_lists, "--source"),
+    "new-edition": (_new_edition, "--source"),
+    "repair-codes": (_repair_codes,),
     "silver": (_silver, "--by-year"),
     "gold": (_gold,),
     "all-layers": (_all_layers, "--source"),
+    "update-layers": (_update_layers, "--reports"),
     "reconcile": (_reconcile,),
     "append": (_append, "--reports"),
     "merge-kpis": (_merge_kpis, "--reports", "--start"),
@@ -226,6 +255,7 @@ _COMMANDS = {
     "regression": (_regression,),
     "forecast": (_forecast, "--cutoff"),
     "forecast-series": (_forecast_series, "--series", "--cutoff"),
+    "catalog": (_catalog,),
     "sql": (_sql, "query", "--layer", "--rows"),
     "watch": (_watch, "--source", "--every"),
     "stream": (_stream, "stream", "--reports", "--every"),

@@ -3,6 +3,8 @@
 import logging
 from dataclasses import dataclass
 
+from pyspark.sql import DataFrame
+
 from airledger.errors import ValidationError
 from airledger.operators.enrichment import ENRICHED_COLUMNS, NAMES, enrich_flights
 from airledger.operators.quality import require_unique_codes
@@ -23,18 +25,21 @@ class GoldReport:
     filled_names: dict[str, int]
 
 
+def with_names(lake: Lake, flights: DataFrame) -> DataFrame:
+    """The Gold rows of some flights, by the lake's code lists."""
+    airlines, airports = lake.read(bronze.AIRLINES), lake.read(bronze.AIRPORTS)
+    require_unique_codes(airlines, airports)
+    return enrich_flights(flights, airlines, airports)
+
+
 def build_gold(lake: Lake) -> None:
     """Replace the Gold table from the three Bronze tables."""
-    sources = (bronze.FLIGHTS, bronze.AIRLINES, bronze.AIRPORTS)
-    lake.require(*sources)
-    flights, airlines, airports = map(lake.read, sources)
-    require_unique_codes(airlines, airports)
-    lake.replace(FLIGHTS, enrich_flights(flights, airlines, airports))
+    lake.require(*bronze.TABLES.values())
+    lake.replace(FLIGHTS, with_names(lake, lake.read(bronze.FLIGHTS)))
 
 
-def run_gold(lake: Lake) -> GoldReport:
-    """Rebuild the Gold table, then check over all its rows that it has some and that the names were found."""
-    build_gold(lake)
+def validate_gold(lake: Lake) -> GoldReport:
+    """Check over all rows of the Gold table that it has some and that the names were found."""
     name, written = lake.identifier(FLIGHTS), lake.read(FLIGHTS)
     rows, *filled = written.selectExpr("count(*)", *(f"count({column})" for column in NAMES)).first()
     report = GoldReport(TableSize(name, rows, len(written.columns)), dict(zip(NAMES, filled, strict=True)))
@@ -44,3 +49,9 @@ def run_gold(lake: Lake) -> GoldReport:
     if unfilled := [column for column, count in report.filled_names.items() if not count]:
         raise ValidationError(f"{name} has no {', '.join(unfilled)} at all; do the code lists match the flights?")
     return report
+
+
+def run_gold(lake: Lake) -> GoldReport:
+    """Rebuild and validate the Gold table."""
+    build_gold(lake)
+    return validate_gold(lake)

@@ -38,8 +38,13 @@ class SilverReport:
     tables: list[TableSize]
 
 
-def publish(lake: Lake, state: DataFrame, tables: Mapping[kpis.Grain, Table] = TABLES) -> list[TableSize]:
-    """Validate and write the KPI tables from their state, which is computed once for all of them."""
+def publish(
+    lake: Lake, state: DataFrame, tables: Mapping[kpis.Grain, Table] = TABLES, unchanged_days: str = "false"
+) -> list[TableSize]:
+    """Validate and write the KPI tables from their state, which is computed once for all of them.
+
+    The daily partitions that meet the condition ``unchanged_days`` are not written again.
+    """
     state = checkpointed(state)
     filled = state.selectExpr("collect_set(grain)").first()[0]
     results = {table: kpis.from_state(state, grain) for grain, table in tables.items()}
@@ -47,6 +52,7 @@ def publish(lake: Lake, state: DataFrame, tables: Mapping[kpis.Grain, Table] = T
         require_columns(table.name, results[table].columns, table.columns)
         if grain.name not in filled:
             raise ValidationError(f"{table.name} would have no rows")
+    results[tables[kpis.DAILY]] = results[tables[kpis.DAILY]].where(f"NOT ({unchanged_days})")
     lake.create_namespace(LAYER)
 
     def write(table: Table) -> TableSize:

@@ -3,14 +3,17 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from airledger.functions.sql import text
+from airledger.operators.analysis import worst_arrival_per_airline
 from airledger.operators.combining import union_all
 from airledger.operators.enrichment import enrich_flights
-from airledger.plans import analysis_report, gold, layers, silver
+from airledger.operators.kpis import summarize
+from airledger.plans import analysis_report, bronze, catalog, delay_regression, gold, incremental_layers, layers, silver
 from airledger.queries.analysis import lake_with_monthly_kpis
-from airledger.queries.sql_parts import enriched, filled, stacked_kpi_tables
+from airledger.queries.regression import ols_inference
+from airledger.queries.sql_parts import FLIGHT_COLUMNS, KEY_COLUMNS, NEWEST_REPORTS, enriched, filled, stacked_kpi_tables
 from airledger.queries.workspace import scratch_lake
 from airledger.runtime import concurrently
-from airledger.sources.dataset import read_sources
+from airledger.sources.dataset import read_sources, read_table
 from airledger.sources.lake import Lake
 
 _STACKED_COLUMNS = (
@@ -39,7 +42,7 @@ def stacked_silver(lake: Lake) -> DataFrame:
 
 def run_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build, validate and write the three KPI tables, and return them stacked."""
-    lake = scratch_lake(spark, data_dir)
+    lake = scratch_lake(spark, data_dir, usual_names=True)
     silver.run_silver(lake)
     return stacked_silver(lake)
 
@@ -49,7 +52,7 @@ SILVER_TABLES_SQL = stacked_kpi_tables("flights")
 
 def run_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build, write and validate the table of flights with names, and return it."""
-    lake = scratch_lake(spark, data_dir)
+    lake = scratch_lake(spark, data_dir, usual_names=True)
     gold.run_gold(lake)
     return lake.read(gold.FLIGHTS)
 
@@ -98,3 +101,42 @@ def run_analysis_report(spark: SparkSession, data_dir: str) -> DataFrame:
         rows.selectExpr(f"{text(name)} AS analysis", "to_json(struct(*), map('ignoreNullFields', 'false')) AS record")
         for name, rows in answers.items()
     )
+
+
+def run_incremental_layers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the layers from flights, carry the batches through them, and return each table's totals per month."""
+    lake, sources, reports = scratch_lake(spark), read_sources(spark, data_dir), read_table(spark, data_dir, "flight_batches")
+    incremental_layers.load_flights(lake, sources.pop("flights"))
+    lake.replace_all({bronze.TABLES[name]: rows for name, rows in sources.items()})
+    incremental_layers.catch_up(lake)
+    incremental_layers.update_layers(lake, reports)
+    return incremental_layers.monthly_totals(lake)
+
+
+_OUTCOMES = "count(*) FILTER (departure_delay > 0) AS total_delayed, count(*) FILTER (cancelled = 1) AS total_cancelled"
+CORRECTED_LAYER_TOTALS_SQL = f"""
+WITH newest AS (SELECT {FLIGHT_COLUMNS} FROM {NEWEST_REPORTS}),
+     merged AS (FROM flights ANTI JOIN newest USING ({KEY_COLUMNS}) UNION ALL FROM newest)
+SELECT 'flights' AS table_name, month, count(*) AS row_count, {_OUTCOMES} FROM merged GROUP BY month
+UNION ALL SELECT 'vuelos_analitica', month, count(*), {_OUTCOMES} FROM merged GROUP BY month
+UNION ALL SELECT 'flights_daily', month, count(DISTINCT (year, day)), {_OUTCOMES}
+          FROM merged WHERE {filled("year, month, day")} GROUP BY month
+UNION ALL SELECT 'flights_monthly', month, count(DISTINCT airline), {_OUTCOMES}
+          FROM merged WHERE {filled("month, airline")} GROUP BY month
+UNION ALL SELECT 'flights_by_airport', NULL, count(DISTINCT origin_airport), {_OUTCOMES}
+          FROM merged WHERE origin_airport IS NOT NULL"""
+
+
+def reopen_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write a lake with a report and a model, open it again from its location, and measure each table by name."""
+    lake, sources = scratch_lake(spark), read_sources(spark, data_dir)
+    flights = sources["flights"]
+    lake.replace_all({
+        **{bronze.TABLES[name]: rows for name, rows in sources.items()},
+        **{table: summarize(flights, grain) for grain, table in silver.TABLES.items()},
+        gold.FLIGHTS: enrich_flights(**sources),
+    })
+    lake.save_results(analysis_report.LAYER, {"worst_arrival_per_airline": worst_arrival_per_airline(flights)})
+    lake.save_results(delay_regression.LAYER, {"ols_inference": ols_inference(spark, data_dir)})
+    reopened = catalog.reopen(spark, lake.root, f"{lake.prefix}_reopened", scratch=True)
+    return catalog.list_catalog(reopened).drop("namespace")

@@ -40,9 +40,12 @@ def test_from_files_and_later_reports_to_answers(run, source, lake, awkward_data
         ("stream", "quality", "--reports", reports),
         ("forecast-series", "--series", table_path(awkward_data, "traffic_series"), "--cutoff", "2015-06-01"),
         ("sql", "SELECT concat(count(*), ' flights, first ', min(airline_name)) FROM vuelos_analitica"),
+        ("sql", "SELECT concat(count(DISTINCT model), ' models') FROM series_forecast", "--layer", "models"),
+        ("catalog",),
     ]
     assert [run(*command) for command in commands] == [0] * len(commands)
-    assert "254 flights, first Alpha Aérea" in capsys.readouterr().out
+    printed = capsys.readouterr().out
+    assert "254 flights, first Alpha Aérea" in printed and "3 models" in printed and lake.namespace("models") in printed
     assert {"flights_monthly", "kpi_state", "report_quality"} < set(lake.list_tables("silver"))
     assert lake.list_tables("models") == ["series_forecast"]
 
