@@ -47,7 +47,7 @@ class Alphabet:
         return len(self.frequent) + self.classes
 
     def symbols(self, tokens: pa.Array) -> np.ndarray:
-        """Each token's symbol. A class is a hash of the first byte and the last two, which hint at language and role."""
+        """Each token's symbol. A class hashes the first byte and the last two, which hint at language and role."""
         data, offsets = from_texts(tokens)
         data, starts, ends = np.append(data, np.uint8(0)), offsets[:-1], offsets[1:]
         spelling = np.zeros(len(tokens), np.uint64)

@@ -9,7 +9,7 @@ from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from airledger.llm.arrays import from_lists, offsets_of, owners, ranges, run_offsets, search
@@ -134,13 +134,14 @@ def top_k(
     queries, candidates = _usable(queries), _usable(candidates)
     blocks, shards = queries.count() // block_rows + 1, candidates.count() // shard_rows + 1
 
-    def dealt(vectors: DataFrame, own: str, parts: int, other: str, copies: int):
+    def dealt(vectors: DataFrame, own: str, parts: int, other: str, copies: int) -> GroupedData:
         spread = vectors.selectExpr(
             "*", f"pmod(xxhash64(id), {parts}) AS {own}", f"explode(sequence(0L, {copies - 1})) AS {other}"
         )
         return spread.repartition(2 * blocks * shards, "block", "shard").groupBy("block", "shard")
 
-    tiles = dealt(queries, "block", blocks, "shard", shards).cogroup(dealt(candidates, "shard", shards, "block", blocks))
+    visiting = dealt(queries, "block", blocks, "shard", shards)
+    tiles = visiting.cogroup(dealt(candidates, "shard", shards, "block", blocks))
     hits = tiles.applyInArrow(lambda block, shard: _search_shard(block, shard, k, exclude_self), _HITS)
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "id"))
     return hits.select("query_id", rank.alias("rank"), "id", "score").where(F.col("rank") <= k)

@@ -8,7 +8,17 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airledger.llm import decontamination, language_model, maxscore, packing, repeats, simhash, toxicity, url_filter, warc
+from airledger.llm import (
+    decontamination,
+    language_model,
+    maxscore,
+    packing,
+    repeats,
+    simhash,
+    toxicity,
+    url_filter,
+    warc,
+)
 from airledger.llm.tokenizing import TokenizerFile
 from airledger.llm.url_filter import Rule
 from airledger.runtime import scratch_folder

@@ -282,7 +282,8 @@ def remove_repeats(documents: DataFrame, width: int = 50, shard_bytes: int = 2**
     A character that loses any of its bytes goes whole. A null text stays null, and a text that was all
     repeats becomes empty.
     """
-    bare = [F.left("text", F.lit(0)).alias(name) if name == "text" else F.col(f"`{name}`") for name in documents.columns]
-    cut = _cut_repeats(id_and_text(documents, F.struct(*bare).alias("row")), width, shard_bytes, whole_characters=True)
+    # The carried row keeps only whether its text was null, so that no text is shuffled twice.
+    row = F.struct("*").withField("text", F.left("text", F.lit(0))).alias("row")
+    cut = _cut_repeats(id_and_text(documents, row), width, shard_bytes, whole_characters=True)
     text = F.when(F.col("row.text").isNotNull(), F.col("kept").cast("string"))
     return cut.select(F.col("row").withField("text", text).alias("row")).select("row.*")

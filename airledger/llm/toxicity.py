@@ -124,7 +124,8 @@ def _examples(documents: DataFrame, labels: DataFrame, categories: Sequence[str]
     chosen = labels.groupBy(F.col("doc_id").cast("long").alias("doc_id")).agg(F.array(*flags).alias("labels"))
     chosen = chosen.join(id_and_text(documents), "doc_id", "semi").orderBy(F.xxhash64("doc_id")).limit(limit)
     describe = F.arrow_udf(_describe_all, "struct<terms: array<long>, style: array<double>>")
-    texts = id_and_text(documents).join(F.broadcast(chosen), "doc_id").groupBy("text").agg(F.max("labels").alias("labels"))
+    labelled = id_and_text(documents).join(F.broadcast(chosen), "doc_id")
+    texts = labelled.groupBy("text").agg(F.max("labels").alias("labels"))
     described = texts.select(F.xxhash64("text").alias("key"), "labels", describe(F.make_valid_utf8("text")).alias("d"))
     return stored(described.select("key", F.pmod("key", F.lit(folds)).alias("fold"), "labels", "d.*"))
 
@@ -150,7 +151,7 @@ def _telling_terms(examples: DataFrame, categories: int, folds: int, limit: int)
     rank = F.row_number().over(Window.partitionBy("category", "fold").orderBy(F.desc("evidence"), "term"))
     best = scored.where(F.col("evidence") >= _MIN_EVIDENCE).withColumn("rank", rank).where(F.col("rank") <= limit)
     terms, category_of, fold_of = (column.to_numpy() for column in best.select("term", "category", "fold").toArrow())
-    return {(category, fold): np.sort(terms[(category_of == category) & (fold_of == fold)]) for category, fold in models}
+    return {model: np.sort(terms[(category_of == model[0]) & (fold_of == model[1])]) for model in models}
 
 
 def train_chain(
@@ -218,6 +219,8 @@ def score_toxicity(
     return scored.select("doc_id", _is_rejected(F.col("p"), reject, threshold).alias("rejected"), *columns)
 
 
-def drop_toxic(documents: DataFrame, chain: ClassifierChain, reject: Sequence[str], threshold: float = 0.5) -> DataFrame:
+def drop_toxic(
+    documents: DataFrame, chain: ClassifierChain, reject: Sequence[str], threshold: float = 0.5
+) -> DataFrame:
     """The rows, with all their columns, that ``score_toxicity`` does not reject."""
     return documents.where(~_is_rejected(chain.probabilities("text"), reject, threshold))

@@ -105,7 +105,8 @@ def train_url_classifier(labelled: DataFrame, max_examples: int = 10_000, l2: fl
     features = _features(sample["host"], sample["path"])
     seen, columns = np.unique(features.columns, return_inverse=True)
     compact = SparseRows(features.rows, columns, features.values, (len(sample), len(seen)))
-    fitted, weights = fit_logistic(compact, sample["blocked"].to_numpy(), 0, l2), np.zeros(features.shape[1], np.float32)
+    fitted = fit_logistic(compact, sample["blocked"].to_numpy(), 0, l2)
+    weights = np.zeros(features.shape[1], np.float32)
     weights[seen] = fitted.weights
     return UrlClassifier(Logistic(weights, fitted.bias))
 

@@ -226,4 +226,5 @@ def read_archives(spark: SparkSession, folder: str, split_bytes: int = 2**25) ->
     archives = listing.load(files.escaped(folder)).where("length > 0").selectExpr("path", "length AS size")
     ranges = archives.selectExpr("*", f"explode(sequence(0, size - 1, {split_bytes})) AS start")
     ranges = ranges.withColumn("end", F.least(F.col("start") + split_bytes, "size"))
-    return ranges.repartition(max(1, ranges.count()), "path", "start").mapInArrow(_read_ranges, from_arrow_schema(_RECORDS))
+    one_per_task = ranges.repartitionByRange(max(1, ranges.count()), "path", "start")
+    return one_per_task.mapInArrow(_read_ranges, from_arrow_schema(_RECORDS))
