@@ -14,7 +14,7 @@ _FIVE_DIGITS = text(r"\A[0-9]{5}\z")
 
 
 def numeric_code_mapping(flights: DataFrame, airports: DataFrame) -> DataFrame:
-    """Each unlisted five-digit ``numeric_code`` with the ``listed_code`` it stands for, its ``votes`` and ``all_votes``.
+    """Each unlisted five-digit ``numeric_code`` with its ``listed_code``, that one's ``votes`` and ``all_votes``.
 
     A timetable slot is an airline's flight number and scheduled departure, at one end of the route. A slot that
     shows both a number and a listed code, on whatever dates, votes for that pair. A code needs more than half of a
@@ -44,7 +44,7 @@ def with_repaired_codes(flights: DataFrame, mapping: DataFrame) -> DataFrame:
     resolved, marked = mapping.where("listed_code IS NOT NULL").withColumnRenamed("numeric_code", "iata_code"), flights
     for end in ROUTE:
         marked = look_up(marked, end, resolved, {f"_{end}": "listed_code"})
-    columns = (f"coalesce(_{column}, {column}) AS {column}" if column in ROUTE else column for column in flights.columns)
+    columns = (f"coalesce(_{name}, {name}) AS {name}" if name in ROUTE else name for name in flights.columns)
     return marked.selectExpr(*columns, " + ".join(f"int(_{end} IS NOT NULL)" for end in ROUTE) + " AS repaired_codes")
 
 

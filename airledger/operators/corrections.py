@@ -43,5 +43,5 @@ def winning_reports(target: DataFrame, reports: DataFrame) -> DataFrame:
 
 
 def with_winners(target: DataFrame, winners: DataFrame) -> DataFrame:
-    """The target with each of the ``winning_reports`` in place of all rows of its flight, from one scan and one join."""
+    """The target with each of the ``winning_reports`` in place of its flight's rows, from one scan and one join."""
     return union_all([KeySet(winners.select(*FLIGHT_KEY)).remove(target), winners])

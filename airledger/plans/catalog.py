@@ -21,7 +21,8 @@ def _as_stored(lake: Lake, layer: str, name: str) -> Table:
     folder = f"{lake.root}/{layer}/{name}"
     rows = lake.spark.read.parquet(files.escaped(folder))
     sample_file = rows.inputFiles()[0]
-    return Table(layer, name, dict(rows.dtypes), tuple(c for c in rows.columns if f"/{c}=" in sample_file[len(folder) :]))
+    partition_by = tuple(column for column in rows.columns if f"/{column}=" in sample_file[len(folder) :])
+    return Table(layer, name, dict(rows.dtypes), partition_by)
 
 
 def saved_tables(lake: Lake) -> list[Table]:

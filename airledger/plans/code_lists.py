@@ -31,7 +31,7 @@ def _checksum(edition: Mapping[str, DataFrame]) -> int:
 
 
 def replace_code_lists(lake: Lake, source_dir: str) -> DataFrame:
-    """Put the ``airlines.csv`` and ``airports.csv`` of a folder in force, rebuild Gold, and save and return the changes.
+    """Put a folder's ``airlines.csv`` and ``airports.csv`` in force, rebuild Gold, and save and return the changes.
 
     The report is saved, and the edition noted, while the old lists are still there. A later run with the same
     edition keeps that report, since the lists it would compare with are already partly or wholly gone.

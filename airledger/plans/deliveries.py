@@ -22,8 +22,8 @@ from airledger.sources.lake import Lake, Table
 
 LOADS = Table(bronze.LAYER, "delivery_loads", {"load_no": "int"})
 TABLES = {
-    source: Table(bronze.LAYER, f"delivery_{source}", {"delivery_id": "bigint", **columns, **LOADS.columns}, ("load_no",))
-    for source, columns in SOURCES.items()
+    name: Table(bronze.LAYER, f"delivery_{name}", {"delivery_id": "bigint", **columns, **LOADS.columns}, ("load_no",))
+    for name, columns in SOURCES.items()
 }
 _ROW_COUNTS = {"airline_rows": "airlines", "airport_rows": "airports", "flight_rows": "flights"}
 
@@ -72,7 +72,9 @@ def load_deliveries(lake: Lake, inbox: CsvLines) -> DataFrame:
     if not new.isEmpty():
         _load(lake, replace(inbox, data=KeySet(new).keep(inbox.data)))
 
-    stored = [read_delivered(lake, source).selectExpr("delivery_id", f"1 AS {name}") for name, source in _ROW_COUNTS.items()]
+    stored = [
+        read_delivered(lake, source).selectExpr("delivery_id", f"1 AS {name}") for name, source in _ROW_COUNTS.items()
+    ]
     counts = union_all(stored).groupBy("delivery_id").agg(*named({name: f"count({name})" for name in _ROW_COUNTS}))
     return checked.join(counts, "delivery_id", "left").selectExpr(
         "delivery_id", "reason IS NULL AS loaded", "reason", *(f"coalesce({name}, 0) AS {name}" for name in _ROW_COUNTS)

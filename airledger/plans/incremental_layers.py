@@ -103,7 +103,9 @@ def monthly_totals(lake: Lake) -> DataFrame:
 
     def totals(table: Table) -> DataFrame:
         outcomes = {"total_delayed": DELAYED, "total_cancelled": CANCELLED}
-        figures = {name: f"sum({name})" if name in table.columns else f"count_if({rule})" for name, rule in outcomes.items()}
+        figures = {
+            name: f"sum({name})" if name in table.columns else f"count_if({rule})" for name, rule in outcomes.items()
+        }
         keys = {"table_name": text(table.name), "month": "month" if "month" in table.columns else "smallint(NULL)"}
         return lake.read(table).groupBy(*named(keys)).agg(*named({"row_count": "count(*)", **figures}))
 

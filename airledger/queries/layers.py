@@ -10,7 +10,14 @@ from airledger.operators.kpis import summarize
 from airledger.plans import analysis_report, bronze, catalog, delay_regression, gold, incremental_layers, layers, silver
 from airledger.queries.analysis import lake_with_monthly_kpis
 from airledger.queries.regression import ols_inference
-from airledger.queries.sql_parts import FLIGHT_COLUMNS, KEY_COLUMNS, NEWEST_REPORTS, enriched, filled, stacked_kpi_tables
+from airledger.queries.sql_parts import (
+    FLIGHT_COLUMNS,
+    KEY_COLUMNS,
+    NEWEST_REPORTS,
+    enriched,
+    filled,
+    stacked_kpi_tables,
+)
 from airledger.queries.workspace import scratch_lake
 from airledger.runtime import concurrently
 from airledger.sources.dataset import read_sources, read_table
@@ -105,11 +112,11 @@ def run_analysis_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_incremental_layers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the layers from flights, carry the batches through them, and return each table's totals per month."""
-    lake, sources, reports = scratch_lake(spark), read_sources(spark, data_dir), read_table(spark, data_dir, "flight_batches")
+    lake, sources = scratch_lake(spark), read_sources(spark, data_dir)
     incremental_layers.load_flights(lake, sources.pop("flights"))
     lake.replace_all({bronze.TABLES[name]: rows for name, rows in sources.items()})
     incremental_layers.catch_up(lake)
-    incremental_layers.update_layers(lake, reports)
+    incremental_layers.update_layers(lake, read_table(spark, data_dir, "flight_batches"))
     return incremental_layers.monthly_totals(lake)
 
 

@@ -103,7 +103,8 @@ def durbin_watson(rows: DataFrame, model: Fit, order: Sequence[str]) -> DataFram
             head, tail = head if len(head) else residuals[:1], residuals[-1:]
             within += np.square(np.diff(residuals)).sum()
         if len(head):
-            yield pa.record_batch({"stretch": [TaskContext.get().partitionId()], "head": head, "tail": tail, "within": [within]})
+            stretch = TaskContext.get().partitionId()
+            yield pa.record_batch({"stretch": [stretch], "head": head, "tail": tail, "within": [within]})
 
     return (
         _residuals(sort_rows(rows, ascending(*order)), model)

@@ -340,7 +340,8 @@ class Lake:
         comment = f"COMMENT {text(_SCRATCH_COMMENT)}" if self.scratch else ""
         self.create_namespace(table.layer)
         self.spark.sql(f"DROP TABLE IF EXISTS {name}")
-        files.write_note(self.spark, f"{self.work_path(table)}/declaration", json.dumps([table.columns, table.partition_by]))
+        declared = json.dumps([table.columns, table.partition_by])
+        files.write_note(self.spark, f"{self.work_path(table)}/declaration", declared)
         self.spark.sql(
             f"CREATE TABLE {name} ({ddl(table.columns)}) USING parquet OPTIONS (compression 'snappy') "
             f"{partitioning} LOCATION {text(self.path(table))} {comment}"
@@ -348,7 +349,7 @@ class Lake:
 
     def _add_partitions(self, table: Table, partitions: Sequence[Partition]) -> None:
         written = [p for p in partitions if files.exists(self.spark, f"{self.path(table)}/{table.folder_of(p)}")]
-        specs = [table.folder_of(partition).replace("/", ", ").replace(_NULL_PARTITION, "NULL") for partition in written]
+        specs = [table.folder_of(p).replace("/", ", ").replace(_NULL_PARTITION, "NULL") for p in written]
         if specs:
             clauses = " ".join(f"PARTITION ({spec})" for spec in specs)
             self.spark.sql(f"ALTER TABLE {self.identifier(table)} ADD IF NOT EXISTS {clauses}")

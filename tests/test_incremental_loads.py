@@ -45,7 +45,8 @@ def test_a_half_loaded_batch_is_completed(spark, lake, monkeypatch):
         patch.setattr(lake, "append", append_one_record_and_stop)
         batches.append_batches(lake, offered)
     assert batches.append_batches(lake, offered) == [batches.BatchReport(1, 2, 4)]
-    assert batches.append_batches(lake, reports(spark, report(1), report(2), report(4))) == [batches.BatchReport(1, 1, 5)]
+    with_another_record = reports(spark, report(1), report(2), report(4))
+    assert batches.append_batches(lake, with_another_record) == [batches.BatchReport(1, 1, 5)]
     assert rows_of(lake.read(batches.BATCHED_FLIGHTS).select("record_id")) == [(1,), (2,), (3,), (4,), (None,)]
 
 
@@ -157,7 +158,7 @@ def test_refused_deliveries_leave_no_rows_even_on_a_rerun(spark, lake, awkward_d
     assert rows_of(lake.read(deliveries.TABLES["airlines"]).groupBy("delivery_id").count()) == [(0, 2), (1, 2), (2, 2)]
 
 
-def test_a_stopped_load_shows_no_half_delivery_and_later_inboxes_add_to_earlier_ones(spark, lake, awkward_data, monkeypatch):
+def test_a_stopped_load_shows_no_half_delivery_and_inboxes_add_up(spark, lake, awkward_data, monkeypatch):
     def load(condition):
         deliveries.load_deliveries(lake, CsvLines.of(read_table(spark, awkward_data, "inbox_csv").where(condition)))
 

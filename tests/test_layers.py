@@ -37,12 +37,16 @@ def test_files_are_read_like_line_tables(spark, lake, tmp_path):
 
 def test_lines_of_tabs_and_repeated_headers_are_data(spark, lake, tmp_path):
     content = f"{HEADER}\n\t\n\x01\n{HEADER}\n \n2015,1,1,AA,1,LAX,SFO,0"
-    bronze.run_bronze(lake, write_files(tmp_path / "in", {"flights/a.csv": content, "flights/b.csv": content, **CODE_FILES}))
+    source = write_files(tmp_path / "in", {"flights/a.csv": content, "flights/b.csv": content, **CODE_FILES})
+    bronze.run_bronze(lake, source)
     assert rows_of(lake.read(bronze.FLIGHTS).groupBy("airline").count()) == [("AA", 2), ("airline", 2), (None, 4)]
 
 
 def test_bronze_fails_if_it_writes_fewer_rows_than_it_read(lake, tmp_path, monkeypatch):
-    monkeypatch.setattr(lake, "replace", lambda target, rows: Lake.replace(lake, target, rows.where("line_order.row > 1")))
+    def lose_each_first_line(target, rows):
+        Lake.replace(lake, target, rows.where("line_order.row > 1"))
+
+    monkeypatch.setattr(lake, "replace", lose_each_first_line)
     with pytest.raises(ValidationError, match="2 rows were written"):
         bronze.run_bronze(lake, write_files(tmp_path / "in", SOURCES))
 
@@ -176,7 +180,8 @@ def test_queries_leave_the_entries_of_a_real_lake_alone(spark, lake, awkward_dat
     lake.replace(bronze.FLIGHTS, flights(spark, {}))
     silver.run_silver(lake)
     settings(PREFIX_SETTING, lake.prefix)
-    assert analysis.month_over_month(spark, awkward_data).count() > 1 < layer_queries.run_silver(spark, awkward_data).count()
+    for query in (analysis.month_over_month, layer_queries.run_silver):
+        assert query(spark, awkward_data).count() > 1
     with pytest.raises(ConfigurationError, match="belongs to"):
         Lake(spark, f"{lake.root}-other", lake.prefix, scratch=True).create(silver.MONTHLY)
     assert spark.table(lake.identifier(silver.MONTHLY)).count() == 1

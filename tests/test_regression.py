@@ -128,9 +128,10 @@ def test_fit_bands(spark, data_dir, truth):
     predictions, expected = truth.target - truth.residuals, []
     bands = 15 * np.floor((predictions + 0.5) / 15)
     for band in np.unique(bands):
-        predicted, actual, residuals = (values[bands == band] for values in (predictions, truth.target, truth.residuals))
+        predicted, actual, residuals = (v[bands == band] for v in (predictions, truth.target, truth.residuals))
         spread = residuals.min(), residuals.max(), np.sqrt(np.mean(residuals**2))
-        expected.append(approx((band, len(actual), predicted.mean(), actual.mean(), *spread, min(truth.target), max(truth.target))))
+        ends = truth.target.min(), truth.target.max()
+        expected.append(approx((band, len(actual), predicted.mean(), actual.mean(), *spread, *ends)))
     assert rows_of(queries.ols_fit_bands(spark, data_dir)) == expected
 
 
@@ -265,6 +266,7 @@ def test_the_classifier_tells_apart_what_its_grid_covers(spark):
     rows = flights(spark, *training, *({"month": 10, "departure_delay": d, "arrival_delay": 0} for d in (200, 600)))
 
     def chances(grid):
-        return [row[1] for row in rows_of(classifier.score_later_months(rows, grid=grid).select("departure_delay", "p_late"))]
+        scored = classifier.score_later_months(rows, grid=grid)
+        return [row[1] for row in rows_of(scored.select("departure_delay", "p_late"))]
 
     assert np.diff(chances(classifier.Grid())) == 0 and np.diff(chances(classifier.Grid(max_delay=700))) > 0.3
