@@ -99,7 +99,7 @@ def pack(
     Each task packs its own documents in pools of ``pool_bytes`` of text, so no token is shuffled, and a whole
     pool needs less padding than one sequence holds. Which documents share a sequence follows the input's
     partitions. A null or empty text is just the separator. Every row is packed, also one whose id is null or
-    repeated, and pieces of equal length are placed in input order.
+    repeated, and pieces of equal length are placed in order of id.
     """
     definition = tokenizer.definition
 
@@ -125,7 +125,9 @@ def pack(
                 })
             first_sequence += pieces[:, 3].max() + 1
 
-    return id_and_text(documents).withColumn("text", F.make_valid_utf8("text")).mapInArrow(run, _PIECES)
+    # In a fixed order, a task that is run again makes the same sequences, even if its rows come from a shuffle.
+    texts = id_and_text(documents).withColumn("text", F.make_valid_utf8("text"))
+    return texts.sortWithinPartitions("doc_id", "text").mapInArrow(run, _PIECES)
 
 
 def assemble(pieces: DataFrame, padding_id: int, capacity: int = 1024) -> DataFrame:

@@ -70,6 +70,12 @@ def test_sequences_are_padded_except_at_a_power_of_two(spark, tokenizer, texts,
     assert np.frombuffer(sequence.ids, "<u4").tolist() == expected and sequence.piece_lengths[0] == 3
 
 
+def test_the_order_of_a_partition_does_not_matter(spark, tokenizer):
+    rows = [(number, "word " * (number % 5)) for number in range(40)]
+    forward, backward = (pack(documents(spark, order, 1), tokenizer, 0, Packer(8)) for order in (rows, rows[::-1]))
+    assert forward.collect() == backward.collect()
+
+
 def test_no_documents(spark, tokenizer):
     assert assemble(pack(documents(spark, []), tokenizer, 0), 0).count() == 0
 
