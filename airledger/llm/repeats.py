@@ -24,6 +24,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from airledger.llm.arrays import (
@@ -260,7 +261,9 @@ def _cut_repeats(documents: DataFrame, width: int, shard_bytes: int, whole_chara
     passages = shards.cogroup(homes.groupBy("shard")).applyInArrow(lambda a, b: steps.dispatch(a, b), _PASSAGES)
     runs = passages.repartition("home").sortWithinPartitions("home", "doc_id").mapInArrow(steps.compare, _RUNS)
     schema = StructType([*documents.drop("text").schema, *StructType.fromDDL(_CUTS)])
-    return shards.cogroup(runs.groupBy("shard")).applyInArrow(lambda a, b: steps.cut(a, b), schema)
+    # Carried timestamps arrive in the session's zone but must be returned in UTC.
+    returned = to_arrow_schema(schema)
+    return shards.cogroup(runs.groupBy("shard")).applyInArrow(lambda a, b: steps.cut(a, b).cast(returned), schema)
 
 
 def find_repeats(documents: DataFrame, width: int = 50, shard_bytes: int = 2**23) -> DataFrame:

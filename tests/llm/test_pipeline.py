@@ -1,6 +1,5 @@
-import pytest
-
 import corpus_pipeline
+from airledger.functions.sql import named
 from airledger.runtime import stored
 from tests.llm.corpus import ODD_ROWS, documents, sample_rows, words
 from tests.support import sample_data
@@ -36,6 +35,17 @@ def test_each_stage_takes_effect_and_leaves_the_rest_alone(spark, token_ids):
     assert sum(piece.length for piece in packed.collect()) == sum(len(token_ids(row.text)) + 1 for row in survivors)
 
 
+def test_further_columns_of_any_type_pass_through_the_filters(spark):
+    extras = {
+        "seen_at": "timestamp'2015-03-01 12:00:00'",
+        "tags": "map('a', array(1, NULL))",
+        "nested": "named_struct('text', date'2015-01-01', 'price', 1.25)",
+    }
+    docs = documents(spark, [(1, words(1, 80)), (2, words(2, 80))]).select("*", *named(extras))
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        assert sorted(stage(spark, docs, sample_data("sf0.001")).collect()) == sorted(docs.collect())
+
+
 def test_no_documents(spark):
     results = stage_results(spark, documents(spark, []), sample_data("sf0.001"))
     assert [result.count() for result in results.values()] == [0] * 5
