@@ -22,7 +22,7 @@ from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -42,7 +42,7 @@ from airledger.llm.arrays import (
     to_binary,
     to_lists,
 )
-from airledger.llm.shards import id_and_text, in_id_order, regrouped, with_shards
+from airledger.llm.shards import dealt_in_turn, id_and_text, in_id_order, regrouped, with_shards
 from airledger.llm.suffix_arrays import MergedWindows
 
 _CHUNK = 2**16
@@ -53,10 +53,10 @@ _WINDOWS_PER_PLACE = 2**19
 _HOT_ANCHOR = 2**15
 _BY_WINDOW = -1
 
-_ANNOUNCED = "bucket long, shard long, anchors array<int>, places array<int>, counts array<int>"
-_HOMES = "shard long, places array<int>, homes array<int>"
-_RUNS = "shard long, start long, windows long"
-_PASSAGES = f"{_RUNS}, home long, doc_id long, text binary"
+_ANNOUNCED = "bucket int, shard int, anchors array<int>, places array<int>, counts array<int>"
+_HOMES = "shard int, places array<int>, homes array<int>"
+_RUNS = "shard int, start long, windows long"
+_PASSAGES = f"{_RUNS}, home int, doc_id long, text binary"
 _CUTS = "spans array<struct<start: long, end: long>>, kept binary"
 
 
@@ -121,10 +121,10 @@ class _Shard:
         bounds = run_offsets(positions - np.arange(len(positions)), homes)
         starts, sizes = positions[bounds[:-1]], np.diff(bounds) + self.width - 1
         return pa.record_batch({
-            "shard": np.full(len(starts), self.number),
+            "shard": np.full(len(starts), self.number, np.int32),
             "start": starts,
             "windows": np.diff(bounds),
-            "home": homes[bounds[:-1]].astype(np.int64),
+            "home": homes[bounds[:-1]].astype(np.int32),
             "doc_id": self.ids_at(starts),
             "text": to_binary(self.text[ranges(starts, sizes)], offsets_of(sizes)),
         })
@@ -148,11 +148,11 @@ class _Steps:
         order = np.argsort(shard.anchors)
         bounds = run_offsets(shard.anchors[order])
         anchors = shard.anchors[order[bounds[:-1]]]
-        buckets = ((anchors >> 32) * self.shard_count >> 32).astype(np.int64)
+        buckets = ((anchors >> 32) * self.shard_count >> 32).astype(np.int32)
         rows = run_offsets(buckets)
         return pa.table({
             "bucket": buckets[rows[:-1]],
-            "shard": np.full(len(rows) - 1, shard.number),
+            "shard": np.full(len(rows) - 1, shard.number, np.int32),
             "anchors": to_lists(anchors.astype(np.int32), rows),
             "places": to_lists(np.minimum.reduceat(shard.starts[order], bounds[:-1]).astype(np.int32), rows),
             "counts": to_lists(np.diff(bounds).astype(np.int32), rows),
@@ -166,7 +166,7 @@ class _Steps:
         order, sizes = order[np.repeat(sizes > 1, sizes)], sizes[sizes > 1]
         shards, places, firsts = bucket["shard"].to_numpy()[owners(rows)[order]], places[order], offsets_of(sizes)[:-1]
 
-        origins = np.minimum.reduceat(shards << 32 | places, firsts)
+        origins = np.minimum.reduceat(shards.astype(np.int64) << 32 | places, firsts)
         totals = np.add.reduceat(counts[order], firsts, dtype=np.int64)
         coarseness = np.log2(np.maximum(_WINDOWS_PER_PLACE // totals, 1)).astype(np.int64) // 3 * 3
         homes = (mixed((origins >> coarseness).astype(np.uint64)) % self.home_count).astype(np.int32)
@@ -190,7 +190,8 @@ class _Steps:
         sent = [pa.table(shard.passages(inside[:0], inside[:0]))]
         for runs in self._repeated(shard.passages(*part) for part in shard.windows(inside, np.zeros_like(inside))):
             settled[ranges(runs["start"].to_numpy(), runs["windows"].to_numpy())] = True
-            sent.append(pa.table(runs.append_column("home", pa.array(np.full(len(runs), -1 - shard.number)))))
+            own_home = pa.array(np.full(len(runs), -1 - shard.number, np.int32))
+            sent.append(pa.table(runs.append_column("home", own_home)))
 
         anchors = shard.anchors[np.searchsorted(shard.starts, from_lists(assigned["places"])[0])]
         order = np.argsort(anchors)
@@ -254,16 +255,22 @@ def _cut_repeats(documents: DataFrame, width: int, shard_bytes: int, whole_chara
     if not 8 <= width <= _CHUNK:
         raise ValueError(f"width must be between 8 and {_CHUNK} bytes")
     sharded, shard_count = with_shards(documents, shard_bytes)
-    steps, shards = _Steps(width, shard_count, whole_characters), sharded.groupBy("shard")
+    steps = _Steps(width, shard_count, whole_characters)
+
+    def by(number: str, rows: DataFrame) -> GroupedData:
+        return dealt_in_turn(rows, number, shard_count).groupBy(number)
+
     # All three uses of ``shards`` read one shuffle of the documents.
+    shards = by("shard", sharded)
     announced = shards.applyInArrow(lambda shard: steps.announce(shard), _ANNOUNCED)
-    homes = announced.groupBy("bucket").applyInArrow(lambda bucket: steps.assign_homes(bucket), _HOMES)
-    passages = shards.cogroup(homes.groupBy("shard")).applyInArrow(lambda a, b: steps.dispatch(a, b), _PASSAGES)
-    runs = passages.repartition("home").sortWithinPartitions("home", "doc_id").mapInArrow(steps.compare, _RUNS)
+    homes = by("bucket", announced).applyInArrow(lambda bucket: steps.assign_homes(bucket), _HOMES)
+    passages = shards.cogroup(by("shard", homes)).applyInArrow(lambda a, b: steps.dispatch(a, b), _PASSAGES)
+    at_home = dealt_in_turn(passages, "home", shard_count).sortWithinPartitions("home", "doc_id")
+    runs = at_home.mapInArrow(steps.compare, _RUNS)
     schema = StructType([*documents.drop("text").schema, *StructType.fromDDL(_CUTS)])
     # Carried timestamps arrive in the session's zone but must be returned in UTC.
     returned = to_arrow_schema(schema)
-    return shards.cogroup(runs.groupBy("shard")).applyInArrow(lambda a, b: steps.cut(a, b).cast(returned), schema)
+    return shards.cogroup(by("shard", runs)).applyInArrow(lambda a, b: steps.cut(a, b).cast(returned), schema)
 
 
 def find_repeats(documents: DataFrame, width: int = 50, shard_bytes: int = 2**23) -> DataFrame:

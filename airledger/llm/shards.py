@@ -12,6 +12,7 @@ from airledger.llm.arrays import bounded_slices
 
 # What a row weighs besides its text, so that a piece of empty texts is bounded too.
 _ROW_BYTES = 32
+_SHARDS_PER_TASK = 32
 
 
 def id_and_text(documents: DataFrame, *more: Column) -> DataFrame:
@@ -27,7 +28,17 @@ def with_shards(documents: DataFrame, shard_bytes: int) -> tuple[DataFrame, int]
     """
     total = documents.select(F.sum(F.octet_length("text") + _ROW_BYTES)).first()[0] or 0
     count = total // shard_bytes + 1
-    return documents.withColumn("shard", F.pmod(F.xxhash64("doc_id", "text"), F.lit(count))), count
+    return documents.withColumn("shard", F.pmod(F.xxhash64("doc_id", "text"), F.lit(count)).cast("int")), count
+
+
+def dealt_in_turn(rows: DataFrame, number: str, shard_count: int) -> DataFrame:
+    """Shuffle by an integer column that numbers shards or the like, giving each task equally many numbers.
+
+    Hashing so few keys would leave some tasks idle and give others several times their share. There are
+    enough tasks to keep each one's load fixed, however the session's shuffle partitions are set.
+    """
+    configured = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartitionById(min(shard_count, max(configured, shard_count // _SHARDS_PER_TASK)), number)
 
 
 def in_id_order(shard: pa.Table) -> pa.Table:
