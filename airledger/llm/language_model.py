@@ -17,10 +17,10 @@ from pyspark.sql import functions as F
 
 from airledger.llm.arrays import bounded_slices, from_texts, mixed, offsets_of, ranges, to_binary, whole
 from airledger.llm.hmm import HiddenMarkov
-from airledger.llm.shards import id_and_text, in_id_order, regrouped, with_shards
+from airledger.llm.shards import dealt_in_turn, id_and_text, in_id_order, regrouped, with_shards
 from airledger.runtime import stored
 
-_BYTES_AT_ONCE = 2**24
+_BYTES_AT_ONCE = 2**23
 _TOKENS_AT_ONCE = 2**19
 _STAYING = 0.9
 _SCORES = "doc_id long, n_tokens long, n_known long, base_score double, score double"
@@ -71,7 +71,7 @@ class Scorer:
         """The distinct tokens of a shard whose counts have to be looked up."""
         tokens, _, _ = _tokens(in_id_order(shard)["text"])
         places = np.flatnonzero(~pc.is_in(tokens, self.alphabet.frequent).to_numpy(zero_copy_only=False))
-        number = np.full(len(places), shard["shard"][0].as_py())
+        number = np.full(len(places), shard["shard"][0].as_py(), np.int32)
         return pa.table({"shard": number, "place": places.astype(np.int32), "token": tokens.take(places)})
 
     def score(self, shard: pa.Table, looked_up: pa.Table) -> pa.Table:
@@ -201,7 +201,8 @@ def score_documents(documents: DataFrame, model: LanguageModel, shard_bytes: int
     Each shard looks up its distinct rare tokens once. Frequent tokens, the hot keys, never enter that join.
     """
     scorer = model.scorer
-    shards = with_shards(id_and_text(documents), shard_bytes)[0].groupBy("shard")
-    wanted = shards.applyInArrow(lambda shard: scorer.rare_tokens(shard), "shard long, place int, token string")
-    counts = wanted.join(model.vocabulary, "token").select("shard", "place", "count")
+    sharded, shard_count = with_shards(id_and_text(documents), shard_bytes)
+    shards = dealt_in_turn(sharded, "shard", shard_count).groupBy("shard")
+    wanted = shards.applyInArrow(lambda shard: scorer.rare_tokens(shard), "shard int, place int, token string")
+    counts = dealt_in_turn(wanted.join(model.vocabulary, "token").drop("token"), "shard", shard_count)
     return shards.cogroup(counts.groupBy("shard")).applyInArrow(lambda a, b: scorer.score(a, b), _SCORES)
