@@ -39,6 +39,10 @@ class SparseRows:
         )
 
 
+def _logistic(log_odds: np.ndarray) -> np.ndarray:
+    return 0.5 + 0.5 * np.tanh(0.5 * log_odds)
+
+
 @dataclass(frozen=True)
 class Logistic:
     """A linear model of the log odds."""
@@ -47,27 +51,40 @@ class Logistic:
     bias: float
 
     def probabilities(self, features: SparseRows) -> np.ndarray:
-        return 0.5 + 0.5 * np.tanh(0.5 * (features.times(self.weights) + self.bias))
+        return _logistic(features.times(self.weights) + self.bias)
 
 
 def fit_logistic(features: SparseRows, labels: np.ndarray, l1: float, l2: float) -> Logistic:
     """Minimize the summed log loss of features that are not negative, with an elastic net penalty on the weights.
 
-    This is accelerated proximal gradient descent with restarts. Each weight's step comes from an upper bound
-    on its curvature, so it always converges and needs no limit on iterations. Half a row of each class without
-    features keeps the bias finite: one class alone is predicted everywhere, and no rows give even odds.
+    This is accelerated proximal gradient descent with restarts, run until the gradient vanishes. An upper bound
+    on each weight's curvature gives a step that is always safe; longer strides are tried, and kept while the
+    loss falls as promised. Half a row of each class without features keeps the bias finite: one class alone is
+    predicted everywhere, and no rows give even odds.
     """
-    row_sums = features.times(np.ones(features.shape[1])) + 1
-    curvature = np.append(features.transposed_times(row_sums) / 4 + l2, (row_sums.sum() + 1) / 4)
-    shrinkage = np.append(np.full(features.shape[1], l1), 0) / curvature
-    point, ahead, speed = np.zeros(len(curvature)), np.zeros(len(curvature)), 0
+    design, signs = features.beside(np.ones((len(labels), 1))), 1 - 2.0 * labels
+    is_weight = np.arange(design.shape[1]) < features.shape[1]
+    curvature = design.transposed_times(design.times(np.ones(design.shape[1]))) / 4 + np.where(is_weight, l2, 1 / 4)
+
+    def loss(point: np.ndarray, log_odds: np.ndarray) -> float:
+        half_rows = np.logaddexp(point[-1] / 2, -point[-1] / 2)
+        return np.logaddexp(0, signs * log_odds).sum() + half_rows + l2 / 2 * np.square(point[:-1]).sum()
+
+    point, ahead, speed, stride = np.zeros(len(curvature)), np.zeros(len(curvature)), 0, 1.0
     while True:
-        errors = Logistic(ahead[:-1], ahead[-1]).probabilities(features) - labels
-        slopes = features.transposed_times(errors) + l2 * ahead[:-1]
-        moved = ahead - np.append(slopes, errors.sum() + np.tanh(ahead[-1] / 2) / 2) / curvature
-        moved -= np.clip(moved, -shrinkage, shrinkage)
-        gradient = (ahead - moved) * curvature
+        log_odds = design.times(ahead)
+        penalty = np.append(l2 * ahead[:-1], _logistic(ahead[-1]) - 0.5)
+        slopes, before = design.transposed_times(_logistic(log_odds) - labels) + penalty, loss(ahead, log_odds)
+        while True:
+            steps = stride / curvature
+            moved = ahead - steps * slopes
+            moved -= np.clip(moved, -l1 * steps, l1 * steps) * is_weight
+            gradient = (ahead - moved) / steps
+            promised = before + ((moved - ahead) * (slopes - gradient / 2)).sum()
+            if stride <= 1 or loss(moved, design.times(moved)) <= promised:
+                break
+            stride /= 2
         if not np.abs(gradient).max() > _SETTLED_GRADIENT:
             return Logistic(moved[:-1], float(moved[-1]))
         speed = 0 if (gradient * (moved - point)).sum() > 0 else speed + 1
-        point, ahead = moved, moved + speed / (speed + 3) * (moved - point)
+        point, ahead, stride = moved, moved + speed / (speed + 3) * (moved - point), stride * 1.1
