@@ -11,13 +11,13 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airledger.llm.arrays import SpanHashes, from_lists, from_texts, offsets_of, owners, run_offsets, to_lists, whole
 from airledger.llm.linear import Logistic, SparseRows, fit_logistic
 from airledger.llm.shards import id_and_text, text_slices
-from airledger.runtime import stored
+from airledger.runtime import checkpointed, concurrently, stored
 
 # A word also counts as its first so many bytes, which catches inflected forms that no label shows.
 _STEM_BYTES = range(4, 13)
@@ -148,10 +148,13 @@ def _telling_terms(examples: DataFrame, categories: int, folds: int, limit: int)
     scored = stacked.where("yes > rate * (yes + no)").withColumn("evidence", F.expr(
         "2 * (yes * ln(yes / (yes + no) / rate) + if(no = 0, 0, no * ln(no / (yes + no) / (1 - rate))))"
     ))
-    rank = F.row_number().over(Window.partitionBy("category", "fold").orderBy(F.desc("evidence"), "term"))
-    best = scored.where(F.col("evidence") >= _MIN_EVIDENCE).withColumn("rank", rank).where(F.col("rank") <= limit)
-    terms, category_of, fold_of = (column.to_numpy() for column in best.select("term", "category", "fold").toArrow())
-    return {model: np.sort(terms[(category_of == model[0]) & (fold_of == model[1])]) for model in models}
+    candidates = checkpointed(scored.where(F.col("evidence") >= _MIN_EVIDENCE))
+
+    def best(category: int, fold: int) -> np.ndarray:
+        ranked = candidates.where(f"category = {category} AND fold = {fold}").orderBy(F.desc("evidence"), "term")
+        return ranked.limit(limit).toArrow()["term"].to_numpy()
+
+    return concurrently(examples.sparkSession, lambda model: best(*model), models)
 
 
 def train_chain(
