@@ -16,20 +16,22 @@ from airledger.sources.lake import Lake, Table
 log = logging.getLogger(__name__)
 
 
-def _as_stored(lake: Lake, layer: str, name: str) -> Table:
+def _as_stored(lake: Lake, layer: str, name: str) -> Table | None:
     """The declaration of a table that another tool put into the lake, as far as its files tell it."""
     folder = f"{lake.root}/{layer}/{name}"
-    rows = lake.spark.read.parquet(files.escaped(folder))
-    sample_file = rows.inputFiles()[0]
+    listing = lake.spark.read.format("binaryFile").load(files.escaped(folder), pathGlobFilter="*.parquet")
+    if not (parquet_files := listing.inputFiles()):
+        return None
+    rows, sample_file = lake.spark.read.parquet(files.escaped(folder)), parquet_files[0]
     partition_by = tuple(column for column in rows.columns if f"/{column}=" in sample_file[len(folder) :])
     return Table(layer, name, dict(rows.dtypes), partition_by)
 
 
 def saved_tables(lake: Lake) -> list[Table]:
-    """Every table that has a folder in the lake, also an empty one."""
+    """Every table that has a folder in the lake, also an empty one. Other folders without Parquet are passed over."""
     folders = files.matching(lake.spark, f"{files.escaped(lake.root)}/[!._]*/[!._]*", folders_only=True)
     names = [folder.split("/")[-2:] for folder in folders]
-    return [lake.declaration(layer, name) or _as_stored(lake, layer, name) for layer, name in names]
+    return list(filter(None, (lake.declaration(layer, name) or _as_stored(lake, layer, name) for layer, name in names)))
 
 
 def reopen(spark: SparkSession, location: str, prefix: str = "flights", scratch: bool = False) -> Lake:

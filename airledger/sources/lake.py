@@ -297,7 +297,7 @@ class Lake:
             raise MissingSourceError(f"the lake at {self.root} lacks {', '.join(absent)}")
         for table in tables:
             if not self._is_registered(table):
-                self.register(table)
+                self.register(self.declaration(table.layer, table.name) or table)
 
     def list_tables(self, layer: str) -> list[str]:
         """The names of the tables that the catalog has in a layer."""

@@ -5,6 +5,7 @@ from pyspark.sql import SparkSession
 
 from airledger import schemas
 from airledger.operators.combining import BROADCAST_LIMIT_SETTING
+from airledger.queries.workspace import PREFIX_SETTING
 from airledger.sources.lake import Lake
 from tests import awkward
 from tests.support import sample_data, table, write_data_folder
@@ -50,6 +51,14 @@ def settings(spark):
         spark.conf.unset(key)
 
 
+@pytest.fixture
+def saved_model(spark, settings):
+    """A function that reads, through the catalog, a model table that the test's one query saved."""
+    prefix = f"test_{uuid.uuid4().hex[:8]}"
+    settings(PREFIX_SETTING, prefix)
+    return lambda name: spark.table(f"{spark.catalog.listDatabases(f'{prefix}*_models')[0].name}.{name}")
+
+
 @pytest.fixture
 def nothing_is_small(settings):
     """Take the routes meant for join sides that are too large to broadcast."""

@@ -270,7 +270,7 @@ def test_forecasts_depend_neither_on_later_values_nor_on_other_series(spark, awk
     assert_same_rows(forecasts(train.where("unique_id LIKE 's%'")), forecasts(everything))
 
 
-def test_the_national_forecast(spark, data_dir):
+def test_the_national_forecast(spark, data_dir, saved_model):
     per_month = "SELECT month, count(flight_number) FROM flights WHERE airline IS NOT NULL GROUP BY month"
     counts = dict(duck(data_dir).sql(per_month).fetchall())
     months = np.array([counts.get(month, 0) for month in range(1, 13)])
@@ -283,9 +283,9 @@ def test_the_national_forecast(spark, data_dir):
         assert months[:9].min() - np.ptp(months[:9]) <= rows.yhat.iloc[0] <= months[:9].max() + np.ptp(months[:9])
     assert set(result.model[result.best]) == {result.model[result.mae.idxmin()]}
 
-    wide = spark.table("flights_models.traffic_forecast_wide").toPandas().sort_values("ds")
+    wide = saved_model("traffic_forecast_wide").toPandas().sort_values("ds")
     assert list(wide.ets_lo_90) == list(result.lo_90[result.model == "ets"])
-    assert spark.table("flights_models.traffic_models").where("form IS NOT NULL").count() == 3
+    assert saved_model("traffic_models").where("form IS NOT NULL").count() == 3
 
 
 def test_series_of_all_levels_go_straight_into_the_forecasters(spark, awkward_data):

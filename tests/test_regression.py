@@ -48,12 +48,12 @@ def truth(data_dir):
     )
 
 
-def test_the_job_saves_coefficients_intervals_and_predictions(spark, data_dir, truth):
+def test_the_job_saves_coefficients_intervals_and_predictions(spark, data_dir, truth, saved_model):
     result = {row.term: row for row in queries.run_delay_regression(spark, data_dir).collect()}
     assert [result[term].coefficient for term in ("const", *PREDICTORS)] == approx(truth.coefficients)
     assert result["const"][2:] == approx((truth.n, truth.r2, math.sqrt(truth.sse / truth.n)))
-    assert spark.table("flights_models.delay_coefficients").where("ci_low < ci_high").count() == 8
-    assert spark.table("flights_models.delay_predictions").count() == truth.n
+    assert saved_model("delay_coefficients").where("ci_low < ci_high").count() == 8
+    assert saved_model("delay_predictions").count() == truth.n
 
 
 def test_inference(spark, data_dir, truth):

@@ -71,6 +71,11 @@ def test_codes_that_differ_in_a_trailing_space_are_different_keys(database, lake
         execute("""INSERT INTO flights ("id", "origin_airport") VALUES (9, 'LAX  ')""")
 
 
+def test_sources_without_data_lines_give_empty_tables(database, lake, tmp_path):
+    source = write_files(tmp_path, {"airlines.csv": "", "airports.csv": "iata_code,airport", "flights.csv": "airline"})
+    assert relational.load_relational(database, source, lake) == {"airlines": 0, "airports": 0, "flights": 0}
+
+
 def test_load_fails_at_once_without_a_connection(spark, database, lake):
     with pytest.raises(DatabaseError, match="cannot connect"):
         relational.load_relational(Database(spark, "jdbc:derby:memory:absent"), "unused", lake)

@@ -118,6 +118,7 @@ def test_each_landed_file_is_ingested_once_and_a_bad_header_stops_the_job(lake,
     land_and_run({"a[1].csv": "airline,flight_number,origin_airport,destination_airport\nAA,1,LAX,SFO\nAA,1,LAX,SFO"})
     forget_last_commit(lake, ingest.LANDED_FLIGHTS)
     land_and_run({"b 2.csv": "New,Origin_Airport,Destination_Airport,Flight_Number,Airline\nx,LAX,SFO,2.0,BB"})
+    land_and_run({"empty.csv": "", "header.csv": "airline,flight_number,origin_airport,destination_airport"})
     expected = [("a[1].csv", 1, "AA"), ("a[1].csv", 1, "AA"), ("b 2.csv", 2, "BB")]
     assert ingested() == expected
 
