@@ -34,7 +34,7 @@ def search_index(query, candidates, k):
     return list(zip(*index.top(np.array(list(query), np.int64), np.array(list(query.values()), np.int64), k)))
 
 
-@settings(deadline=None, database=None, max_examples=300)
+@settings(deadline=None, derandomize=True, max_examples=300)
 @given(SPARSE, st.lists(SPARSE, min_size=1, max_size=40), st.integers(1, 6))
 def test_a_shard_answers_as_brute_force(query, vectors, k):
     candidates = dict(enumerate(vectors))

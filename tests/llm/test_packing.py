@@ -36,7 +36,7 @@ def sequence_lengths(pieces, capacity):
     return filled
 
 
-@settings(deadline=None, database=None)
+@settings(deadline=None, derandomize=True)
 @given(st.lists(st.integers(1, 63), min_size=1, max_size=60))
 def test_the_longest_piece_goes_to_the_cheapest_sequence_with_room(lengths):
     packer = Packer(64, 0.25)

@@ -44,7 +44,7 @@ def patchwork(count):
     return [(doc_id, "".join(pieces())) for doc_id in chance.sample(range(800), count)]
 
 
-@settings(deadline=None, database=None, max_examples=300)
+@settings(deadline=None, derandomize=True, max_examples=300)
 @given(BYTES, st.sampled_from([8, 20, 48, 50, 2000]))
 def test_suffix_order_and_common_prefixes(text, depth):
     data = np.frombuffer(text, np.uint8)

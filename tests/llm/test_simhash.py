@@ -46,7 +46,7 @@ def edited_copies(count):
     return rows
 
 
-@settings(deadline=None, database=None, max_examples=300)
+@settings(deadline=None, derandomize=True, max_examples=300)
 @given(st.sets(st.integers(0, 63), max_size=6), st.integers(0, 1), st.integers(1, 4))
 def test_the_filter_passes_every_pair_within_the_distance(bits, slack, keyed_links):
     ring, difference = simhash.Pigeonring(len(bits) + slack, keyed_links), sum(1 << bit for bit in bits)

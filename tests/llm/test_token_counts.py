@@ -31,7 +31,7 @@ def rollup(spark, tmp_path):
     return TokenRollup(spark, str(tmp_path / "totals [1]"))
 
 
-@settings(deadline=None, database=None, max_examples=400)
+@settings(deadline=None, derandomize=True, max_examples=400)
 @given(st.lists(st.none() | st.text() | st.lists(st.sampled_from(PIECES)).map("".join), max_size=6))
 def test_encoding_word_by_word_gives_the_ids_of_whole_texts(encoder, token_ids, texts):
     ids, offsets = encoder.encode(pa.array(texts, pa.string()))
