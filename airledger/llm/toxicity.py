@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from airledger.llm.arrays import SpanHashes, from_lists, from_texts, offsets_of, owners, run_offsets, to_lists, whole
 from airledger.llm.linear import Logistic, SparseRows, fit_logistic
-from airledger.llm.shards import id_and_text, text_slices
+from airledger.llm.shards import id_and_text, regrouped, text_slices
 from airledger.runtime import checkpointed, concurrently, stored
 
 # A word also counts as its first so many bytes, which catches inflected forms that no label shows.
@@ -64,8 +64,19 @@ def _describe(texts: pa.Array) -> pa.StructArray:
     return pa.StructArray.from_arrays([distinct, _matrix_column(style)], ["terms", "style"])
 
 
-def _describe_all(texts: pa.Array) -> pa.Array:
-    return pa.concat_arrays([_describe(some) for some in text_slices(texts, _BYTES_AT_ONCE)])
+def _described(examples: DataFrame, only: np.ndarray | None = None) -> DataFrame:
+    """The examples with ``terms`` and ``style`` in place of their text, perhaps with ``only`` some terms."""
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for some in regrouped(batches, _BYTES_AT_ONCE):
+            terms, style = _describe(whole(some["text"])).flatten()
+            if only is not None:
+                rows, places = _find_terms(terms, only)
+                terms = to_lists(only[places], offsets_of(np.bincount(rows, minlength=len(some))))
+            others = some.drop_columns("text")
+            yield from others.append_column("terms", terms).append_column("style", style).to_batches()
+
+    return examples.mapInArrow(run, "key long, fold long, labels array<double>, terms array<long>, style array<double>")
 
 
 def _matrix_column(matrix: np.ndarray) -> pa.Array:
@@ -119,15 +130,14 @@ class ClassifierChain:
 
 
 def _examples(documents: DataFrame, labels: DataFrame, categories: Sequence[str], folds: int, limit: int) -> DataFrame:
-    """At most ``limit`` distinct labelled texts: ``key``, ``fold``, ``labels`` by category, ``terms`` and ``style``."""
+    """At most ``limit`` distinct labelled texts: ``key``, ``fold``, ``labels`` by category and ``text``."""
     flags = [F.max(F.col(f"`{name}`").cast("boolean")).cast("double") for name in categories]
     chosen = labels.groupBy(F.col("doc_id").cast("long").alias("doc_id")).agg(F.array(*flags).alias("labels"))
     chosen = chosen.join(id_and_text(documents), "doc_id", "semi").orderBy(F.xxhash64("doc_id")).limit(limit)
-    describe = F.arrow_udf(_describe_all, "struct<terms: array<long>, style: array<double>>")
     labelled = id_and_text(documents).join(F.broadcast(chosen), "doc_id")
-    texts = labelled.groupBy("text").agg(F.max("labels").alias("labels"))
-    described = texts.select(F.xxhash64("text").alias("key"), "labels", describe(F.make_valid_utf8("text")).alias("d"))
-    return stored(described.select("key", F.pmod("key", F.lit(folds)).alias("fold"), "labels", "d.*"))
+    one_per_id = labelled.groupBy("doc_id", "labels").agg(F.min("text").alias("text"))
+    texts = one_per_id.groupBy("text").agg(F.xxhash64("text").alias("key"), F.max("labels").alias("labels"))
+    return stored(texts.selectExpr("key", f"pmod(key, {folds:d}) AS fold", "labels", "make_valid_utf8(text) AS text"))
 
 
 def _telling_terms(examples: DataFrame, categories: int, folds: int, limit: int) -> dict[tuple[int, int], np.ndarray]:
@@ -143,7 +153,7 @@ def _telling_terms(examples: DataFrame, categories: int, folds: int, limit: int)
     for category, fold in models:
         yes, no = f"n_{category}_{fold}_1", f"n_{category}_{fold}_0"
         cases.append(f"{category}, {fold}, {yes}, {no}, {(totals[yes] + 0.5) / (totals[yes] + totals[no] + 1)}D")
-    by_term = examples.select("fold", "labels", F.explode("terms").alias("term")).groupBy("term").agg(*counts)
+    by_term = _described(examples).withColumn("term", F.explode("terms")).groupBy("term").agg(*counts)
     stacked = by_term.selectExpr("term", f"stack({len(cases)}, {', '.join(cases)}) AS (category, fold, yes, no, rate)")
     scored = stacked.where("yes > rate * (yes + no)").withColumn("evidence", F.expr(
         "2 * (yes * ln(yes / (yes + no) / rate) + if(no = 0, 0, no * ln(no / (yes + no) / (1 - rate))))"
@@ -172,22 +182,16 @@ def train_chain(
     At most ``max_examples`` labelled ids are used, chosen by hash, and each link weighs at most ``max_terms``
     words and stems. Spark picks those; only the examples' picked terms are gathered for the fit.
 
-    A null label leaves a text out of that category alone. Equal texts count once, an id with several labels is
-    positive if any is, and labels without a document are ignored. A category without labels gets even odds.
+    A null label leaves a text out of that category alone. Equal texts count once. An id with several texts gives
+    the smallest, and one with several labels is positive if any is. Labels without a document are ignored, and a
+    category without labels gets even odds.
     """
     if folds < 2 or not categories:
         raise ValueError("a chain needs a category and at least two folds")
     examples = _examples(documents, labels, categories, folds, max_examples)
     vocabularies = _telling_terms(examples, len(categories), folds, max_terms)
     picked = np.unique(np.concatenate(list(vocabularies.values())))
-
-    def narrow(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows, places = _find_terms(batch["terms"], picked)
-            terms = to_lists(picked[places], offsets_of(np.bincount(rows, minlength=len(batch))))
-            yield batch.set_column(batch.schema.get_field_index("terms"), "terms", terms)
-
-    sample = examples.mapInArrow(narrow, examples.schema).orderBy("key").limit(max_examples).toArrow()
+    sample = _described(examples, only=picked).toArrow().sort_by("key")
     described = pa.StructArray.from_arrays([whole(sample["terms"]), whole(sample["style"])], ["terms", "style"])
     truth, fold_of = from_lists(sample["labels"])[0].reshape(-1, len(categories)), sample["fold"].to_numpy()
     links, out_of_fold = [], []
