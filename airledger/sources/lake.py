@@ -70,15 +70,6 @@ class TableSize:
         return f"{self.table}: {self.rows} rows, {self.columns} columns"
 
 
-def in_partitions_of(table: Table, rows: DataFrame) -> str:
-    """A condition that prunes the table to the partitions that ``rows`` would be written to."""
-    if not table.partition_by:
-        return "true"
-    partition = f"to_json(struct({', '.join(table.partition_by)}))"
-    touched = rows.select(*table.partition_by).distinct().selectExpr(f"collect_list({partition})").first()[0]
-    return f"{partition} IN ({', '.join(map(text, touched))})" if touched else "false"
-
-
 class Lake:
     """Reads, writes and registers the tables at ``<root>/<layer>/<table>``.
 
@@ -250,8 +241,10 @@ class Lake:
         The key must be filled and include the partition columns.
         """
         changes = checkpointed(self._conformed(table, changes))
-        stored = self.read_for_update(table).where(in_partitions_of(table, changes))
-        self.rewrite(table, stored.join(changes, list(key), "anti").unionByName(changes))
+        self.recover(table)
+        if touched := table.partitions_of(changes):
+            others = self.read_partitions(table, touched).join(changes, list(key), "anti")
+            self.rewrite(table, others.unionByName(changes), touched)
 
     def create_namespace(self, layer: str) -> None:
         """Create the layer's namespace unless it exists."""
@@ -269,10 +262,12 @@ class Lake:
         else:
             self._declare(table)
             partitions = None
-        if partitions is not None:
-            self._add_partitions(table, partitions)
-        elif table.partition_by:
+        if not table.partition_by:
+            return
+        if partitions is None:
             self.spark.sql(f"REPAIR TABLE {name} SYNC PARTITIONS")
+        else:
+            self._add_partitions(table, partitions)
 
     def declaration(self, layer: str, name: str) -> Table | None:
         """The table as it was last registered, by any session. Files alone lack the types of partition columns."""

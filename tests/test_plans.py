@@ -16,7 +16,6 @@ from airledger.queries import kpis as kpi_queries
 from airledger.sources.csv import CsvSource
 from airledger.sources.dataset import read_table
 from airledger.sources.jdbc import Database
-from airledger.sources.lake import in_partitions_of
 from tests.awkward import FLIGHT_FILES
 from tests.support import flights, physical_plan, write_files
 
@@ -123,8 +122,8 @@ def test_a_hot_key_is_dealt_out_when_the_keys_cannot_be_broadcast(spark, setting
 
 def test_updates_prune_the_partitions_that_they_do_not_touch(spark, lake):
     lake.replace(silver.DAILY, kpis.summarize(flights(spark, {"month": 1}, {"month": 2}), kpis.DAILY))
-    touched = lake.read(silver.DAILY).where(in_partitions_of(silver.DAILY, flights(spark, {"month": 2})))
-    assert touched.count() == 1 and "PartitionFilters: []" not in physical_plan(touched)
+    touched = lake.read_partitions(silver.DAILY, silver.DAILY.partitions_of(flights(spark, {"month": 2}, {"month": 3})))
+    assert touched.count() == 1 and all("/month=2/" in file for file in touched.inputFiles())
 
 
 class ClusterWithoutSharedFolder:
