@@ -4,10 +4,13 @@ Totals are sums, so a change to the corpus never needs the old documents again:
 counts, a delete subtracts them, and a revision subtracts the old counts and adds the new.
 """
 
+import hashlib
+import json
 import uuid
+from bisect import bisect_left
 from collections.abc import Iterable, Iterator
+from itertools import count
 from typing import NamedTuple
-from urllib.parse import quote, unquote
 
 import numpy as np
 import pyarrow as pa
@@ -32,7 +35,7 @@ def count_tokens(documents: DataFrame, tokenizer: TokenizerFile) -> DataFrame:
     """
     definition = tokenizer.definition
 
-    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, _, offsets in encoded(batches, definition):
             yield from rows.append_column("n_tokens", pa.array(np.diff(offsets))).to_batches()
 
@@ -40,7 +43,7 @@ def count_tokens(documents: DataFrame, tokenizer: TokenizerFile) -> DataFrame:
         "cast(doc_id AS long)", "cast(source AS string)", "cast(lang AS string)",
         "cast(coalesce(octet_length(text), 0) AS long) AS n_bytes", "make_valid_utf8(text) AS text",
     )
-    counts = texts.mapInArrow(count, "doc_id long, source string, lang string, n_bytes long, n_tokens long")
+    counts = texts.mapInArrow(run, "doc_id long, source string, lang string, n_bytes long, n_tokens long")
     return counts.withColumn("tokenizer_version", F.lit(tokenizer.version))
 
 
@@ -65,53 +68,72 @@ def revisions(before: DataFrame, after: DataFrame) -> DataFrame:
 
 
 class _Commit(NamedTuple):
-    number: int
-    attempt: str
     batch_id: str
+    attempt: str
 
 
 class TokenRollup:
-    """Totals in a folder, changed one named batch at a time by one writer.
+    """Totals in a folder, changed one named batch at a time.
 
-    A commit writes the new totals to a folder of its own and then creates one empty marker file. A job that
-    stops before that has changed nothing, and a batch that has its marker is never applied again. That makes
-    ``commit`` safe to call from a retried job or from a stream's ``foreachBatch``.
+    A commit writes the new totals to a folder of its own and publishes them by renaming one note to the next free
+    number. A job that stops before that has changed nothing, and a published batch is never applied again. That
+    makes ``commit`` safe to call from a retried job or from a stream's ``foreachBatch``. Nothing is ever listed,
+    so a long history does not slow it down.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         self._spark, self._folder = spark, folder.rstrip("/")
 
-    def _commits(self) -> list[_Commit]:
-        markers = files.matching(self._spark, f"{files.escaped(self._folder)}/commits/[0-9]*")
-        names = (marker.rpartition("/")[2].split("-", 2) for marker in markers)
-        return sorted(_Commit(int(number), attempt, unquote(batch_id)) for number, attempt, batch_id in names)
+    def _note(self, number: int) -> str:
+        return f"{self._folder}/commits/{number}"
+
+    def _receipt(self, batch_id: str) -> str:
+        return f"{self._folder}/batches/{hashlib.sha256(batch_id.encode()).hexdigest()}"
+
+    def _commit(self, number: int) -> _Commit:
+        return _Commit(*json.loads(files.read_note(self._spark, self._note(number))))
+
+    def _commit_count(self) -> int:
+        def is_free(number: int) -> bool:
+            return not files.exists(self._spark, self._note(number))
+
+        beyond = next(2**power for power in count() if is_free(2**power))
+        return bisect_left(range(beyond), True, key=is_free)
 
     def _read(self, attempt: str) -> DataFrame:
         return self._spark.read.schema(_TOTALS).parquet(f"{files.escaped(self._folder)}/totals/{attempt}")
 
     def batches(self) -> list[str]:
         """The ids of the committed batches, oldest first."""
-        return [commit.batch_id for commit in self._commits()]
+        return [self._commit(number).batch_id for number in range(self._commit_count())]
 
-    def totals(self) -> DataFrame:
-        """``KEYS`` and ``MEASURES`` of every group that has documents. Null is a key like any other."""
-        commits = self._commits()
-        return self._read(commits[-1].attempt) if commits else small_table(self._spark, [], _TOTALS)
+    def totals(self, commits: int | None = None) -> DataFrame:
+        """``KEYS`` and ``MEASURES`` of every group that has documents, now or after so many ``commits``.
+
+        Null is a key like any other.
+        """
+        commits = self._commit_count() if commits is None else commits
+        return self._read(self._commit(commits - 1).attempt) if commits else small_table(self._spark, [], _TOTALS)
 
     def commit(self, batch_id: str | int, *changes: DataFrame) -> bool:
         """Apply ``inserts``, ``deletes`` and ``revisions`` together, unless the batch is in already; say if it was new.
 
         Changes are summed before they are shuffled, so a large source costs one row per task. A batch that
-        takes away more than a group has, or leaves counts without documents, is refused whole.
+        takes away more than a group has, or leaves counts without documents, is refused whole. If another
+        writer commits meanwhile, this call fails and can be repeated.
         """
-        batches = self.batches()
-        if str(batch_id) in batches:
+        batch_id, number, attempt = str(batch_id), self._commit_count(), uuid.uuid4().hex
+        if number:
+            # A batch gets its receipt from the next call, which keeps publishing a single step.
+            files.write_note(self._spark, self._receipt(self._commit(number - 1).batch_id), "")
+        if files.exists(self._spark, self._receipt(batch_id)):
             return False
-        attempt = uuid.uuid4().hex
-        sums = union_all([self.totals(), *changes]).groupBy(*KEYS).agg(*(F.sum(name).alias(name) for name in MEASURES))
+        amounts = (F.sum(name).alias(name) for name in MEASURES)
+        sums = union_all([self.totals(number), *changes]).groupBy(*KEYS).agg(*amounts)
         sums.where(" OR ".join(f"{name} != 0" for name in MEASURES)).write.parquet(f"{self._folder}/totals/{attempt}")
         if impossible := self._read(attempt).where("n_documents <= 0 OR n_tokens < 0 OR n_bytes < 0").first():
             raise ValidationError(f"batch {batch_id} takes back what was never counted, leaving {impossible}")
-        marker = f"{len(batches):09}-{attempt}-{quote(str(batch_id), safe='')}"
-        files.write_note(self._spark, f"{self._folder}/commits/{marker}", "")
+        draft = f"{self._folder}/totals/{attempt}/_commit"
+        files.write_note(self._spark, draft, json.dumps(_Commit(batch_id, attempt)))
+        files.move(self._spark, draft, self._note(number))
         return True

@@ -65,7 +65,7 @@ def test_a_batch_counts_once_also_after_a_stop(spark, rollup, monkeypatch):
     change = inserts(small_table(spark, [("web", "en", "v1", 5, None)], COUNTS))
     assert rollup.commit("2026-01/a b", change) and rollup.commit(7, change)
     with monkeypatch.context() as stopped, pytest.raises(ZeroDivisionError):
-        stopped.setattr(files, "write_note", lambda *_: 1 / 0)
+        stopped.setattr(files, "move", lambda *_: 1 / 0)
         rollup.commit(3, change)
     assert rows_of(rollup.totals()) == [("web", "en", "v1", 2, 10, 0)]
     assert [rollup.commit(batch, change) for batch in (3, "2026-01/a b", "7", 3)] == [True, False, False, False]
@@ -80,6 +80,20 @@ def test_a_recount_moves_documents_to_the_new_version_and_cannot_be_done_twice(s
     with pytest.raises(ValidationError, match="never counted"):
         rollup.commit(3, revisions(old, new))
     assert rows_of(rollup.totals()) == [(None, "en", "v2", 1, 4, 9)]
+    assert rows_of(rollup.totals(commits=1)) == [(None, "en", "v1", 1, 5, 9)]
+
+
+def test_a_commit_that_is_overtaken_fails_instead_of_losing_the_other(spark, rollup, monkeypatch):
+    def let_another_writer_in_first(*arguments):
+        monkeypatch.undo()
+        rollup.commit("theirs", change)
+        files.move(*arguments)
+
+    change = inserts(small_table(spark, [("web", "en", "v1", 5, 9)], COUNTS))
+    monkeypatch.setattr(files, "move", let_another_writer_in_first)
+    with pytest.raises(OSError):
+        rollup.commit("ours", change)
+    assert rollup.commit("ours", change) and rows_of(rollup.totals()) == [("web", "en", "v1", 2, 10, 18)]
 
 
 def test_no_documents(spark, rollup, tokenizer):
