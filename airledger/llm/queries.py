@@ -21,7 +21,7 @@ from airledger.llm import (
 )
 from airledger.llm.tokenizing import TokenizerFile
 from airledger.llm.url_filter import Rule
-from airledger.runtime import scratch_folder
+from airledger.runtime import scratch_folder, stored
 from airledger.sources.dataset import table_path
 
 SEPARATOR_ID = 0
@@ -72,12 +72,13 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive all pages, and list what the archives then hold for each."""
     folder = scratch_folder(spark, "archives")
     warc.write_archives(read(spark, data_dir, "pages"), folder)
-    return warc.read_archives(spark, folder).where("record_type != 'warcinfo'").selectExpr(
-        "cast(headers['page-id'] AS long) AS page_id",
-        "if(record_type = 'revisit', cast(http_headers['content-length'] AS long), length(payload)) AS payload_bytes",
-        "if(record_type = 'revisit', right(headers['warc-payload-digest'], 64), sha2(payload, 256)) AS payload_digest",
-        "record_type",
-        "cast(headers['refers-to-page-id'] AS long) AS refers_to",
+    records = warc.read_archives(spark, folder).where("record_type != 'warcinfo'").selectExpr(
+        "cast(headers['page-id'] AS long) AS page_id", "page_id AS stored_with", "record_type", "record_id",
+        "refers_to", "cast(length(payload) AS long) AS payload_bytes", "sha2(payload, 256) AS payload_digest",
+    )
+    return warc.resolve_revisits(stored(records), ["payload_bytes", "payload_digest", "stored_with"]).selectExpr(
+        "page_id", "payload_bytes", "payload_digest", "record_type",
+        "if(record_type = 'revisit', stored_with, NULL) AS refers_to",
     )
 
 

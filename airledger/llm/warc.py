@@ -12,7 +12,7 @@ import io
 import re
 import uuid
 import zlib
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from datetime import UTC, datetime
 from itertools import chain
 from typing import BinaryIO, NamedTuple
@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from airledger.errors import ValidationError
-from airledger.operators.combining import join_by_size
+from airledger.operators.combining import KeySet, join_by_size
 from airledger.sources import files
 
 # What the formats fix: a deflated gzip member's first bytes, the most that deflate stores verbatim in one block,
@@ -40,11 +40,14 @@ _BLANK_LINE = b"\r\n\r\n"
 _READ_BYTES = 2**13
 _BUFFER_BYTES = 2**22
 
+# The headers that are also columns of their own.
+_HEADER_COLUMNS = {
+    "record_type": "warc-type", "record_id": "warc-record-id", "refers_to": "warc-refers-to", "url": "warc-target-uri"
+}
 _RECORDS = pa.schema({
     "path": pa.string(),
     "offset": pa.int64(),
-    "record_type": pa.string(),
-    "url": pa.string(),
+    **dict.fromkeys(_HEADER_COLUMNS, pa.string()),
     "headers": pa.map_(pa.string(), pa.string()),
     "http_headers": pa.map_(pa.string(), pa.string()),
     "payload": pa.binary(),
@@ -52,7 +55,7 @@ _RECORDS = pa.schema({
 
 
 def _locate(path: str) -> tuple[FileSystem, str]:
-    return FileSystem.from_uri(quote(path, safe="/:@"))
+    return FileSystem.from_uri(quote(re.sub("^s3a:", "s3:", path), safe="/:@"))
 
 
 def _head(first_line: str, fields: Mapping[str, object]) -> bytes:
@@ -83,8 +86,8 @@ def _page_member(page: Mapping, folder: str, date: str) -> bytes:
     http = _head("HTTP/1.1 200 OK", {"Content-Type": "text/html; charset=utf-8", "Content-Length": len(payload)})
     if original is None:
         return _member(fields, http + payload)
-    referral = {"WARC-Refers-To": _record_id(folder, original, digest), "Refers-To-Page-ID": original}
-    return _member({**fields, "WARC-Profile": _IDENTICAL_PAYLOAD, **referral}, http)
+    referral = {"WARC-Profile": _IDENTICAL_PAYLOAD, "WARC-Refers-To": _record_id(folder, original, digest)}
+    return _member(fields | referral, http)
 
 
 def _write_partition(batches: Iterable[pa.RecordBatch], folder: str, date: str) -> Iterator[pa.RecordBatch]:
@@ -110,7 +113,7 @@ def write_archives(
 
     Of pages with equal payloads of at least ``min_revisit_bytes``, the smallest id is the response and the others
     are revisits, which keep its length and digest but not its bytes. Rows that tie in that id are all responses,
-    and a row without an id revisits one that has. Ids go into the ``Page-ID`` and ``Refers-To-Page-ID`` headers.
+    and a row without an id revisits one that has. Ids go into the ``Page-ID`` header.
     Null html is empty, a null url is left out, and a url's spaces and control characters are percent-encoded.
     """
     spark = pages.sparkSession
@@ -195,8 +198,8 @@ def _owned_records(path: str, start: int, end: int, size: int) -> Iterator[dict]
             headers, http, payload = record.headers, b"", record.block
             if headers.get("content-type", "").startswith("application/http"):
                 http, _, payload = payload.partition(_BLANK_LINE)
-            url = headers.get("warc-target-uri")
-            yield dict(zip(_RECORDS.names, (path, offset, headers["warc-type"], url, headers, _fields(http), payload)))
+            values = path, offset, *map(headers.get, _HEADER_COLUMNS.values()), headers, _fields(http), payload
+            yield dict(zip(_RECORDS.names, values, strict=True))
             offset = record.end
         if not _is_boundary(file, offset, size):
             raise ValueError(f"{path} is damaged at or shortly after byte {offset}")
@@ -218,9 +221,9 @@ def _read_ranges(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def read_archives(spark: SparkSession, folder: str, split_bytes: int = 2**25) -> DataFrame:
     """Every record of the ``*.warc.gz`` files under a folder exactly once, whatever ``split_bytes`` is.
 
-    The columns are ``path``, ``offset``, ``record_type``, ``url``, ``headers`` and ``http_headers`` (by lower-case
-    name) and ``payload``: the HTTP body as it was sent, or else the whole block. A damaged or truncated file
-    fails the read instead of losing records.
+    The columns are ``path``, ``offset``, ``record_type``, ``record_id``, ``refers_to``, ``url``, ``headers`` and
+    ``http_headers`` (by lower-case name) and ``payload``: the HTTP body as it was sent, or else the whole block.
+    A damaged or truncated file fails the read instead of losing records.
     """
     listing = spark.read.format("binaryFile").options(pathGlobFilter="*.warc.gz", recursiveFileLookup="true")
     archives = listing.load(files.escaped(folder)).where("length > 0").selectExpr("path", "length AS size")
@@ -228,3 +231,19 @@ def read_archives(spark: SparkSession, folder: str, split_bytes: int = 2**25) ->
     ranges = ranges.withColumn("end", F.least(F.col("start") + split_bytes, "size"))
     one_per_task = ranges.repartitionByRange(max(1, ranges.count()), "path", "start")
     return one_per_task.mapInArrow(_read_ranges, from_arrow_schema(_RECORDS))
+
+
+def resolve_revisits(records: DataFrame, columns: Sequence[str] = ("payload",)) -> DataFrame:
+    """The same rows, in which each revisit has the ``columns`` of the record it refers to, or nulls if that is absent.
+
+    ``records`` is read three times, so store it first. A payload that most pages revisit is broadcast or salted.
+    """
+    is_revisit = F.col("record_type") == "revisit"
+    wanted = KeySet(records.where(is_revisit).selectExpr("refers_to AS record_id").distinct())
+    originals = wanted.keep(records.where(~is_revisit)).dropDuplicates(["record_id"])
+    originals = originals.select(F.col("record_id").alias("refers_to"), F.struct(*columns).alias("original"))
+    rows = records.select("refers_to", is_revisit.alias("is_revisit"), F.struct("*").alias("row"))
+    row = F.col("row")
+    for name in columns:
+        row = row.withField(name, F.when(F.col("is_revisit"), F.col("original")[name]).otherwise(F.col("row")[name]))
+    return join_by_size(rows, originals, ["refers_to"], "left").select(row.alias("row")).select("row.*")

@@ -67,6 +67,14 @@ def test_pages_come_back_exactly_and_ordinary_gzip_reads_them(spark, tmp_path):
         warc.write_archives(pages(spark, rows), str(folder))
 
 
+def test_revisits_store_no_payload_and_get_it_back_from_their_response(spark, tmp_path):
+    warc.write_archives(pages(spark, [(n, "http://a.example/", words(1, 50)) for n in range(3)]), str(tmp_path))
+    records = warc.read_archives(spark, str(tmp_path)).where("url IS NOT NULL")
+    assert rows_of(records.select("payload")) == [(b"",), (b"",), (words(1, 50).encode(),)]
+    assert rows_of(warc.resolve_revisits(records).select("payload")) == [(words(1, 50).encode(),)] * 3
+    assert rows_of(warc.resolve_revisits(records.where("record_type = 'revisit'")).select("payload")) == [(None,)] * 2
+
+
 def test_every_cut_gives_each_record_to_one_side(tmp_path):
     blocks, path = [b"", b"\x1f\x8b\x08" * 9, member(b"guest"), b"last"], tmp_path / "a.warc.gz"
     size = path.write_bytes(b"".join(member(block, level=0) for block in blocks))
