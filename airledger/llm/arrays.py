@@ -86,8 +86,8 @@ def octets(data: np.ndarray) -> np.ndarray:
 def mixed(hashes: np.ndarray) -> np.ndarray:
     """A one-to-one scramble of 64-bit values after which any of their bits can serve as a hash."""
     for _ in range(2):
-        hashes = (hashes ^ hashes >> 32) * GOLDEN
-    return hashes ^ hashes >> 32
+        hashes = (hashes ^ (hashes >> 32)) * GOLDEN
+    return hashes ^ (hashes >> 32)
 
 
 class SpanHashes:

@@ -73,7 +73,7 @@ def _gram_slots(points: np.ndarray, q: int) -> np.ndarray:
     for offset in range(q):
         hashes += points[offset : offset + count]
         hashes *= np.uint32(GOLDEN >> 32)
-    return hashes >> 32 - _SLOT_BITS
+    return hashes >> (32 - _SLOT_BITS)
 
 
 class PassageIndex:
@@ -82,7 +82,8 @@ class PassageIndex:
     def __init__(self, items: pa.Table, leak: Leak):
         self._leak, self._item_ids = leak, whole(items["item_id"])
         self._points, offsets = _folded(whole(items["text"]))
-        sizes = np.diff(offsets) - (np.append(_GAP, self._points)[offsets[1:]] == _SPACE)
+        ends_in_space = np.append(_GAP, self._points)[offsets[1:]] == _SPACE
+        sizes = np.diff(offsets) - ends_in_space
         stride, spare = (leak.passage_chars + 1) // 2, np.maximum(sizes - leak.passage_chars, 0)
         counts = (1 - (-spare // stride)) * (sizes >= leak.min_chars)
         self._items = np.repeat(np.arange(len(items)), counts)
@@ -134,6 +135,7 @@ class PassageIndex:
         lane = np.arange(width, dtype=np.int32)[:, None]
         costs, final = np.zeros((2, width, len(passages)), np.int32)
         for row, characters in enumerate(wanted):
+            # A character is matched or replaced on its own diagonal, dropped from the next, or inserted from the last.
             stepped = costs + (seen[row : row + width] != characters)
             np.minimum(stepped[:-1], costs[1:] + 1, out=stepped[:-1])
             costs = np.minimum.accumulate(stepped - lane) + lane

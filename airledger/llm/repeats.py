@@ -67,6 +67,7 @@ def _window_anchors(text: np.ndarray, width: int) -> np.ndarray:
     hashes = np.zeros(count, np.uint64)
     for offset in range(0, length, 8):
         hashes = (hashes + eight_bytes[offset : offset + count]) * GOLDEN
+    # A sliding minimum, by doubling the stretch that each entry covers.
     choices, covered = width - length + 1, 1
     while covered < choices:
         step = min(covered, choices - covered)
@@ -80,6 +81,7 @@ class _Shard:
     def __init__(self, documents: pa.Table, width: int):
         documents = in_id_order(documents)
         self.number, self.width = documents["shard"][0].as_py(), width
+        # Rows without an id sort last and take no part.
         self.ids = documents["doc_id"].drop_null().to_numpy()
         self.text, self.offsets = from_texts(documents["text"][: len(self.ids)])
 
@@ -104,6 +106,13 @@ class _Shard:
         shared = np.minimum.reduceat(ids, bounds[:-1]) < np.maximum.reduceat(ids, bounds[:-1])
         return np.sort(order[np.repeat(shared, np.diff(bounds))])
 
+    def travelling(self, assigned: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+        """The stretches whose anchor was assigned a home, under the name of its first place, and those homes."""
+        anchors = self.anchors[np.searchsorted(self.starts, from_lists(assigned["places"])[0])]
+        order = np.argsort(anchors)
+        at, travels = search(anchors[order], self.anchors)
+        return np.flatnonzero(travels), from_lists(assigned["homes"])[0][order[at[travels]]]
+
     def windows(self, stretches: np.ndarray, homes: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """The positions and homes of the stretches' windows, a bounded number at a time."""
         starts, lengths = self.starts[stretches], self.lengths[stretches]
@@ -160,7 +169,9 @@ class _Steps:
 
     def assign_homes(self, bucket: pa.Table) -> pa.Table:
         """Tell each shard the homes of those of its anchors that another shard has too."""
-        (anchors, rows), (places, _), (counts, _) = (from_lists(bucket[c]) for c in ("anchors", "places", "counts"))
+        anchors, rows = from_lists(bucket["anchors"])
+        places, counts = from_lists(bucket["places"])[0], from_lists(bucket["counts"])[0]
+        # Sorting the anchors with their indexes attached is three times as fast as ``argsort``.
         order = np.sort(anchors.astype(np.int64) << 32 | np.arange(len(anchors))) & 0xFFFFFFFF
         sizes = np.diff(run_offsets(anchors[order]))
         order, sizes = order[np.repeat(sizes > 1, sizes)], sizes[sizes > 1]
@@ -168,6 +179,7 @@ class _Steps:
 
         origins = np.minimum.reduceat(shards.astype(np.int64) << 32 | places, firsts)
         totals = np.add.reduceat(counts[order], firsts, dtype=np.int64)
+        # Places grow in steps of eight, so that neighbouring anchors with slightly different totals stay together.
         coarseness = np.log2(np.maximum(_WINDOWS_PER_PLACE // totals, 1)).astype(np.int64) // 3 * 3
         homes = (mixed((origins >> coarseness).astype(np.uint64)) % self.home_count).astype(np.int32)
         homes = np.repeat(np.where(totals > _HOT_ANCHOR, _BY_WINDOW, homes), sizes)
@@ -193,11 +205,7 @@ class _Steps:
             own_home = pa.array(np.full(len(runs), -1 - shard.number, np.int32))
             sent.append(pa.table(runs.append_column("home", own_home)))
 
-        anchors = shard.anchors[np.searchsorted(shard.starts, from_lists(assigned["places"])[0])]
-        order = np.argsort(anchors)
-        at, travels = search(anchors[order], shard.anchors)
-        stretch_homes = from_lists(assigned["homes"])[0][order[at[travels]]]
-        for positions, homes in shard.windows(np.flatnonzero(travels), stretch_homes):
+        for positions, homes in shard.windows(*shard.travelling(assigned)):
             unsettled = ~settled[positions]
             positions, homes = positions[unsettled], homes[unsettled]
             hot = homes == _BY_WINDOW
@@ -235,10 +243,12 @@ class _Steps:
         starts = runs["start"].to_numpy()
         ends, row = starts + runs["windows"].to_numpy() + self.width - 1, np.searchsorted(offsets, starts, "right") - 1
         if self.whole_characters:
+            # A character has up to three continuation bytes, whose two high bits are 10.
             for _ in range(3):
                 starts = starts - ((text[starts] >> 6 == 2) & (starts > offsets[row]))
                 ends = ends + ((text.take(ends, mode="clip") >> 6 == 2) & (ends < offsets[row + 1]))
 
+        # Runs that touch or overlap within a document become one span.
         bounds = run_offsets(row, np.cumsum(starts > np.roll(ends, 1)))
         starts, ends, row = starts[bounds[:-1]], ends[bounds[1:] - 1], row[bounds[:-1]]
         spans = pa.StructArray.from_arrays([starts - offsets[row], ends - offsets[row]], ["start", "end"])

@@ -22,13 +22,13 @@ def suffix_array(text: np.ndarray, depth: int) -> np.ndarray:
         raise ValueError(f"a shard may hold {MAX_SHARD_BYTES} bytes, not {size}")
     bits = (size + 8).bit_length()
     h = (63 - bits) // 8
-    keys = (octets(text)[:size].byteswap() >> 64 - 8 * h).view(np.int64)
+    keys = (octets(text)[:size].byteswap() >> (64 - 8 * h)).view(np.int64)
     order, places, suffixes = np.empty(size, np.int64), np.arange(size), np.arange(size)
     # Numbers below 8 stand for places past the end: the shorter of two otherwise equal suffixes comes first.
     group_of = np.concatenate([np.empty(size, np.int32), np.arange(8, dtype=np.int32)[::-1]])
     while len(places):
         keys = np.sort(keys << bits | suffixes)
-        order[places] = suffixes = keys & (1 << bits) - 1
+        order[places] = suffixes = keys & ((1 << bits) - 1)
         if h >= depth + 8:
             break
         bounds = run_offsets(keys >> bits)
@@ -63,7 +63,8 @@ def common_prefixes(text: np.ndarray, order: np.ndarray, depth: int) -> np.ndarr
         while len(lanes):
             done = known[lanes]
             difference = eight_bytes[here[lanes] + done] ^ eight_bytes[there[lanes] + done]
-            known[lanes] = done = done + (np.bitwise_count(~difference & difference - 1) >> 3)
+            equal_bytes = np.bitwise_count(~difference & (difference - 1)) // 8
+            known[lanes] = done = done + equal_bytes
             lanes = lanes[(difference == 0) & (done < limit[lanes])]
         shared[step::_LANE] = np.minimum(known, limit)
     return shared[order]

@@ -52,6 +52,21 @@ def _is_word_end(data: np.ndarray, at: np.ndarray) -> np.ndarray:
     return ((here == 32) | (here == 10)) & (last > 32) & ~((last >= 128) & _ENDS_IN_WIDE_SPACE[before])
 
 
+def _is_plain_byte_bpe(tokenizer: Tokenizer, model: dict) -> bool:
+    """Whether tokens are split off by the byte-level pattern alone and stand for exactly the text's bytes."""
+    splitter = tokenizer.pre_tokenizer
+    return (
+        isinstance(splitter, ByteLevel)
+        and splitter.use_regex
+        and not splitter.add_prefix_space
+        and tokenizer.normalizer is None
+        and all(token.special for token in tokenizer.get_added_tokens_decoder().values())
+        and "merges" in model
+        and model["vocab"].keys() >= set(ByteLevel.alphabet())
+        and not any(map(model.get, ("dropout", "continuing_subword_prefix", "end_of_word_suffix")))
+    )
+
+
 class Encoder:
     """Encodes whole texts without adding special tokens; their names in a text are ordinary text.
 
@@ -67,15 +82,8 @@ class Encoder:
         tokenizer.encode_special_tokens = True
         tokenizer.no_truncation()
         tokenizer.no_padding()
-        model, splitter = json.loads(definition)["model"], tokenizer.pre_tokenizer
-        self._token_bytes = None
-        if (
-            isinstance(splitter, ByteLevel) and splitter.use_regex and not splitter.add_prefix_space
-            and tokenizer.normalizer is None
-            and all(token.special for token in tokenizer.get_added_tokens_decoder().values())
-            and "merges" in model and model["vocab"].keys() >= set(ByteLevel.alphabet())
-            and not any(map(model.get, ("dropout", "continuing_subword_prefix", "end_of_word_suffix")))
-        ):
+        model, self._token_bytes = json.loads(definition)["model"], None
+        if _is_plain_byte_bpe(tokenizer, model):
             self._token_bytes = np.zeros(max(model["vocab"].values()) + 1, np.int32)
             self._token_bytes[list(model["vocab"].values())] = list(map(len, model["vocab"]))
 

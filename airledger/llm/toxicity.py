@@ -24,6 +24,7 @@ _STEM_BYTES = range(4, 13)
 # A repeated term counts as a further one if it makes up one in so many words: dwelling on it differs from a mention.
 _ONE_IN = (400, 100)
 _STYLE_FEATURES = 3
+_TERM_BITS = 48
 _BYTES_AT_ONCE = 2**19
 # The G statistic that a term needs to be considered: one in a thousand unrelated terms reaches it.
 _MIN_EVIDENCE = 10.83
@@ -33,35 +34,58 @@ _IS_CAPITAL = np.array([65 <= byte <= 90 for byte in range(256)])
 _IS_SYMBOL = ~_IN_WORD & (np.arange(256) > 32)
 
 
+class _Words:
+    """The lower-case runs of letters and digits in some texts."""
+
+    def __init__(self, texts: pa.Array):
+        plain = pc.replace_substring_regex(pc.utf8_lower(texts), r"[^\pL\pM\pN\x00-\x7f]", " ")
+        data, text_offsets = from_texts(pc.binary_join_element_wise(plain, " ", ""))
+        self._starts, self._ends = np.flatnonzero(np.diff(_IN_WORD[data], prepend=False)).reshape(-1, 2).T
+        self._spans = SpanHashes(data)
+        self._hashes = self._spans.of(self._starts, self._ends)
+        self.offsets = np.searchsorted(self._starts, text_offsets)
+        self._rows = owners(self.offsets)
+
+    def stammers(self) -> np.ndarray:
+        """Whether each word repeats the one before it."""
+        return np.append(False, (self._hashes[1:] == self._hashes[:-1]) & (self._rows[1:] == self._rows[:-1]))
+
+    def terms(self) -> pa.Array:
+        """Each text's distinct words, stems and densely repeated ones, as hashes."""
+        rows, hashes = [self._rows], [self._hashes]
+        for size in _STEM_BYTES:
+            long = np.flatnonzero(self._ends - self._starts >= size)
+            rows.append(self._rows[long])
+            hashes.append(self._spans.of(self._starts[long], self._starts[long] + size, seed=size))
+        # With the row in the high bits and the term in the low ones, one sort counts the terms of all texts.
+        terms = (np.concatenate(hashes) >> (64 - _TERM_BITS)).view(np.int64)
+        keys = np.sort(np.concatenate(rows) << _TERM_BITS | terms)
+        bounds = run_offsets(keys)
+        keys, counts = keys[bounds[:-1]], np.diff(bounds)
+
+        repeated = keys[counts > 1]
+        spacing = np.diff(self.offsets)[repeated >> _TERM_BITS] / counts[counts > 1]
+        dense = [repeated[spacing <= limit] ^ limit for limit in _ONE_IN]
+        keys = np.sort(np.concatenate([keys, *dense]), kind="stable")
+        offsets = np.searchsorted(keys, np.arange(len(self.offsets)) << _TERM_BITS)
+        return to_lists(keys & ((1 << _TERM_BITS) - 1), offsets)
+
+
+def _shares(marks: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    return np.diff(np.searchsorted(np.flatnonzero(marks), offsets)) / np.maximum(np.diff(offsets), 1)
+
+
 def _describe(texts: pa.Array) -> pa.StructArray:
-    """Each text's distinct ``terms``, as hashes, and ``style``: its shares of capitals, symbols and stammered words."""
+    """Each text's ``terms``, and its ``style``: the shares of capitals, of symbols and of stammered words."""
     texts = texts.cast(pa.string()).fill_null("")
-    plain = pc.replace_substring_regex(pc.utf8_lower(texts), r"[^\pL\pM\pN\x00-\x7f]", " ")
-    data, offsets = from_texts(pc.binary_join_element_wise(plain, " ", ""))
-    starts, ends = np.flatnonzero(np.diff(_IN_WORD[data], prepend=False)).reshape(-1, 2).T
-    word_offsets, hashes = np.searchsorted(starts, offsets), SpanHashes(data)
-    row, words = owners(word_offsets), hashes.of(starts, ends)
-
-    rows, terms = [row], [words]
-    for size in _STEM_BYTES:
-        long = np.flatnonzero(ends - starts >= size)
-        rows.append(row[long])
-        terms.append(hashes.of(starts[long], starts[long] + size, seed=size))
-    pairs = np.sort(np.concatenate(rows) << 48 | (np.concatenate(terms) >> 16).view(np.int64))
-    bounds = run_offsets(pairs)
-    pairs, counts = pairs[bounds[:-1]], np.diff(bounds)
-    repeated = pairs[counts > 1]
-    spacing = np.diff(word_offsets)[repeated >> 48] / counts[counts > 1]
-    pairs = np.sort(np.concatenate([pairs, *(repeated[spacing <= limit] ^ limit for limit in _ONE_IN)]), kind="stable")
-    distinct = to_lists(pairs & (1 << 48) - 1, np.searchsorted(pairs, np.arange(len(offsets)) << 48))
-
-    raw, raw_offsets = from_texts(texts)
-    stammers = np.append(False, (words[1:] == words[:-1]) & (row[1:] == row[:-1]))
+    words, (data, offsets) = _Words(texts), from_texts(texts)
     style = np.column_stack([
-        np.diff(np.searchsorted(np.flatnonzero(marks), bounds)) / np.maximum(np.diff(bounds), 1)
-        for marks, bounds in ((_IS_CAPITAL[raw], raw_offsets), (_IS_SYMBOL[raw], raw_offsets), (stammers, word_offsets))
+        _shares(_IS_CAPITAL[data], offsets),
+        _shares(_IS_SYMBOL[data], offsets),
+        _shares(words.stammers(), words.offsets),
     ])
-    return pa.StructArray.from_arrays([distinct, _matrix_column(style)], ["terms", "style"])
+    style_lists = to_lists(style.ravel(), np.arange(len(texts) + 1) * _STYLE_FEATURES)
+    return pa.StructArray.from_arrays([words.terms(), style_lists], ["terms", "style"])
 
 
 def _described(examples: DataFrame, only: np.ndarray | None = None) -> DataFrame:
@@ -79,10 +103,6 @@ def _described(examples: DataFrame, only: np.ndarray | None = None) -> DataFrame
     return examples.mapInArrow(run, "key long, fold long, labels array<double>, terms array<long>, style array<double>")
 
 
-def _matrix_column(matrix: np.ndarray) -> pa.Array:
-    return to_lists(matrix.ravel(), np.arange(len(matrix) + 1) * matrix.shape[1])
-
-
 def _find_terms(terms: pa.Array, vocabulary: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The row and the place in the vocabulary of each listed term that has one."""
     hashes, offsets = from_lists(terms)
@@ -136,7 +156,8 @@ def _examples(documents: DataFrame, labels: DataFrame, categories: Sequence[str]
     chosen = chosen.join(id_and_text(documents), "doc_id", "semi").orderBy(F.xxhash64("doc_id")).limit(limit)
     labelled = id_and_text(documents).join(F.broadcast(chosen), "doc_id")
     one_per_id = labelled.groupBy("doc_id", "labels").agg(F.min("text").alias("text"))
-    texts = one_per_id.groupBy("text").agg(F.xxhash64("text").alias("key"), F.max("labels").alias("labels"))
+    any_positive = F.array(*(F.max(F.col("labels")[category]) for category in range(len(categories))))
+    texts = one_per_id.groupBy("text").agg(F.xxhash64("text").alias("key"), any_positive.alias("labels"))
     return stored(texts.selectExpr("key", f"pmod(key, {folds:d}) AS fold", "labels", "make_valid_utf8(text) AS text"))
 
 

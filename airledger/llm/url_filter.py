@@ -63,7 +63,7 @@ def _hashed_grams(texts: pa.Array, seed: int) -> Iterator[np.ndarray]:
     for length in _GRAM_LENGTHS:
         counts = np.maximum(np.diff(firsts) - length + 1, 0)
         starts = ranges(firsts[:-1], counts)
-        grams = hashes.of(characters[starts], characters[starts + length], seed) >> 64 - _HASH_BITS
+        grams = hashes.of(characters[starts], characters[starts + length], seed) >> (64 - _HASH_BITS)
         yield np.repeat(np.arange(len(texts)), counts) << _HASH_BITS | grams.astype(np.int64)
 
 
