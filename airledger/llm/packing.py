@@ -105,12 +105,11 @@ def pack(
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         first_sequence = TaskContext.get().partitionId() << 32
-        for pool, ids, offsets in encoded(batches, definition, pool_bytes):
-            doc_tokens = np.diff(offsets) + 1
+        for pool, tokens in encoded(batches, definition, pool_bytes):
+            doc_tokens = tokens.lengths() + 1
             pieces = packer.plan(doc_tokens)
             for rows in bounded_slices(doc_tokens, _TOKENS_PER_BATCH):
-                bounds = offsets[rows.start : rows.stop + 1]
-                separated = np.insert(ids[bounds[0] : bounds[-1]], bounds[1:] - bounds[0], separator_id)
+                separated = np.insert(tokens.ids(rows), np.cumsum(doc_tokens[rows] - 1), separator_id)
                 first, last = np.searchsorted(pieces[:, 0], [rows.start, rows.stop])
                 document, start, length, sequence, offset = pieces[first:last].T
                 yield pa.record_batch({

@@ -12,7 +12,6 @@ from collections.abc import Iterable, Iterator
 from itertools import count
 from typing import NamedTuple
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,8 +35,8 @@ def count_tokens(documents: DataFrame, tokenizer: TokenizerFile) -> DataFrame:
     definition = tokenizer.definition
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows, _, offsets in encoded(batches, definition):
-            yield from rows.append_column("n_tokens", pa.array(np.diff(offsets))).to_batches()
+        for rows, tokens in encoded(batches, definition):
+            yield from rows.append_column("n_tokens", pa.array(tokens.lengths())).to_batches()
 
     texts = documents.selectExpr(
         "cast(doc_id AS long)", "cast(source AS string)", "cast(lang AS string)",

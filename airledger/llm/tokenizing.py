@@ -1,28 +1,32 @@
 """Token ids from a ``tokenizers`` file, computed once per distinct word where that gives the same ids."""
 
 import hashlib
-import json
 import os
-from collections.abc import Iterable, Iterator
+from codecs import charmap_decode
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
-from itertools import chain
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
 from airledger.errors import MissingSourceError
-from airledger.llm.arrays import from_texts, offsets_of, to_binary, to_lists, whole
+from airledger.llm.arrays import from_texts, to_binary, whole
 from airledger.llm.shards import regrouped, text_slices
 from airledger.sources import files
 
 TEXT_BYTES_AT_ONCE = 2**25
-_WORDS_PER_CALL = 64
 _BYTES_PER_CALL = 2**18
 # The last byte but one of every Unicode white space character outside ASCII.
 _ENDS_IN_WIDE_SPACE = np.isin(np.arange(256), [0x80, 0x81, 0x9A, 0xA0, 0xC2])
+_IS_ASCII_LETTER = np.array([bytes([byte]).isalpha() for byte in range(256)])
+# At most one space, then letters of the Latin, Greek and Cyrillic blocks.
+_PLAIN_WORD = "^ ?[A-Za-zÀ-ÖØ-öø-ɏΑ-ΡΣ-ώЀ-ҁ]+$"
+_IDS = pa.list_(pa.uint32())
 
 
 @dataclass(frozen=True)
@@ -47,13 +51,25 @@ class TokenizerFile:
 
 
 def _is_word_end(data: np.ndarray, at: np.ndarray) -> np.ndarray:
-    """Whether a space or line feed stands at each position, after a character that is surely not white space."""
+    """Whether each position has a blank after something that is surely none, or an ASCII sign after a letter."""
     here, last, before = (data.take(at - back, mode="clip") for back in range(3))
-    return ((here == 32) | (here == 10)) & (last > 32) & ~((last >= 128) & _ENDS_IN_WIDE_SPACE[before])
+    after_no_blank = (last > 32) & ~((last >= 128) & _ENDS_IN_WIDE_SPACE[before])
+    return ((here == 32) | (here == 10)) & after_no_blank | (here < 65) & _IS_ASCII_LETTER[last]
 
 
-def _is_plain_byte_bpe(tokenizer: Tokenizer, model: dict) -> bool:
-    """Whether tokens are split off by the byte-level pattern alone and stand for exactly the text's bytes."""
+def _word_offsets(data: np.ndarray, text_offsets: np.ndarray) -> np.ndarray:
+    """Where texts and words end; a word includes the white space before it."""
+    is_cut, cuts = np.zeros(len(data) + 1, bool), []
+    is_cut[text_offsets] = True
+    for begin in range(0, len(is_cut), _BYTES_PER_CALL):
+        signs = begin + np.flatnonzero(data[begin : begin + _BYTES_PER_CALL] < 65)
+        is_cut[signs] |= _is_word_end(data, signs)
+        cuts.append(begin + np.flatnonzero(is_cut[begin : begin + _BYTES_PER_CALL]).astype(np.int32))
+    return np.concatenate(cuts)
+
+
+def _splits_at_word_ends(tokenizer: Tokenizer) -> bool:
+    """Whether the standard byte-level pattern alone decides which pieces the model sees."""
     splitter = tokenizer.pre_tokenizer
     return (
         isinstance(splitter, ByteLevel)
@@ -61,18 +77,45 @@ def _is_plain_byte_bpe(tokenizer: Tokenizer, model: dict) -> bool:
         and not splitter.add_prefix_space
         and tokenizer.normalizer is None
         and all(token.special for token in tokenizer.get_added_tokens_decoder().values())
-        and "merges" in model
-        and model["vocab"].keys() >= set(ByteLevel.alphabet())
-        and not any(map(model.get, ("dropout", "continuing_subword_prefix", "end_of_word_suffix")))
+        and not getattr(tokenizer.model, "dropout", None)
     )
 
 
+def _byte_symbols() -> str:
+    """The character by which a byte-level model knows each byte: itself if printable, else the next from U+0100."""
+    printable, stand_ins = set(ByteLevel.alphabet()), map(chr, count(256))
+    return "".join(symbol if symbol in printable else next(stand_ins) for symbol in map(chr, range(256)))
+
+
+def _id_lists(texts: pa.Array, encode: Callable[[list[bytes]], list[list[int]]]) -> pa.ListArray:
+    pieces = text_slices(texts.cast(pa.binary()).fill_null(b""), _BYTES_PER_CALL)
+    return whole(pa.chunked_array([pa.array(encode(some.to_pylist()), _IDS) for some in pieces], _IDS))
+
+
+@dataclass(frozen=True)
+class Tokens:
+    """Texts as ``words`` between ``offsets``, each word a number in ``word_ids``. Ids are spelled out on demand."""
+
+    word_ids: pa.ListArray
+    words: np.ndarray
+    offsets: np.ndarray
+
+    def lengths(self) -> np.ndarray:
+        """The number of tokens in each text."""
+        per_word = self.word_ids.value_lengths().take(self.words).to_numpy()
+        return np.diff(np.cumulative_sum(per_word, dtype=np.int32, include_initial=True)[self.offsets]).astype(np.int64)
+
+    def ids(self, texts: slice) -> np.ndarray:
+        """The ids of consecutive texts, end to end."""
+        return self.word_ids.take(self.words[self.offsets[texts.start] : self.offsets[texts.stop]]).values.to_numpy()
+
+
 class Encoder:
     """Encodes whole texts without adding special tokens; their names in a text are ordinary text.
 
-    A byte-level BPE never lets a token run from a word into the white space after it. Its texts are therefore
-    cut there and each distinct word is encoded once, which is several times faster. Any other tokenizer is
-    given the texts as they are.
+    A byte-level BPE never lets a token run from a word into the blank or sign after it. Its texts are
+    therefore cut there and each distinct word is encoded once, which is several times faster. Any other tokenizer
+    is given the texts as they are.
     """
 
     def __init__(self, definition: str):
@@ -82,50 +125,42 @@ class Encoder:
         tokenizer.encode_special_tokens = True
         tokenizer.no_truncation()
         tokenizer.no_padding()
-        model, self._token_bytes = json.loads(definition)["model"], None
-        if _is_plain_byte_bpe(tokenizer, model):
-            self._token_bytes = np.zeros(max(model["vocab"].values()) + 1, np.int32)
-            self._token_bytes[list(model["vocab"].values())] = list(map(len, model["vocab"]))
+        self._by_word, self._symbols = _splits_at_word_ends(tokenizer), _byte_symbols()
 
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts end to end, and their offsets."""
+    def encode(self, texts: pa.Array) -> Tokens:
+        """The tokens of all texts; null is empty."""
+        if not self._by_word:
+            return Tokens(_id_lists(texts, self._encode_texts), np.arange(len(texts)), np.arange(len(texts) + 1))
         data, offsets = from_texts(texts)
-        if self._token_bytes is None or not len(data):
-            return self._encode_each(texts)
-        is_cut = np.zeros(len(data) + 1, bool)
-        for begin in range(0, len(data), _BYTES_PER_CALL):
-            blanks = begin + np.flatnonzero(data[begin : begin + _BYTES_PER_CALL] <= 32)
-            is_cut[blanks] = _is_word_end(data, blanks)
-        is_cut[offsets] = True
-        cuts = np.flatnonzero(is_cut).astype(np.int32)
+        cuts = _word_offsets(data, offsets)
         words = to_binary(data, cuts).dictionary_encode()
-        ids = self._encode_words(words.dictionary).take(words.indices)
+        # Arrow would otherwise keep the hash table's memory for as long as the worker lives.
+        pa.default_memory_pool().release_unused()
         first_words = np.searchsorted(cuts, offsets.astype(np.int32))
-        return ids.values.to_numpy(), ids.offsets.to_numpy()[first_words].astype(np.int64)
-
-    def _encode_words(self, words: pa.Array) -> pa.ListArray:
-        """Encode several words per call, and tell their ids apart by the bytes that each token stands for."""
-        data, offsets = from_texts(words)
-        starts_call = ~_is_word_end(data, offsets)
-        starts_call[::_WORDS_PER_CALL] = True
-        ids, _ = self._encode_each(to_binary(data, offsets[starts_call]))
-        return to_lists(ids, np.searchsorted(offsets_of(self._token_bytes[ids]), offsets))
-
-    def _encode_each(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        ids, lengths = [np.empty(0, np.uint32)], []
-        for some in text_slices(texts.cast(pa.binary()), _BYTES_PER_CALL):
-            decoded = [(text or b"").decode(errors="replace") for text in some.to_pylist()]
-            rows = [row.ids for row in self._tokenizer.encode_batch_fast(decoded, add_special_tokens=False)]
-            ids.append(np.fromiter(chain.from_iterable(rows), np.uint32))
-            lengths += map(len, rows)
-        return np.concatenate(ids), offsets_of(lengths)
+        return Tokens(self._word_ids(words.dictionary), words.indices.to_numpy(), first_words)
+
+    def _word_ids(self, words: pa.Array) -> pa.ListArray:
+        is_plain = pc.match_substring_regex(words.view(pa.string()), _PLAIN_WORD).to_numpy(zero_copy_only=False)
+        plain, other = np.flatnonzero(is_plain), np.flatnonzero(~is_plain)
+        ids = [_id_lists(words.take(plain), self._encode_plain), _id_lists(words.take(other), self._encode_texts)]
+        return pa.concat_arrays(ids).take(np.argsort(np.concatenate([plain, other]), kind="stable"))
+
+    def _encode_plain(self, words: list[bytes]) -> list[list[int]]:
+        """Words that the pattern would leave in one piece go straight to the model."""
+        tokenize = self._tokenizer.model.tokenize
+        return [[token.id for token in tokenize(charmap_decode(word, "strict", self._symbols)[0])] for word in words]
+
+    def _encode_texts(self, texts: list[bytes]) -> list[list[int]]:
+        decoded = [text.decode() for text in texts]
+        return [row.ids for row in self._tokenizer.encode_batch_fast(decoded, add_special_tokens=False)]
 
 
 def encoded(
     batches: Iterable[pa.RecordBatch], definition: str, limit: int = TEXT_BYTES_AT_ONCE
-) -> Iterator[tuple[pa.Table, np.ndarray, np.ndarray]]:
-    """For every ``limit`` bytes of valid UTF-8 in ``text``: the other columns, the token ids and their offsets."""
+) -> Iterator[tuple[pa.Table, Tokens]]:
+    """For every ``limit`` bytes of valid UTF-8 in ``text``: the other columns and the tokens."""
     encoder = None
     for rows in regrouped(batches, limit):
         encoder = encoder or Encoder(definition)
-        yield rows.drop_columns("text"), *encoder.encode(whole(rows["text"]))
+        yield rows.drop_columns("text"), encoder.encode(whole(rows["text"]))
+        pa.default_memory_pool().release_unused()

@@ -34,15 +34,22 @@ def rollup(spark, tmp_path):
 @settings(deadline=None, derandomize=True, max_examples=400)
 @given(st.lists(st.none() | st.text() | st.lists(st.sampled_from(PIECES)).map("".join), max_size=6))
 def test_encoding_word_by_word_gives_the_ids_of_whole_texts(encoder, token_ids, texts):
-    ids, offsets = encoder.encode(pa.array(texts, pa.string()))
-    assert [ids[a:b].tolist() for a, b in zip(offsets, offsets[1:])] == list(map(token_ids, texts))
+    tokens, expected = encoder.encode(pa.array(texts, pa.string())), list(map(token_ids, texts))
+    assert [tokens.ids(slice(row, row + 1)).tolist() for row in range(len(texts))] == expected
+    assert tokens.lengths().tolist() == list(map(len, expected))
+
+
+def test_no_character_is_cut_from_its_word_by_mistake(encoder, token_ids):
+    texts = [f"a{c} \nb {c}{c}  c{c}\n\n{c} d{c}e {c}, f{c}s" for c in map(chr, range(0x3100))]
+    tokens = encoder.encode(pa.array(texts))
+    assert tokens.ids(slice(0, len(texts))).tolist() == [token for text in texts for token in token_ids(text)]
 
 
 def test_another_kind_of_tokenizer(spark, tokenizer):
     other = TokenizerFile.read(spark, f"{os.environ['TOKENIZER_DIR']}/word_bpe_49k.json")
     text = "Two  WORDS\nand a few more"
     expected = Tokenizer.from_str(other.definition).encode(text, add_special_tokens=False).ids
-    assert Encoder(other.definition).encode(pa.array([text]))[0].tolist() == expected
+    assert Encoder(other.definition).encode(pa.array([text])).ids(slice(0, 1)).tolist() == expected
     assert other.version != tokenizer.version
     with pytest.raises(MissingSourceError):
         TokenizerFile.read(spark, "/no/such/tokenizer.json")

@@ -79,7 +79,7 @@ def test_held_out_precision_and_recall_on_the_sample(spark):
     held_out = scored.join(labels.where("doc_id % 4 = 0"), "doc_id").select("rejected", "toxic", "quality")
     rejected, toxic, prose = np.array(held_out.collect()).T
     assert (rejected & toxic).sum() > 0.95 * rejected.sum()
-    # Some junk is labelled toxic although its text has no abuse in it, so recall is taken on prose.
+    # Junk can carry a toxic label without readable abuse, so recall is taken on prose.
     assert (rejected & toxic & prose).sum() > 0.95 * (toxic & prose).sum()
 
 
