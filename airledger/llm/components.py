@@ -1,6 +1,7 @@
 """Connected components of a graph that fits in no task."""
 
 from collections.abc import Iterable, Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -12,6 +13,7 @@ from airledger.runtime import checkpointed
 
 # An edge always leads to the smaller of its two nodes.
 EDGES = "node long, parent long"
+_EDGES_PER_TASK = 2**18
 
 
 class Forest:
@@ -39,45 +41,53 @@ class Forest:
         return pa.record_batch({"node": self._nodes[linked], "parent": self._nodes[self._roots[linked]]})
 
 
-def _contract(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        ends = batch["node"].to_numpy(), batch["parent"].to_numpy()
-        forest = Forest(*ends)
-        forest.link(*map(forest.numbers, ends))
-        yield forest.edges()
+def _flatten(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Join what can be joined without a shuffle, among a bounded number of edges at a time."""
+    waiting = []
+    for batch in chain(batches, [None]):
+        if waiting and (batch is None or sum(map(len, waiting)) >= _EDGES_PER_TASK):
+            ends = [column.to_numpy() for column in pa.Table.from_batches(waiting)]
+            forest, waiting = Forest(*ends), []
+            forest.link(*map(forest.numbers, ends))
+            yield forest.edges()
+        waiting.append(batch)
 
 
-def _lowest_parents(edges: DataFrame) -> DataFrame:
-    return edges.groupBy("node").agg(F.min("parent").alias("lowest"))
+def _lowest_parents(edges: DataFrame, tasks: int) -> DataFrame:
+    return edges.groupBy("node").agg(F.min("parent").alias("lowest")).coalesce(tasks)
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
+def _large_star(edges: DataFrame, tasks: int) -> DataFrame:
     """Let every edge skip to its parent's lowest parent."""
-    joined = join_by_size(edges, _lowest_parents(edges).withColumnRenamed("node", "parent"), ["parent"], "left")
+    joined = join_by_size(edges, _lowest_parents(edges, tasks).withColumnRenamed("node", "parent"), ["parent"], "left")
     return joined.selectExpr("node", "coalesce(lowest, parent) AS parent")
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
+def _small_star(edges: DataFrame, tasks: int) -> DataFrame:
     """Leave each node its lowest parent, and hang its other parents on that one."""
-    joined = join_by_size(edges, _lowest_parents(edges), ["node"])
+    joined = join_by_size(edges, _lowest_parents(edges, tasks), ["node"])
     return joined.selectExpr("if(parent = lowest, node, parent) AS node", "lowest AS parent")
 
 
-def _are_stars(edges: DataFrame) -> bool:
+def _are_stars(edges: DataFrame, tasks: int) -> bool:
     """Whether no node has two parents, or both a parent and a child."""
     ends = edges.selectExpr("stack(2, node, true, parent, false) AS (node, is_child)")
-    return ends.groupBy("node").agg(F.expr("any(is_child) AND count(*) > 1").alias("inner")).where("`inner`").isEmpty()
+    nodes = ends.groupBy("node").agg(F.expr("any(is_child) AND count(*) > 1").alias("is_between"))
+    return nodes.where("is_between").coalesce(tasks).isEmpty()
 
 
 def smallest_reachable(edges: DataFrame) -> DataFrame:
     """Turn ``EDGES`` into one edge from each node to the smallest node of its component, which itself gets none.
 
     This alternates the two star steps of Kiveris et al. (2014), which never add edges and need a number of
-    rounds that grows with the logarithm of a component's size. Minima are aggregated and joined back, so a
-    node's neighbours never meet in one task, and each round is checkpointed.
+    passes that grows with the logarithm of a component's size. Minima are aggregated and joined back, so a
+    node's neighbours need not fit in one task, and each pass is checkpointed. Edges are far smaller than the
+    corpus that the session's partitions are set for, so the number of tasks follows their count.
     """
+    edges = checkpointed(edges)
+    tasks = edges.count() // _EDGES_PER_TASK + 1
     while True:
-        edges = checkpointed(edges.distinct().mapInArrow(_contract, EDGES))
-        if _are_stars(edges):
+        edges = checkpointed(edges.distinct().coalesce(tasks).mapInArrow(_flatten, EDGES))
+        if _are_stars(edges, tasks):
             return edges
-        edges = _large_star(checkpointed(_small_star(edges)))
+        edges = _large_star(checkpointed(_small_star(edges, tasks)), tasks)

@@ -72,7 +72,8 @@ def test_a_group_of_copies_that_is_too_large_to_broadcast(spark, nothing_is_smal
     assert_same_rows(grouped(spark, rows, max_distance=3, block_size=4), brute_force(rows, 3))
 
 
-def test_long_chains_are_followed_across_partitions(spark, settings):
+def test_long_chains_are_followed_across_partitions(spark, settings, monkeypatch):
+    monkeypatch.setattr("airledger.llm.components._EDGES_PER_TASK", 4)
     settings("spark.sql.execution.arrow.maxRecordsPerBatch", "4")
     paths = [random.Random(base).sample(range(base, base + 40), 40) for base in (-20, 100)]
     edges = [(max(pair), min(pair)) for path in paths for pair in zip(path, path[1:])]
