@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from airledger.llm.arrays import from_lists, offsets_of, owners, ranges, run_offsets, search
+from airledger.llm.shards import dealt_in_turn
 from airledger.runtime import stored
 
 # Between vectors of a smaller squared length, no score or sum of two partial scores leaves 64 bits.
@@ -118,13 +119,14 @@ def top_k(
     k: int,
     exclude_self: bool = False,
     shard_rows: int = 2**14,
-    block_rows: int = 2**10,
+    block_rows: int = 2**14,
 ) -> DataFrame:
     """Each query's ``k`` best candidates, or all if fewer: ``query_id``, ``rank`` from 1, ``id`` and ``score``.
 
     Ties go to the smaller id, and a candidate that shares no term scores 0. With ``exclude_self`` a query skips
-    the candidate of its own id. A task holds about ``shard_rows`` candidates and ``block_rows`` queries, dealt by
-    id, so copies of one vector are spread like any others.
+    the candidate of its own id. A tile holds about ``shard_rows`` candidates and ``block_rows`` queries, dealt by
+    id, so copies of one vector are spread like any others. Each shard is shuffled once per block and each block
+    once per shard, which is least when the two are equally large.
 
     A vector takes no part if it holds a null, names a term twice, lacks a weight for a term, or is too long for
     64-bit scores. Of rows with the same id the smallest vector counts.
@@ -138,7 +140,8 @@ def top_k(
         spread = vectors.selectExpr(
             "*", f"pmod(xxhash64(id), {parts}) AS {own}", f"explode(sequence(0L, {copies - 1})) AS {other}"
         )
-        return spread.repartition(2 * blocks * shards, "block", "shard").groupBy("block", "shard")
+        tiled = spread.selectExpr(*vectors.columns, f"int(block * {shards} + shard) AS tile")
+        return dealt_in_turn(tiled, "tile", blocks * shards).groupBy("tile")
 
     visiting = dealt(queries, "block", blocks, "shard", shards)
     tiles = visiting.cogroup(dealt(candidates, "shard", shards, "block", blocks))
