@@ -14,16 +14,17 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from airledger.llm.arrays import bounded_slices, from_texts, mixed, offsets_of, ranges, to_binary, whole
 from airledger.llm.hmm import HiddenMarkov
-from airledger.llm.shards import dealt_in_turn, id_and_text, in_id_order, regrouped, with_shards
+from airledger.llm.shards import by_shards, dealt_in_turn, id_and_text, in_id_order, regrouped
 from airledger.runtime import stored
 
 _BYTES_AT_ONCE = 2**23
 _TOKENS_AT_ONCE = 2**19
 _STAYING = 0.9
-_SCORES = "doc_id long, n_tokens long, n_known long, base_score double, score double"
+_SCORES = "n_tokens long, n_known long, base_score double, score double"
 
 
 def _tokens(texts: pa.ChunkedArray) -> tuple[pa.Array, np.ndarray, np.ndarray]:
@@ -75,7 +76,7 @@ class Scorer:
         return pa.table({"shard": number, "place": places.astype(np.int32), "token": tokens.take(places)})
 
     def score(self, shard: pa.Table, looked_up: pa.Table) -> pa.Table:
-        """The scores of a shard's documents, given the counts of its rare tokens."""
+        """A shard's documents with their scores in place of the text, given the counts of its rare tokens."""
         shard = in_id_order(shard)
         tokens, places, offsets = _tokens(shard["text"])
         symbols = self.alphabet.symbols(tokens)
@@ -87,7 +88,7 @@ class Scorer:
 
         within_symbols = per_text(np.log10((counts + 1) / self.masses[symbols]))
         return pa.table({
-            "doc_id": shard["doc_id"],
+            **{name: shard[name] for name in shard.column_names if name not in ("text", "shard")},
             "n_tokens": np.diff(offsets),
             "n_known": per_text(np.sign(counts)),
             "base_score": per_text(np.log10((counts + 1) / (self.train_tokens + self.distinct_tokens + 1))),
@@ -201,8 +202,12 @@ def score_documents(documents: DataFrame, model: LanguageModel, shard_bytes: int
     Each shard looks up its distinct rare tokens once. Frequent tokens, the hot keys, never enter that join.
     """
     scorer = model.scorer
-    sharded, shard_count = with_shards(id_and_text(documents), shard_bytes)
-    shards = dealt_in_turn(sharded, "shard", shard_count).groupBy("shard")
-    wanted = shards.applyInArrow(lambda shard: scorer.rare_tokens(shard), "shard int, place int, token string")
-    counts = dealt_in_turn(wanted.join(model.vocabulary, "token").drop("token"), "shard", shard_count)
-    return shards.cogroup(counts.groupBy("shard")).applyInArrow(lambda a, b: scorer.score(a, b), _SCORES)
+
+    def score(sharded: DataFrame, shard_count: int) -> DataFrame:
+        shards = dealt_in_turn(sharded, "shard", shard_count).groupBy("shard")
+        wanted = shards.applyInArrow(lambda shard: scorer.rare_tokens(shard), "shard int, place int, token string")
+        counts = dealt_in_turn(wanted.join(model.vocabulary, "token").drop("token"), "shard", shard_count)
+        schema = StructType([*sharded.drop("text", "shard").schema, *StructType.fromDDL(_SCORES)])
+        return shards.cogroup(counts.groupBy("shard")).applyInArrow(lambda a, b: scorer.score(a, b), schema)
+
+    return by_shards(id_and_text(documents), shard_bytes, score)

@@ -42,7 +42,7 @@ from airledger.llm.arrays import (
     to_binary,
     to_lists,
 )
-from airledger.llm.shards import dealt_in_turn, id_and_text, in_id_order, regrouped, with_shards
+from airledger.llm.shards import by_shards, dealt_in_turn, id_and_text, in_id_order, regrouped
 from airledger.llm.suffix_arrays import MergedWindows
 
 _CHUNK = 2**16
@@ -261,28 +261,31 @@ class _Steps:
         return others.append_column("spans", to_lists(spans, span_offsets)).append_column("kept", kept)
 
 
-def _cut_repeats(documents: DataFrame, width: int, shard_bytes: int, whole_characters: bool) -> DataFrame:
-    if not 8 <= width <= _CHUNK:
-        raise ValueError(f"width must be between 8 and {_CHUNK} bytes")
-    sharded, shard_count = with_shards(documents, shard_bytes)
-    steps = _Steps(width, shard_count, whole_characters)
-
+def _run_steps(sharded: DataFrame, steps: _Steps) -> DataFrame:
     def by(number: str, rows: DataFrame) -> GroupedData:
-        return dealt_in_turn(rows, number, shard_count).groupBy(number)
+        return dealt_in_turn(rows, number, steps.shard_count).groupBy(number)
 
     # All three uses of ``shards`` read one shuffle of the documents.
     shards = by("shard", sharded)
     announced = shards.applyInArrow(lambda shard: steps.announce(shard), _ANNOUNCED)
     homes = by("bucket", announced).applyInArrow(lambda bucket: steps.assign_homes(bucket), _HOMES)
     passages = shards.cogroup(by("shard", homes)).applyInArrow(lambda a, b: steps.dispatch(a, b), _PASSAGES)
-    at_home = dealt_in_turn(passages, "home", shard_count).sortWithinPartitions("home", "doc_id")
+    at_home = dealt_in_turn(passages, "home", steps.shard_count).sortWithinPartitions("home", "doc_id")
     runs = at_home.mapInArrow(steps.compare, _RUNS)
-    schema = StructType([*documents.drop("text").schema, *StructType.fromDDL(_CUTS)])
+    schema = StructType([*sharded.drop("text", "shard").schema, *StructType.fromDDL(_CUTS)])
     # Carried timestamps arrive in the session's zone but must be returned in UTC.
     returned = to_arrow_schema(schema)
     return shards.cogroup(by("shard", runs)).applyInArrow(lambda a, b: steps.cut(a, b).cast(returned), schema)
 
 
+def _cut_repeats(documents: DataFrame, width: int, shard_bytes: int, whole_characters: bool) -> DataFrame:
+    if not 8 <= width <= _CHUNK:
+        raise ValueError(f"width must be between 8 and {_CHUNK} bytes")
+    return by_shards(
+        documents, shard_bytes, lambda sharded, count: _run_steps(sharded, _Steps(width, count, whole_characters))
+    )
+
+
 def find_repeats(documents: DataFrame, width: int = 50, shard_bytes: int = 2**23) -> DataFrame:
     """Find every byte covered by ``width`` bytes of UTF-8 that also stand in a document with a smaller ``doc_id``.
 

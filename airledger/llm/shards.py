@@ -1,6 +1,6 @@
 """Cutting a corpus into pieces that fit in a task's memory, however large the corpus or a partition is."""
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -9,10 +9,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airledger.llm.arrays import bounded_slices
+from airledger.operators.combining import salted_join
+from airledger.runtime import stored
 
 # What a row weighs besides its text, so that a piece of empty texts is bounded too.
 _ROW_BYTES = 32
 _SHARDS_PER_TASK = 32
+# The share of a shard that the repeats of one row may fill before they are set aside.
+_REPEATS_SHARE = 1 / 8
 
 
 def id_and_text(documents: DataFrame, *more: Column) -> DataFrame:
@@ -20,15 +24,29 @@ def id_and_text(documents: DataFrame, *more: Column) -> DataFrame:
     return documents.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"), *more)
 
 
-def with_shards(documents: DataFrame, shard_bytes: int) -> tuple[DataFrame, int]:
-    """Add a ``shard`` that holds about ``shard_bytes`` of text, and say how many there are.
+def by_shards(documents: DataFrame, shard_bytes: int, compute: Callable[[DataFrame, int], DataFrame]) -> DataFrame:
+    """Replace each row's ``text`` by the columns that ``compute`` derives from the ids and texts, shard by shard.
 
-    The shard is a hash of the row, so copies and large sources are spread evenly and a repeated task makes
-    the same choice.
+    ``compute`` is given the rows with a ``shard`` that holds about ``shard_bytes`` of text, and the number of
+    shards. It passes on all columns but those two, and its results may not depend on how often a row occurs.
+
+    The shard is a hash of id and text, so copies and large sources are spread evenly and a repeated task makes
+    the same choice. No hash parts rows that are equal in both. If those would crowd a shard, only one of each is
+    computed, and a salted join hands its result to the others.
     """
-    total = documents.select(F.sum(F.octet_length("text") + _ROW_BYTES)).first()[0] or 0
-    count = total // shard_bytes + 1
-    return documents.withColumn("shard", F.pmod(F.xxhash64("doc_id", "text"), F.lit(count)).cast("int")), count
+    identity, size = F.xxhash64("doc_id", "text"), F.octet_length("text") + _ROW_BYTES
+    sizes = documents.groupBy(identity).agg(F.max(size).alias("once"), F.sum(size).alias("total"))
+    total, distinct, repeats = sizes.selectExpr("sum(total)", "sum(once)", "max(total - once)").fillna(0).first()
+
+    def computed(rows: DataFrame, text_bytes: int) -> DataFrame:
+        count = text_bytes // shard_bytes + 1
+        return compute(rows.withColumn("shard", F.pmod(identity, F.lit(count)).cast("int")), count)
+
+    if repeats <= _REPEATS_SHARE * shard_bytes:
+        return computed(documents, total)
+    keyed = documents.withColumn("row_key", F.concat_ws(":", F.sha2("text", 256), F.col("doc_id").cast("string")))
+    results = computed(stored(keyed.select("doc_id", "text", "row_key").distinct()), distinct)
+    return salted_join(keyed.drop("text"), results.drop("doc_id"), ["row_key"], "inner").drop("row_key")
 
 
 def dealt_in_turn(rows: DataFrame, number: str, shard_count: int) -> DataFrame:
