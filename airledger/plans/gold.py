@@ -1,7 +1,7 @@
 """Gold: every flight with the names of its airline and airports, ready for analysts."""
 
 import logging
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 
@@ -15,6 +15,7 @@ log = logging.getLogger(__name__)
 
 LAYER = "gold"
 FLIGHTS = Table(LAYER, "vuelos_analitica", ENRICHED_COLUMNS)
+FLIGHTS_BY_MONTH = replace(FLIGHTS, partition_by=("month",))
 
 
 @dataclass(frozen=True)
@@ -33,9 +34,15 @@ def with_names(lake: Lake, flights: DataFrame) -> DataFrame:
 
 
 def build_gold(lake: Lake) -> None:
-    """Replace the Gold table from the three Bronze tables."""
+    """Replace the Gold table from the three Bronze tables. A lake that is updated month by month stays fit for it."""
     lake.require(*bronze.TABLES.values())
-    lake.replace(FLIGHTS, with_names(lake, lake.read(bronze.FLIGHTS)))
+    by_month = lake.is_partitioned(FLIGHTS) and lake.is_partitioned(bronze.FLIGHTS)
+    lake.replace(FLIGHTS_BY_MONTH if by_month else FLIGHTS, with_names(lake, lake.read(bronze.FLIGHTS)))
+
+
+def has_every_name(rows: DataFrame) -> bool:
+    """Whether each name occurs in these Gold rows. If so, any table that holds them passes ``validate_gold``."""
+    return all(rows.selectExpr(*(f"count({column})" for column in NAMES)).first())
 
 
 def validate_gold(lake: Lake) -> GoldReport:

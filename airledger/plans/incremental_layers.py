@@ -22,7 +22,7 @@ from airledger.sources import files
 from airledger.sources.lake import Lake, Partition, Table
 
 FLIGHTS = replace(bronze.FLIGHTS, columns=MERGED_COLUMNS, partition_by=("month",))
-GOLD = replace(gold.FLIGHTS, partition_by=("month",))
+GOLD = gold.FLIGHTS_BY_MONTH
 STATE = Table(
     silver.LAYER,
     "kpi_state_by_month",
@@ -61,7 +61,10 @@ def _refresh_gold(lake: Lake, months: Sequence[Partition] | None) -> None:
         lake.replace(GOLD, gold.with_names(lake, lake.read(FLIGHTS)))
     else:
         lake.replace_partitions(GOLD, gold.with_names(lake, lake.read_partitions(FLIGHTS, months)), months)
-    layers.require_every_flight(gold.validate_gold(lake), lake.read(FLIGHTS).count())
+    # The other months' rows are read only if the new ones cannot vouch for the table. Counts come from file footers.
+    if months is _EVERYTHING or not gold.has_every_name(lake.read_partitions(GOLD, months)):
+        gold.validate_gold(lake)
+    layers.require_every_flight(lake.read(GOLD).count(), lake.read(FLIGHTS).count())
 
 
 def load_flights(lake: Lake, flights: DataFrame) -> None:

@@ -18,10 +18,10 @@ LAYERS = (bronze.LAYER, silver.LAYER, gold.LAYER)
 TABLES = (*bronze.TABLES.values(), *silver.TABLES.values(), gold.FLIGHTS)
 
 
-def require_every_flight(report: gold.GoldReport, bronze_rows: int) -> None:
+def require_every_flight(gold_rows: int, bronze_rows: int) -> None:
     """Stop unless Gold has as many rows as Bronze has flights."""
-    if report.size.rows != bronze_rows:
-        raise ValidationError(f"Gold has {report.size.rows} rows but Bronze has {bronze_rows} flights")
+    if gold_rows != bronze_rows:
+        raise ValidationError(f"Gold has {gold_rows} rows but Bronze has {bronze_rows} flights")
 
 
 def run_all_layers(lake: Lake, source_dir: str) -> DataFrame:
@@ -34,7 +34,7 @@ def run_all_layers(lake: Lake, source_dir: str) -> DataFrame:
         lake.create_namespace(layer)
     ingested = {size.table: size.rows for size in bronze.run_bronze(lake, source_dir)}
     silver.run_silver(lake)
-    require_every_flight(gold.run_gold(lake), ingested[lake.identifier(bronze.FLIGHTS)])
+    require_every_flight(gold.run_gold(lake).size.rows, ingested[lake.identifier(bronze.FLIGHTS)])
     for layer in LAYERS:
         log.info("%s: %s", lake.namespace(layer), ", ".join(lake.list_tables(layer)))
     return checkpointed(control_totals(lake))
