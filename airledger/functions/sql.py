@@ -12,6 +12,11 @@ def text(value: str) -> str:
     return f"'{escaped}'"
 
 
+def quoted(name: str) -> str:
+    """A column or table name as SQL reads it, whatever signs it holds."""
+    return f"`{name.replace('`', '``')}`"
+
+
 def double(value: float) -> str:
     """A double literal that keeps every bit of the value."""
     return f"({float(value)!r}D)"

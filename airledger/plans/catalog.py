@@ -2,6 +2,7 @@
 
 import hashlib
 import logging
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,7 +12,7 @@ from airledger.operators.combining import union_all
 from airledger.plans import deliveries
 from airledger.runtime import concurrently
 from airledger.sources import files
-from airledger.sources.lake import Lake, Table
+from airledger.sources.lake import Lake, Table, catalog_name
 
 log = logging.getLogger(__name__)
 
@@ -22,8 +23,10 @@ def _as_stored(lake: Lake, layer: str, name: str) -> Table | None:
     listing = lake.spark.read.format("binaryFile").load(files.escaped(folder), pathGlobFilter="*.parquet")
     if not (parquet_files := listing.inputFiles()):
         return None
-    rows, sample_file = lake.spark.read.parquet(files.escaped(folder)), parquet_files[0]
-    partition_by = tuple(column for column in rows.columns if f"/{column}=" in sample_file[len(folder) :])
+    rows = lake.spark.read.parquet(files.escaped(folder))
+    # A file is listed as a URI, and within that a partition's folder has an encoding of its own.
+    levels = unquote(parquet_files[0]).rpartition(f"/{layer}/{name}/")[2].split("/")[:-1]
+    partition_by = tuple(unquote(level.partition("=")[0]) for level in levels if "=" in level)
     return Table(layer, name, dict(rows.dtypes), partition_by)
 
 
@@ -64,7 +67,7 @@ def list_catalog(lake: Lake) -> DataFrame:
         return rows.selectExpr(
             f"{text(lake.namespace(table.layer))} AS namespace",
             f"{text(table.layer)} AS layer",
-            f"{text(table.name)} AS table_name",
+            f"{text(catalog_name(table.name))} AS table_name",
             "count(*) AS row_count",
             f"{len(rows.columns)} AS column_count",
         )

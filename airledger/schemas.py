@@ -2,6 +2,8 @@
 
 from collections.abc import Mapping
 
+from airledger.functions.sql import quoted
+
 Columns = Mapping[str, str]
 """Column names in table order, each with its Spark SQL type."""
 
@@ -88,7 +90,7 @@ LENGTH_LIMITS = {
 
 def ddl(columns: Columns) -> str:
     """The columns as a schema string that Spark's readers and ``CREATE TABLE`` accept."""
-    return ", ".join(f"`{name}` {data_type}" for name, data_type in columns.items())
+    return ", ".join(f"{quoted(name)} {data_type}" for name, data_type in columns.items())
 
 
 def numeric(columns: Columns) -> Columns:

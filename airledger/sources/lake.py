@@ -1,5 +1,6 @@
 """The lake: Snappy Parquet tables under one root folder, registered in one catalog namespace per layer."""
 
+import hashlib
 import json
 import logging
 import re
@@ -12,7 +13,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from airledger.errors import ConfigurationError, MissingSourceError
-from airledger.functions.sql import text
+from airledger.functions.sql import quoted, text
 from airledger.runtime import checkpointed, concurrently
 from airledger.schemas import Columns, ddl
 from airledger.sources import files
@@ -26,6 +27,15 @@ _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _SCRATCH_COMMENT = "airledger scratch table"
 
 
+def catalog_name(folder_name: str) -> str:
+    """A folder's name in the catalog, which takes only letters, digits and underscores.
+
+    Other signs become underscores, and a digest then keeps the name apart from similar ones.
+    """
+    plain = re.sub(r"\W", "_", folder_name, flags=re.ASCII)
+    return plain if plain == folder_name else f"{plain}_{hashlib.sha256(folder_name.encode()).hexdigest()[:8]}"
+
+
 @dataclass(frozen=True)
 class Table:
     """The declaration of a lake table."""
@@ -97,12 +107,12 @@ class Lake:
 
     def namespace(self, layer: str) -> str:
         """The catalog namespace of a layer."""
-        return f"{self.prefix}_{layer}"
+        return f"{self.prefix}_{catalog_name(layer)}"
 
     def identifier(self, table: Table) -> str:
         """The table's name in the catalog."""
-        name = table.name if table.name.isidentifier() else f"`{table.name}`"
-        return f"{self.namespace(table.layer)}.{name}"
+        name = catalog_name(table.name)
+        return f"{self.namespace(table.layer)}.{name if name.isidentifier() else quoted(name)}"
 
     def path(self, table: Table) -> str:
         """Where the table's files lie."""
@@ -126,7 +136,8 @@ class Lake:
         """The table's rows as they are now, with the declared columns in the declared order."""
         if not self.exists(table):
             raise MissingSourceError(f"{self.identifier(table)} has no files at {self.path(table)}")
-        return self.spark.read.schema(ddl(table.columns)).parquet(self.path(table)).selectExpr(*table.columns)
+        rows = self.spark.read.schema(ddl(table.columns)).parquet(self.path(table))
+        return rows.selectExpr(*map(quoted, table.columns))
 
     def read_partitions(self, table: Table, partitions: Iterable[Partition]) -> DataFrame:
         """The rows of some partitions, without listing any other. One that was never written is empty."""
@@ -134,7 +145,7 @@ class Lake:
         folders = [f"{root}/{table.folder_of(partition)}" for partition in partitions]
         written = [folder for folder in folders if files.exists(self.spark, folder)]
         reader = self.spark.read.schema(ddl(table.columns)).options(**{"basePath": root} if written else {})
-        return reader.parquet(*written).selectExpr(*table.columns)
+        return reader.parquet(*written).selectExpr(*map(quoted, table.columns))
 
     def is_partitioned(self, table: Table) -> bool:
         """Whether the table's files really lie in partitions."""
@@ -317,7 +328,7 @@ class Lake:
             catalog.setCurrentDatabase(previous)
 
     def _is_registered(self, table: Table) -> bool:
-        name, entries = self.identifier(table), self.entries(table.layer, table.name)
+        name, entries = self.identifier(table), self.entries(table.layer, catalog_name(table.name))
         for entry in entries:
             if entry.kind != "EXTERNAL":
                 raise ConfigurationError(f"{name} is not an external table; taking over its name would delete its data")
@@ -331,7 +342,7 @@ class Lake:
 
     def _declare(self, table: Table) -> None:
         name = self.identifier(table)
-        partitioning = f"PARTITIONED BY ({', '.join(table.partition_by)})" if table.partition_by else ""
+        partitioning = f"PARTITIONED BY ({', '.join(map(quoted, table.partition_by))})" if table.partition_by else ""
         comment = f"COMMENT {text(_SCRATCH_COMMENT)}" if self.scratch else ""
         self.create_namespace(table.layer)
         self.spark.sql(f"DROP TABLE IF EXISTS {name}")
@@ -351,7 +362,8 @@ class Lake:
 
     @staticmethod
     def _conformed(table: Table, rows: DataFrame) -> DataFrame:
-        return rows.selectExpr(*(f"CAST({name} AS {kind}) AS {name}" for name, kind in table.columns.items()))
+        casts = (f"CAST({quoted(name)} AS {kind}) AS {quoted(name)}" for name, kind in table.columns.items())
+        return rows.selectExpr(*casts)
 
     def _writer(self, table: Table, rows: DataFrame) -> DataFrameWriter:
         return self._conformed(table, rows).write.partitionBy(*table.partition_by).option("compression", "snappy")
