@@ -2,13 +2,15 @@
 
 The q-gram lemma: text within ``k`` edits of a passage of ``n`` characters shares at least ``n + 1 - q * (k + 1)``
 of its q-grams, and they lie on ``k + 1`` neighbouring diagonals. So shared q-grams are counted in overlapping bands
-of diagonals (Rasmussen, Stoye and Myers, 2006), and only a band that reaches the bound is aligned. No match is lost.
+of diagonals (Rasmussen, Stoye and Myers, 2006), in a window that slides over every passage of an item, and a passage
+is aligned only in a band where it reaches the bound. No match is lost.
 
 Texts are compared in lower case, with every run of characters other than letters and digits as one space.
 """
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -16,12 +18,23 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airledger.llm.arrays import GOLDEN, bounded_slices, from_texts, offsets_of, ranges, run_offsets, to_lists, whole
+from airledger.llm.arrays import (
+    GOLDEN,
+    bounded_slices,
+    from_texts,
+    offsets_of,
+    owners,
+    ranges,
+    run_offsets,
+    to_lists,
+    whole,
+)
 from airledger.llm.shards import text_slices
 from airledger.runtime import checkpointed, stored
 
 _SPACE, _GAP = 32, 0
 _SLOT_BITS = 22
+_PLACE = 2**32 - 1
 _BYTES_AT_ONCE = 2**18
 _HITS_AT_ONCE = 2**20
 _BANDS_AT_ONCE = 2**12
@@ -32,7 +45,7 @@ _MATCHES = "array<struct<item_id: long, edits: long>>"
 class Leak:
     """What counts as a leak: a passage of an item that stands in a document with few edits.
 
-    An item is cut into passages of ``passage_chars`` that overlap by half, so a part of it is found too. A
+    Any ``passage_chars`` consecutive characters of an item are a passage, so a part of it is found too. A
     shorter item is one passage, unless it has under ``min_chars`` and proves nothing. A passage may have
     ``error_rate`` edits per character, but fewer than one per ``q``, beyond which the lemma says nothing.
     """
@@ -77,34 +90,32 @@ def _gram_slots(points: np.ndarray, q: int) -> np.ndarray:
 
 
 class PassageIndex:
-    """The passages of some benchmark items, with the places of their q-grams."""
+    """Some benchmark items laid end to end, with the places of their q-grams. A passage is known by its start."""
 
     def __init__(self, items: pa.Table, leak: Leak):
         self._leak, self._item_ids = leak, whole(items["item_id"])
         self._points, offsets = _folded(whole(items["text"]))
         ends_in_space = np.append(_GAP, self._points)[offsets[1:]] == _SPACE
         sizes = np.diff(offsets) - ends_in_space
-        stride, spare = (leak.passage_chars + 1) // 2, np.maximum(sizes - leak.passage_chars, 0)
-        counts = (1 - (-spare // stride)) * (sizes >= leak.min_chars)
-        self._items = np.repeat(np.arange(len(items)), counts)
-        self._starts = offsets[self._items] + np.minimum(ranges(0, counts) * stride, spare[self._items])
-        self._lengths = np.minimum(sizes, leak.passage_chars)[self._items]
+        self._item_at = owners(offsets)
+        self._lengths = np.minimum(sizes, leak.passage_chars)
+        self._first_starts, self._last_starts = offsets[:-1], offsets[:-1] + sizes - self._lengths
         self._budgets = leak.edit_budget(self._lengths)
         self._needed = self._lengths + 1 - leak.q * (self._budgets + 1)
-        # A band is two neighbouring bins of diagonals, so all q-grams of a match lie in one band.
+        self._least_needed = self._needed[sizes >= leak.min_chars].min(initial=leak.passage_chars)
+        # A band is two neighbouring bins of diagonals, so the whole alignment of a match lies in one band.
         self._bin = int(leak.edit_budget(leak.passage_chars)) + 1
 
-        grams = self._lengths - leak.q + 1
-        slots = _gram_slots(self._points, leak.q)[ranges(self._starts, grams)]
-        order = np.argsort(slots)
-        self._gram_passages, self._gram_places = np.repeat(np.arange(len(grams)), grams)[order], ranges(0, grams)[order]
+        places = ranges(self._first_starts, (sizes - leak.q + 1) * (sizes >= leak.min_chars))
+        slots = _gram_slots(self._points, leak.q)[places]
+        self._gram_places = places[np.argsort(slots)]
         self._slot_offsets = offsets_of(np.bincount(slots, minlength=1 << _SLOT_BITS)).astype(np.int32)
         self._slot_is_used = np.diff(self._slot_offsets) > 0
 
-    def _bands(self, text: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """The passage and first diagonal of each band with enough shared q-grams.
+    def _hits(self, text: np.ndarray) -> Iterator[np.ndarray]:
+        """The shared q-grams as sorted keys ``band << 32 | place``, each in both bands that hold its diagonal.
 
-        Hits are counted a bounded number at a time, over stretches of text that overlap by a whole match.
+        They come a bounded number at a time, from stretches of text that overlap by a whole match.
         """
         slots = _gram_slots(text, self._leak.q)
         positions = np.flatnonzero(self._slot_is_used.take(slots))
@@ -113,47 +124,75 @@ class PassageIndex:
         for part in bounded_slices(counts, _HITS_AT_ONCE):
             reach = positions[part.stop - 1] + self._leak.passage_chars + self._bin
             part = slice(part.start, np.searchsorted(positions, reach))
-            hits = ranges(firsts[part], counts[part])
-            diagonals = np.repeat(positions[part], counts[part]) - self._gram_places[hits]
-            bins = np.sort(self._gram_passages[hits] << 32 | diagonals // self._bin)
-            bounds = run_offsets(bins)
-            bins, shared = bins[bounds[:-1]], np.diff(bounds)
-            shared[:-1] += shared[1:] * (np.diff(bins) == 1)
-            bins = bins[shared >= self._needed[bins >> 32]]
-            for at in range(0, len(bins), _BANDS_AT_ONCE):
-                some = bins[at : at + _BANDS_AT_ONCE]
-                yield some >> 32, (some & 0xFFFFFFFF) * self._bin
-
-    def _align(self, text: np.ndarray, passages: np.ndarray, diagonals: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The fewest edits that turn each passage into text along its band, and the middle of that text.
-
-        The bin below the band is included, since a match may stray there without sharing a q-gram.
-        """
-        lengths, diagonals, width = self._lengths[passages], diagonals - self._bin, 3 * self._bin
-        wanted = self._points.take(self._starts[passages] + np.arange(lengths.max())[:, None], mode="clip")
-        seen = text.take(diagonals + np.arange(len(wanted) + width)[:, None], mode="clip")
-        lane = np.arange(width, dtype=np.int32)[:, None]
-        costs, final = np.zeros((2, width, len(passages)), np.int32)
+            places = self._gram_places[ranges(firsts[part], counts[part])]
+            keys = (np.repeat(positions[part], counts[part]) - places) // self._bin << 32 | places
+            yield np.sort(np.concatenate([keys, keys - (1 << 32)]))
+
+    def _candidates(self, hits: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """Each passage and band with enough hits: its start, the first diagonal, and a lower bound on its edits."""
+        q, ahead = self._leak.q, hits[self._least_needed - 1 :]
+        dense = np.flatnonzero(ahead - hits[: len(ahead)] <= self._leak.passage_chars - q)
+        bands, items = hits[dense] & ~_PLACE, self._item_at[hits[dense] & _PLACE]
+        # The passages that hold a hit and the further ones that they need start in a range. Ranges only move forward.
+        closing = hits.take(dense + self._needed[items] - 1, mode="clip")
+        lows = np.maximum(closing - (self._lengths[items] - q), bands + self._first_starts[items])
+        highs = np.minimum(hits[dense], bands + self._last_starts[items]) + 1
+        lows, highs = lows[lows < highs], highs[lows < highs]
+        lows[1:] = np.maximum(lows[1:], highs[:-1])
+        for part in bounded_slices(highs - lows, _HITS_AT_ONCE):
+            keys = ranges(lows[part], highs[part] - lows[part])
+            grams = self._lengths[self._item_at[keys & _PLACE]] - q + 1
+            missing = np.maximum(grams - (np.searchsorted(hits, keys + grams) - np.searchsorted(hits, keys)), 0)
+            yield keys & _PLACE, (keys >> 32) * self._bin, -(-missing // q)
+
+    def _align(self, text: np.ndarray, starts: np.ndarray, diagonals: np.ndarray) -> np.ndarray:
+        """The fewest edits that turn each passage into text along its band; exact up to the largest budget."""
+        lengths, width = self._lengths[self._item_at[starts]], 2 * self._bin
+        wanted = self._points.take(starts + np.arange(lengths.max())[:, None], mode="clip")
+        seen = text.take(starts + diagonals + np.arange(len(wanted) + width)[:, None], mode="clip")
+        costs = np.zeros((width, len(starts)), np.min_scalar_type(len(wanted) + width))
+        edits, last_rows = np.zeros(len(starts), np.int64), set(np.unique(lengths - 1).tolist())
+        # Every run of insertions that a budget allows is a sum of some of these.
+        jumps = [1 << power for power in range((self._bin - 1).bit_length())]
         for row, characters in enumerate(wanted):
             # A character is matched or replaced on its own diagonal, dropped from the next, or inserted from the last.
             stepped = costs + (seen[row : row + width] != characters)
             np.minimum(stepped[:-1], costs[1:] + 1, out=stepped[:-1])
-            costs = np.minimum.accumulate(stepped - lane) + lane
-            np.copyto(final, costs, where=lengths == row + 1)
-        return final.min(axis=0), diagonals + final.argmin(axis=0) + lengths // 2
+            costs = stepped
+            for jump in jumps:
+                np.minimum(costs[jump:], costs[:-jump] + jump, out=costs[jump:])
+            if row in last_rows:
+                np.copyto(edits, costs.min(axis=0), where=lengths == row + 1)
+        return edits
+
+    def _passage_matches(self, text: np.ndarray, borders: np.ndarray) -> Iterator[np.ndarray]:
+        """Triples of row, item and edits, among which is the best passage of every item that leaks into a row.
+
+        The likeliest passage of each row and item is aligned first, and then all whose bound lets them beat it.
+        """
+        for starts, diagonals, bounds in chain.from_iterable(map(self._candidates, self._hits(text))):
+            items = self._item_at[starts]
+            rows = np.searchsorted(borders, starts + diagonals + self._bin + self._lengths[items] // 2)
+            order = np.lexsort((bounds, items, rows))
+            starts, diagonals, bounds, items, rows = np.stack([starts, diagonals, bounds, items, rows])[:, order]
+            runs = run_offsets(rows, items)
+            pairs, likeliest = owners(runs), runs[:-1]
+            budgets = self._budgets[items[likeliest]]
+            best = budgets + 1
+            for waiting in likeliest, np.delete(np.arange(len(pairs)), likeliest):
+                while len(waiting := waiting[bounds[waiting] < best[pairs[waiting]]]):
+                    some, waiting = np.split(waiting, [_BANDS_AT_ONCE])
+                    np.minimum.at(best, pairs[some], self._align(text, starts[some], diagonals[some]))
+            yield np.column_stack([rows[likeliest], items[likeliest], best])[best <= budgets]
 
     def matches(self, texts: pa.Array) -> pa.Array:
         """For each text, the items that leak into it, each with the edits of its best passage."""
         points, offsets = _folded(texts)
-        # Gaps that no alignment can afford to cross; the first also keeps all diagonals positive.
-        gaps = np.append(self._leak.passage_chars, np.full(len(texts), 4 * self._bin))
+        # Gaps that no alignment can afford to cross.
+        gaps = np.full(len(offsets), 4 * self._bin)
         text = np.insert(points, np.repeat(offsets, gaps), _GAP)
         borders = offsets[1:] + np.cumsum(gaps)[1:] - 2 * self._bin
-        found = [np.empty((0, 3), np.int64)]
-        for passages, diagonals in self._bands(text):
-            edits, middles = self._align(text, passages, diagonals)
-            triples = np.column_stack([np.searchsorted(borders, middles), self._items[passages], edits])
-            found.append(np.unique(triples[edits <= self._budgets[passages]], axis=0))
+        found = [np.empty((0, 3), np.int64), *self._passage_matches(text, borders)]
         found = np.unique(np.concatenate(found), axis=0)
         rows, items, edits = found[run_offsets(found[:, 0], found[:, 1])[:-1]].T
         best = pa.StructArray.from_arrays([self._item_ids.take(items), edits], ["item_id", "edits"])

@@ -14,13 +14,14 @@ from tests.support import rows_of, sample_data
 ITEMS = "item_id long, text string"
 
 
-def fewest_edits(passage, text):
-    """The full alignment table of a passage against any part of a text."""
+def fewest_edits(passages, text):
+    """The full alignment tables of equally long passages against any part of a text."""
     seen, place = np.array(list(text), "U1"), np.arange(len(text) + 1)
-    costs = np.zeros(len(text) + 1, int)
-    for character in passage:
-        costs = np.append(costs[0] + 1, np.minimum(costs[:-1] + (seen != character), costs[1:] + 1))
-        costs = np.minimum.accumulate(costs - place) + place
+    costs = np.zeros((len(passages), len(text) + 1), int)
+    for characters in zip(*passages):
+        differs = seen != np.array(characters)[:, None]
+        costs = np.hstack([costs[:, :1] + 1, np.minimum(costs[:, :-1] + differs, costs[:, 1:] + 1)])
+        costs = np.minimum.accumulate(costs - place, axis=1) + place
     return costs.min()
 
 
@@ -28,8 +29,8 @@ def brute_force(text, items, leak):
     fold = lambda raw: re.sub(r"[\W_]+", " ", raw.lower()).lstrip()
     for item_id, item in enumerate(fold(item).rstrip() for item in items):
         last = max(len(item) - leak.passage_chars, 0)
-        passages = [item[at : at + leak.passage_chars] for at in (*range(0, last, leak.passage_chars // 2), last)]
-        edits = min(fewest_edits(passage, fold(text)) for passage in passages)
+        passages = [item[at : at + leak.passage_chars] for at in range(last + 1)]
+        edits = fewest_edits(passages, fold(text))
         if len(item) >= leak.min_chars and edits <= leak.edit_budget(len(passages[0])):
             yield {"item_id": item_id, "edits": edits}
 
@@ -58,6 +59,28 @@ def test_the_filter_loses_no_match_of_a_full_alignment(monkeypatch, leak, hits_a
     assert index.matches(pa.array(texts)).to_pylist() == expected
 
 
+def test_a_quote_is_found_wherever_it_starts_in_the_item():
+    item = "".join(random.Random(0).choices("abcdefghij", k=300))
+    quotes = [f"Before {item[at : at + 100]} after" for at in range(201)]
+    index = PassageIndex(pa.table({"item_id": [7], "text": [item]}), Leak())
+    assert index.matches(pa.array(quotes)).to_pylist() == [[{"item_id": 7, "edits": 0}]] * len(quotes)
+
+
+@pytest.mark.parametrize("leak, at_once", [(Leak(), 2**12), (Leak(40, 12, 0.2, 3), 50), (Leak(40, 12, 0.0, 4), 50)])
+def test_edited_quotes_get_the_edits_of_their_best_passage(monkeypatch, leak, at_once):
+    monkeypatch.setattr(decontamination, "_HITS_AT_ONCE", at_once)
+    monkeypatch.setattr(decontamination, "_BANDS_AT_ONCE", at_once // 2)
+    chance, items, texts = random.Random(1), [words(seed, 40, "abcdé") for seed in range(2)], []
+    for _ in range(60):
+        item, length = chance.choice(items), leak.passage_chars + chance.randrange(-5, 25)
+        at = chance.randrange(len(item) - length + 1)
+        texts.append(garbled(item[at : at + length], chance.randrange(2 * leak.edit_budget(length) + 2), chance))
+    expected = [list(brute_force(text, items, leak)) for text in texts]
+    assert 10 < sum(map(bool, expected)) < len(texts)
+    index = PassageIndex(pa.table({"item_id": range(len(items)), "text": items}), leak)
+    assert index.matches(pa.array(texts)).to_pylist() == expected
+
+
 @pytest.mark.parametrize("block_chars", [2**21, 400])
 def test_parts_reformatted_text_and_odd_rows(spark, block_chars):
     item, other = words(1, 60), words(2, 15)[:80]
