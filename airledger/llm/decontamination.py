@@ -8,6 +8,7 @@ is aligned only in a band where it reaches the bound. No match is lost.
 Texts are compared in lower case, with every run of characters other than letters and digits as one space.
 """
 
+import logging
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from itertools import chain
@@ -20,18 +21,22 @@ from pyspark.sql import functions as F
 
 from airledger.llm.arrays import (
     GOLDEN,
+    SpanHashes,
     bounded_slices,
     from_texts,
     offsets_of,
     owners,
     ranges,
     run_offsets,
+    search,
     to_lists,
     whole,
 )
 from airledger.llm.shards import text_slices
 from airledger.runtime import checkpointed, stored
 
+log = logging.getLogger(__name__)
+
 _SPACE, _GAP = 32, 0
 _SLOT_BITS = 22
 _PLACE = 2**32 - 1
@@ -46,8 +51,11 @@ class Leak:
     """What counts as a leak: a passage of an item that stands in a document with few edits.
 
     Any ``passage_chars`` consecutive characters of an item are a passage, so a part of it is found too. A
-    shorter item is one passage, unless it has under ``min_chars`` and proves nothing. A passage may have
-    ``error_rate`` edits per character, but fewer than one per ``q``, beyond which the lemma says nothing.
+    shorter item is one passage. A passage may have ``error_rate`` edits per character, but fewer than one per
+    ``q``, beyond which the lemma says nothing.
+
+    An item of under ``min_chars`` must stand in the document without edits and as whole words. If it has fewer
+    than two words, it proves nothing and is not searched.
     """
 
     passage_chars: int = 100
@@ -79,6 +87,13 @@ def _folded(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.delete(points, surplus), offsets - np.searchsorted(surplus, offsets)
 
 
+def _sizes_and_words(points: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The length of each folded text without a final space, and its number of words."""
+    lengths, spaces = np.diff(offsets), offsets_of(points == _SPACE)
+    sizes = lengths - ((np.append(_GAP, points)[offsets[1:]] == _SPACE) & (lengths > 0))
+    return sizes, spaces[offsets[:-1] + sizes] - spaces[offsets[:-1]] + (sizes > 0)
+
+
 def _gram_slots(points: np.ndarray, q: int) -> np.ndarray:
     """A table slot for the q-gram at each position. Grams that share a slot only add candidates."""
     count = max(len(points) - q + 1, 0)
@@ -89,14 +104,44 @@ def _gram_slots(points: np.ndarray, q: int) -> np.ndarray:
     return hashes >> (32 - _SLOT_BITS)
 
 
+class _PhraseIndex:
+    """Short items by their hashes, to be found exactly and on word boundaries."""
+
+    def __init__(self, points: np.ndarray, offsets: np.ndarray, min_chars: int):
+        self._points, self._starts = points, offsets[:-1]
+        self._sizes, words = _sizes_and_words(points, offsets)
+        items = np.flatnonzero((self._sizes < min_chars) & (words > 1))
+        hashes = SpanHashes(points).of(self._starts[items], self._starts[items] + self._sizes[items])
+        order = np.argsort(hashes)
+        self._items, self._hashes, self._word_counts = items[order], hashes[order], np.unique(words[items]).tolist()
+
+    def matches(self, text: np.ndarray, borders: np.ndarray) -> Iterator[np.ndarray]:
+        """Triples of row, item and zero edits. Runs of words are looked up by hash, then compared in full."""
+        if not self._word_counts:
+            return
+        spans, edges = SpanHashes(text), np.flatnonzero(np.diff(text > _SPACE)) + 1
+        for count in self._word_counts:
+            ends = edges[2 * count - 1 :: 2]
+            starts = edges[: 2 * len(ends) : 2]
+            firsts, known = search(self._hashes, spans.of(starts, ends))
+            firsts, starts, ends = firsts[known], starts[known], ends[known]
+            copies = np.searchsorted(self._hashes, self._hashes[firsts], "right") - firsts
+            for part in bounded_slices(copies * (ends - starts), _HITS_AT_ONCE):
+                items = self._items[ranges(firsts[part], copies[part])]
+                at, sizes = np.repeat([starts[part], ends[part] - starts[part]], copies[part], axis=1)
+                same = text[ranges(at, sizes)] == self._points.take(ranges(self._starts[items], sizes), mode="clip")
+                same = np.logical_and.reduceat(same, offsets_of(sizes)[:-1]) & (sizes == self._sizes[items])
+                yield np.unique(np.column_stack([np.searchsorted(borders, at), items, np.zeros_like(at)])[same], axis=0)
+
+
 class PassageIndex:
     """Some benchmark items laid end to end, with the places of their q-grams. A passage is known by its start."""
 
     def __init__(self, items: pa.Table, leak: Leak):
         self._leak, self._item_ids = leak, whole(items["item_id"])
         self._points, offsets = _folded(whole(items["text"]))
-        ends_in_space = np.append(_GAP, self._points)[offsets[1:]] == _SPACE
-        sizes = np.diff(offsets) - ends_in_space
+        self._phrases = _PhraseIndex(self._points, offsets, leak.min_chars)
+        sizes, _ = _sizes_and_words(self._points, offsets)
         self._item_at = owners(offsets)
         self._lengths = np.minimum(sizes, leak.passage_chars)
         self._first_starts, self._last_starts = offsets[:-1], offsets[:-1] + sizes - self._lengths
@@ -192,20 +237,28 @@ class PassageIndex:
         gaps = np.full(len(offsets), 4 * self._bin)
         text = np.insert(points, np.repeat(offsets, gaps), _GAP)
         borders = offsets[1:] + np.cumsum(gaps)[1:] - 2 * self._bin
-        found = [np.empty((0, 3), np.int64), *self._passage_matches(text, borders)]
-        found = np.unique(np.concatenate(found), axis=0)
+        found = [*self._passage_matches(text, borders), *self._phrases.matches(text, borders)]
+        found = np.unique(np.concatenate([np.empty((0, 3), np.int64), *found]), axis=0)
         rows, items, edits = found[run_offsets(found[:, 0], found[:, 1])[:-1]].T
         best = pa.StructArray.from_arrays([self._item_ids.take(items), edits], ["item_id", "edits"])
         return to_lists(best, np.searchsorted(rows, np.arange(len(offsets))))
 
 
-def _blocks(benchmark: DataFrame, block_chars: int) -> Iterator[pa.Table]:
-    """The distinct items in blocks of about ``block_chars``, fetched one at a time."""
-    items = benchmark.selectExpr("cast(item_id AS long)", "make_valid_utf8(text) AS text")
-    items = checkpointed(items.where("text IS NOT NULL").distinct())
+def _blocks(benchmark: DataFrame, leak: Leak, block_chars: int) -> Iterator[pa.Table]:
+    """The distinct items in blocks of about ``block_chars``, fetched one at a time. Warns of unsearched ones."""
+    items = benchmark.selectExpr("cast(item_id AS long)", "coalesce(make_valid_utf8(text), '') AS text")
+    items = checkpointed(items.distinct())
     count = (items.select(F.sum(F.length("text") + 8)).first()[0] or 0) // block_chars + 1
-    for block in range(count):
-        yield items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(count)) == block).toArrow()
+    total = unsearched = 0
+    for number in range(count):
+        block = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(count)) == number).toArrow()
+        sizes, words = _sizes_and_words(*_folded(whole(block["text"])))
+        total += len(block)
+        unsearched += np.count_nonzero((sizes < leak.min_chars) & (words < 2))
+        yield block
+    if unsearched:
+        message = "%d of %d benchmark items are not searched: they are empty or one word of under %d characters"
+        log.warning(message, unsearched, total, leak.min_chars)
 
 
 def _add_matches(rows: DataFrame, items: pa.Table, leak: Leak) -> DataFrame:
@@ -233,9 +286,9 @@ def find_contamination(
 
     ``benchmark`` has ``item_id`` and ``text``. Only ``block_chars`` of it are sent to the tasks at a time, and
     documents are never shuffled. Null and empty texts match nothing, repeated items count once, and ids are
-    passed on as they are, null or repeated.
+    passed on as they are, null or repeated. A warning gives the number of items that ``leak`` leaves unsearched.
     """
-    rows = _with_matches(documents.select("doc_id", "text"), _blocks(benchmark, block_chars), leak)
+    rows = _with_matches(documents.select("doc_id", "text"), _blocks(benchmark, leak, block_chars), leak)
     return rows.selectExpr("row.doc_id", "size(matches) > 0 AS contaminated", "sort_array(matches) AS matches")
 
 
@@ -243,4 +296,5 @@ def drop_contaminated(
     documents: DataFrame, benchmark: DataFrame, leak: Leak = Leak(), block_chars: int = 2**21
 ) -> DataFrame:
     """The rows, with all their columns, in which ``find_contamination`` finds nothing."""
-    return _with_matches(documents, _blocks(benchmark, block_chars), leak).where("size(matches) = 0").select("row.*")
+    rows = _with_matches(documents, _blocks(benchmark, leak, block_chars), leak)
+    return rows.where("size(matches) = 0").select("row.*")

@@ -33,6 +33,8 @@ def brute_force(text, items, leak):
         edits = fewest_edits(passages, fold(text))
         if len(item) >= leak.min_chars and edits <= leak.edit_budget(len(passages[0])):
             yield {"item_id": item_id, "edits": edits}
+        elif " " in item and f" {item} " in f" {fold(text)} ":
+            yield {"item_id": item_id, "edits": 0}
 
 
 def garbled(text, edits, chance):
@@ -102,6 +104,34 @@ def test_parts_reformatted_text_and_odd_rows(spark, block_chars):
     assert after.columns == before.columns and rows_of(after) == [row for row in rows_of(before) if row[0] not in leaks]
 
 
+def test_short_items_match_exactly_on_word_boundaries():
+    items = ["Who wrote Émile?", "who wrote émile", "a b", "Who wrote it first?", "One", "", None]
+    expected = {
+        "Quiz: WHO wrote\n'Émile'? Nobody knows.": [0, 1],
+        "a b": [2],
+        "a b, a b: who wrote it first": [2, 3],
+        "who wrote émiles": [],
+        "who wrote emile": [],
+        "aa b": [],
+        "who wrote": [],
+        "émile": [],
+        "One": [],
+        "": [],
+        None: [],
+    }
+    index = PassageIndex(pa.table({"item_id": range(len(items)), "text": items}), Leak())
+    found = [[{"item_id": item_id, "edits": 0} for item_id in ids] for ids in expected.values()]
+    assert index.matches(pa.array(list(expected))).to_pylist() == found
+    assert [index.matches(pa.array([text], pa.string())).to_pylist()[0] for text in expected] == found
+
+
+def test_short_items_are_dropped_and_unsearched_ones_are_counted(spark, caplog):
+    items = [(1, "Who wrote Émile?"), (2, "One!"), (2, "One!"), (3, "?"), (4, None), (5, "y" * 30)]
+    before = documents(spark, [(1, "So who wrote Émile, then?"), (2, "One")], 1)
+    assert [row.doc_id for row in drop_contaminated(before, small_table(spark, items, ITEMS)).collect()] == [2]
+    assert "3 of 5 benchmark items are not searched" in caplog.text
+
+
 def test_empty_tables(spark):
     assert drop_contaminated(documents(spark, ODD_ROWS), small_table(spark, [], ITEMS)).count() == len(ODD_ROWS)
     assert find_contamination(documents(spark, []), small_table(spark, [(1, words(1, 30))], ITEMS)).collect() == []
