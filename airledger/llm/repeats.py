@@ -10,7 +10,7 @@ merging every shard with every other would cost the square of the corpus. So win
 3. Each shard settles the repeats among its own documents and sends only what is left, so a window leaves a shard
    once however many copies there are.
 4. A home reads its passages in order of ``doc_id``, builds a suffix array per shard of them, and merges each
-   into the earlier ones by binary search.
+   into the earlier ones by binary search. Homes that are small share a suffix array.
 5. The repeated windows go back to their documents' shards and are cut out.
 
 Hashes only choose where windows meet; whether two are equal is always decided on their bytes.
@@ -38,20 +38,23 @@ from airledger.llm.arrays import (
     owners,
     ranges,
     run_offsets,
-    search,
     to_binary,
     to_lists,
+    whole,
 )
 from airledger.llm.shards import by_shards, dealt_in_turn, id_and_text, in_id_order, regrouped
-from airledger.llm.suffix_arrays import MergedWindows
+from airledger.llm.suffix_arrays import SMALL_SHARD_BYTES, MergedWindows
 
 _CHUNK = 2**16
 _SUFFIX_ARRAY_BYTES = 2**18
 # The windows that one place of origin may draw to its home. The more copies, the less text counts as one place.
 _WINDOWS_PER_PLACE = 2**19
+_PLACE_BYTES = 2**12
+_HOME_COUNT = 2**31
 # An anchor that occurs more often gets no home: each of its windows goes where its own hash says.
 _HOT_ANCHOR = 2**15
 _BY_WINDOW = -1
+_NO_HOME = -2
 
 _ANNOUNCED = "bucket int, shard int, anchors array<int>, places array<int>, counts array<int>"
 _HOMES = "shard int, places array<int>, homes array<int>"
@@ -64,15 +67,47 @@ def _window_anchors(text: np.ndarray, width: int) -> np.ndarray:
     """The anchor of the window at each position that has ``width`` bytes left; never zero."""
     length = 8 * max(1, width // 16)
     eight_bytes, count = octets(text).copy(), len(text) - length + 1
-    hashes = np.zeros(count, np.uint64)
-    for offset in range(0, length, 8):
-        hashes = (hashes + eight_bytes[offset : offset + count]) * GOLDEN
+    hashes = eight_bytes[:count] * GOLDEN
+    for offset in range(8, length, 8):
+        hashes += eight_bytes[offset : offset + count]
+        hashes *= GOLDEN
     # A sliding minimum, by doubling the stretch that each entry covers.
-    choices, covered = width - length + 1, 1
+    choices, covered, spare = width - length + 1, 1, eight_bytes
     while covered < choices:
         step = min(covered, choices - covered)
-        hashes, covered = np.minimum(hashes[:-step], hashes[step:]), covered + step
-    return hashes | 1
+        hashes, spare = np.minimum(hashes[:-step], hashes[step:], out=spare[: len(hashes) - step]), hashes
+        covered += step
+    hashes |= 1
+    return hashes
+
+
+def _hash_order(hashes: np.ndarray) -> np.ndarray:
+    """A faster stable ``argsort``: sorted with indexes in place of their low bits, hashes are all but in order."""
+    bits = len(hashes).bit_length()
+    keys = np.sort(hashes >> bits << bits | np.arange(len(hashes), dtype=np.uint64))
+    order = keys.view(np.int64) & ((1 << bits) - 1)
+    return order[np.argsort(hashes[order], stable=True)]
+
+
+def _homes(origins: np.ndarray, totals: np.ndarray) -> np.ndarray:
+    """The homes of anchors that first occur at these places and this often in all."""
+    # Places grow in steps of eight, so that neighbouring anchors with slightly different totals stay together.
+    coarseness = np.log2(np.clip(_WINDOWS_PER_PLACE // totals, 1, _PLACE_BYTES)).astype(np.int64) // 3 * 3
+    places = (origins >> coarseness << coarseness).astype(np.uint64)
+    return (mixed(places) % _HOME_COUNT).astype(np.int32)
+
+
+def _by_homes(passages: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """Passages in order of home, cut into single homes or as many as fill a small suffix array.
+
+    The first and the last home stand alone, as they may go on in a neighbouring batch. Negative homes stay apart.
+    """
+    homes = passages["home"].to_numpy()
+    bounds = run_offsets(homes)
+    sizes = np.diff(from_texts(passages["text"])[1][bounds])
+    filled = (bounds[part.stop] for part in bounded_slices(sizes, min(SMALL_SHARD_BYTES, _SUFFIX_ARRAY_BYTES)))
+    cuts = sorted({*bounds[:2], *filled, *bounds[-2:], np.searchsorted(homes, 0)})
+    return (passages[begin:end] for begin, end in pairwise(cuts))
 
 
 class _Shard:
@@ -94,24 +129,38 @@ class _Shard:
             bounds = run_offsets(anchors)
             real = np.flatnonzero(anchors[bounds[:-1]])
             stretches.append((begin + bounds[real], np.diff(bounds)[real], mixed(anchors[bounds[real]])))
-        self.starts, self.lengths, self.anchors = map(np.concatenate, zip(*stretches))
+        self.starts, self.lengths, anchors = map(np.concatenate, zip(*stretches))
+
+        # The stretches in order of anchor, and for each distinct anchor its first place and number of stretches.
+        self.by_anchor = _hash_order(anchors)
+        anchors = anchors[self.by_anchor]
+        self.bounds = run_offsets(anchors)
+        self.anchors, self.counts = anchors[self.bounds[:-1]], np.diff(self.bounds)
+        self.places = self.starts[self.by_anchor[self.bounds[:-1]]]
 
     def ids_at(self, positions: np.ndarray) -> np.ndarray:
         return self.ids[np.searchsorted(self.offsets, positions, "right") - 1]
 
-    def shared_inside(self) -> np.ndarray:
-        """The stretches whose anchor occurs in more than one of this shard's documents."""
-        order = np.argsort(self.anchors)
-        ids, bounds = self.ids_at(self.starts)[order], run_offsets(self.anchors[order])
-        shared = np.minimum.reduceat(ids, bounds[:-1]) < np.maximum.reduceat(ids, bounds[:-1])
-        return np.sort(order[np.repeat(shared, np.diff(bounds))])
+    def _stretches_of(self, anchors: np.ndarray, homes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        counts, home_of = self.counts[anchors], np.full(len(self.starts), _NO_HOME, np.int32)
+        home_of[self.by_anchor[ranges(self.bounds[anchors], counts)]] = np.repeat(homes, counts)
+        stretches = np.flatnonzero(home_of != _NO_HOME)
+        return stretches, home_of[stretches]
+
+    def shared_inside(self) -> tuple[np.ndarray, np.ndarray]:
+        """The stretches whose anchor occurs in more than one of this shard's documents, and homes for them."""
+        anchors = np.flatnonzero(self.counts > 1)
+        places, counts = self.places[anchors], self.counts[anchors]
+        shared = self.ids_at(places) < self.ids_at(self.starts[self.by_anchor[self.bounds[anchors + 1] - 1]])
+        return self._stretches_of(anchors[shared], _homes(places[shared], counts[shared]))
 
     def travelling(self, assigned: pa.Table) -> tuple[np.ndarray, np.ndarray]:
         """The stretches whose anchor was assigned a home, under the name of its first place, and those homes."""
-        anchors = self.anchors[np.searchsorted(self.starts, from_lists(assigned["places"])[0])]
-        order = np.argsort(anchors)
-        at, travels = search(anchors[order], self.anchors)
-        return np.flatnonzero(travels), from_lists(assigned["homes"])[0][order[at[travels]]]
+        home_at = np.full(len(self.text), _NO_HOME, np.int32)
+        home_at[from_lists(assigned["places"])[0]] = from_lists(assigned["homes"])[0]
+        homes = home_at[self.places]
+        anchors = np.flatnonzero(homes != _NO_HOME)
+        return self._stretches_of(anchors, homes[anchors])
 
     def windows(self, stretches: np.ndarray, homes: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """The positions and homes of the stretches' windows, a bounded number at a time."""
@@ -147,24 +196,17 @@ class _Steps:
     shard_count: int
     whole_characters: bool
 
-    @property
-    def home_count(self) -> int:
-        return 4 * self.shard_count
-
     def announce(self, documents: pa.Table) -> pa.Table:
         """Each distinct anchor's first place and count in a shard, as one row per bucket of anchors."""
         shard = _Shard(documents, self.width)
-        order = np.argsort(shard.anchors)
-        bounds = run_offsets(shard.anchors[order])
-        anchors = shard.anchors[order[bounds[:-1]]]
-        buckets = ((anchors >> 32) * self.shard_count >> 32).astype(np.int32)
+        buckets = ((shard.anchors >> 32) * self.shard_count >> 32).astype(np.int32)
         rows = run_offsets(buckets)
         return pa.table({
             "bucket": buckets[rows[:-1]],
             "shard": np.full(len(rows) - 1, shard.number, np.int32),
-            "anchors": to_lists(anchors.astype(np.int32), rows),
-            "places": to_lists(np.minimum.reduceat(shard.starts[order], bounds[:-1]).astype(np.int32), rows),
-            "counts": to_lists(np.diff(bounds).astype(np.int32), rows),
+            "anchors": to_lists(shard.anchors.astype(np.int32), rows),
+            "places": to_lists(shard.places.astype(np.int32), rows),
+            "counts": to_lists(shard.counts.astype(np.int32), rows),
         })
 
     def assign_homes(self, bucket: pa.Table) -> pa.Table:
@@ -179,12 +221,9 @@ class _Steps:
 
         origins = np.minimum.reduceat(shards.astype(np.int64) << 32 | places, firsts)
         totals = np.add.reduceat(counts[order], firsts, dtype=np.int64)
-        # Places grow in steps of eight, so that neighbouring anchors with slightly different totals stay together.
-        coarseness = np.log2(np.maximum(_WINDOWS_PER_PLACE // totals, 1)).astype(np.int64) // 3 * 3
-        homes = (mixed((origins >> coarseness).astype(np.uint64)) % self.home_count).astype(np.int32)
-        homes = np.repeat(np.where(totals > _HOT_ANCHOR, _BY_WINDOW, homes), sizes)
+        homes = np.repeat(np.where(totals > _HOT_ANCHOR, _BY_WINDOW, _homes(origins, totals)), sizes)
 
-        order = np.argsort(shards)
+        order = np.sort(shards.astype(np.int64) << 32 | np.arange(len(shards))) & 0xFFFFFFFF
         rows = run_offsets(shards[order])
         return pa.table({
             "shard": shards[order[rows[:-1]]],
@@ -198,9 +237,11 @@ class _Steps:
         Runs that already repeat within the shard go along without text, under a negative home of their own.
         """
         shard = _Shard(documents, self.width)
-        inside, settled = shard.shared_inside(), np.zeros(len(shard.text), bool)
-        sent = [pa.table(shard.passages(inside[:0], inside[:0]))]
-        for runs in self._repeated(shard.passages(*part) for part in shard.windows(inside, np.zeros_like(inside))):
+        nothing, settled = np.empty(0, np.int64), np.zeros(len(shard.text), bool)
+        empty = shard.passages(nothing, nothing)
+        inside = pa.concat_batches([empty, *(shard.passages(*part) for part in shard.windows(*shard.shared_inside()))])
+        sent = [pa.table(empty)]
+        for runs in self.compare([inside.sort_by([("home", "ascending"), ("doc_id", "ascending")])]):
             settled[ranges(runs["start"].to_numpy(), runs["windows"].to_numpy())] = True
             own_home = pa.array(np.full(len(runs), -1 - shard.number, np.int32))
             sent.append(pa.table(runs.append_column("home", own_home)))
@@ -209,30 +250,36 @@ class _Steps:
             unsettled = ~settled[positions]
             positions, homes = positions[unsettled], homes[unsettled]
             hot = homes == _BY_WINDOW
-            homes[hot] = shard.window_hashes(positions[hot]) % self.home_count
+            homes[hot] = shard.window_hashes(positions[hot]) % _HOME_COUNT
             sent.append(pa.table(shard.passages(positions, homes)))
         return pa.concat_tables(sent, promote_options="default").combine_chunks()
 
     def compare(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """The runs of repeated windows among passages that are sorted by home and ``doc_id``."""
-        pieces = (batch[a:b] for batch in batches for a, b in pairwise(run_offsets(batch["home"].to_numpy())))
+        pieces = (piece for batch in batches for piece in _by_homes(batch))
         for home, passages in groupby(pieces, lambda piece: piece["home"][0].as_py()):
             if home < 0:
                 yield from (runs.select(["shard", "start", "windows"]) for runs in passages)
             else:
-                yield from self._repeated(passages)
+                yield from self._repeated(piece.sort_by("doc_id") for piece in passages)
 
     def _repeated(self, passages: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         merged = MergedWindows(self.width)
         for part in regrouped(passages, _SUFFIX_ARRAY_BYTES):
-            text, offsets = from_texts(part["text"])
-            row = owners(offsets)
-            is_window = np.arange(len(text)) + self.width <= offsets[1:][row]
-            repeated = merged.merge(text, is_window, part["doc_id"].to_numpy()[row])
+            # Equal passages have the same suffixes, so they share their places in the suffix array.
+            distinct, ids = whole(part["text"]).dictionary_encode(), part["doc_id"].to_numpy()
+            (text, bounds), entries = from_texts(distinct.dictionary), distinct.indices.to_numpy()
+            sizes, first_ids = np.diff(bounds), ids[np.unique(entries, return_index=True)[1]]
+            is_window = np.arange(len(text)) <= np.repeat(bounds[1:] - self.width, sizes)
+            first_owners = merged.merge(text, is_window, np.repeat(first_ids, sizes))
+
+            positions, offsets = ranges(bounds[entries], sizes[entries]), offsets_of(sizes[entries])
+            repeated = is_window[positions] & (first_owners[positions] < np.repeat(ids, sizes[entries]))
             begins, ends = np.flatnonzero(np.diff(repeated, prepend=False)).reshape(-1, 2).T
+            row = np.searchsorted(offsets, begins, "right") - 1
             yield pa.record_batch({
-                "shard": part["shard"].to_numpy()[row[begins]],
-                "start": (part["start"].to_numpy() - offsets[:-1])[row[begins]] + begins,
+                "shard": part["shard"].to_numpy()[row],
+                "start": (part["start"].to_numpy() - offsets[:-1])[row] + begins,
                 "windows": ends - begins,
             })
 

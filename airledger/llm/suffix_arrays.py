@@ -5,69 +5,74 @@ from numpy.lib.stride_tricks import sliding_window_view
 
 from airledger.llm.arrays import octets, run_offsets, search
 
-# Two group numbers and a position must fit in one 63-bit sort key.
+# Two group numbers and a position must fit in one 64-bit sort key.
 MAX_SHARD_BYTES = 2**21 - 9
-_LANE = 16
+# Up to this size three group numbers fit, so fewer sorts reach the same depth.
+SMALL_SHARD_BYTES = 2**16 - 1
 
 
 def suffix_array(text: np.ndarray, depth: int) -> np.ndarray:
     """The positions of ``text`` in the order of their suffixes, which is exact for the first ``depth`` bytes.
 
     Larsson and Sadakane's refinement: suffixes that agree so far form a group, numbered by its place in the
-    array. A round sorts each group by the numbers of the groups ``h`` bytes on, which doubles ``h``, and
-    groups of one suffix are never visited again.
+    array. A pass sorts each group by the numbers of the groups ``h``, ``2h``, ... bytes on, as many as fit in a
+    key, which at least doubles ``h``, and groups of one suffix are never visited again.
     """
     size = len(text)
     if size > MAX_SHARD_BYTES:
         raise ValueError(f"a shard may hold {MAX_SHARD_BYTES} bytes, not {size}")
-    bits = (size + 8).bit_length()
-    h = (63 - bits) // 8
+    bits = max(size, SMALL_SHARD_BYTES).bit_length()
+    h, groups_per_key, mask = (64 - bits) // 8, (64 - bits) // bits, (1 << bits) - 1
     keys = (octets(text)[:size].byteswap() >> (64 - 8 * h)).view(np.int64)
     order, places, suffixes = np.empty(size, np.int64), np.arange(size), np.arange(size)
-    # Numbers below 8 stand for places past the end: the shorter of two otherwise equal suffixes comes first.
-    group_of = np.concatenate([np.empty(size, np.int32), np.arange(8, dtype=np.int32)[::-1]])
+    # Group 0 stands for all places past the end.
+    group_of = np.zeros(size + 1, np.int64)
     while len(places):
-        keys = np.sort(keys << bits | suffixes)
-        order[places] = suffixes = keys & ((1 << bits) - 1)
-        if h >= depth + 8:
+        # Positions are inverted, so that the shorter of two otherwise equal suffixes comes first.
+        keys <<= bits
+        keys |= mask - suffixes
+        # After the first pass the groups are in order already, which only the stable sort makes use of.
+        keys.view(np.uint64).sort(stable=h > 8)
+        order[places] = suffixes = ~keys & mask
+        if h >= depth:
             break
-        bounds = run_offsets(keys >> bits)
-        sizes = np.diff(bounds)
-        group_of[suffixes] = groups = np.repeat(places[bounds[:-1]] + 8, sizes)
-        unsorted = np.flatnonzero(np.repeat(sizes > 1, sizes))
-        places, suffixes = places[unsorted], suffixes[unsorted]
-        keys = groups[unsorted] << bits | group_of[suffixes + h]
-        h *= 2
+        keys >>= bits
+        begins = np.concatenate([[True], keys[1:] != keys[:-1], [True]])
+        group_of[suffixes] = groups = np.maximum.accumulate(places * begins[:-1]) + 1
+        unsorted = np.flatnonzero(~(begins[:-1] & begins[1:]))
+        places, suffixes, keys = places[unsorted], suffixes[unsorted], groups[unsorted]
+        for ahead in range(h, groups_per_key * h, h):
+            keys <<= bits
+            keys |= group_of[min(ahead, size) :].take(suffixes, mode="clip")
+        h *= groups_per_key
     return order
 
 
 def common_prefixes(text: np.ndarray, order: np.ndarray, depth: int) -> np.ndarray:
     """How many bytes, up to ``depth``, each suffix in ``order`` shares with the one before it.
 
-    Kasai's method walks through the text and starts each comparison one byte short of where the last one
-    ended. Here the text is cut into short lanes that walk in lockstep and compare eight bytes at a time.
+    Kasai's method walks through the text and reuses each comparison for the next: one byte on, the same two
+    suffixes share one byte less. Here each run of such pairs takes one comparison, and all runs compare in
+    lockstep, eight bytes at a time.
     """
-    size, eight_bytes = len(text), octets(text)
-    previous, shared = np.full(size, size), np.zeros(size, np.int64)
+    size, eight_bytes = len(text), octets(text).copy()
+    previous = np.full(size, size)
     previous[order[1:]] = order[:-1]
-    for step in range(_LANE):
-        here, there = np.arange(step, size, _LANE), previous[step::_LANE]
-        known = np.zeros(len(here), np.int64)
-        if step:
-            last = shared[here - 1]
-            # Suffixes that tie at full depth are in no order, so they only vouch for the very same pair.
-            inherits = (last < depth) | (previous[here - 1] + 1 == there)
-            known = np.maximum(last - 1, 0) * inherits
-        limit = np.minimum(size - np.maximum(here, there), depth)
-        lanes = np.flatnonzero(known < limit)
-        while len(lanes):
-            done = known[lanes]
-            difference = eight_bytes[here[lanes] + done] ^ eight_bytes[there[lanes] + done]
-            equal_bytes = np.bitwise_count(~difference & (difference - 1)) // 8
-            known[lanes] = done = done + equal_bytes
-            lanes = lanes[(difference == 0) & (done < limit[lanes])]
-        shared[step::_LANE] = np.minimum(known, limit)
-    return shared[order]
+    ends_run = text != text.take(previous, mode="clip")
+    ends_run |= np.diff(previous, append=-1) != 1
+    here = np.flatnonzero(ends_run)
+    there, known = previous[here], np.zeros(len(here), np.int64)
+    runs = np.arange(len(here))
+    for done in range(0, depth, 8):
+        ahead = eight_bytes[min(done, size) :]
+        difference = ahead.take(here[runs], mode="clip") ^ ahead.take(there[runs], mode="clip")
+        known[runs] = np.int64(done) + (np.bitwise_count(~difference & (difference - 1)) >> 3)
+        runs = runs[np.flatnonzero(difference == 0)]
+        if not len(runs):
+            break
+    match_ends = here + np.minimum(known, size - np.maximum(here, there))
+    run_of = np.cumulative_sum(ends_run, include_initial=True)
+    return np.minimum(match_ends[run_of[order]] - order, depth)
 
 
 class MergedWindows:
@@ -76,25 +81,38 @@ class MergedWindows:
     def __init__(self, width: int):
         self._width = width
         self._windows, self._owners = np.empty(0, f"S{width}"), np.empty(0, np.int64)
+        # The last shard's new windows, which are spelled out only if another shard follows.
+        self._waiting = None
+
+    def _spelled(self, text: np.ndarray, positions: np.ndarray) -> np.ndarray:
+        return sliding_window_view(text, self._width)[positions].view(self._windows.dtype).ravel()
+
+    def _insert(self, text: np.ndarray, positions: np.ndarray, first_owners: np.ndarray, at: np.ndarray | int) -> None:
+        self._windows = np.insert(self._windows, at, self._spelled(text, positions))
+        self._owners = np.insert(self._owners, at, first_owners)
 
     def merge(self, text: np.ndarray, is_window: np.ndarray, owner: np.ndarray) -> np.ndarray:
-        """Take in a shard, and mark its positions whose window also has a smaller owner, here or in an earlier shard.
+        """Take in a shard, and give each position the smallest owner of its window, here or in an earlier shard.
 
         ``is_window`` and ``owner`` describe each position. Shards must come in ascending order of owners.
         """
         order = suffix_array(text, self._width)
         classes = np.cumsum(common_prefixes(text, order, self._width) < self._width)
         counted = np.flatnonzero(is_window[order])
-        order, bounds = order[counted], run_offsets(classes[counted])
-        owner = owner[order]
-        first_owners = np.minimum.reduceat(owner, bounds[:-1])
-
-        windows = sliding_window_view(text, self._width)[order[bounds[:-1]]].view(self._windows.dtype).ravel()
-        at, known = search(self._windows, windows)
-        first_owners[known] = self._owners[at[known]]
-        self._windows = np.insert(self._windows, at[~known], windows[~known])
-        self._owners = np.insert(self._owners, at[~known], first_owners[~known])
-
-        repeated = np.zeros(len(text), bool)
-        repeated[order] = owner > np.repeat(first_owners, np.diff(bounds))
-        return repeated
+        order, classes = order[counted], classes[counted]
+        first_owners = np.full(len(text) + 1, np.iinfo(np.int64).max)
+        np.minimum.at(first_owners, classes, owner[order])
+
+        firsts = run_offsets(classes)[:-1]
+        positions, distinct = order[firsts], classes[firsts]
+        if self._waiting is None:
+            self._waiting = text, positions, first_owners[distinct], 0
+        else:
+            self._insert(*self._waiting)
+            at, known = search(self._windows, self._spelled(text, positions))
+            first_owners[distinct[known]] = self._owners[at[known]]
+            self._waiting = text, positions[~known], first_owners[distinct[~known]], at[~known]
+
+        smallest = owner.copy()
+        smallest[order] = first_owners[classes]
+        return smallest

@@ -4,11 +4,12 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from airledger.llm import queries, repeats
+from airledger.llm import queries, repeats, suffix_arrays
 from airledger.llm.suffix_arrays import common_prefixes, suffix_array
 from tests.llm.corpus import ODD_ROWS, documents, sample_rows, words
 from tests.support import assert_same_rows, rows_of, sample_data
@@ -72,6 +73,42 @@ def test_a_passage_that_every_document_has_is_spread_by_window(spark, monkeypatc
     assert_as_brute_force(spark, rows, shard_bytes=2000)
 
 
+def test_copies_are_sorted_once_and_small_homes_share_a_suffix_array(monkeypatch):
+    sizes = []
+
+    def measured(text, depth):
+        sizes.append(len(text))
+        return suffix_array(text, depth)
+
+    monkeypatch.setattr(suffix_arrays, "suffix_array", measured)
+    passages = pa.RecordBatch.from_pylist([
+        {"shard": copy, "start": 100 * home, "home": home, "doc_id": copy, "text": words(home, 40).encode()[:100]}
+        for home in range(30)
+        for copy in range(20)
+    ])
+    runs = pa.Table.from_batches(repeats._Steps(50, 20, False).compare([passages])).to_pylist()
+    expected = [(copy, 100 * home, 51) for home in range(30) for copy in range(1, 20)]
+    assert_same_rows([tuple(run.values()) for run in runs], expected)
+    assert sum(sizes) == 30 * 100 and len(sizes) <= 3
+
+
+def test_a_home_may_span_several_batches(spark, settings):
+    settings("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
+    assert_as_brute_force(spark, patchwork(200), shard_bytes=8000)
+
+
+@pytest.mark.parametrize("size", [2**16 - 1, 2**16, 2**17])
+def test_suffix_order_where_sort_keys_change_their_layout(size):
+    chance = random.Random(size)
+    text = b"".join(chance.choices([b"\0" * 23, b"\xff" * 31, b"ab", b"\x80"], k=size // 8))[:size]
+    data = np.frombuffer(text, np.uint8)
+    order = suffix_array(data, 50)
+    heads = [text[at : at + 50] for at in order]
+    assert sorted(order) == list(range(size)) and heads == sorted(heads)
+    shared = [len(os.path.commonprefix(pair)) for pair in zip([b"", *heads], heads)]
+    assert common_prefixes(data, order, 50).tolist() == shared
+
+
 def test_exactly_the_width_counts_and_matches_do_not_cross_documents(spark):
     text = words(1, 60)
     rows = [(1, text[:100]), (2, text[100:200]), (3, text[:49] + "#"), (4, f"#{text[:50]}#"), (5, text[70:130])]
