@@ -14,11 +14,12 @@ from airledger.functions.rounding import exact_percent, exact_ratio
 from airledger.functions.sql import all_present, ascending, named
 from airledger.operators.kpis import Grain, summarize
 from airledger.operators.ordering import first_per_group, highest_per_group, sort_rows, top_k
-from airledger.runtime import compacted
+from airledger.runtime import compacted, core_count
 from airledger.schemas import DATE, ROUTE
 
 ARRIVAL_COLUMNS = ("airline", "flight_number", *ROUTE, "arrival_delay")
 _DEPARTURE_COLUMNS = ("flight_number", "airline", "destination_airport", "scheduled_departure")
+_FLIGHTS_PER_TASK = 250_000
 
 
 def top_routes(flights: DataFrame, count: int = 10) -> DataFrame:
@@ -122,10 +123,17 @@ def late_aircraft_chains(flights: DataFrame) -> DataFrame:
     A leg inherits delay if it blames a late aircraft and the aircraft's previous leg that day did arrive
     late. Repeated reports are folded into one leg first, so a window holds at most one row per minute of
     the day even if a placeholder tail number is on a third of all rows.
+
+    There are nearly as many legs as flights, so the flights are counted to give each task a fixed share,
+    however the session's shuffle partitions are set.
     """
-    rotation = ("tail_number", *DATE)
+    tasks = max(core_count(flights.sparkSession), flights.count() // _FLIGHTS_PER_TASK)
+    # With the hash among their keys, groups and windows need no shuffles of their own, even if a column is a literal.
+    hashed = flights.withColumn("rotation_hash", F.hash("tail_number", *DATE))
+    rotation = ("rotation_hash", "tail_number", *DATE)
     leg = (*rotation, "scheduled_departure")
     in_order = f"OVER (PARTITION BY {', '.join(rotation)} ORDER BY scheduled_departure)"
+    delays = {delay: f"max({delay})" for delay in ("arrival_delay", "late_aircraft_delay")}
     chain = {
         "scheduled_departure": "min(scheduled_departure)",
         "root_arrival_delay": "max(if(inherits, NULL, arrival_delay))",
@@ -133,13 +141,20 @@ def late_aircraft_chains(flights: DataFrame) -> DataFrame:
         "knock_on_minutes": "sum(if(inherits, late_aircraft_delay, NULL))",
     }
     return (
-        flights.where(f"{CONFIRMED_FLOWN} AND {all_present(leg)}")
+        hashed.where(f"{CONFIRMED_FLOWN} AND {all_present(leg)}")
+        # Reports are first folded per input split, so that a much repeated leg does not crowd one task.
+        .selectExpr(*leg, *delays, "spark_partition_id() AS split")
+        .repartition(tasks, "rotation_hash", "split")
+        .groupBy(*leg, "split")
+        .agg(*named(delays))
+        .repartition(tasks, "rotation_hash")
         .groupBy(*leg)
-        .agg(*named({delay: f"max({delay})" for delay in ("arrival_delay", "late_aircraft_delay")}))
+        .agg(*named(delays))
         .selectExpr("*", f"coalesce(late_aircraft_delay > 0 AND lag(arrival_delay) {in_order} > 0, false) AS inherits")
         .selectExpr("*", f"count_if(NOT inherits) {in_order} AS chain_no")
+        .where("inherits OR arrival_delay > 0")
         .groupBy(*rotation, "chain_no")
         .agg(*named(chain))
         .where("knock_on_legs > 0")
-        .drop("chain_no")
+        .drop("rotation_hash", "chain_no")
     )

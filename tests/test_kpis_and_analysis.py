@@ -1,12 +1,13 @@
 """Hand-computed answers for the rules on which the obvious query would go wrong."""
 
 import datetime
+import re
 
 import pytest
 
 from airledger.operators import analysis, kpis
 from airledger.sources.dataset import read_table
-from tests.support import flights, rows_of
+from tests.support import flights, physical_plan, rows_of
 
 _COLUMNS = (
     "day", "airline", "flight_number", "origin_airport", "departure_delay", "arrival_delay", "cancelled",
@@ -89,6 +90,24 @@ def test_a_chain_ends_at_a_punctual_arrival(spark):
     assert [row[4:] for row in rows_of(analysis.late_aircraft_chains(rows))] == [(600, 30, 2, 35), (1200, 40, 1, 35)]
 
 
+def test_reports_of_a_leg_are_folded_across_input_splits(spark):
+    legs = [(600, 30, None), (800, 25, None), (800, None, 20), (800, -5, 10), (1000, 0, 15), (1200, 9, 9)]
+    columns = ("scheduled_departure", "arrival_delay", "late_aircraft_delay")
+    rows = flights(spark, *({"tail_number": "N1", **dict(zip(columns, leg))} for leg in legs * 3)).repartition(7)
+    assert [row[4:] for row in rows_of(analysis.late_aircraft_chains(rows))] == [(600, 30, 2, 35)]
+
+
+@pytest.mark.parametrize("count", [10**7, 10**8])
+def test_chains_give_a_task_a_bounded_share_of_the_flights(spark, count):
+    rows = spark.range(count).selectExpr(
+        "string(id div 5) AS tail_number", "2015 AS year", "1 AS month", "1 AS day", "id % 5 AS scheduled_departure",
+        "0 AS cancelled", "id % 7 AS arrival_delay", "id % 3 AS late_aircraft_delay",
+    )
+    plan = physical_plan(analysis.late_aircraft_chains(rows))
+    tasks = [int(number) for number in re.findall(r"Exchange hashpartitioning\(.*, (\d+)\)", plan)]
+    assert tasks and count / min(tasks) <= 500_000
+
+
 def test_worst_arrivals_come_unknown_first_and_then_longest_first(spark):
     delays = {"AA": 5, "BB": None, "CC": 700, "DD": -3}
     rows = flights(spark, *({"airline": airline, "arrival_delay": delay} for airline, delay in delays.items()))
