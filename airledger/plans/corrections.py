run_incremental_layers: write month partitions without sorting

Symptom: The tasks that write Bronze and Gold hold a whole input split in memory, and spill once the splits are large.
Evidence: Spark sorts by month before each write, though the rows already come grouped by month. On 3 million flights one task held 185 MB for Bronze and 218 MB for Gold.
Fix: The first load, the month swap and the Gold refresh send each row straight to its month's file. upsert_flight_corrections shares the first two.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 969 -> 1035 s, shuffle 5.27 -> 5.35 GB, spill 0.39 -> 0.00 GB, read 2.30 -> 2.32 GB, longest task 13 -> 13 s, peak JVM execution memory of a task 973 -> 210 MB; at 6 GB of input CPU 3961 -> 3850 s, shuffle 31.67 -> 31.93 GB, spill 12.15 -> 0.00 GB, read 13.95 -> 14.07 GB, longest task 20 -> 18 s, peak JVM execution memory of a task 1409 -> 705 MB; with hot keys, at 1 GB of input CPU 991 -> 965 s, shuffle 5.14 -> 5.23 GB, spill 0.19 -> 0.00 GB, read 2.27 -> 2.31 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 973 -> 210 MB.

@@ -10,7 +10,7 @@ from airledger.operators.corrections import (
     with_winners,
 )
 from airledger.plans import bronze
-from airledger.runtime import compacted
+from airledger.runtime import compacted, unsorted_writes
 from airledger.schemas import REPORTS
 from airledger.sources.lake import Lake, Table
 
@@ -20,7 +20,8 @@ UNKEYED_REPORTS = Table(bronze.LAYER, "unkeyed_reports", REPORTS)
 
 def load_target(lake: Lake, flights: DataFrame, table: Table = CURRENT_FLIGHTS) -> None:
     """Start the table afresh from ``flights``."""
-    lake.replace(table, table.clustered(as_merge_target(flights)))
+    with unsorted_writes(lake.spark):
+        lake.replace(table, table.clustered(as_merge_target(flights)))
 
 
 def apply_reports(lake: Lake, reports: DataFrame, table: Table = CURRENT_FLIGHTS) -> None:

@@ -17,6 +17,7 @@ from airledger.operators.combining import union_all
 from airledger.operators.corrections import HAS_FLIGHT_KEY, MERGED_COLUMNS, as_merge_target
 from airledger.operators.quality import require_columns
 from airledger.plans import bronze, corrections, gold, layers, silver
+from airledger.runtime import unsorted_writes
 from airledger.schemas import REPORTS
 from airledger.sources import files
 from airledger.sources.lake import Lake, Partition, Table
@@ -57,10 +58,11 @@ def _refresh_silver(lake: Lake, months: Sequence[Partition] | None) -> None:
 
 
 def _refresh_gold(lake: Lake, months: Sequence[Partition] | None) -> None:
-    if months is _EVERYTHING:
-        lake.replace(GOLD, gold.with_names(lake, lake.read(FLIGHTS)))
-    else:
-        lake.replace_partitions(GOLD, gold.with_names(lake, lake.read_partitions(FLIGHTS, months)), months)
+    with unsorted_writes(lake.spark):
+        if months is _EVERYTHING:
+            lake.replace(GOLD, gold.with_names(lake, lake.read(FLIGHTS)))
+        else:
+            lake.replace_partitions(GOLD, gold.with_names(lake, lake.read_partitions(FLIGHTS, months)), months)
     # The other months' rows are read only if the new ones cannot vouch for the table. Counts come from file footers.
     if months is _EVERYTHING or not gold.has_every_name(lake.read_partitions(GOLD, months)):
         gold.validate_gold(lake)
@@ -92,7 +94,8 @@ def update_layers(lake: Lake, reports: DataFrame) -> None:
     if not all(map(lake.is_partitioned, (FLIGHTS, STATE, GOLD))):
         _note_stale(lake, _EVERYTHING)
     if not lake.is_partitioned(FLIGHTS):
-        lake.rewrite(FLIGHTS, FLIGHTS.clustered(as_merge_target(lake.read(bronze.FLIGHTS))), whole=True)
+        with unsorted_writes(lake.spark):
+            lake.rewrite(FLIGHTS, FLIGHTS.clustered(as_merge_target(lake.read(bronze.FLIGHTS))), whole=True)
 
     if (months := _stale_months(lake)) is not _EVERYTHING:
         months = list({*months, *FLIGHTS.partitions_of(reports.where(HAS_FLIGHT_KEY))})

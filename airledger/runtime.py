@@ -5,8 +5,9 @@ import re
 import shutil
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 import pyarrow as pa
@@ -21,6 +22,10 @@ from airledger.sources import files
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
+OPEN_FILES_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
+# The months of a year, the unknown month, and a few to spare.
+_OPEN_FILES = 16
+
 
 def is_local(spark: SparkSession) -> bool:
     """Whether all tasks run inside the application's own process."""
@@ -69,6 +74,22 @@ def compacted(rows: DataFrame) -> DataFrame:
     return rows.hint("rebalance")
 
 
+@contextmanager
+def unsorted_writes(spark: SparkSession) -> Iterator[None]:
+    """Within the block, a partitioned write sends each row straight to its partition's file.
+
+    Spark otherwise sorts all rows of a task by partition, even if they share one, and holds them uncompressed for
+    that. Each open file has a buffer, so this is for rows that come grouped by partition. A task that meets many
+    partitions all the same sorts its remaining rows.
+    """
+    before = spark.conf.get(OPEN_FILES_SETTING)
+    spark.conf.set(OPEN_FILES_SETTING, int(before) or _OPEN_FILES)
+    try:
+        yield
+    finally:
+        spark.conf.set(OPEN_FILES_SETTING, before)
+
+
 def one_split_per_task(spark: SparkSession) -> SparkSession:
     """A session like this one whose file scans never put two files, or two parts of one, in the same task."""
     session = spark.newSession()

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from airledger.errors import ConfigurationError, MissingSourceError
 from airledger.functions.sql import quoted, text
-from airledger.runtime import checkpointed, concurrently
+from airledger.runtime import checkpointed, concurrently, unsorted_writes
 from airledger.schemas import Columns, ddl
 from airledger.sources import files
 
@@ -223,7 +223,8 @@ class Lake:
         Nothing is deleted. The replaced files stay under the table's work folder until they are expired.
         """
         swap = f"{self.work_path(table)}/swap-{uuid.uuid4().hex}"
-        self._writer(table, table.clustered(rows)).parquet(f"{swap}/new")
+        with unsorted_writes(self.spark):
+            self._writer(table, table.clustered(rows)).parquet(f"{swap}/new")
         self._note_unfinished(table, {"swap": swap, "partitions": partitions})
         self.recover(table)
 
