late_aircraft_chains: shuffle the flights once instead of twice

Symptom: The query wrote and read 113 MB of shuffle for 67 MB of flights.
Evidence: Every flight first went through a shuffle by aircraft day and input split, only to protect against much repeated legs. It moved 59 MB to fold 2,947,683 rows into 2,939,053, which were then shuffled again (54 MB).
Fix: The pass that counts the flights also finds crowded aircraft days, and only those are folded beforehand. The one remaining shuffle carries just the leg and its positive delays.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 283 -> 249 s, shuffle 1.12 -> 0.35 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.21 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 198 -> 198 MB; at 6 GB of input CPU 954 -> 905 s, shuffle 6.78 -> 2.15 GB, spill 0.00 -> 0.00 GB, read 0.77 -> 1.24 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 403 -> 369 MB; with hot keys, at 1 GB of input CPU 274 -> 267 s, shuffle 1.12 -> 0.35 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.21 GB, longest task 3 -> 4 s, peak JVM execution memory of a task 198 -> 198 MB.

@@ -20,6 +20,7 @@ from airledger.schemas import DATE, ROUTE
 ARRIVAL_COLUMNS = ("airline", "flight_number", *ROUTE, "arrival_delay")
 _DEPARTURE_COLUMNS = ("flight_number", "airline", "destination_airport", "scheduled_departure")
 _FLIGHTS_PER_TASK = 250_000
+_TRACKED_KEYS = 1000
 
 
 def top_routes(flights: DataFrame, count: int = 10) -> DataFrame:
@@ -117,6 +118,17 @@ def first_departures(
     return first_departures_everywhere(from_origin, count).selectExpr("place", *_DEPARTURE_COLUMNS)
 
 
+def _tasks_and_crowded_keys(flights: DataFrame, key: str, shuffled: str) -> tuple[int, list[int]]:
+    """How many tasks the flights need, and the keys whose ``shuffled`` rows would fill over a quarter of one.
+
+    Both come from one narrow pass, in which a sketch of fixed size counts the keys.
+    """
+    commonest = f"approx_top_k({key}, {_TRACKED_KEYS}, {_TRACKED_KEYS}) FILTER (WHERE {shuffled})"
+    total, counted = flights.selectExpr("count(*)", commonest).first()
+    tasks = max(core_count(flights.sparkSession), total // _FLIGHTS_PER_TASK)
+    return tasks, [value for value, rows in counted if rows > total / tasks / 4]
+
+
 def late_aircraft_chains(flights: DataFrame) -> DataFrame:
     """Trace knock-on delay to the leg that started it: one row per root leg that delayed later ones.
 
@@ -124,15 +136,13 @@ def late_aircraft_chains(flights: DataFrame) -> DataFrame:
     late. Repeated reports are folded into one leg first, so a window holds at most one row per minute of
     the day even if a placeholder tail number is on a third of all rows.
 
-    There are nearly as many legs as flights, so the flights are counted to give each task a fixed share,
-    however the session's shuffle partitions are set.
+    The flights are shuffled once, by rotation: one aircraft's day. There are nearly as many legs as flights, so
+    they are counted to give each task a fixed share, however the session's shuffle partitions are set.
     """
-    tasks = max(core_count(flights.sparkSession), flights.count() // _FLIGHTS_PER_TASK)
-    # With the hash among their keys, groups and windows need no shuffles of their own, even if a column is a literal.
-    hashed = flights.withColumn("rotation_hash", F.hash("tail_number", *DATE))
-    rotation = ("rotation_hash", "tail_number", *DATE)
+    rotation = ("tail_number", *DATE)
     leg = (*rotation, "scheduled_departure")
-    in_order = f"OVER (PARTITION BY {', '.join(rotation)} ORDER BY scheduled_departure)"
+    is_leg, rotation_hash = f"{CONFIRMED_FLOWN} AND {all_present(leg)}", f"hash({', '.join(rotation)})"
+    in_order = f"OVER (PARTITION BY rotation_hash, {', '.join(rotation)} ORDER BY scheduled_departure)"
     delays = {delay: f"max({delay})" for delay in ("arrival_delay", "late_aircraft_delay")}
     chain = {
         "scheduled_departure": "min(scheduled_departure)",
@@ -140,20 +150,23 @@ def late_aircraft_chains(flights: DataFrame) -> DataFrame:
         "knock_on_legs": "count_if(inherits)",
         "knock_on_minutes": "sum(if(inherits, late_aircraft_delay, NULL))",
     }
+    # Only positive delays count, and the others compress better in the shuffle if they are all 0.
+    reports = flights.where(is_leg).select(*leg, *named({delay: f"greatest({delay}, 0)" for delay in delays}))
+    tasks, crowded = _tasks_and_crowded_keys(flights, rotation_hash, is_leg)
+    if crowded:
+        # These few rotations are folded before the shuffle too, so that none of them fills a task.
+        is_crowded = F.expr(rotation_hash).isin(crowded)
+        reports = reports.where(~is_crowded).unionByName(reports.where(is_crowded).groupBy(*leg).agg(*named(delays)))
     return (
-        hashed.where(f"{CONFIRMED_FLOWN} AND {all_present(leg)}")
-        # Reports are first folded per input split, so that a much repeated leg does not crowd one task.
-        .selectExpr(*leg, *delays, "spark_partition_id() AS split")
-        .repartition(tasks, "rotation_hash", "split")
-        .groupBy(*leg, "split")
-        .agg(*named(delays))
-        .repartition(tasks, "rotation_hash")
-        .groupBy(*leg)
+        reports.repartition(tasks, F.expr(rotation_hash))
+        # With the hash among their keys, groups and windows need no further shuffle, even if a column is a literal.
+        .selectExpr("*", f"{rotation_hash} AS rotation_hash")
+        .groupBy("rotation_hash", *leg)
         .agg(*named(delays))
         .selectExpr("*", f"coalesce(late_aircraft_delay > 0 AND lag(arrival_delay) {in_order} > 0, false) AS inherits")
         .selectExpr("*", f"count_if(NOT inherits) {in_order} AS chain_no")
         .where("inherits OR arrival_delay > 0")
-        .groupBy(*rotation, "chain_no")
+        .groupBy("rotation_hash", *rotation, "chain_no")
         .agg(*named(chain))
         .where("knock_on_legs > 0")
         .drop("rotation_hash", "chain_no")

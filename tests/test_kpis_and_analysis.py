@@ -108,6 +108,40 @@ def test_chains_give_a_task_a_bounded_share_of_the_flights(spark, count):
     assert tasks and count / min(tasks) <= 500_000
 
 
+def punctual_aircraft(count):
+    return [{"tail_number": f"P{number}", "scheduled_departure": 600} for number in range(count)]
+
+
+def test_chains_shuffle_the_flights_once(spark):
+    plan = physical_plan(analysis.late_aircraft_chains(flights(spark, *punctual_aircraft(5000))))
+    assert plan.count("Exchange") == 1
+
+
+def test_a_placeholder_tail_number_is_folded_before_it_meets_in_one_task(spark):
+    late = {"tail_number": "UNKNOWN", "arrival_delay": 30, "late_aircraft_delay": 20}
+    placeholders = [late | {"scheduled_departure": departure} for departure in (600, 800, 1000)] * 400
+    chains = analysis.late_aircraft_chains(flights(spark, *placeholders, *punctual_aircraft(5000)))
+    assert re.search(r"REPARTITION_BY_NUM.*Exchange[^\n]*\n[^\n]*partial_max", physical_plan(chains), re.DOTALL)
+    assert rows_of(chains) == [("UNKNOWN", 2015, 1, 1, 600, 30, 2, 40)]
+
+
+@pytest.mark.parametrize("others", [0, 5000], ids=["crowded", "one among many"])
+def test_chains_skip_incomplete_reports_and_end_at_early_or_unknown_arrivals(spark, others):
+    legs = [
+        (600, 30, -1), (600, -4, None), (700, None, 20), (700, 25, -3), (800, -5, 15), (900, 40, 7),
+        (1000, None, None), (1100, 8, 9), (1200, 0, 6), (1300, 5, 5), (1400, 5, -2),
+    ]
+    columns = ("scheduled_departure", "arrival_delay", "late_aircraft_delay")
+    complete = [{"tail_number": tail, **dict(zip(columns, leg))} for tail in ("", None) for leg in legs * 2]
+    faults = ({"cancelled": 1}, {"cancelled": None}, {"day": None}, {"scheduled_departure": None})
+    skipped = [{"tail_number": "", "scheduled_departure": 650} | fault for fault in faults]
+    rows = flights(spark, *complete, *skipped, *punctual_aircraft(others))
+    assert rows_of(analysis.late_aircraft_chains(rows)) == [
+        ("", 2015, 1, 1, 600, 30, 2, 35), ("", 2015, 1, 1, 1100, 8, 1, 6)
+    ]
+    assert rows_of(analysis.late_aircraft_chains(flights(spark, *skipped))) == []
+
+
 def test_worst_arrivals_come_unknown_first_and_then_longest_first(spark):
     delays = {"AA": 5, "BB": None, "CC": 700, "DD": -3}
     rows = flights(spark, *({"airline": airline, "arrival_delay": delay} for airline, delay in delays.items()))
