run_incremental_layers: drop corrected flights without sorting

Symptom: When the corrections are too many to broadcast, each merge task holds its whole share of the touched months, which spills as those months grow.
Evidence: The anti join that drops the replaced flights was a sort-merge join of full rows. At 72 MB on 3 million flights it was the largest task left.
Fix: The flights stream past a hash table of the corrected keys. The number of tasks follows the measured size of the keys, so each table stays small, and hot keys are salted as before. upsert_flight_corrections shares the join.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 969 -> 1035 s, shuffle 5.27 -> 5.35 GB, spill 0.39 -> 0.00 GB, read 2.30 -> 2.32 GB, longest task 13 -> 13 s, peak JVM execution memory of a task 973 -> 210 MB; at 6 GB of input CPU 3961 -> 3850 s, shuffle 31.67 -> 31.93 GB, spill 12.15 -> 0.00 GB, read 13.95 -> 14.07 GB, longest task 20 -> 18 s, peak JVM execution memory of a task 1409 -> 705 MB; with hot keys, at 1 GB of input CPU 991 -> 965 s, shuffle 5.14 -> 5.23 GB, spill 0.19 -> 0.00 GB, read 2.27 -> 2.31 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 973 -> 210 MB.

@@ -12,6 +12,7 @@ BROADCAST_LIMIT_SETTING = "spark.airledger.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 32 * 1024 * 1024
 _GROWTH_IN_MEMORY = 10
 _HOT_SHARE = 0.01
+_HASHED_BYTES_PER_TASK = 32 * 1024 * 1024
 
 # Aggregate: an upper estimate of the memory that the rows take in a hash table.
 SIZE_IN_BYTES = "coalesce(sum(64 + octet_length(to_json(struct(*)))), 0)"
@@ -22,8 +23,12 @@ def fits_broadcast(rows: DataFrame, size_in_bytes: int) -> bool:
     return size_in_bytes <= int(rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_BYTES)))
 
 
-def _is_small(rows: DataFrame) -> bool:
-    return fits_broadcast(rows, rows.selectExpr(SIZE_IN_BYTES).first()[0])
+def _size_of(rows: DataFrame) -> int:
+    return rows.selectExpr(SIZE_IN_BYTES).first()[0]
+
+
+def _is_small(rows: DataFrame, known_size: int | None = None) -> bool:
+    return fits_broadcast(rows, _size_of(rows) if known_size is None else known_size)
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
@@ -37,17 +42,27 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     return F.broadcast(rows) if _is_small(rows) else rows
 
 
-def salted_join(rows: DataFrame, side: DataFrame, on: Sequence[str], how: str) -> DataFrame:
+def salted_join(
+    rows: DataFrame, side: DataFrame, on: Sequence[str], how: str, side_size: int | None = None
+) -> DataFrame:
     """An inner, left, semi or anti join by shuffle in which no key of ``rows`` has to fit in one task.
 
     One narrow pass finds the keys that may hold over 1% of the rows, at most a hundred. Their rows are dealt
     out to all tasks, and only those keys of ``side`` are repeated to meet them.
+
+    Given the measured ``side_size`` of a side with distinct keys, ``rows`` are not sorted: they stream past a hash
+    table of that side, in as many tasks as keep each table small.
     """
     key_hash, salts = F.xxhash64(*on), int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     is_hot = key_hash.isin(rows.select(key_hash.alias("key")).freqItems(["key"], _HOT_SHARE).first()[0])
     salted = rows.withColumn("_salt", F.when(is_hot, F.spark_partition_id() % salts).otherwise(0))
     every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0)))
-    return salted.join(side.withColumn("_salt", every_salt), [*on, "_salt"], how).drop("_salt")
+    side, keys = side.withColumn("_salt", every_salt), [*on, "_salt"]
+    if side_size is not None:
+        # A hash table cannot spill. A stated number of tasks keeps adaptive execution from merging them.
+        tasks = max(salts, side_size // _HASHED_BYTES_PER_TASK + 1)
+        side = side.repartition(tasks, *keys).hint("shuffle_hash")
+    return salted.join(side, keys, how).drop("_salt")
 
 
 def join_by_size(rows: DataFrame, side: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
@@ -61,7 +76,8 @@ class KeySet:
 
     def __init__(self, keys: DataFrame):
         self._keys, self._on = checkpointed(keys), keys.columns
-        self._is_small = _is_small(self._keys)
+        self._size = _size_of(self._keys)
+        self._is_small = _is_small(self._keys, self._size)
 
     def keep(self, rows: DataFrame) -> DataFrame:
         """The rows that have one of the keys."""
@@ -69,16 +85,16 @@ class KeySet:
 
     def remove(self, rows: DataFrame) -> DataFrame:
         """The rows that have none of the keys."""
-        return self._join(rows, "anti")
+        return self._join(rows, "anti", self._size)
 
     def narrow(self, rows: DataFrame) -> DataFrame:
         """Like ``keep`` if that takes no shuffle, else all rows: a way to make a later shuffle smaller."""
         return self.keep(rows) if self._is_small else rows
 
-    def _join(self, rows: DataFrame, how: str) -> DataFrame:
+    def _join(self, rows: DataFrame, how: str, side_size: int | None = None) -> DataFrame:
         if self._is_small:
             return rows.join(F.broadcast(self._keys), self._on, how)
-        return salted_join(rows, self._keys, self._on, how)
+        return salted_join(rows, self._keys, self._on, how, side_size)
 
 
 def look_up(rows: DataFrame, column: str, code_list: DataFrame, values: Mapping[str, str]) -> DataFrame:

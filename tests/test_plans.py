@@ -17,7 +17,7 @@ from airledger.sources.csv import CsvSource
 from airledger.sources.dataset import read_table
 from airledger.sources.jdbc import Database
 from tests.awkward import FLIGHT_FILES
-from tests.support import flights, physical_plan, write_files
+from tests.support import flights, physical_plan, rows_of, write_files
 
 
 @pytest.fixture
@@ -120,6 +120,28 @@ def test_a_hot_key_is_dealt_out_when_the_keys_cannot_be_broadcast(spark, setting
     assert keys.remove(rows).count() == 10_000
 
 
+@pytest.mark.parametrize("count", [10, 5_000_000])
+def test_removing_keys_sorts_no_rows_and_gives_a_task_a_bounded_share_of_the_keys(spark, nothing_is_small, count):
+    plan = physical_plan(KeySet(spark.range(count)).remove(spark.range(100)))
+    tasks = [int(number) for number in re.findall(r"Exchange hashpartitioning\(.*, (\d+)\)", plan)]
+    assert "Sort" not in plan and len(tasks) == 2 and count / min(tasks) <= 500_000
+
+
+def test_removing_keys_deals_out_a_hot_key(spark, nothing_is_small):
+    rows = spark.range(0, 40_000, numPartitions=16).selectExpr("if(id % 2 = 0, -1, id) AS id")
+    left = KeySet(spark.range(20_000)).remove(rows)
+    per_task = [row["count"] for row in left.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == 30_000 and max(per_task) < 12_000
+
+
+def test_removing_keys_keeps_repeated_rows_and_null_keys(spark, nothing_is_small):
+    rows = flights(spark, *({"airline": airline} for airline in ("AA", "AA ", "", None) * 2)).select("airline")
+    keys = KeySet(rows.where("airline = 'AA' OR airline IS NULL").distinct())
+    assert rows_of(keys.remove(rows)) == [("",), ("",), ("AA ",), ("AA ",), (None,), (None,)]
+    assert rows_of(keys.remove(rows.limit(0))) == []
+    assert rows_of(KeySet(rows.limit(0)).remove(rows)) == rows_of(rows)
+
+
 def test_updates_prune_the_partitions_that_they_do_not_touch(spark, lake):
     lake.replace(silver.DAILY, kpis.summarize(flights(spark, {"month": 1}, {"month": 2}), kpis.DAILY))
     touched = lake.read_partitions(silver.DAILY, silver.DAILY.partitions_of(flights(spark, {"month": 2}, {"month": 3})))
